@@ -96,7 +96,9 @@ SELECT home_id, ts, {MEASURE_DOUBLES} FROM sensor_readings ANTI JOIN accepted US
 UNION ALL
 SELECT home_id, ts, {MEASURE_DOUBLES} FROM {_LOAD_CELLS} SEMI JOIN accepted USING (home_id)"""
 
-CLEAN_RAW_READINGS_SQL = f"SELECT home_id, ts, {MEASURE_DOUBLES} FROM {CLEAN_RAW}"
+REBUILD_TABLE_FROM_RAW_SQL = f"SELECT home_id, ts, {MEASURE_DOUBLES} FROM {CLEAN_RAW}"
+
+CLEAN_CSV_SINK_SQL = REBUILD_TABLE_FROM_RAW_SQL
 
 CSV_SCAN_SQL = f"""
 SELECT home_id, upload_id, line_no,
@@ -134,7 +136,7 @@ PROJECT_SCHEMA_SQL = f"SELECT {_MESSAGE}, ts_text, {_MEASURE_TEXTS} FROM {VALID_
 
 CAST_TO_SCHEMA_SQL = f"SELECT {_MESSAGE}, ts, {MEASURE_DOUBLES} FROM {VALID_MESSAGES}"
 
-CLEAN_MESSAGES_SQL = f"""
+DEDUP_KEEP_LAST_SQL = f"""
 SELECT home_id, ts, partition_no, msg_offset, {MEASURE_DOUBLES} FROM {CLEAN_MESSAGES}"""
 
 NORMALIZE_NUMBER_SQL = f"""
@@ -154,7 +156,7 @@ SELECT home_id, ts, count(*) AS copies FROM {_LOAD_CELLS}
 WHERE line_fault IS NULL OR line_fault = 'null_key'
 GROUP BY 1, 2 HAVING copies > 1 OR ts IS NULL"""
 
-HOME_TIME_SPANS_SQL = """
+CREATE_TABLE_SQL = """
 SELECT home_id, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts
 FROM sensor_readings GROUP BY 1"""
 

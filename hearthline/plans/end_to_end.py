@@ -48,7 +48,7 @@ def csv_to_report(
     working: str,
     output: str,
     *,
-    source_format: Literal["csv", "parquet"] = "csv",
+    source_format: Literal["csv", "multiline-csv", "parquet"] = "csv",
     home_id: int | None = None,
     topic: Topic | None = None,
     table_name: str | None = None,
@@ -65,7 +65,7 @@ def csv_to_report(
     if source_format == "parquet":
         source_lines = spark.read.schema(schema.SOURCE_LINES).parquet(source)
     else:
-        source_lines = read_uploads(spark, source, home_id)
+        source_lines = read_uploads(spark, source, home_id, source_format == "multiline-csv")
 
     ingestion = Ingestion(spark, working, topic)
     sent = ingestion.run(source_lines)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from hearthline.errors import EmptyRawZoneError
 from hearthline.operators.joins import join_salted
-from hearthline.operators.sequences import Series, numbered, range_series
+from hearthline.operators.sequences import Series, numbered, range_series, with_running
 from hearthline.sources import files
+from hearthline.sources.scratch import materialize
+
+_CHUNK_LINES = 100_000
 
 
 def _scan(spark: SparkSession, file_format: str, location: str, home_id: int | None) -> DataFrame:
@@ -58,11 +61,34 @@ def read_raw_files(spark: SparkSession, location: str, home_id: int | None = Non
     return read_lines(spark, location, home_id)
 
 
-def read_uploads(spark: SparkSession, location: str, home_id: int | None = None) -> DataFrame:
-    """Uploaded CSV files as source lines; a home's uploads are numbered in order of path."""
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Rejoin CSV records that span lines. A line starts a record if no quote is open before it."""
+    series = Series(["home_id", "file_path"], ["line_no"], F.expr(f"line_no div {_CHUNK_LINES}"))
+    quotes = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    starts = with_running(materialize(quotes), series, sums=["quotes"]).withColumn(
+        "start", F.expr("if(quotes_before & 1 = 0, line_no, NULL)")
+    )
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    return (
+        with_running(starts, series, maxima=["start"])
+        .groupBy("home_id", "file_path", F.coalesce("start", "start_before").alias("first_line"))
+        .agg(record.alias("line"))
+        .withColumnRenamed("first_line", "line_no")
+    )
+
+
+def read_uploads(
+    spark: SparkSession, location: str, home_id: int | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Uploaded CSV files as source lines; a home's uploads are numbered in order of path.
+
+    ``multi_line`` allows line breaks in quoted cells, for files whose quotes all come in pairs.
+    """
     paths = _scan(spark, "binaryFile", location, home_id).select("home_id", "file_path")
     uploads = numbered(*range_series(paths, ["home_id"], ["file_path"]), "upload_id")
     lines = read_lines(spark, location, home_id)
+    if multi_line:
+        lines = _join_quoted_breaks(lines)
     return join_salted(lines, uploads, ["home_id", "file_path"], "line_no", "inner").select(
         "home_id", "upload_id", "line_no", "line"
     )

@@ -164,7 +164,7 @@ class LatestReadings(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a batch that still claims the aggregate's sort order.
-        with cached(batch.hint("rebalance")) as updated_homes:
+        with cached(batch.repartition("home_id")) as updated_homes:
             self.current.upsert(updated_homes, ["home_id"])
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hearthline.analytics.sql import MONTHLY_SUMMARY_SQL, PEAK_DAYS_SQL
-from hearthline.ingest.sql import CLEAN_MESSAGES_SQL
+from hearthline.ingest.sql import DEDUP_KEEP_LAST_SQL
 from hearthline.sql_fragments import (
     CLEAN_MESSAGES,
     MEASURE_DOUBLES,
@@ -14,7 +14,7 @@ from hearthline.sql_fragments import (
 
 LAND_RAW_SQL = "SELECT partition_no, msg_offset, home_id, sent_at, payload FROM sensor_messages"
 
-STREAM_CLEAN_READINGS_SQL = CLEAN_MESSAGES_SQL
+STREAM_CLEAN_READINGS_SQL = DEDUP_KEEP_LAST_SQL
 
 STREAM_ROUTE_MESSAGES_SQL = f"""
 SELECT date_trunc('hour', sent_at) AS hour_start, coalesce(reason, 'valid') AS outcome,
@@ -71,9 +71,11 @@ SELECT home_id, row_number() OVER (PARTITION BY home_id ORDER BY ts) AS switch_n
        air_salon::DOUBLE AS air_salon
 FROM switches"""
 
-OFFSET_RANGES_SQL = """
+TOPIC_SOURCE_SQL = """
 SELECT partition_no, count(*) AS messages, min(msg_offset) AS first_offset,
        max(msg_offset) AS last_offset
 FROM sensor_messages GROUP BY 1"""
 
-RESUME_LANDING_SQL = f"SELECT *, unnest(range(1, 3)) AS run_no FROM ({OFFSET_RANGES_SQL})"
+ROLL_BY_TIME_SQL = TOPIC_SOURCE_SQL
+
+RESUME_LANDING_SQL = f"SELECT *, unnest(range(1, 3)) AS run_no FROM ({TOPIC_SOURCE_SQL})"

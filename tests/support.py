@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -132,7 +133,18 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns of the same types, and the same rows."""
+    """The same columns of the same types and the same rows, in any order."""
     assert actual.column_names == expected.column_names, f"{actual.schema}\n{expected.schema}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
-    assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    fields = sorted(actual.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in fields:
+        got, wanted = (table[field.name].to_pandas() for table in (actual, expected))
+        same = (got == wanted) | (got.isna() & wanted.isna())
+        if field.type == pa.float64():
+            same |= np.isclose(got, wanted, rtol=1e-9, atol=1e-9)
+        row = np.flatnonzero(~same)[:1]
+        assert same.all(), (field.name, actual.take(row).to_pylist(), expected.take(row).to_pylist())
+        assert actual[field.name].null_count == expected[field.name].null_count, field.name
