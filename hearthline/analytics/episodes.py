@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock
 from hearthline.operators import ranks
+from hearthline.operators.chunks import CHUNK, IS_OWN, busy_homes, time_series, with_halo
 from hearthline.operators.joins import join_salted
 from hearthline.operators.reshape import decimals_as_doubles, having
 from hearthline.operators.runs import find_runs, lasts_at_least
-from hearthline.operators.sequences import CHUNK, IS_OWN, time_series, with_halo
 from hearthline.schema import READING_KEY
 from hearthline.sources import tables
 
@@ -41,7 +41,7 @@ def heat_episodes(
             (-clock.period_no("ts", clock.MICROSECOND)).alias("earliness"),
         ).alias("peak"),
     )
-    series = time_series(office, "home_id")
+    series = time_series(readings, "home_id")
     spells = find_runs(office, series, "is_hot", F.col("is_hot"), max_gap, maxima=["peak"])
     peak_ts = clock.period_start(-F.col("peak.earliness"), clock.MICROSECOND)
     return spells.withColumn("peak_ts", peak_ts).selectExpr(
@@ -69,7 +69,7 @@ def cooling_degree_hours(
     }
     per_hour = clock.HOUR // clock.MICROSECOND
     return (
-        with_halo(office, after=max_hold)
+        with_halo(office, after=max_hold, is_busy=busy_homes(readings))
         .withColumn("span", held)
         .where(IS_OWN)
         .groupBy("home_id", clock.date_of("ts").alias("reading_date"))
@@ -96,7 +96,7 @@ def occupancy_episodes(
         "is_crowded", F.col("air_salon") >= F.col("baseline") * climate.exact(factor)
     )
     keep = F.col("is_crowded") & lasts_at_least(min_duration)
-    series = time_series(air, "home_id")
+    series = time_series(readings, "home_id")
     spells = find_runs(compared, series, "is_crowded", keep, max_gap, ["baseline", "air_salon"])
     return decimals_as_doubles(spells.selectExpr(*_EPISODE_COLUMNS, "baseline", "air_salon AS peak"))
 
@@ -119,7 +119,7 @@ def ventilation_events(
         .rangeBetween(Window.unboundedPreceding, -(min_age // clock.MICROSECOND))
     )
     events = (
-        with_halo(salon, before=max_age)
+        with_halo(salon, before=max_age, is_busy=busy_homes(readings))
         .withColumn("older", F.last(now).over(old_enough))
         .where(IS_OWN)
         .where(F.col("temperature_salon") < F.col("older.temperature_salon"))

@@ -112,6 +112,7 @@ def approx_frequent_values(
     Where nearly all values differ, a sketch can drop all of its counters and come up short.
     Such a measure is counted exactly instead.
     """
+    readings = decimals_as_doubles(readings)
     # The sketch takes null for a value, so it is asked for one more.
     sketches = readings.selectExpr(
         *(

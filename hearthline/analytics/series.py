@@ -4,67 +4,68 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions import climate, clock
-from hearthline.operators.sequences import CHUNK, IS_OWN, with_halo
+from hearthline.functions import climate, clock, stats
+from hearthline.operators.chunks import CHUNK, IS_OWN, busy_homes, with_halo
+from hearthline.operators.reshape import computed_once
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
 
+# One digit short of the widest decimal, so that a difference of two sums keeps all its places.
+_SUM_TYPE = "decimal(37,18)"
+
+
+def _interpolated(slot: Column, nearby: Column, measure_no: Column, max_fill: int) -> Column:
+    """A measure at ``slot``, on the line between the closest ``nearby`` slots that have it."""
+    known = F.filter(nearby, lambda other: other["means"][measure_no].isNotNull())
+    start = F.try_element_at(F.filter(known, lambda other: other["slot"] < slot), F.lit(-1))
+    end = F.get(F.filter(known, lambda other: other["slot"] > slot), 0)
+    first, last = start["means"][measure_no], end["means"][measure_no]
+    span = end["slot"] - start["slot"]
+    return F.when(span <= max_fill + 1, first + (last - first) * (slot - start["slot"]) / span)
+
 
 def resample_and_fill(
-    readings: DataFrame, slot: timedelta = climate.CADENCE, max_fill: int = 4
+    readings: DataFrame, step: timedelta = climate.CADENCE, max_fill: int = 4
 ) -> DataFrame:
-    """Each home's mean measures per clock ``slot``, with short dropouts interpolated.
+    """Each home's mean measures per clock slot of length ``step``, with short dropouts filled.
 
     Up to ``max_fill`` empty slots between two that have readings get a row. A measure that
     lacks a value for up to ``max_fill`` slots is interpolated linearly. Nothing is extrapolated.
+    The window sees one row per slot of a day, however fast a home logs.
     """
-    reach = slot * (max_fill + 1)
-    on_grid = readings.withColumn("ts", clock.floor_to("ts", slot))
-    slots = (
-        with_halo(on_grid, before=reach, after=reach)
-        # Most slots hold one reading, so one shuffle by chunk serves both the means and windows.
-        .repartition("home_id", CHUNK)
-        .groupBy("home_id", CHUNK, IS_OWN, clock.period_no("ts", slot).alias("held"))
-        .agg(F.count("*").alias("readings"), *(F.expr(f"double(avg({m})) AS {m}") for m in MEASURES))
+    means = F.array(*(F.avg(F.col(name).cast("double")) for name in MEASURES))
+    slots = readings.groupBy("home_id", clock.period_no("ts", step).alias("slot")).agg(
+        F.count("*").alias("readings"), means.alias("means")
     )
 
-    def over(order: str) -> str:
-        return f"OVER (PARTITION BY home_id, {CHUNK} ORDER BY {order})"
-
+    slot, reach = F.col("slot"), step * (max_fill + 1)
+    in_order = Window.partitionBy("home_id", CHUNK).orderBy(slot)
+    within_reach = in_order.rangeBetween(-max_fill, max_fill + 1)
+    empty_slots = F.lead(slot).over(in_order) - slot - 1
     grid = (
-        slots.selectExpr("*", f"lead(held) {over('held')} - held - 1 AS empty")
-        .selectExpr("*", f"explode(sequence(held, held + if(empty <= {max_fill}, empty, 0))) AS slot")
-        .selectExpr(
-            "home_id",
-            CHUNK,
-            IS_OWN,
-            "slot",
-            "if(slot = held, readings, 0) AS readings",
-            *(
-                f"if(slot = held AND {m} IS NOT NULL, struct(slot, {m} AS mean), NULL) AS {m}"
-                for m in MEASURES
-            ),
+        with_halo(slots.withColumn("ts", clock.period_start(slot, step)), reach, reach)
+        .withColumns(
+            {
+                "to_fill": F.when(empty_slots <= max_fill, empty_slots).otherwise(0),
+                "nearby": F.collect_list(F.struct(slot, "means")).over(within_reach),
+            }
         )
-    )
-    flanked = grid.selectExpr(
-        "*",
-        *(f"lag({m}) IGNORE NULLS {over('slot')} AS {m}_from" for m in MEASURES),
-        *(f"lead({m}) IGNORE NULLS {over('slot')} AS {m}_to" for m in MEASURES),
+        .where(IS_OWN)
+        .withColumn("target", F.explode(F.sequence(slot, slot + F.col("to_fill"))))
     )
 
-    def filled(measure: str) -> str:
-        start, end = f"{measure}_from", f"{measure}_to"
-        span = f"({end}.slot - {start}.slot)"
-        line = f"{start}.mean + ({end}.mean - {start}.mean) * (slot - {start}.slot) / {span}"
-        return f"coalesce({measure}.mean, if({span} <= {max_fill + 1}, {line}, NULL)) AS {measure}"
+    def filled(mean: Column, measure_no: Column) -> Column:
+        estimate = _interpolated(F.col("target"), F.col("nearby"), measure_no, max_fill)
+        return F.coalesce(F.when(F.col("target") == slot, mean), estimate)
 
-    return (
-        flanked.where(IS_OWN)
-        .withColumn("slot_start", clock.period_start("slot", slot))
-        .selectExpr("home_id", "slot_start", "readings", *map(filled, MEASURES))
+    return computed_once(grid, values=F.transform("means", filled)).select(
+        "home_id",
+        clock.period_start("target", step).alias("slot_start"),
+        F.when(F.col("target") == slot, F.col("readings")).otherwise(0).alias("readings"),
+        *(F.get("values", at).alias(name) for at, name in enumerate(MEASURES)),
     )
 
 
@@ -75,28 +76,25 @@ def smooth_readings(readings: DataFrame, reach: timedelta = timedelta(minutes=30
     difference of two running sums is linear, and exact because the sums are decimals.
     """
     microseconds = reach // clock.MICROSECOND
+    in_order = Window.partitionBy("home_id", CHUNK).orderBy("at")
+    to_end = in_order.rangeBetween(Window.unboundedPreceding, microseconds)
+    to_start = in_order.rangeBetween(Window.unboundedPreceding, -microseconds - 1)
 
-    def in_window(aggregate: str, data_type: str) -> str:
-        def running(until: str) -> str:
-            frame = f"ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {until}"
-            total = f"{aggregate} OVER (PARTITION BY home_id, {CHUNK} {frame})"
-            return f"coalesce(cast({total} AS {data_type}), 0)"
-
-        ahead, behind = f"{microseconds} FOLLOWING", f"{microseconds + 1} PRECEDING"
-        return f"({running(ahead)} - {running(behind)})"
+    def in_window(aggregate: Column, data_type: str = "bigint") -> Column:
+        earlier = F.coalesce(aggregate.over(to_start).cast(data_type), F.lit(0))
+        return aggregate.over(to_end).cast(data_type) - earlier
 
-    def mean(measure: str) -> str:
-        total = in_window(f"sum({measure})", "decimal(37,18)")
-        return f"double(try_divide({total}, {in_window(f'count({measure})', 'bigint')}))"
+    def mean(name: str) -> Column:
+        return stats.ratio(in_window(F.sum(name), _SUM_TYPE), in_window(F.count(name)))
 
     return (
-        with_halo(readings, before=reach, after=reach)
+        with_halo(readings, reach, reach, busy_homes(readings))
         .withColumn("at", clock.period_no("ts", clock.MICROSECOND))
-        .selectExpr(
+        .select(
             *READING_KEY,
             IS_OWN,
-            f"{in_window('count(*)', 'bigint')} AS window_readings",
-            *(f"{mean(measure)} AS {measure}" for measure in MEASURES),
+            in_window(F.count("*")).alias("window_readings"),
+            *(mean(name).alias(name) for name in MEASURES),
         )
         .where(IS_OWN)
         .drop(IS_OWN)
@@ -105,7 +103,7 @@ def smooth_readings(readings: DataFrame, reach: timedelta = timedelta(minutes=30
 
 def query_resample_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home on the 15-minute grid, with dropouts of up to an hour filled."""
-    return resample_and_fill(tables.READINGS.read(spark, data_dir))
+    return resample_and_fill(tables.READINGS.read(spark, data_dir, spread=True))
 
 
 def query_smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:

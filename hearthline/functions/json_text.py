@@ -52,6 +52,15 @@ def is_one_object(text: Column, syntax_error: Column) -> Column:
     return syntax_error.isNull() & text.startswith("{") & (closes_once | is_single_value)
 
 
+def outline(text: Column) -> Column:
+    """``text`` with the leading digits of its string values reduced to a single zero.
+
+    The outline has the same member names and types, and is well-formed only if the text is. The
+    payloads of one sender thus come down to a few outlines.
+    """
+    return F.regexp_replace(text, r'": ?"-?\d[-\d.: ]*+', '":"0')
+
+
 def member_types(text: Column) -> Column:
     """The top-level members of a well-formed object, as an array of ``(name, json_type)``.
 

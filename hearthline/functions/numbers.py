@@ -23,21 +23,18 @@ _POSITIONAL_FORMAT = "0.0" + "#" * 339
 
 
 def _to_measure_sql(text: str) -> str:
-    # An extreme exponent would make the decimal cast build a gigantic power of ten, so such
-    # numbers are sized up as doubles first.
-    magnitude = f"abs(try_cast({text} AS double))"
-    exact = f"try_cast({text} AS {MEASURE_TYPE})"
-    return f"""
-        CASE WHEN NOT contains({text}, 'e') AND NOT contains({text}, 'E') THEN {exact}
-             WHEN {magnitude} < 1e-19 THEN 0
-             WHEN {magnitude} <= 1e12 THEN {exact}
-        END"""
+    # A tiny exponent would make the decimal cast build a gigantic power of ten. Keep this short:
+    # twelve copies must fit in the largest method that the JVM is willing to compile.
+    is_negligible = f"abs(try_cast({text} AS double)) < 1e-19"
+    return f"try_cast(if({is_negligible}, '0', {text}) AS {MEASURE_TYPE})"
 
 
 def _is_number_sql(text: str) -> str:
     return rf"""
         ({text} RLIKE r'^{_PLAIN_NUMBER}\z'
-         OR {text} RLIKE r'^{_ANY_NUMBER}\z' AND {_to_measure_sql(text)} IS NOT NULL)"""
+         OR {text} RLIKE r'^{_ANY_NUMBER}\z'
+            AND abs(try_cast({text} AS double)) <= 1e12
+            AND {_to_measure_sql(text)} IS NOT NULL)"""
 
 
 def is_number(name: str) -> Column:

@@ -22,6 +22,11 @@ def mean(value: Column | str) -> Column:
     return F.avg(value).cast("double")
 
 
+def ratio(total: Column, count: Column) -> Column:
+    """A decimal ``total`` divided by ``count`` as a double; null if ``count`` is 0."""
+    return F.try_divide(total, count).cast("double")
+
+
 def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded once, halves away from zero; null if ``count`` is 0.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hearthline.ingest.raw_zone import SCAN_ORDER, is_readable, readable_lines
 from hearthline.ingest.validation import REASONS, typed, valid_records, validate
+from hearthline.operators.chunks import time_series
 from hearthline.operators.dedup import keep_last
-from hearthline.operators.sequences import numbered, time_series
+from hearthline.operators.sequences import numbered
 from hearthline.schema import MEASURES, READING_KEY, TOPIC_POSITION
 from hearthline.sources import tables
 from hearthline.sources.clean_csv import read_clean_csv, write_clean_csv

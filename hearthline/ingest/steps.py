@@ -14,9 +14,10 @@ from hearthline.ingest.loading import read_cells
 from hearthline.ingest.publishing import SOURCE_POSITION, csv_records, to_messages
 from hearthline.ingest.raw_zone import is_finished, is_in_partition, readable_lines
 from hearthline.ingest.validation import all_numeric, decode, is_missing, typed, valid_records
+from hearthline.operators.chunks import time_series
 from hearthline.operators.dedup import key_violations
 from hearthline.operators.reshape import decimals_as_doubles
-from hearthline.operators.sequences import numbered, time_series
+from hearthline.operators.sequences import numbered
 from hearthline.schema import MEASURES, READING_KEY, TOPIC_POSITION
 from hearthline.sources import tables
 from hearthline.sources.clean_csv import normalized_cells, read_clean_csv

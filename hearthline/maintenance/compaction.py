@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.ingest.raw_zone import readable_lines
-from hearthline.operators.sequences import range_series, with_running
+from hearthline.operators.chunks import range_series
+from hearthline.operators.sequences import with_running
 from hearthline.sources import tables
 from hearthline.sources.scratch import new_workspace
 

@@ -15,7 +15,7 @@ from hearthline.ingest.validation import typed
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import as_table, materialize
 from hearthline.sources.warehouse import Warehouse, working_copy
 
 DAY_KEY = ("home_id", "reading_date")
@@ -32,18 +32,22 @@ def upsert_readings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     The outcome is ``inserted``, ``updated`` or ``unchanged``. Readings that were only sent
     again cause no rewrite.
     """
-    changes = materialize(changes.select(*warehouse.columns))
-    stored = warehouse.read(warehouse.partitions_of(changes))
-    previous = stored.select(*READING_KEY, F.struct(*MEASURES).alias("previous"))
+    key = list(READING_KEY)
+    changes = as_table(changes.select(*warehouse.columns), "changes")
+    previous = (
+        warehouse.read(warehouse.partitions_of(changes))
+        .join(changes.select(key), key, "semi")
+        .select(*key, F.struct(*MEASURES).alias("previous"))
+    )
     outcome = (
         F.when(F.col("previous").isNull(), "inserted")
         .when(F.col("previous") == F.struct(*MEASURES), "unchanged")
         .otherwise("updated")
     )
-    compared = changes.hint("shuffle_hash").join(previous, list(READING_KEY), "left")
-    judged = materialize(compared.select(*warehouse.columns, outcome.alias("outcome")))
-    warehouse.upsert(judged.where("outcome != 'unchanged'").drop("outcome"), READING_KEY)
-    return judged.select(*READING_KEY, "outcome")
+    compared = changes.join(previous.hint("shuffle_hash"), key, "left")
+    outcomes = as_table(compared.select(*key, outcome.alias("outcome")), "outcomes")
+    warehouse.upsert(changes.join(outcomes.where("outcome = 'unchanged'"), key, "anti"), key)
+    return outcomes
 
 
 def replace_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
+from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import METRICS, ROOMS
 from hearthline.sources import tables
 from hearthline.sources.scratch import new_workspace
@@ -24,9 +25,9 @@ def room_observations(readings: DataFrame) -> DataFrame:
 def room_rollup(readings: DataFrame) -> DataFrame:
     """Extremes and means per home, room, ``grain`` and ``period_start``; years stay apart.
 
-    Days and months are added up from exact hourly totals, so the readings are touched once.
+    Days and months are added up from hourly totals, so the readings are touched once.
     """
-    stamped = readings.withColumn("hour", clock.floor_to("ts", clock.HOUR))
+    stamped = decimals_as_doubles(readings).withColumn("hour", clock.floor_to("ts", clock.HOUR))
     hours = (
         room_observations(stamped)
         .groupBy("home_id", "room", "hour")
@@ -47,20 +48,19 @@ def room_rollup(readings: DataFrame) -> DataFrame:
     )
 
     def mean(metric: str) -> Column:
-        ratio = F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count"))
-        return ratio.cast("double").alias(f"avg_{metric}")
+        return F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count")).alias(f"avg_{metric}")
 
     return (
         hours.select("*", periods.alias("grain", "period_start"))
         .groupBy("home_id", "room", "grain", "period_start")
         .agg(
             F.sum("observations").alias("observations"),
-            F.min("min_temperature").cast("double").alias("min_temperature"),
+            F.min("min_temperature").alias("min_temperature"),
             mean("temperature"),
-            F.max("max_temperature").cast("double").alias("max_temperature"),
+            F.max("max_temperature").alias("max_temperature"),
             mean("humidity"),
             mean("air"),
-            F.max("max_air").cast("double").alias("max_air"),
+            F.max("max_air").alias("max_air"),
         )
     )
 

@@ -74,18 +74,21 @@ def anomalous_readings(
     complete = having(readings, *MEASURES)
     values = complete.select(*READING_KEY, *(stats.to_float(name).alias(name) for name in _ORDER))
     patterns = home_patterns(complete, min_readings, ridge)
-    centred = join_salted(values, patterns, ["home_id"], "ts").selectExpr(
-        *READING_KEY, "whitening", *(f"{name} - means[{at}] AS {name}" for at, name in enumerate(_ORDER))
+    centred = join_salted(values, patterns, ["home_id"], "ts").withColumns(
+        {name: F.col(name) - F.get("means", at) for at, name in enumerate(_ORDER)}
     )
 
     def component(row: int) -> str:
         start = row * (row + 1) // 2
         return " + ".join(f"get(whitening, {start + at}) * {_ORDER[at]}" for at in range(row + 1))
 
-    components = ", ".join(map(component, range(len(_ORDER))))
-    score = F.expr(f"aggregate(array({components}), 0d, (total, part) -> total + part * part)")
-    scored = computed_once(centred, score=score)
-    return scored.where(F.col("score") > limit).select(*READING_KEY, "score")
+    # Taken a few at a time, the components stay short enough for the JVM to compile.
+    parts = {"part_1": range(0, 7), "part_2": range(7, 10), "part_3": range(10, 12)}
+    for part, rows in parts.items():
+        squares = " + ".join(f"pow({component(row)}, 2)" for row in rows)
+        centred = computed_once(centred, **{part: F.expr(squares)})
+    scored = centred.select(*READING_KEY, F.expr(" + ".join(parts)).alias("score"))
+    return scored.where(F.col("score") > limit)
 
 
 def query_anomalous_readings(spark: SparkSession, data_dir: str) -> DataFrame:

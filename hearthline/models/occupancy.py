@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hearthline.analytics.episodes import EPISODE_GAP
 from hearthline.functions import clock
 from hearthline.models.training import plausible
+from hearthline.operators.chunks import Series
 from hearthline.operators.runs import find_runs
-from hearthline.operators.sequences import time_series
 from hearthline.operators.workers import ship_with_tasks
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
@@ -156,7 +156,8 @@ def occupancy_states(readings: DataFrame, passes: int = 2) -> DataFrame:
     timeline = days.mapInArrow(label_slots, "home_id bigint, slot bigint, state string").withColumn(
         "ts", clock.period_start("slot", clock.QUARTER_HOUR)
     )
-    return find_runs(timeline, time_series(timeline, "home_id"), "state", max_gap=EPISODE_GAP).select(
+    series = Series(["home_id"], ["ts"], clock.period_no("ts", clock.DAY))
+    return find_runs(timeline, series, "state", max_gap=EPISODE_GAP).select(
         "home_id",
         F.col("run_start").alias("segment_start"),
         (F.col("run_end") + clock.interval(clock.QUARTER_HOUR)).alias("segment_end"),

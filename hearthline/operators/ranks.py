@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.stats import to_float
-from hearthline.operators.sequences import Series, with_running
+from hearthline.operators.chunks import Series
+from hearthline.operators.sequences import with_running
 
 # Chunks per factor of e in magnitude. Fine slices suit a few huge groups, such as the whole
 # fleet; coarse ones suit many groups, where each chunk should still summarise several values.

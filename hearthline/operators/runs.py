@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
-from hearthline.operators.sequences import CHUNK, Series
+from hearthline.operators.chunks import CHUNK, Series
 
 
 def find_runs(

@@ -1,67 +1,17 @@
-"""Order-dependent operators that never put a whole series into one task.
+"""Running figures and neighbours along a series, without putting the series into one task.
 
-A window partitioned by home would sort all rows of the busiest home on one core. Here a series
-is cut into *chunks*, contiguous pieces such as days. Windows run within chunks, and only a few
-rows per chunk meet in a second, small window that carries results across the cuts.
+Windows run within chunks. Only a few rows per chunk meet in a second, small window that carries
+results across the cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions import clock
-from hearthline.sources.scratch import materialize
-
-CHUNK = "_chunk"
-IS_OWN = "_is_own"
-CHUNK_MINUTES_SETTING = "spark.hearthline.chunkMinutes"
-
-
-@dataclass(frozen=True)
-class Series:
-    """How rows line up: one series per value of ``keys``, sorted by ``order``.
-
-    ``order`` must be unique within a series. ``chunk`` must never be null, and never decrease
-    along the order.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    chunk: Column
-
-    def chunked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their chunk in the column ``CHUNK``."""
-        return rows.withColumn(CHUNK, self.chunk)
-
-    def within_chunk(self) -> WindowSpec:
-        """The ordered window over one chunk of one series."""
-        return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
-
-
-def chunk_length(rows: DataFrame) -> timedelta:
-    """The length of a chunk of time: a day, unless the session sets a shorter one."""
-    return timedelta(minutes=int(rows.sparkSession.conf.get(CHUNK_MINUTES_SETTING, "1440")))
-
-
-def time_series(rows: DataFrame, *keys: str, order: Sequence[str] = ("ts",)) -> Series:
-    """Series whose first ``order`` column is a time, in chunks of :func:`chunk_length`."""
-    return Series(keys, order, clock.period_no(order[0], chunk_length(rows)))
-
-
-def range_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Series]:
-    """Chunks of even size for an order that has no natural ones, such as file names.
-
-    Range bounds come from a sample, so the rows are checkpointed to pin each to its chunk.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
-    return materialize(ranged), Series(keys, order, F.col(CHUNK))
+from hearthline.operators.chunks import CHUNK, Series
 
 
 def with_running(
@@ -141,22 +91,3 @@ def where_neighbours(
         name: F.coalesce(name, F.lead(value, offset).over(ends)) for name, offset in offsets.items()
     }
     return candidates.withColumns(completed).where(condition).drop(CHUNK, "_inside")
-
-
-def with_halo(
-    rows: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
-) -> DataFrame:
-    """Put rows into chunks by ``ts``, adding copies of the rows just outside each chunk.
-
-    A window partitioned by ``CHUNK`` then sees everything from ``before`` ahead of a row to
-    ``after`` behind it. ``IS_OWN`` is false on the copies, which are to be dropped afterwards.
-    """
-    length = chunk_length(rows) // clock.MICROSECOND
-    first = f"(_at - {after // clock.MICROSECOND}) div {length}"
-    last = f"(_at + {before // clock.MICROSECOND}) div {length}"
-    return (
-        rows.withColumn("_at", clock.period_no("ts", clock.MICROSECOND))
-        .withColumn(CHUNK, F.explode(F.expr(f"sequence({first}, {last})")))
-        .withColumn(IS_OWN, F.expr(f"{CHUNK} = _at div {length}"))
-        .drop("_at")
-    )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
 from hearthline.operators import ranks
+from hearthline.operators.chunks import time_series
 from hearthline.operators.reshape import by_measure, decimals_as_doubles
-from hearthline.operators.sequences import time_series, where_neighbours
+from hearthline.operators.sequences import where_neighbours
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
 

@@ -10,7 +10,8 @@ from hearthline.ingest.cleaning import clean_raw_lines, last_valid_records
 from hearthline.ingest.publishing import to_messages
 from hearthline.ingest.validation import typed, valid_records
 from hearthline.operators import ranks
-from hearthline.operators.sequences import Series, time_series, where_neighbours, with_running
+from hearthline.operators.chunks import Series, time_series
+from hearthline.operators.sequences import where_neighbours, with_running
 from hearthline.schema import MEASURES, READING_KEY, SENDING_ORDER
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize

@@ -18,20 +18,18 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
 
     Of a repeated member the last counts. ``expected`` marks the names of a regular reading.
     """
-    objects = decode(messages).where("is_object")
-    # A home sends few shapes of object, so members are listed per shape and not per message.
-    shapes = (
-        computed_once(objects, members=json_text.member_types(F.col("stripped")))
-        .groupBy("home_id", "members")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("sent_at").alias("first_sent"),
-            F.max("sent_at").alias("last_sent"),
-        )
+    # A home sends few shapes of object, so members are parsed per shape and not per message.
+    outlined = computed_once(messages, outline=json_text.outline(F.col("payload")))
+    shapes = outlined.groupBy("home_id", "outline").agg(
+        F.count("*").alias("messages"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
     )
+    objects = decode(shapes, "outline").where("is_object")
     counted = F.transform(last_positions(F.col("members.name")), lambda at: F.get("members", at))
     return (
-        shapes.select("*", F.inline(counted))
+        computed_once(objects, members=json_text.member_types(F.col("stripped")))
+        .select("*", F.inline(counted))
         .groupBy(F.col("name").alias("field_name"), "json_type")
         .agg(
             F.sum("messages").alias("messages"),

@@ -5,31 +5,61 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
 from hearthline.operators import ranks
+from hearthline.operators.chunks import time_series
 from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
 from hearthline.operators.reshape import by_measure, decimals_as_doubles, having
 from hearthline.operators.runs import find_runs, lasts_at_least
-from hearthline.operators.sequences import CHUNK, Series, time_series, where_neighbours
-from hearthline.schema import READING_KEY
+from hearthline.operators.sequences import where_neighbours
+from hearthline.schema import MEASURES, READING_KEY, ROOMS
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
 
 # How far a value of each metric may stray from the median of its neighbours.
 SPIKE_LIMITS = {"temperature": 10, "humidity": 25, "air": 1000}
 
+_PROBE_KEY = ("home_id", "measure")
+
+# Short enough for weather and heating to stay within the spike limits.
+_SPIKE_BLOCK = timedelta(hours=8)
+
 # Scores of splits this close, in relative terms, differ only by floating-point noise.
 _TIE_TOLERANCE = 1e-11
 
 
-def _probe_series(readings: DataFrame) -> tuple[DataFrame, Series]:
-    """The non-null values of every probe. Rows are shuffled wide and unpivoted afterwards."""
-    wide = time_series(readings, "home_id").chunked(readings).repartition("home_id", CHUNK)
-    values = by_measure(wide, [*READING_KEY, CHUNK])
-    return values, Series(["home_id", "measure"], ["ts"], F.col(CHUNK))
+def _by_name(choices: Mapping[str, str]) -> Column:
+    """The SQL expression that belongs to a row's ``measure``."""
+    branches = " ".join(f"WHEN '{name}' THEN {choice}" for name, choice in choices.items())
+    return F.expr(f"CASE measure {branches} END")
+
+
+def _per_block(readings: DataFrame, block: timedelta, aggregates: Mapping[str, str]) -> DataFrame:
+    """Per home, ``measure`` and clock ``block``, the ``value`` of that measure's SQL aggregate."""
+    blocks = readings.groupBy("home_id", clock.period_no("ts", block).alias("block")).agg(
+        *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    )
+    return by_measure(blocks, ["home_id", "block"], list(aggregates))
+
+
+def _values_in(readings: DataFrame, suspects: DataFrame, block: timedelta) -> DataFrame:
+    """One row per non-null ``value`` of the suspect probes and blocks.
+
+    Nearly all probes are sound nearly all of the time. Ruling them out block by block
+    spares the windows twelve rows for every reading.
+    """
+    wanted = suspects.groupBy("home_id", "block").agg(F.collect_set("measure").alias("measures"))
+    blocks = readings.withColumn("block", clock.period_no("ts", block))
+    value = _by_name({name: name for name in MEASURES})
+    return (
+        blocks.join(wanted.hint("shuffle_hash"), ["home_id", "block"])
+        .withColumn("measure", F.explode("measures"))
+        .select(*READING_KEY, "measure", value.alias("value"))
+        .dropna(subset="value")
+    )
 
 
 def stuck_sensors(
@@ -41,11 +71,21 @@ def stuck_sensors(
 
     Nulls are skipped. A silence of more than ``max_gap`` ends a run.
     """
-    values, series = _probe_series(readings)
-    runs = find_runs(values, series, "value", lasts_at_least(min_duration), max_gap)
-    return runs.select(
-        "home_id",
-        "measure",
+    block = min_duration / 2
+    if max_gap < block:
+        # Such a run fills at least one whole block, and ends in the blocks next to those it fills.
+        # Hashes are quicker to compare than decimals, and a collision only adds a suspect.
+        hashes = {name: f"if({name} IS NULL, NULL, hash({name}))" for name in MEASURES}
+        is_flat = {name: f"min({hashed}) = max({hashed})" for name, hashed in hashes.items()}
+        flat = _per_block(readings, block, is_flat).where("value")
+        suspects = flat.withColumn("block", F.expr("explode(sequence(block - 1, block + 1))"))
+        values = _values_in(readings, suspects, block)
+    else:
+        values = by_measure(readings, READING_KEY)
+
+    series = time_series(readings, *_PROBE_KEY)
+    return find_runs(values, series, "value", lasts_at_least(min_duration), max_gap).select(
+        *_PROBE_KEY,
         "run_start",
         "run_end",
         F.col("run_length").alias("readings"),
@@ -58,32 +98,34 @@ def sensor_spikes(readings: DataFrame, limits: Mapping[str, float] = SPIKE_LIMIT
 
     The five are the value and the two non-null ones on either side, however far off in time.
     """
-    values, series = _probe_series(readings)
-    offsets = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
-    limit = F.coalesce(
-        *(
-            F.when(F.col("measure").startswith(metric), climate.exact(bound))
-            for metric, bound in limits.items()
-        )
+    bounds = {f"{metric}_{room}": limits[metric] for room in ROOMS for metric in limits}
+    # A spike strays from three of its four neighbours, so there is none in a block of four or more
+    # values that lie within the limit. Of these calm blocks, only those next to another kind are
+    # needed. The window sees one row per block, however fast a home logs.
+    may_spike = {
+        name: f"count({name}) BETWEEN 1 AND 3 OR max({name}) - min({name}) > {bound}BD"
+        for name, bound in bounds.items()
+    }
+    next_door = Window.partitionBy(*_PROBE_KEY).orderBy("block").rowsBetween(-1, 1)
+    suspects = (
+        _per_block(readings, _SPIKE_BLOCK, may_spike)
+        .withColumn("is_needed", F.max("value").over(next_door))
+        .where("is_needed")
     )
+
+    limit = _by_name({name: f"{bound}BD" for name, bound in bounds.items()})
+    offsets = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
     median = F.sort_array(F.array("value", *offsets))[2]
     has_five = F.col("before_2").isNotNull() & F.col("after_2").isNotNull()
-
-    def strays_from(other: Column) -> Column:
-        return F.abs(F.col("value") - other) > limit
-
-    # A spike strays from three of its four neighbours, so from an adjacent one. Testing that
-    # first spares nearly every row the sort.
-    jumps = strays_from(F.col("before_1")) | strays_from(F.col("after_1"))
-    is_spike = has_five & jumps & strays_from(median)
-    return decimals_as_doubles(
-        where_neighbours(values, series, "value", offsets, is_spike).select(
-            *READING_KEY,
-            "measure",
-            F.col("value").alias("spike_value"),
-            median.alias("local_median"),
-        )
+    spikes = where_neighbours(
+        _values_in(readings, suspects, _SPIKE_BLOCK),
+        time_series(readings, *_PROBE_KEY),
+        "value",
+        offsets,
+        has_five & (F.abs(F.col("value") - median) > limit),
     )
+    figures = (F.col("value").alias("spike_value"), median.alias("local_median"))
+    return decimals_as_doubles(spikes.select(*READING_KEY, "measure", *figures))
 
 
 def outdoor_peer_deviation(readings: DataFrame, min_homes: int = 3) -> DataFrame:

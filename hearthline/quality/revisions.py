@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.ingest.validation import typed, valid_records
+from hearthline.operators.chunks import Series
 from hearthline.operators.joins import join_salted, salts_in_use
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.operators.runs import find_runs
-from hearthline.operators.sequences import Series, with_running
+from hearthline.operators.sequences import with_running
 from hearthline.quality.delivery import OFFSETS_PER_CHUNK
 from hearthline.schema import MEASURES, READING_KEY, TOPIC_POSITION
 from hearthline.sources import tables

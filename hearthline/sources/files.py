@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -20,12 +22,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> set[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return {entry.getPath().getName() for entry in entries}
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is neither."""
     file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
 
+def reads_less_than(rows: DataFrame, size: int, max_files: int = 64) -> bool:
+    """Whether ``rows`` are known to come from a few files of less than ``size`` bytes in all."""
+    names = rows.inputFiles()
+    if not 0 < len(names) <= max_files:
+        return False
+    return sum(size_in_bytes(rows.sparkSession, unquote(name)) for name in names) < size
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
     file_system, path = _resolve(spark, location)

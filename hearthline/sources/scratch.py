@@ -43,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for rows that a large table is then joined to.
+
+    Spark knows the size of files. It broadcasts them if they are under its threshold, which
+    spares the large side a shuffle.
+    """
+    location = new_workspace(rows.sparkSession, purpose)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""

@@ -1,7 +1,7 @@
 """A partitioned Parquet table that is changed by overwriting whole partitions.
 
-Rows are partitioned by period of time and by bucket of homes, so a change rewrites only the
-partitions that it touches. A table takes one writer at a time.
+Rows are partitioned by period of time and by bucket of homes, so a change reads and rewrites
+only the partitions that it touches. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,25 @@ from hearthline.functions import clock
 from hearthline.operators.dedup import overlay
 from hearthline.sources import files
 
-_PARTITION_COLUMNS = ("period", "home_bucket")
-_PARTITION_NAME = "concat('period=', period, '/home_bucket=', home_bucket)"
-
 _PARTITION_BYTES = 256 * 1024**2
 _USUAL_HISTORY_DAYS = 730
 _MAX_DAYS = 64
 _MAX_BUCKETS = 64
 
+# The least number of tasks that share the writing of a partition.
+_WRITERS_PER_PARTITION = 3
+
+
+class Partition(NamedTuple):
+    """One folder of a table."""
+
+    period: int
+    home_bucket: int
+
+    def below(self, location: str) -> str:
+        """The path of this folder in the table whose data lies at ``location``."""
+        return f"{location}/period={self.period}/home_bucket={self.home_bucket}"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,6 +77,7 @@ class StoredTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.data_location = f"{location}/data"
         self._location = location
+        self._staging_location = f"{location}/staged"
         self._time_column = time_column
 
         stored_layout = self._read_note("layout")
@@ -74,27 +87,27 @@ class StoredTable:
             self._write_note("layout", asdict(layout))
         self._finish_replacement()
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the named partitions, or of all. Read again after a change."""
-        rows = self._scan(self.data_location)
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Read again after a change."""
+        folders = [self.data_location]
         if partitions is not None:
-            names = ", ".join(f"'{name}'" for name in partitions)
-            rows = rows.where(f"{_PARTITION_NAME} IN ({names})" if names else "false")
-        return rows.select(*self.columns)
+            stored = self._present(self.data_location, partitions)
+            folders = [partition.below(self.data_location) for partition in stored]
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.columns)
 
-    def read_buckets(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of every period in the home buckets of the named partitions."""
-        buckets = sorted({int(name.rpartition("=")[2]) for name in partitions})
+    def read_buckets(self, partitions: Sequence[Partition]) -> DataFrame:
+        """The rows of every period in the home buckets of the given partitions."""
+        buckets = sorted({partition.home_bucket for partition in partitions})
         rows = self._scan(self.data_location).where(F.col("home_bucket").isin(buckets))
         return rows.select(*self.columns)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` belong in: at most periods times buckets."""
-        places = self._placed(rows).select(*_PARTITION_COLUMNS).distinct()
-        return sorted(name for (name,) in places.selectExpr(_PARTITION_NAME).collect())
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` belong in: at most periods times buckets."""
+        places = self._placed(rows).select(*Partition._fields).distinct()
+        return sorted(Partition(*place) for place in places.collect())
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Make ``rows`` the content of the named partitions, or of the whole table.
+    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
+        """Make ``rows`` the content of the given partitions, or of the whole table.
 
         ``rows`` may be computed from the table itself. Where old rows are at stake, the new
         ones are staged in full first. A job that stops before that leaves the table as it was;
@@ -102,23 +115,22 @@ class StoredTable:
         """
         if partitions is not None and not partitions:
             return
-        # The hint gathers a partition's rows into few files, and splits one that is too large.
-        placed = self._placed(rows.select(*self.columns)).hint("rebalance", *_PARTITION_COLUMNS)
+        arranged = self._arranged(rows.select(*self.columns))
         if self._holds_rows(partitions):
-            self._write(placed, f"{self._location}/staged", whole=True)
+            self._write(arranged, self._staging_location, whole=True)
             self._write_note("pending", {"partitions": partitions})
             self._finish_replacement()
         else:
-            self._write(placed, self.data_location, whole=partitions is None)
+            self._write(arranged, self.data_location, whole=partitions is None)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
+    ) -> list[Partition]:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        Returns their names. ``changes`` must be rows of the table in their own right, for they
-        are stored as they are if all those partitions are new. They are read more than once, so
-        cache them if they are costly.
+        Returns those partitions. ``changes`` must be rows of the table in their own right, for
+        they are stored as they are if all the partitions are new. They are read more than once,
+        so cache them if they are costly.
         """
         partitions = self.partitions_of(changes)
         if self._holds_rows(partitions):
@@ -126,7 +138,7 @@ class StoredTable:
         self.replace(changes, partitions)
         return partitions
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """A :meth:`merge` in which ``changes`` take the place of the rows with their keys."""
         return self.merge(changes, lambda stored, new: overlay(stored, new, keys))
 
@@ -134,17 +146,24 @@ class StoredTable:
         pending = self._read_note("pending")
         if not pending:
             return
-        staged, partitions = f"{self._location}/staged", pending["partitions"]
-        self._write(self._scan(staged), self.data_location, whole=partitions is None)
-        for name in partitions or ():
-            if not files.exists(self.spark, f"{staged}/{name}"):
-                self.read([]).write.parquet(f"{self.data_location}/{name}", mode="overwrite")
+        whole = pending["partitions"] is None
+        self._write(self._scan(self._staging_location), self.data_location, whole)
+        # An overwrite of some partitions passes over those that have no rows left.
+        replaced = [Partition(*place) for place in pending["partitions"] or ()]
+        for emptied in set(replaced) - set(self._present(self._staging_location, replaced)):
+            self.read([]).write.parquet(emptied.below(self.data_location), mode="overwrite")
         self._write_note("pending", {})
 
-    def _holds_rows(self, partitions: Sequence[str] | None) -> bool:
+    def _present(self, location: str, partitions: Sequence[Partition]) -> list[Partition]:
+        """Those of the partitions that have a folder at ``location``; one listing per period."""
+        periods = {partition.period for partition in partitions}
+        names = {p: files.names_in(self.spark, f"{location}/period={p}") for p in periods}
+        return [p for p in partitions if f"home_bucket={p.home_bucket}" in names[p.period]]
+
+    def _holds_rows(self, partitions: Sequence[Partition] | None) -> bool:
         if partitions is None:
             return files.size_in_bytes(self.spark, self.data_location) > 0
-        return any(files.exists(self.spark, f"{self.data_location}/{name}") for name in partitions)
+        return bool(self._present(self.data_location, partitions))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         day = F.unix_date(clock.date_of(self._time_column)) if self._time_column else F.lit(0)
@@ -155,6 +174,21 @@ class StoredTable:
             }
         )
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered into a few files per partition, each in order of home and time.
+
+        The rebalancing splits a partition further if it is large.
+        """
+        order = ["home_id", self._time_column] if self._time_column else ["home_id"]
+        writer = F.pmod(F.hash(*order), F.lit(_WRITERS_PER_PARTITION))
+        return (
+            self._placed(rows)
+            .withColumn("_writer", writer)
+            .hint("rebalance", *Partition._fields, "_writer")
+            .drop("_writer")
+            .sortWithinPartitions(*Partition._fields, *order)
+        )
+
     def _scan(self, location: str) -> DataFrame:
         schema = f"{self.schema}, period bigint, home_bucket bigint"
         return self.spark.read.schema(schema).parquet(location)
@@ -162,7 +196,7 @@ class StoredTable:
     @staticmethod
     def _write(placed: DataFrame, location: str, whole: bool) -> None:
         writer = placed.write.option("partitionOverwriteMode", "static" if whole else "dynamic")
-        writer.parquet(location, mode="overwrite", partitionBy=list(_PARTITION_COLUMNS))
+        writer.parquet(location, mode="overwrite", partitionBy=list(Partition._fields))
 
     def _read_note(self, name: str) -> dict:
         text = files.read_note(self.spark, f"{self._location}/{name}.json")

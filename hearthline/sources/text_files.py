@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.errors import EmptyRawZoneError
+from hearthline.operators.chunks import Series, range_series
 from hearthline.operators.joins import join_salted
-from hearthline.operators.sequences import Series, numbered, range_series, with_running
+from hearthline.operators.sequences import numbered, with_running
 from hearthline.sources import files
 from hearthline.sources.scratch import materialize
 

@@ -13,7 +13,7 @@ from hearthline.errors import PrimaryKeyError
 from hearthline.operators.dedup import key_violations
 from hearthline.sources import tables
 from hearthline.sources.scratch import new_workspace
-from hearthline.sources.stored_table import Layout, StoredTable
+from hearthline.sources.stored_table import Layout, Partition, StoredTable
 
 
 class Warehouse(StoredTable):
@@ -42,7 +42,7 @@ class Warehouse(StoredTable):
         """The readings as the catalog serves them."""
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
         """Replace rows as any stored table does, and let the catalog know."""
         super().replace(rows, partitions)
         self.spark.catalog.refreshTable(self.name)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock
 from hearthline.ingest.validation import typed, valid_records
+from hearthline.operators.chunks import time_series
 from hearthline.operators.reshape import decimals_as_doubles
-from hearthline.operators.sequences import time_series, where_neighbours, with_running
+from hearthline.operators.sequences import where_neighbours, with_running
 from hearthline.schema import MEASURE_TYPE, READING_KEY, SENDING_ORDER
 from hearthline.sources import tables
 from hearthline.sources.scratch import cached

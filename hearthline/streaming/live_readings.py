@@ -31,7 +31,7 @@ from hearthline.schema import (
 )
 from hearthline.sources import tables
 from hearthline.sources.scratch import cached
-from hearthline.sources.stored_table import Layout, StoredTable
+from hearthline.sources.stored_table import Layout, Partition, StoredTable
 from hearthline.streaming.job import StreamJob
 
 
@@ -56,8 +56,8 @@ class LiveReadings(StreamJob):
             if partitions:
                 self.follow_changes(changes, partitions)
 
-    def follow_changes(self, changes: DataFrame, partitions: Sequence[str]) -> None:
-        """Update whatever depends on the readings, after a merge into the named partitions."""
+    def follow_changes(self, changes: DataFrame, partitions: Sequence[Partition]) -> None:
+        """Update whatever depends on the readings, after a merge into the given partitions."""
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.readings.read())
@@ -86,7 +86,7 @@ class _LiveSummary(LiveReadings):
     def summarize_homes(self, days: DataFrame) -> DataFrame:
         """The summary rows of the homes, from all of their days."""
 
-    def follow_changes(self, changes: DataFrame, partitions: Sequence[str]) -> None:
+    def follow_changes(self, changes: DataFrame, partitions: Sequence[Partition]) -> None:
         self.days.replace(self.summarize_days(self.readings.read(partitions)), partitions)
         homes = changes.select("home_id").distinct()
         days = self.days.read_buckets(partitions).join(homes, "home_id", "semi")

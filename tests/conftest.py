@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from hearthline.operators.sequences import CHUNK_MINUTES_SETTING
+from hearthline.operators.chunks import CHUNK_ROWS_SETTING
 from hearthline.session import build_session
 
 settings.register_profile(
@@ -50,7 +50,15 @@ def sample_data() -> Path:
 
 @pytest.fixture
 def short_chunks(spark):
-    """Cut series every 20 minutes, so that small inputs cross many cuts."""
-    spark.conf.set(CHUNK_MINUTES_SETTING, "20")
+    """Take nearly every home for a busy one, so that small inputs cross many cuts."""
+    changes = {
+        CHUNK_ROWS_SETTING: "3",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "64",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(CHUNK_MINUTES_SETTING)
+    for name in changes:
+        spark.conf.unset(name)

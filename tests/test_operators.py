@@ -14,17 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline.operators import ranks
+from hearthline.operators.chunks import Series, range_series
 from hearthline.operators.clustering import cluster
 from hearthline.operators.joins import join_salted, salts_in_use
 from hearthline.operators.nearest import nearest_neighbours
 from hearthline.operators.runs import find_runs
-from hearthline.operators.sequences import (
-    Series,
-    numbered,
-    range_series,
-    where_neighbours,
-    with_running,
-)
+from hearthline.operators.sequences import numbered, where_neighbours, with_running
 from tests.support import assert_same_rows, rows_of
 
 # Two series of small values at scattered positions, so that chunks hold from none to ten rows.

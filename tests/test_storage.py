@@ -90,8 +90,8 @@ def test_a_replacement_cut_short_is_finished_on_reopening(spark, warehouse, tmp_
     def stop_after_clearing(placed, location, whole):
         if location != warehouse.data_location:
             return write(placed, location, whole)
-        for name in warehouse.partitions_of(placed):
-            warehouse.read([]).write.parquet(f"{location}/{name}", mode="overwrite")
+        for partition in warehouse.partitions_of(placed):
+            warehouse.read([]).write.parquet(partition.below(location), mode="overwrite")
         raise InterruptedError
 
     change = reading(0, air_salon=2)
