@@ -90,7 +90,7 @@ def occupancy_episodes(
     min_duration: timedelta = clock.HOUR,
     max_gap: timedelta = EPISODE_GAP,
 ) -> DataFrame:
-    """Likely gatherings: spells of living-room air at ``factor`` times the home's median or more."""
+    """Likely gatherings: spells of living-room air at least ``factor`` times the home's median."""
     air = having(readings, "air_salon").select(*READING_KEY, "air_salon")
     compared = join_salted(air, median_air(readings), ["home_id"], "ts").withColumn(
         "is_crowded", F.col("air_salon") >= F.col("baseline") * climate.exact(factor)
@@ -98,7 +98,8 @@ def occupancy_episodes(
     keep = F.col("is_crowded") & lasts_at_least(min_duration)
     series = time_series(readings, "home_id")
     spells = find_runs(compared, series, "is_crowded", keep, max_gap, ["baseline", "air_salon"])
-    return decimals_as_doubles(spells.selectExpr(*_EPISODE_COLUMNS, "baseline", "air_salon AS peak"))
+    episodes = spells.selectExpr(*_EPISODE_COLUMNS, "baseline", "air_salon AS peak")
+    return decimals_as_doubles(episodes)
 
 
 def ventilation_events(

@@ -86,7 +86,8 @@ def approx_tail_contrast(
     Given its cut-off, each tail is exact and includes ties. There are no rows without readings.
     """
     differences = office_differences(readings).withColumn("excess", F.col("excess").cast("double"))
-    (cutoffs,) = differences.agg(F.percentile_approx("excess", [low, high], QUANTILE_ACCURACY)).first()
+    estimate = F.percentile_approx("excess", [low, high], QUANTILE_ACCURACY)
+    (cutoffs,) = differences.agg(estimate).first()
     low_cutoff, high_cutoff = (F.lit(cutoff) for cutoff in cutoffs or (0.0, 0.0))
     tails = F.stack(
         F.lit(2),

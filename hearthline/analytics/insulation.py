@@ -32,7 +32,8 @@ def insulation_ranking(readings: DataFrame) -> DataFrame:
     )
     counts = ranks.value_counts(figures, ["month_start"], "avg_difference", salts_in_use("home_id"))
     ranked = materialize(ranks.ranked(counts, ["month_start"], "avg_difference"))
-    medians = ranked.groupBy("month_start").agg(ranks.median("avg_difference").alias("fleet_median"))
+    fleet_median = ranks.median("avg_difference").alias("fleet_median")
+    medians = ranked.groupBy("month_start").agg(fleet_median)
     # The broadcast side has one row per calendar month.
     standings = ranked.join(F.broadcast(medians), "month_start").selectExpr(
         "month_start",

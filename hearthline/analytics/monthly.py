@@ -35,7 +35,7 @@ def by_month(readings: DataFrame, by: Sequence[str] = PER_HOME) -> GroupedData:
 
 
 def _means(places: Mapping[str, int]) -> list[Column]:
-    return [stats.rounded_mean(name, digits).alias(f"avg_{name}") for name, digits in places.items()]
+    return [stats.rounded_mean(name, places[name]).alias(f"avg_{name}") for name in places]
 
 
 def _correlation(first: str = "air_salon", second: str = "humidity_salon") -> Column:
@@ -78,8 +78,8 @@ def night_differential(
 
     Months without a night reading have no row.
     """
-    nights = readings.where(climate.is_night(hours))
-    return by_month(nights, by).agg(stats.rounded_mean(climate.warmth_kept()).alias("avg_difference"))
+    nights = by_month(readings.where(climate.is_night(hours)), by)
+    return nights.agg(stats.rounded_mean(climate.warmth_kept()).alias("avg_difference"))
 
 
 def hours_above_threshold(

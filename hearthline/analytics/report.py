@@ -103,7 +103,8 @@ def report_values(readings: DataFrame) -> DataFrame:
         .select("home_id", "result.*")
     )
     line_no = F.row_number().over(Window.partitionBy("home_id", "section_no").orderBy("position"))
-    return results.withColumn("line_no", line_no.cast("bigint")).select(*LINE_KEY, "period", *VALUES)
+    numbered = results.withColumn("line_no", line_no.cast("bigint"))
+    return numbered.select(*LINE_KEY, "period", *VALUES)
 
 
 def run_stamp(run_time: datetime | None = None) -> Column:

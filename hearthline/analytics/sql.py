@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from hearthline.schema import MEASURES
+from hearthline.functions.climate import plausible_range
+from hearthline.schema import INDOOR_ROOMS, MEASURES
 from hearthline.sql_fragments import (
     IS_NIGHT,
     QUARTER_HOUR,
@@ -358,3 +359,53 @@ SELECT * FROM ({GROUP_BY_DAY_SQL}) WHERE peak IS NOT NULL
 ORDER BY peak DESC, reading_date, home_id LIMIT 5"""
 
 RESULT_LIMIT_SQL = f"SELECT * FROM ({REPORT_VALUES_SQL}) WHERE line_no <= 3"
+
+AIR_CHANGE_RATE_SQL = f"""
+WITH slots AS (
+    SELECT home_id, room[5:] AS room, {QUARTER_HOUR} AS slot, min(air - air_exterieur) AS excess
+    FROM (UNPIVOT sensor_readings ON air_salon, air_chambre, air_bureau INTO NAME room VALUE air)
+    GROUP BY 1, 2, 3 HAVING excess >= 100
+), hours AS (
+    SELECT *, list(excess::DOUBLE) OVER (
+        PARTITION BY home_id, room ORDER BY slot
+        RANGE BETWEEN CURRENT ROW AND INTERVAL 1 HOUR FOLLOWING
+    ) AS e
+    FROM slots
+)
+SELECT home_id, room, date_trunc('month', slot)::DATE AS month_start, count(*) AS decays,
+       avg(ln(e[1] / e[5])) AS avg_air_changes, max(ln(e[1] / e[5])) AS max_air_changes
+FROM hours WHERE e[1] > e[2] AND e[2] > e[3] AND e[3] > e[4] AND e[4] > e[5] GROUP BY 1, 2, 3"""
+
+
+def _plausible_mean(measure: str) -> str:
+    low, high = plausible_range(measure)
+    return f"avg({measure}) FILTER ({measure} BETWEEN {low} AND {high})"
+
+
+_ROOM_SLOTS = " UNION ALL ".join(
+    f"""
+    SELECT home_id, '{room}' AS room, {QUARTER_HOUR} AS slot,
+           {_plausible_mean(f"humidity_{room}")} AS humidity,
+           {_plausible_mean(f"temperature_{room}")} AS indoors,
+           {_plausible_mean("temperature_exterieur")} AS outdoors
+    FROM sensor_readings GROUP BY 1, 2, 3"""
+    for room in INDOOR_ROOMS
+)
+
+DAMP_HOURS_SQL = f"""
+WITH walls AS (
+    SELECT *, outdoors + 0.7 * (indoors - outdoors) AS wall,
+           humidity * exp(17.62 * (indoors / (243.12 + indoors) - wall / (243.12 + wall))) AS damp
+    FROM ({_ROOM_SLOTS})
+)
+SELECT home_id, room, date_trunc('month', slot)::DATE AS month_start,
+       count(*) / 4 AS hours_observed, count(*) FILTER (damp >= 80) / 4 AS damp_hours,
+       avg(damp) AS avg_wall_humidity
+FROM walls WHERE damp IS NOT NULL GROUP BY 1, 2, 3"""
+
+FREE_COOLING_HOURS_SQL = f"""
+SELECT home_id, date_trunc('month', ts)::DATE AS month_start,
+       count(DISTINCT {QUARTER_HOUR}) / 4 AS hot_hours,
+       count(DISTINCT {QUARTER_HOUR}) FILTER (temperature_bureau - temperature_exterieur >= 3) / 4
+           AS free_cooling_hours
+FROM sensor_readings WHERE temperature_bureau >= 27 GROUP BY 1, 2"""

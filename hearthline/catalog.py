@@ -1,4 +1,4 @@
-"""Finding the queries of the package by name."""
+"""Finding the queries and streaming jobs of the package by name."""
 
 from __future__ import annotations
 
@@ -8,8 +8,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.streaming import home_monitors, live_readings, room_monitors, routing
+from hearthline.streaming.job import StreamJob
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "route-messages": routing.MessageRouter,
+    "clean-readings": live_readings.LiveReadings,
+    "monthly-summary": live_readings.LiveMonthlySummary,
+    "peak-days": live_readings.LivePeakDays,
+    "latest-reading": live_readings.LatestReadings,
+    "silent-homes": home_monitors.SilentHomes,
+    "purifier-switches": home_monitors.PurifierSwitches,
+    "sliding-air": room_monitors.SlidingAir,
+    "heat-alerts": room_monitors.HeatAlerts,
+}
+
 _PACKAGES = ("plans", "ingest", "analytics", "quality", "maintenance", "streaming", "models")
 _PREFIX = "query_"
 

@@ -4,25 +4,44 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from hearthline.analytics.report import write_report
-from hearthline.catalog import all_queries
+from hearthline.catalog import STREAM_JOBS, all_queries
 from hearthline.errors import HearthlineError
 from hearthline.ingest.cleaning import clean_raw_zone
 from hearthline.ingest.loading import full_refresh, rebuild_from_raw
 from hearthline.ingest.raw_zone import require_content
-from hearthline.maintenance.compaction import compact_raw_zone
+from hearthline.maintenance.compaction import TARGET_FILE_BYTES, compact_raw_zone
 from hearthline.plans.end_to_end import csv_to_report
 from hearthline.session import build_session
-from hearthline.sources import files
+from hearthline.sources import files, tables
+from hearthline.sources.jdbc import DatabaseTable
 from hearthline.sources.stored_table import Layout
 from hearthline.sources.text_files import read_load_files, read_raw_files
 from hearthline.sources.topic import KafkaTopic
 from hearthline.sources.warehouse import Warehouse
+from hearthline.streaming.landing import RECORDS_PER_FILE, Landing
+
+# The environment variables that keep database credentials off the command line.
+_CREDENTIALS = {"user": "HEARTHLINE_JDBC_USER", "password": "HEARTHLINE_JDBC_PASSWORD"}
+
+
+def _new_or_existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    layout = Layout.for_size(files.size_in_bytes(spark, args.source))
+    return Warehouse(spark, f"{args.output}/warehouse", layout=layout)
+
+
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    location = f"{args.output}/warehouse"
+    if not files.exists(spark, location):
+        raise HearthlineError(f"There is no warehouse at {location}.")
+    return Warehouse(spark, location)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,31 +69,58 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a raw zone of text files as a few large Parquet files."""
-    compact_raw_zone(read_raw_files(spark, args.source, args.home_id), f"{args.output}/compacted")
-
-
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    layout = Layout.for_size(files.size_in_bytes(spark, args.source))
-    return Warehouse(spark, f"{args.output}/warehouse", layout=layout)
+    raw_lines = read_raw_files(spark, args.source, args.home_id)
+    compact_raw_zone(raw_lines, f"{args.output}/compacted", args.file_bytes)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the warehouse table from a raw zone of text files."""
     raw_lines = read_raw_files(spark, args.source, args.home_id)
-    rebuild_from_raw(_warehouse(spark, args), raw_lines)
+    rebuild_from_raw(_new_or_existing_warehouse(spark, args), raw_lines)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace each home's warehouse rows with its clean 13-cell CSV files."""
     load_lines = read_load_files(spark, args.source, args.home_id)
-    refused = full_refresh(_warehouse(spark, args), load_lines)
+    refused = full_refresh(_new_or_existing_warehouse(spark, args), load_lines)
     refused.write.json(f"{args.output}/refused", mode="overwrite")
     print(f"{refused.count()} files refused; see {args.output}/refused")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the report anew from the warehouse table."""
-    write_report(Warehouse(spark, f"{args.output}/warehouse").read(), f"{args.output}/report")
+    write_report(_existing_warehouse(spark, args).read(), f"{args.output}/report")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the warehouse's readings the only content of a table in a relational database."""
+    options = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    readings = _existing_warehouse(spark, args).read()
+    DatabaseTable(args.jdbc_url, args.table, args.connections, options).load(readings)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a stream of messages unchanged in a raw zone, resuming where the last run stopped."""
+    if args.kafka:
+        messages = KafkaTopic(spark, *args.kafka).stream()
+    else:
+        messages = tables.MESSAGES.stream(spark, args.data_dir)
+    landing = Landing(spark, args.location, args.records_per_file)
+    landing.start(messages, args.every).awaitTermination()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table or alert current from a stream, resuming where the last run stopped."""
+    kind = STREAM_JOBS[args.job]
+    if args.kafka and kind.table != tables.MESSAGES:
+        raise HearthlineError(f"{args.job} reads {kind.table.name}, so it needs --data-dir.")
+    if args.kafka:
+        stream = KafkaTopic(spark, *args.kafka).stream()
+    else:
+        stream = kind.stream_table(spark, args.data_dir)
+    job = kind(spark, args.location, Layout.for_size(args.expected_bytes))
+    job.start(stream, args.every).awaitTermination()
+    job.result().show(truncate=60)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,17 +132,34 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("location", help="where the output and the progress are kept")
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read from Kafka")
+    origin.add_argument("--data-dir", help="read the growing Parquet table in this folder")
+    command.add_argument(
+        "--every",
+        type=_seconds,
+        metavar="SECONDS",
+        help="keep running with a batch this often, instead of stopping when the stream is drained",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
     commands.add_parser("list", help="List the queries.")
 
-    def command(action: Callable, *locations: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         sub.set_defaults(action=action)
-        for location in locations:
-            sub.add_argument(location)
-        if "source" in locations:
+        for name in positional:
+            sub.add_argument(name)
+        if "source" in positional:
             sub.add_argument("--home-id", type=int, help="the one home that all files are from")
         return sub
 
@@ -106,9 +169,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--timestamp-pattern", help="a format of timestamps to accept besides ISO")
     for writer in (run, clean):
         writer.add_argument("--csv-per-home", action="store_true", help="a CSV folder per home")
-    for action in (_compact, _rebuild, _load):
-        command(action, "source", "output")
+
+    compact = command(_compact, "source", "output")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="text per file")
+    command(_rebuild, "source", "output")
+    command(_load, "source", "output")
     command(_report, "output")
+    export = command(_export, "output", "jdbc_url", "table")
+    export.add_argument("--connections", type=int, default=DatabaseTable.connections)
+
+    land, watch = command(_land), command(_watch)
+    land.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
+    watch.add_argument("job", choices=STREAM_JOBS)
+    watch.add_argument(
+        "--expected-bytes", type=int, default=0, help="the size to lay out new tables for"
+    )
+    _add_stream_options(land)
+    _add_stream_options(watch)
+
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.functions.clock import HOUR, QUARTER_HOUR
+from hearthline.functions.stats import to_float
 
 # The defaults of the analytics: the logging cadence, the first and last clock hour of the
 # night, and the office temperature from which heat is extreme.
@@ -16,12 +17,28 @@ CADENCE = QUARTER_HOUR
 NIGHT_HOURS = (2, 6)
 HOT_OFFICE = 27
 
+# What a working probe can show. Error codes such as -40, 85, 0 and 5000 lie outside.
+_PLAUSIBLE = {"temperature": (-35, 60), "humidity": (1, 100), "air": (250, 4500)}
+_PLAUSIBLE_INDOORS = {**_PLAUSIBLE, "temperature": (3, 50)}
+
 
 def exact(number: float | Decimal) -> Column:
     """A threshold as a decimal, which compares exactly and is pushed down to Parquet."""
     return F.lit(Decimal(str(number)))
 
 
+def plausible_range(measure: str) -> tuple[int, int]:
+    """The lowest and highest value that a working probe of this measure can show."""
+    metric, room = measure.split("_")
+    return (_PLAUSIBLE if room == "exterieur" else _PLAUSIBLE_INDOORS)[metric]
+
+
+def plausible(measure: str) -> Column:
+    """The measure as a double, or null if it can only be a glitch."""
+    value = to_float(measure)
+    return F.when(value.between(*plausible_range(measure)), value)
+
+
 def is_night(hours: tuple[int, int] = NIGHT_HOURS) -> Column:
     """Whether a reading's clock hour lies in the inclusive range, which may cross midnight."""
     first, last = hours

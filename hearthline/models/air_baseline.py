@@ -65,12 +65,14 @@ def _clip_in_tasks(counts: DataFrame, deviations: float, rounds_done: int) -> Da
     ascending = F.sort_array(F.collect_list(F.struct("air_salon", "rows"))).alias("counts")
     homes = counts.groupBy("home_id").agg(ascending)
     outcomes = homes.select("home_id", clip("counts.air_salon", "counts.rows").alias("outcome"))
-    return outcomes.select("home_id", "outcome.*").withColumn("rounds", F.col("rounds") + rounds_done)
+    all_rounds = F.col("rounds") + rounds_done
+    return outcomes.select("home_id", "outcome.*").withColumn("rounds", all_rounds)
 
 
 def _moments(counts: DataFrame) -> DataFrame:
     value = stats.to_float("air_salon")
-    mean, mean_square = (F.sum(F.col("rows") * term) / F.sum("rows") for term in (value, value * value))
+    mean = F.sum(F.col("rows") * value) / F.sum("rows")
+    mean_square = F.sum(F.col("rows") * value * value) / F.sum("rows")
     return counts.groupBy("home_id").agg(
         F.count("*").alias("distinct_values"),
         F.sum("rows").alias("kept"),
@@ -106,7 +108,8 @@ def clipped_air_baseline(
         finished.append(_clip_in_tasks(judged.where("kept IS NULL"), deviations, rounds))
         settled = large.where(is_settled).withColumn("rounds", F.lit(rounds))
         finished.append(settled.select("home_id", *_OUTCOME))
-        counts = materialize(judged.where(~is_settled & is_within("air_salon")).select(counts.columns))
+        survivors = judged.where(~is_settled & is_within("air_salon"))
+        counts = materialize(survivors.select(counts.columns))
 
     outcomes = reduce(DataFrame.union, finished).join(totals, "home_id")
     return outcomes.selectExpr(

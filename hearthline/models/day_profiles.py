@@ -16,7 +16,7 @@ HOURS = 24
 
 
 def day_profiles(readings: DataFrame) -> DataFrame:
-    """The 24 hourly means of living-room air, as ``vector``, of each home's day that has them all."""
+    """The 24 hourly means of living-room air, as ``vector``, of the homes' days that have all."""
     hours = (
         having(readings, "air_salon")
         .groupBy("home_id", clock.date_of("ts").alias("reading_date"), F.hour("ts").alias("hour"))
@@ -46,7 +46,7 @@ def similar_days(readings: DataFrame, count: int = 5, reach: float = 0.4) -> Dat
 def cluster_day_profiles(
     readings: DataFrame, location: str, count: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Group all day profiles into ``count`` patterns, and store the typical ones at ``location``."""
+    """Group day profiles into ``count`` patterns, and store the typical ones at ``location``."""
     members, means = cluster(materialize(day_profiles(readings)), HOURS, count, seed)
     schema = "cluster_no bigint, hourly_air array<double>"
     typical = small_table(readings.sparkSession, list(enumerate(means, start=1)), schema)

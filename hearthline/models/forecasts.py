@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
-from hearthline.models.training import TRAIN_BEFORE, bounded, fit, plausible, predict, with_features
+from hearthline.functions.climate import plausible
+from hearthline.models.training import TRAIN_BEFORE, bounded, fit, predict, with_features
 from hearthline.operators.reshape import having
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
@@ -21,7 +22,8 @@ HORIZON_HOURS = 3
 
 def _shifted(value: str, period: str, steps: int) -> Column:
     """The home's ``value`` exactly ``steps`` periods later; null across a gap."""
-    return F.max(value).over(Window.partitionBy("home_id").orderBy(period).rangeBetween(steps, steps))
+    in_order = Window.partitionBy("home_id").orderBy(period)
+    return F.max(value).over(in_order.rangeBetween(steps, steps))
 
 
 def _hourly_features() -> list[str]:
@@ -43,7 +45,9 @@ def _hourly_features() -> list[str]:
     ]
 
 
-def forecast_office_temperature(readings: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def forecast_office_temperature(
+    readings: DataFrame, train_before: date = TRAIN_BEFORE, model_location: str | None = None
+) -> DataFrame:
     """Each office's hourly temperature three hours ahead, for the hours from ``train_before`` on.
 
     Without anything to train on, the forecast is the current temperature.
@@ -69,7 +73,8 @@ def forecast_office_temperature(readings: DataFrame, train_before: date = TRAIN_
     rows = with_features(materialize(hours.withColumns(context)), _hourly_features())
 
     outcome_date = clock.date_of(clock.period_start(F.col("hour") + HORIZON_HOURS, clock.HOUR))
-    model = fit(rows.where(outcome_date < train_before), F.expr("office_later - office"))
+    history = rows.where(outcome_date < train_before)
+    model = fit(history, F.expr("office_later - office"), location=model_location)
     now = F.coalesce("office", "current_temperature") if model else F.col("current_temperature")
     return predict(model, rows.where(clock.date_of("hour_start") >= train_before)).select(
         "home_id",
@@ -80,7 +85,9 @@ def forecast_office_temperature(readings: DataFrame, train_before: date = TRAIN_
     )
 
 
-def forecast_hot_hours(readings: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def forecast_hot_hours(
+    readings: DataFrame, train_before: date = TRAIN_BEFORE, model_location: str | None = None
+) -> DataFrame:
     """Each office's hours of extreme heat tomorrow, for the dates from ``train_before`` on.
 
     Without anything to train on, the forecast is today's figure.
@@ -111,10 +118,11 @@ def forecast_hot_hours(readings: DataFrame, train_before: date = TRAIN_BEFORE) -
         for name in ("hot_hours", *nearness)
         for kind_of_day in ("true", "weekday(reading_date + 1) < 5")
     ]
-    rows = with_features(materialize(days.withColumn("actual", _shifted("hot_hours", "day", 1))), features)
+    tomorrow = _shifted("hot_hours", "day", 1)
+    rows = with_features(materialize(days.withColumn("actual", tomorrow)), features)
 
     history = rows.where(F.date_add("reading_date", 1) < train_before)
-    model = fit(history, F.expr("actual - hot_hours"), penalty=0.05)
+    model = fit(history, F.expr("actual - hot_hours"), penalty=0.05, location=model_location)
     predicted = F.expr("least(24d, greatest(0d, hot_hours + prediction))")
     return predict(model, rows.where(F.col("reading_date") >= train_before)).select(
         "home_id", "reading_date", "hot_hours", "actual", predicted.alias("predicted")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics.episodes import EPISODE_GAP
 from hearthline.functions import clock
-from hearthline.models.training import plausible
+from hearthline.functions.climate import plausible
 from hearthline.operators.chunks import Series
 from hearthline.operators.runs import find_runs
 from hearthline.operators.workers import ship_with_tasks
@@ -110,12 +110,12 @@ def _observed_days(readings: DataFrame) -> DataFrame:
     """One row per home and day, with the signals of its at most 96 ``slots``."""
     air = {room: F.log(F.avg(plausible(f"air_{room}"))) for room in ("salon", "chambre", "bureau")}
     heat = F.avg(plausible("temperature_bureau") - plausible("temperature_salon"))
-    slots = readings.groupBy("home_id", clock.period_no("ts", clock.QUARTER_HOUR).alias("slot")).agg(
-        *(level.alias(name) for name, level in {**air, "heat": heat}.items())
-    )
+    levels = {**air, "heat": heat}
+    slot = clock.period_no("ts", clock.QUARTER_HOUR).alias("slot")
+    slots = readings.groupBy("home_id", slot).agg(*(levels[name].alias(name) for name in levels))
     # A home has one row per quarter hour here, however fast it logs.
     home = Window.partitionBy("home_id")
-    unusual = slots.withColumns({name: F.col(name) - F.median(name).over(home) for name in (*air, "heat")})
+    unusual = slots.withColumns({name: F.col(name) - F.median(name).over(home) for name in levels})
     observation = F.expr(f"""struct(
         slot % {_SLOTS_PER_DAY} AS slot_no, salon AS salon_air, chambre AS bedroom_air,
         greatest(salon, bureau) AS waking_air, heat AS office_heat
@@ -151,7 +151,8 @@ def occupancy_states(readings: DataFrame, passes: int = 2) -> DataFrame:
             row, slot_no = np.nonzero(states >= 0)
             slot = batch["day"].to_numpy()[row] * _SLOTS_PER_DAY + slot_no
             state = pa.array(STATES).take(states[row, slot_no])
-            yield pa.record_batch({"home_id": batch["home_id"].take(row), "slot": slot, "state": state})
+            home_id = batch["home_id"].take(row)
+            yield pa.record_batch({"home_id": home_id, "slot": slot, "state": state})
 
     timeline = days.mapInArrow(label_slots, "home_id bigint, slot bigint, state string").withColumn(
         "ts", clock.period_start("slot", clock.QUARTER_HOUR)

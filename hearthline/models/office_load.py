@@ -28,7 +28,8 @@ Line = list[float]
 
 def _try_lines(points: DataFrame, lines: dict[int, list[Line]], threshold: float) -> dict[int, Row]:
     """In one pass, each month's best trial line with its loss, gradient and curvature."""
-    by_month = constant([lines.get(month, []) for month in range(13)], "array<array<array<double>>>")
+    candidates = [lines.get(month, []) for month in range(13)]
+    by_month = constant(candidates, "array<array<array<double>>>")
     pull = f"greatest(-{threshold}d, least({threshold}d, residual))"
     residuals = (
         points.withColumn("line", F.explode(by_month[F.col("month_no")]))

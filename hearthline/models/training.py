@@ -1,7 +1,8 @@
 """What the supervised models share: the training period, and fitting with Spark ML.
 
 The models are linear in features that carry the physics. Least squares then needs one pass
-over the examples, and its result does not depend on how they are partitioned.
+over the examples, and its result does not depend on how they are partitioned. Every job takes
+a ``model_location``, so that a model can be trained once and then serve run after run.
 """
 
 from __future__ import annotations
@@ -14,21 +15,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions import stats
+from hearthline.sources import files
 
 TRAIN_BEFORE = date(2025, 4, 1)
 
-# What a working probe can show. Error codes such as -40, 85, 0 and 5000 lie outside.
-_PLAUSIBLE = {"temperature": (-35, 60), "humidity": (1, 100), "air": (250, 4500)}
-_PLAUSIBLE_INDOORS = {**_PLAUSIBLE, "temperature": (3, 50)}
-
-
-def plausible(measure: str) -> Column:
-    """The measure as a double, or null if it can only be a glitch."""
-    metric, room = measure.split("_")
-    low, high = (_PLAUSIBLE if room == "exterieur" else _PLAUSIBLE_INDOORS)[metric]
-    value = stats.to_float(measure)
-    return F.when(value.between(low, high), value)
+Model = GeneralizedLinearRegressionModel
 
 
 def bounded(expression: str, limit: float) -> str:
@@ -43,17 +34,32 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit(
-    rows: DataFrame, label: Column, family: str = "gaussian", penalty: float = 1e-3
-) -> GeneralizedLinearRegressionModel | None:
-    """A ridge model of ``label`` on ``features``, from the rows that have one; None if none has."""
-    examples = rows.select("features", label.cast("double").alias("label")).where("label IS NOT NULL")
-    if examples.isEmpty():
+    rows: DataFrame,
+    label: Column,
+    family: str = "gaussian",
+    penalty: float = 1e-3,
+    location: str | None = None,
+) -> Model | None:
+    """A ridge model of ``label`` on ``features``, from the rows that have a label.
+
+    There is none without such rows, or if a binomial label has only one class. With a
+    ``location``, the model is trained once and stored there, and later calls load it.
+    """
+    if location and files.exists(rows.sparkSession, location):
+        return Model.load(location)
+    examples = rows.select("features", label.cast("double").alias("label")).dropna(subset="label")
+    if family == "binomial":
+        can_learn = examples.select("label").distinct().count() == 2
+    else:
+        can_learn = not examples.isEmpty()
+    if not can_learn:
         return None
-    return GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(examples)
+    model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(examples)
+    if location:
+        model.save(location)
+    return model
 
 
-def predict(
-    model: GeneralizedLinearRegressionModel | None, rows: DataFrame, fallback: float = 0.0
-) -> DataFrame:
+def predict(model: Model | None, rows: DataFrame, fallback: float = 0.0) -> DataFrame:
     """Add the model's ``prediction``, or ``fallback`` where there was nothing to learn from."""
     return model.transform(rows) if model else rows.withColumn("prediction", F.lit(fallback))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import stats
-from hearthline.models.training import TRAIN_BEFORE, bounded, fit, plausible, predict, with_features
+from hearthline.functions.climate import plausible
+from hearthline.models.training import TRAIN_BEFORE, bounded, fit, predict, with_features
 from hearthline.operators.joins import join_salted
 from hearthline.operators.reshape import having
 from hearthline.schema import READING_KEY
@@ -47,7 +48,9 @@ def _inputs(readings: DataFrame) -> DataFrame:
     return rows.withColumn("indoors", F.coalesce("temperature_salon", "temperature_chambre"))
 
 
-def estimate_missing_temperature(readings: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def estimate_missing_temperature(
+    readings: DataFrame, train_before: date = TRAIN_BEFORE, model_location: str | None = None
+) -> DataFrame:
     """Estimates of the office temperature: from ``train_before`` on, and earlier where it is null.
 
     One model for all homes gives the office's excess over the other rooms, and each home's mean
@@ -56,11 +59,12 @@ def estimate_missing_temperature(readings: DataFrame, train_before: date = TRAIN
     """
     is_early = F.col("ts") < F.lit(train_before).cast("timestamp_ntz")
     known = _inputs(having(readings, "temperature_bureau").where(is_early))
-    history = materialize(known.withColumn("temperature_bureau", stats.to_float("temperature_bureau")))
+    measured = stats.to_float("temperature_bureau")
+    history = materialize(known.withColumn("temperature_bureau", measured))
     (usual,) = history.agg(F.coalesce(F.avg("office"), F.avg("temperature_bureau"))).first()
 
     examples, excess = with_features(history, _FEATURES), F.expr("office - indoors")
-    model = fit(examples, excess)
+    model = fit(examples, excess, location=model_location)
     error = excess - F.col("prediction")
     corrections = (
         predict(model, examples)

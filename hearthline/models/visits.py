@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
-from hearthline.models.training import TRAIN_BEFORE, bounded, fit, plausible, predict, with_features
+from hearthline.functions.climate import plausible
+from hearthline.models.training import TRAIN_BEFORE, bounded, fit, predict, with_features
 from hearthline.operators.reshape import having
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
@@ -45,7 +46,10 @@ def _air_by_day_part(readings: DataFrame) -> DataFrame:
 
 
 def classify_visit_days(
-    readings: DataFrame, diary: DataFrame, train_before: date = TRAIN_BEFORE
+    readings: DataFrame,
+    diary: DataFrame,
+    train_before: date = TRAIN_BEFORE,
+    model_location: str | None = None,
 ) -> DataFrame:
     """The ``probability`` of visitors on each home's days from ``train_before`` on.
 
@@ -54,9 +58,7 @@ def classify_visit_days(
     days = materialize(_air_by_day_part(readings).join(visit_labels(diary), _DAY_KEY, "left"))
     rows = with_features(days, [bounded(name, 1.5) for name in ("rise", "level", *_DAY_PARTS)])
     history = rows.where(F.col("reading_date") < train_before)
-
-    (classes,) = history.agg(F.count_distinct("had_visitors")).first()
-    model = fit(history, F.col("had_visitors"), "binomial", penalty=0.1) if classes == 2 else None
+    model = fit(history, F.col("had_visitors"), "binomial", penalty=0.1, location=model_location)
     scored = predict(model, rows.where(F.col("reading_date") >= train_before), fallback=0.5)
     return scored.selectExpr(*_DAY_KEY, "had_visitors", "prediction AS probability")
 

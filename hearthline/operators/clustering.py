@@ -32,8 +32,10 @@ def _distances(centres: Centres) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    ranked = F.transform(_distances(centres), lambda distance, at: F.struct(distance, at.alias("at")))
-    return F.array_min(ranked)["at"]
+    def with_place(distance: Column, at: Column) -> Column:
+        return F.struct(distance, at.alias("at"))
+
+    return F.array_min(F.transform(_distances(centres), with_place))["at"]
 
 
 def _starting_centres(points: DataFrame, dimensions: int, count: int, seed: int) -> Centres:
@@ -44,10 +46,10 @@ def _starting_centres(points: DataFrame, dimensions: int, count: int, seed: int)
     # Far-off points are drawn more often and weigh less, so that small clusters are not missed.
     importance = 1 + _distances([mean])[0] / (variance or 1.0)
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 1) / 2.0**53
-    drawn = points.select("vector", importance.alias("importance"), (importance / chance).alias("p"))
-    sample = drawn.orderBy(F.desc("p")).take(_SAMPLE_SIZE + 1)
+    drawn = points.withColumns({"importance": importance, "priority": importance / chance})
+    sample = drawn.drop("key").orderBy(F.desc("priority")).take(_SAMPLE_SIZE + 1)
 
-    threshold = sample.pop().p if len(sample) > _SAMPLE_SIZE else 0.0
+    threshold = sample.pop().priority if len(sample) > _SAMPLE_SIZE else 0.0
     vectors = np.array([row.vector for row in sample])
     weights = np.array([max(1.0, threshold / row.importance) for row in sample])
     trials = [k_means(vectors, weights, count, seed + start) for start in range(_STARTS)]

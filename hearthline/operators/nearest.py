@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.joins import join_salted, salts_in_use
 from hearthline.operators.ranks import top_rows
-from hearthline.operators.vectors import as_matrix, k_means, squared_distances
+from hearthline.operators.vectors import as_matrix, closest, k_means, squared_distances
 from hearthline.operators.workers import ship_with_tasks
 from hearthline.sources.scratch import materialize
 
@@ -32,7 +32,6 @@ _MAX_CELLS = 500_000
 _MAX_DEPTH = 16
 _FAN_OUT = 32
 _SAMPLE_SIZE = 1000
-_DISTANCES_AT_ONCE = 2**19
 _UNBOUNDED = 1e100
 
 # For each split cell: the number of its first child, and the centres of its children.
@@ -115,15 +114,10 @@ def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFra
         found_type = pa.list_(pa.struct({"distance": pa.float64(), "key": held["key"].type}))
         if not asking.num_rows or not held.num_rows:
             return pa.table({"vector": asking["vector"][:0], "found": pa.array([], found_type)})
-        vectors, targets = as_matrix(asking["vector"]), as_matrix(held["vector"])
-        width, step = min(count, len(targets)), max(1, _DISTANCES_AT_ONCE // len(targets))
-        nearest, distances = [], []
-        for block in np.split(vectors, range(step, len(vectors), step)):
-            nearest.append(squared_distances(block, targets).argpartition(width - 1)[:, :width].copy())
-            distances.append(np.linalg.norm(block[:, None] - targets[nearest[-1]], axis=2))
-        keys = held["key"].combine_chunks().take(np.concatenate(nearest).ravel())
-        hits = pa.StructArray.from_arrays([np.concatenate(distances).ravel(), keys], ["distance", "key"])
-        found = pa.FixedSizeListArray.from_arrays(hits, width).cast(found_type)
+        places, distances = closest(as_matrix(asking["vector"]), as_matrix(held["vector"]), count)
+        keys = held["key"].combine_chunks().take(places.ravel())
+        hits = pa.StructArray.from_arrays([distances.ravel(), keys], ["distance", "key"])
+        found = pa.FixedSizeListArray.from_arrays(hits, places.shape[1]).cast(found_type)
         return pa.table({"vector": asking["vector"], "found": found})
 
     key_type = members.schema["key"].dataType.simpleString()

@@ -9,6 +9,8 @@ from hearthline.operators.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_DISTANCES_AT_ONCE = 2**19
+
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix."""
@@ -27,6 +29,17 @@ def squared_distances(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def closest(vectors: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the places of up to ``count`` closest targets and the distances to them."""
+    width, step = min(count, len(targets)), max(1, _DISTANCES_AT_ONCE // len(targets))
+    places, distances = [], []
+    for block in np.split(vectors, range(step, len(vectors), step)):
+        nearest = squared_distances(block, targets).argpartition(width - 1)[:, :width].copy()
+        places.append(nearest)
+        distances.append(np.linalg.norm(block[:, None] - targets[nearest], axis=2))
+    return np.concatenate(places), np.concatenate(distances)
+
+
 def k_means(
     vectors: np.ndarray, weights: np.ndarray, count: int, seed: int, max_steps: int = 50
 ) -> tuple[np.ndarray, float]:

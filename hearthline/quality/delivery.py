@@ -1,4 +1,4 @@
-"""Audits of delivery: lost messages, late messages and partial landings."""
+"""Audits of delivery: lost, late and replayed messages, and partial landings."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from hearthline.ingest.publishing import to_messages
 from hearthline.ingest.validation import typed, valid_records
 from hearthline.operators import ranks
 from hearthline.operators.chunks import Series, time_series
+from hearthline.operators.joins import join_salted, salts_in_use
+from hearthline.operators.runs import find_runs
 from hearthline.operators.sequences import where_neighbours, with_running
-from hearthline.schema import MEASURES, READING_KEY, SENDING_ORDER
+from hearthline.schema import MEASURES, READING_KEY, SENDING_ORDER, TOPIC_POSITION
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
 
@@ -64,6 +66,36 @@ def arrival_delay(messages: DataFrame) -> DataFrame:
     return lateness.join(disorder, "home_id")
 
 
+def resent_stretches(
+    messages: DataFrame, min_messages: int = 4, offsets_per_chunk: int = OFFSETS_PER_CHUNK
+) -> DataFrame:
+    """Replays: unbroken stretches of a home's valid messages that all repeat an earlier instant.
+
+    A single repeat is a retry. ``min_messages`` or more in a row in one partition point to a
+    sender that lost its place.
+    """
+    valid = materialize(valid_records(messages).select(*READING_KEY, *TOPIC_POSITION))
+    position = F.struct(*TOPIC_POSITION)
+    repeated = (
+        valid.groupBy(*READING_KEY)
+        .agg(F.count("*").alias("sent"), F.min(position).alias("first"), salts_in_use("msg_offset"))
+        .where("sent > 1")
+    )
+    repeats = F.coalesce(position > F.col("first"), F.lit(False))
+    marked = join_salted(valid, repeated, READING_KEY, "msg_offset").withColumn("repeats", repeats)
+
+    chunk = F.expr(f"msg_offset div {offsets_per_chunk}")
+    series = Series(["home_id", "partition_no"], ["msg_offset"], chunk)
+    is_replay = F.col("repeats") & (F.col("run_length") >= min_messages)
+    return find_runs(marked, series, "repeats", is_replay, maxima=["ts"]).selectExpr(
+        *series.keys,
+        "run_start AS first_offset",
+        "run_end AS last_offset",
+        "run_length AS messages",
+        "ts AS newest_ts",
+    )
+
+
 def reconcile_source_with_raw(source_lines: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Per home and day, how the clean readings of the uploads and of the raw zone compare.
 
@@ -99,6 +131,11 @@ def query_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delay(tables.MESSAGES.read(spark, data_dir, spread=True))
 
 
+def query_resent_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the topic in which a home replays readings that it had already sent."""
+    return resent_stretches(tables.MESSAGES.read(spark, data_dir, spread=True))
+
+
 def query_reconcile_source_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded readings against those in the raw zone, to catch partial landings."""
     return reconcile_source_with_raw(

@@ -1,14 +1,16 @@
-"""The history that keep-last cleaning discards: every version of each corrected reading."""
+"""The history that keep-last cleaning discards: corrected readings, and what they changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.analytics.monthly import SUMMARY_PLACES
+from hearthline.functions import clock, numbers, stats
 from hearthline.ingest.validation import typed, valid_records
 from hearthline.operators.chunks import Series
 from hearthline.operators.joins import join_salted, salts_in_use
-from hearthline.operators.reshape import decimals_as_doubles
+from hearthline.operators.reshape import by_measure, decimals_as_doubles
 from hearthline.operators.runs import find_runs
 from hearthline.operators.sequences import with_running
 from hearthline.quality.delivery import OFFSETS_PER_CHUNK
@@ -54,7 +56,8 @@ def reading_revisions(messages: DataFrame, offsets_per_chunk: int = OFFSETS_PER_
     ).where("versions_total > 1")
 
     changed = ", ".join(
-        f"if(measures.{name} != version_before.measures.{name}, '{name}', NULL)" for name in MEASURES
+        f"if(measures.{name} != version_before.measures.{name}, '{name}', NULL)"
+        for name in MEASURES
     )
     return decimals_as_doubles(
         versions.selectExpr(
@@ -69,6 +72,49 @@ def reading_revisions(messages: DataFrame, offsets_per_chunk: int = OFFSETS_PER_
     )
 
 
+def restated_months(messages: DataFrame) -> DataFrame:
+    """The figures of the monthly summary that corrections have changed, as first sent and as now.
+
+    Only a figure that differs at the precision of the report has a row, so these are the
+    reports that need reissuing. ``corrected`` counts the readings whose value changed.
+    """
+    version = F.struct(*TOPIC_POSITION, *SUMMARY_PLACES)
+    instants = valid_records(messages).groupBy(*READING_KEY)
+    both = [
+        F.expr(f"struct(first.{name} AS first, final.{name} AS final) AS {name}")
+        for name in SUMMARY_PLACES
+    ]
+    texts = instants.agg(F.min(version).alias("first"), F.max(version).alias("final")).select(
+        "home_id", clock.month_no("ts").alias("month_no"), *both
+    )
+    values = by_measure(texts, ["home_id", "month_no"], list(SUMMARY_PLACES)).withColumns(
+        {side: numbers.to_measure(f"value.{side}") for side in ("first", "final")}
+    )
+
+    def reported(side: str) -> Column:
+        means = (
+            F.when(F.col("measure") == name, stats.rounded_mean(side, places))
+            for name, places in SUMMARY_PLACES.items()
+        )
+        return F.coalesce(*means).alias(f"{side}_avg")
+
+    return (
+        values.groupBy("home_id", "month_no", "measure")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("first") != F.col("final")).alias("corrected"),
+            reported("first"),
+            reported("final"),
+        )
+        .where("first_avg != final_avg")
+    )
+
+
+def query_restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly figures that corrections in the topic have changed."""
+    return restated_months(tables.MESSAGES.read(spark, data_dir, spread=True))
+
+
 def query_reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the readings that the topic corrects."""
     return reading_revisions(tables.MESSAGES.read(spark, data_dir, spread=True))

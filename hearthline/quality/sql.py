@@ -12,6 +12,7 @@ from hearthline.sql_fragments import (
     VALID_MESSAGES,
     VALIDATED_MESSAGES,
     each_measure,
+    rounded_mean,
     runs,
 )
 
@@ -78,7 +79,8 @@ READING_REVISIONS_SQL = f"""
 WITH compared AS (
     SELECT *, row_number() OVER history AS place,
            count(*) OVER (PARTITION BY home_id, ts) AS total,
-           concat_ws(',', {each_measure("if({m} != lag({m}) OVER history, '{m}', NULL)")}) AS changed
+           concat_ws(',', {each_measure("if({m} != lag({m}) OVER history, '{m}', NULL)")})
+               AS changed
     FROM {VALID_MESSAGES}
     WINDOW history AS (PARTITION BY home_id, ts ORDER BY partition_no, msg_offset)
 )
@@ -100,7 +102,8 @@ SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 AS gap_minutes,
 FROM steps WHERE gap_minutes > 15"""
 
 MONTHLY_COVERAGE_SQL = f"""
-SELECT home_id, month_start, count(*) AS readings, count(*) FILTER (is_complete) AS complete_readings,
+SELECT home_id, month_start, count(*) AS readings,
+       count(*) FILTER (is_complete) AS complete_readings,
        count(*) FILTER (ts != slot) AS off_grid_readings,
        96 * day(last_day(month_start)) AS slots_expected,
        count(DISTINCT slot) FILTER (is_complete) AS slots_covered,
@@ -172,4 +175,36 @@ WITH days AS (
 )
 SELECT home_id, room, days_before + days_after AS day_count, shift_date, mean_before, mean_after
 FROM splits WHERE least(days_before, days_after) >= 2
-QUALIFY row_number() OVER (PARTITION BY home_id, room ORDER BY round(squares, 10), shift_date) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY home_id, room ORDER BY round(squares, 10), shift_date
+) = 1"""
+
+RESENT_STRETCHES_SQL = f"""
+WITH marked AS (
+    SELECT *, row_number() OVER (PARTITION BY home_id, partition_no ORDER BY msg_offset) AS place
+    FROM {VALID_MESSAGES}
+    QUALIFY row_number() OVER (PARTITION BY home_id, ts ORDER BY partition_no, msg_offset) > 1
+), stretches AS (
+    SELECT *, place - row_number() OVER (PARTITION BY home_id, partition_no ORDER BY place) AS run
+    FROM marked
+)
+SELECT home_id, partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(*) AS messages, max(ts) AS newest_ts
+FROM stretches GROUP BY home_id, partition_no, run HAVING messages >= 4"""
+
+RESTATED_MONTHS_SQL = f"""
+WITH versions AS (
+    SELECT home_id, ts, measure,
+           first(val ORDER BY partition_no, msg_offset) AS was,
+           last(val ORDER BY partition_no, msg_offset) AS now
+    FROM (
+        UNPIVOT (SELECT home_id, ts, partition_no, msg_offset, {MEASURE_LIST} FROM {VALID_MESSAGES})
+        ON temperature_salon, temperature_bureau, humidity_salon, humidity_bureau, air_salon
+        INTO NAME measure VALUE val
+    ) GROUP BY ALL
+)
+SELECT home_id, month(ts) AS month_no, measure, count(*) AS readings,
+       count(*) FILTER (was != now) AS corrected,
+       if(measure = 'air_salon', {rounded_mean("was", 0)}, {rounded_mean("was")}) AS first_avg,
+       if(measure = 'air_salon', {rounded_mean("now", 0)}, {rounded_mean("now")}) AS final_avg
+FROM versions GROUP BY 1, 2, 3 HAVING first_avg != final_avg"""

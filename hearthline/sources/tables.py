@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hearthline import schema
 from hearthline.sources import files
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
 # Spark gives a scan task about 4 MB at least, so a table with less than half of that per core
 # leaves most cores idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024**2
@@ -48,7 +50,7 @@ class InputTable:
         spark: SparkSession,
         data_dir: str,
         spread: bool = False,
-        max_batch_bytes: int | None = 256 * 1024**3,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
     ) -> DataFrame:
         """The table's present and future files as a stream, oldest first.
 

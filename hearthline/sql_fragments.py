@@ -125,8 +125,9 @@ CSV_RECORDS = r"""(
         FROM lines GROUP BY ALL
     ), fields AS (
         SELECT home_id, upload_id, header_no, name, min(place) AS first_at, max(place) AS last_at
-        FROM (SELECT *, unnest(header) AS name, generate_subscripts(header, 1) AS place FROM headers)
-        GROUP BY ALL
+        FROM (
+            SELECT *, unnest(header) AS name, generate_subscripts(header, 1) AS place FROM headers
+        ) GROUP BY ALL
     )
     SELECT home_id, upload_id, line_no,
            map(list(name ORDER BY first_at), list(cells[last_at] ORDER BY first_at)) AS record

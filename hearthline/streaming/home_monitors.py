@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock
 from hearthline.ingest.validation import typed, valid_records
-from hearthline.operators.chunks import time_series
+from hearthline.operators.chunks import Series, time_series
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.operators.sequences import where_neighbours, with_running
 from hearthline.schema import MEASURE_TYPE, READING_KEY, SENDING_ORDER
-from hearthline.sources import tables
 from hearthline.sources.scratch import cached
 from hearthline.sources.stored_table import Layout, StoredTable
 from hearthline.streaming.job import BatchLog, HomeStates, StreamJob
@@ -34,6 +33,9 @@ class SilentHomes(StreamJob):
     without waiting for the silent one.
     """
 
+    parses_payloads = False
+    needs_sending_order = True
+
     limit = clock.HOUR
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
@@ -81,6 +83,8 @@ class PurifierSwitches(StreamJob):
     Purifiers start off, so one is on after an odd number of switches.
     """
 
+    needs_sending_order = True
+
     on_level = 1000
     off_level = 800
 
@@ -95,23 +99,15 @@ class PurifierSwitches(StreamJob):
         self.commands = BatchLog(spark, f"{location}/commands", command)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(self._events(batch, self.states.after(batch_id - 1))) as events,
-            cached(self._changes(events)) as changes,
-        ):
-            counted = with_running(changes, time_series(changes, "home_id"), sums=["switches"])
-            commands = counted.where("NOT is_state").selectExpr(
-                "home_id", "switches_before + 1 AS switch_no", "ts", "switched_on", "air_salon"
-            )
-            self.commands.append(commands, batch_id)
-
-            history = events.select(*READING_KEY).unionByName(
-                changes.select("home_id", "switches"), allowMissingColumns=True
-            )
-            states = history.groupBy("home_id").agg(
-                F.max("ts").alias("ts"), F.coalesce(F.sum("switches"), F.lit(0)).alias("switches")
-            )
-            self.states.save(states, batch_id)
+        with cached(self._events(batch, self.states.after(batch_id - 1))) as events:
+            series = time_series(events, "home_id", order=SENDING_ORDER)
+            with cached(self._changes(events, series)) as changes:
+                counted = with_running(changes, series, sums=["switches"])
+                commands = counted.where("NOT is_state").selectExpr(
+                    "home_id", "switches_before + 1 AS switch_no", "ts", "switched_on", "air_salon"
+                )
+                self.commands.append(commands, batch_id)
+                self.states.save(self._final_states(events, changes), batch_id)
 
     def _events(self, batch: DataFrame, states: DataFrame) -> DataFrame:
         """The valid messages, led in each home by its state in the guise of one more message."""
@@ -133,32 +129,33 @@ class PurifierSwitches(StreamJob):
         return messages.unionByName(leaders, allowMissingColumns=True)
 
     @staticmethod
-    def _changes(events: DataFrame) -> DataFrame:
+    def _changes(events: DataFrame, series: Series) -> DataFrame:
         """The states, and the messages that act and ask for the opposite of the one before."""
-        in_sending_order = time_series(events, "home_id", order=SENDING_ORDER)
-        decisive = with_running(events, in_sending_order, maxima=["ts"]).where(
+        decisive = with_running(events, series, maxima=["ts"]).where(
             "(ts_before IS NULL OR ts > ts_before) AND switched_on IS NOT NULL"
         )
         flips = F.expr("is_state OR switched_on != coalesce(was_on, false)")
-        return where_neighbours(decisive, in_sending_order, "switched_on", {"was_on": -1}, flips)
+        return where_neighbours(decisive, series, "switched_on", {"was_on": -1}, flips)
+
+    @staticmethod
+    def _final_states(events: DataFrame, changes: DataFrame) -> DataFrame:
+        """Each home's newest timestamp and number of switches, earlier batches included."""
+        history = events.select(*READING_KEY).unionByName(
+            changes.select("home_id", "switches"), allowMissingColumns=True
+        )
+        return history.groupBy("home_id").agg(
+            F.max("ts").alias("ts"), F.coalesce(F.sum("switches"), F.lit(0)).alias("switches")
+        )
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.commands.read())
 
 
 def query_stream_silent_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than an hour, once the topic is drained.
-
-    The files of a captured topic are in no order of time, so all that wait form one batch.
-    """
-    return SilentHomes.drain_table(spark, data_dir, tables.MESSAGES, max_batch_bytes=None)
+    """Every silence of more than an hour, once the topic is drained."""
+    return SilentHomes.drain_table(spark, data_dir)
 
 
 def query_stream_purifier_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every command sent to an air purifier, once the topic is drained.
-
-    The files of a captured topic are in no order of time, so all that wait form one batch.
-    """
-    return PurifierSwitches.drain_table(
-        spark, data_dir, tables.MESSAGES, spread=True, max_batch_bytes=None
-    )
+    """Every command sent to an air purifier, once the topic is drained."""
+    return PurifierSwitches.drain_table(spark, data_dir)

@@ -13,10 +13,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hearthline.sources import files
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 from hearthline.sources.stored_table import Layout
-from hearthline.sources.tables import InputTable
 
 
 def start_query(
@@ -32,9 +31,14 @@ def start_query(
 class StreamJob(ABC):
     """A job that keeps its tables and its progress below one ``location``.
 
-    A job made anew for the same location resumes where the last one stopped.
+    A job made anew for the same location resumes where the last one stopped. Its stream has the
+    columns of ``table``.
     """
 
+    table = tables.MESSAGES
+    parses_payloads = True
+    needs_sending_order = False
+
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.location = location
@@ -63,13 +67,21 @@ class StreamJob(ABC):
         return self.result()
 
     @classmethod
-    def drain_table(
-        cls, spark: SparkSession, data_dir: str, table: InputTable, **stream_options
-    ) -> DataFrame:
-        """Run a new job in the shared folder over a whole input table."""
-        layout = Layout.for_size(table.size_in_bytes(spark, data_dir))
+    def stream_table(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The job's input table in ``data_dir`` as a stream.
+
+        The files of a table are in no order of time. For a job that needs the order of sending,
+        all that are waiting therefore form one batch.
+        """
+        batch_bytes = None if cls.needs_sending_order else tables.MAX_BATCH_BYTES
+        return cls.table.stream(spark, data_dir, cls.parses_payloads, batch_bytes)
+
+    @classmethod
+    def drain_table(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Run a new job in the shared folder over its whole input table."""
+        layout = Layout.for_size(cls.table.size_in_bytes(spark, data_dir))
         job = cls(spark, new_workspace(spark, cls.__name__), layout)
-        return job.drain(table.stream(spark, data_dir, **stream_options))
+        return job.drain(cls.stream_table(spark, data_dir))
 
 
 class BatchLog:

@@ -29,7 +29,6 @@ from hearthline.schema import (
     TOPIC_POSITION,
     columns_of_type,
 )
-from hearthline.sources import tables
 from hearthline.sources.scratch import cached
 from hearthline.sources.stored_table import Layout, Partition, StoredTable
 from hearthline.streaming.job import StreamJob
@@ -173,19 +172,19 @@ class LatestReadings(StreamJob):
 
 def query_stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, kept current from the topic until the stream is drained."""
-    return LiveReadings.drain_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return LiveReadings.drain_table(spark, data_dir)
 
 
 def query_stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's live monthly summary once the topic is drained."""
-    return LiveMonthlySummary.drain_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return LiveMonthlySummary.drain_table(spark, data_dir)
 
 
 def query_stream_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's live ranking of stalest days once the topic is drained."""
-    return LivePeakDays.drain_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return LivePeakDays.drain_table(spark, data_dir)
 
 
 def query_stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every home once the topic is drained."""
-    return LatestReadings.drain_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return LatestReadings.drain_table(spark, data_dir)

@@ -20,6 +20,9 @@ _WINDOW_KEY = ["home_id", "window_start"]
 class SlidingAir(StreamJob):
     """Each living room's air over one-hour windows that start every quarter hour."""
 
+    table = tables.READINGS
+    parses_payloads = False
+
     length = clock.HOUR
     slide = clock.QUARTER_HOUR
 
@@ -75,6 +78,9 @@ class HeatAlerts(StreamJob):
     order or twice. The row becomes an alert in the batch that gives it an ``alert_slot``.
     """
 
+    table = tables.READINGS
+    parses_payloads = False
+
     slots_to_alert = 8
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
@@ -114,9 +120,9 @@ class HeatAlerts(StreamJob):
 
 def query_stream_sliding_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each living room's hourly air, every 15 minutes, once all readings have streamed in."""
-    return SlidingAir.drain_table(spark, data_dir, tables.READINGS)
+    return SlidingAir.drain_table(spark, data_dir)
 
 
 def query_stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with two hours of extreme office heat, once all readings have streamed in."""
-    return HeatAlerts.drain_table(spark, data_dir, tables.READINGS)
+    return HeatAlerts.drain_table(spark, data_dir)

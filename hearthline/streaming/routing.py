@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hearthline import schema
 from hearthline.functions import clock
 from hearthline.ingest.validation import typed, validate
-from hearthline.sources import tables
 from hearthline.sources.scratch import cached
 from hearthline.sources.stored_table import Layout
 from hearthline.streaming.job import BatchLog, StreamJob
@@ -48,4 +47,4 @@ class MessageRouter(StreamJob):
 
 def query_stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic of each outcome once the whole topic has been routed."""
-    return MessageRouter.drain_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return MessageRouter.drain_table(spark, data_dir)

@@ -24,8 +24,9 @@ FROM {VALIDATED_MESSAGES} GROUP BY 1, 2"""
 STREAM_MONTHLY_SUMMARY_SQL = f"""
 WITH sensor_readings AS MATERIALIZED {CLEAN_MESSAGES}
 SELECT *
-FROM (SELECT home_id, month(ts) AS month_no, count(*) AS readings FROM sensor_readings GROUP BY 1, 2)
-JOIN ({MONTHLY_SUMMARY_SQL}) USING (home_id, month_no)"""
+FROM (
+    SELECT home_id, month(ts) AS month_no, count(*) AS readings FROM sensor_readings GROUP BY 1, 2
+) JOIN ({MONTHLY_SUMMARY_SQL}) USING (home_id, month_no)"""
 
 STREAM_PEAK_DAYS_SQL = f"WITH sensor_readings AS MATERIALIZED {CLEAN_MESSAGES} {PEAK_DAYS_SQL}"
 
@@ -53,7 +54,8 @@ WITH pauses AS (
     FROM (SELECT DISTINCT home_id, sent_at FROM sensor_messages)
 )
 SELECT home_id, last_heard, heard_again,
-       (epoch_us(coalesce(heard_again, final_clock)) - epoch_us(last_heard)) / 60e6 AS silent_minutes
+       (epoch_us(coalesce(heard_again, final_clock)) - epoch_us(last_heard)) / 60e6
+           AS silent_minutes
 FROM pauses WHERE silent_minutes > 60"""
 
 STREAM_PURIFIER_SWITCHES_SQL = f"""

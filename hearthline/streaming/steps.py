@@ -26,6 +26,8 @@ def _offset_ranges(messages: DataFrame) -> DataFrame:
 class TopicProgress(StreamJob):
     """Consumes a topic without decoding it, noting the offsets that each batch covered."""
 
+    parses_payloads = False
+
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
         super().__init__(spark, location, layout)
         schema = "partition_no bigint, messages bigint, first_offset bigint, last_offset bigint"
@@ -45,7 +47,7 @@ class TopicProgress(StreamJob):
 
 def query_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer that starts at the earliest message finds in each topic partition."""
-    return TopicProgress.drain_table(spark, data_dir, tables.MESSAGES)
+    return TopicProgress.drain_table(spark, data_dir)
 
 
 def query_roll_by_count(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:

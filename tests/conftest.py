@@ -10,6 +10,8 @@ from hypothesis import HealthCheck, settings
 
 from hearthline.operators.chunks import CHUNK_ROWS_SETTING
 from hearthline.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import session_settings
 
 settings.register_profile(
     "spark",
@@ -48,6 +50,16 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request, sample_data, tmp_path_factory) -> str:
+    """The sample tables, and then small ones full of awkward rows."""
+    if request.param == "sample":
+        return str(sample_data / "sf0.01")
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def short_chunks(spark):
     """Take nearly every home for a busy one, so that small inputs cross many cuts."""
@@ -57,8 +69,5 @@ def short_chunks(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
     }
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    yield
-    for name in changes:
-        spark.conf.unset(name)
+    with session_settings(spark, changes):
+        yield

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schema import MEASURES
 
-_ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
+_ID, _TEXT, _TIME, _MEASURE = pa.int64(), pa.string(), pa.timestamp("us"), pa.decimal128(30, 18)
 SCHEMAS = {
-    "sensor_readings": {"home_id": _ID, "ts": _TIME, **dict.fromkeys(MEASURES, pa.decimal128(30, 18))},
+    "sensor_readings": {"home_id": _ID, "ts": _TIME, **dict.fromkeys(MEASURES, _MEASURE)},
     "sensor_messages": {
         "partition_no": _ID,
         "msg_offset": _ID,
@@ -95,7 +99,7 @@ def _ddl(name: str) -> str:
         _TIME: "timestamp_ntz",
         pa.date32(): "date",
         pa.bool_(): "boolean",
-        pa.decimal128(30, 18): "decimal(30,18)",
+        _MEASURE: "decimal(30,18)",
     }
     return ", ".join(f"{column} {spark_types[kind]}" for column, kind in SCHEMAS[name].items())
 
@@ -112,10 +116,39 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
+def statement_of(query: Callable) -> str | None:
+    """The DuckDB statement of a query, from the ``sql`` module beside it; None if it has none."""
+    module = f"{query.__module__.rpartition('.')[0]}.sql"
+    if not importlib.util.find_spec(module):
+        return None
+    name = query.__name__.removeprefix("query_").upper()
+    return getattr(importlib.import_module(module), f"{name}_SQL", None)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan of a result."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that are otherwise unset for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
     return [(value is None, str(type(value)), value) for value in exact_first]
@@ -145,6 +178,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         same = (got == wanted) | (got.isna() & wanted.isna())
         if field.type == pa.float64():
             same |= np.isclose(got, wanted, rtol=1e-9, atol=1e-9)
-        row = np.flatnonzero(~same)[:1]
-        assert same.all(), (field.name, actual.take(row).to_pylist(), expected.take(row).to_pylist())
+        rows = [table.take(np.flatnonzero(~same)[:1]).to_pylist() for table in (actual, expected)]
+        assert same.all(), (field.name, *rows)
         assert actual[field.name].null_count == expected[field.name].null_count, field.name

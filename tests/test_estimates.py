@@ -13,19 +13,9 @@ from hearthline.analytics import estimates
 from hearthline.schema import MEASURES
 from hearthline.sources import tables
 from hearthline.sql_fragments import MEASURE_VALUES, VALID_MESSAGES, rounded_mean
-from tests.odd_tables import write_odd_tables
 from tests.support import duckdb_over, frame, reading, rows_of
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def data_dir(request, sample_data, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(sample_data / "sf0.01")
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
-
-
 def is_near_position(ascending: list[float], value: float, share: float) -> bool:
     first, last = bisect_left(ascending, value - 1e-9) + 1, bisect_right(ascending, value + 1e-9)
     slack = 0.001 * len(ascending) + 1
@@ -34,9 +24,11 @@ def is_near_position(ascending: list[float], value: float, share: float) -> bool
 
 def test_quantiles_are_real_values_near_their_positions(spark, data_dir):
     statement = f"SELECT month(ts), measure, list(val::DOUBLE ORDER BY val) FROM {MEASURE_VALUES}"
-    exact = {row[:2]: row[2] for row in duckdb_over(data_dir).sql(f"{statement} GROUP BY 1, 2").fetchall()}
+    groups = duckdb_over(data_dir).sql(f"{statement} GROUP BY 1, 2").fetchall()
+    exact = {(month_no, measure): values for month_no, measure, values in groups}
     rows = rows_of(estimates.query_approx_monthly_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(*key, p) for key in sorted(exact) for p in estimates.PERCENTILES]
+    keys = [(*key, percentile) for key in sorted(exact) for percentile in estimates.PERCENTILES]
+    assert [row[:3] for row in rows] == keys
     for month_no, measure, percentile_no, value_count, estimate in rows:
         assert value_count == len(exact[month_no, measure])
         assert is_near_position(exact[month_no, measure], estimate, percentile_no / 100)
@@ -44,7 +36,8 @@ def test_quantiles_are_real_values_near_their_positions(spark, data_dir):
 
 def test_distinct_counts_are_within_five_per_cent(spark, data_dir):
     exact = duckdb_over(data_dir).sql(f"""
-        SELECT coalesce(period, 'all'), count(*), count(DISTINCT (home_id, ts)), count(DISTINCT home_id)
+        SELECT coalesce(period, 'all'), count(*),
+               count(DISTINCT (home_id, ts)), count(DISTINCT home_id)
         FROM (SELECT *, strftime(sent_at, '%Y-%m') AS period FROM {VALID_MESSAGES})
         GROUP BY ROLLUP (period) ORDER BY 1""")
     rows = rows_of(estimates.query_approx_unique_readings(spark, data_dir))
@@ -73,14 +66,16 @@ def test_tails_are_exact_for_their_cutoffs(spark, data_dir):
 
 def test_frequent_values_have_their_true_counts(spark, data_dir):
     statement = f"SELECT measure, val::VARCHAR::DOUBLE AS v, count(*) AS n FROM {MEASURE_VALUES}"
-    exact = duckdb_over(data_dir).sql(f"{statement} GROUP BY 1, 2").df().set_index(["measure", "v"]).n
+    counted = duckdb_over(data_dir).sql(f"{statement} GROUP BY 1, 2").df()
+    exact = counted.set_index(["measure", "v"]).n
     listed = estimates.query_approx_frequent_values(spark, data_dir).toPandas()
     for measure in MEASURES:
-        counts, rows = exact[measure], listed[listed.measure == measure].sort_values("frequency_rank")
+        counts, slack = exact[measure], 0.0002 * exact[measure].sum()
+        rows = listed[listed.measure == measure].sort_values("frequency_rank")
         assert rows.frequency_rank.tolist() == list(range(1, min(10, len(counts)) + 1))
         assert (rows.value_count == counts.sum()).all() and rows.frequent_value.is_unique
         for true_counts in (counts[rows.frequent_value], counts.nlargest(10)):
-            assert np.allclose(rows.estimated_count, true_counts, rtol=0, atol=0.0002 * counts.sum())
+            assert np.allclose(rows.estimated_count, true_counts, rtol=0, atol=slack)
 
 
 def test_ten_values_are_listed_even_if_all_values_differ(spark):

@@ -8,9 +8,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from hearthline.quality.delivery import resent_stretches
 from hearthline.quality.file_rolls import query_roll_raw_files, roll_raw_files
-from hearthline.quality.revisions import reading_revisions
-from tests.support import frame, message, payload, rows_of
+from hearthline.quality.payloads import payload_field_census
+from hearthline.quality.revisions import reading_revisions, restated_months
+from tests.support import at, frame, message, payload, rows_of
 
 
 def rolled_one_by_one(messages: list[dict], max_records: int) -> list[tuple]:
@@ -34,7 +36,9 @@ def rolled_one_by_one(messages: list[dict], max_records: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("max_records", "offsets_per_chunk"), [(100, 64), (7, 16), (1, 50), (100, 10**6)])
+@pytest.mark.parametrize(
+    ("max_records", "offsets_per_chunk"), [(100, 64), (7, 16), (1, 50), (100, 10**6)]
+)
 def test_files_roll_as_if_messages_were_taken_one_by_one(spark, max_records, offsets_per_chunk):
     rng, rows = random.Random(2), []
     for partition, steps in enumerate([(0,), (0, 0, 1, -1, 2), (0, 30, 59, 60, -200), (3600,)]):
@@ -56,7 +60,7 @@ def test_the_sample_topic_rolls_likewise(spark, sample_data):
 
 def test_a_much_repeated_reading_has_a_version_per_change_of_value(spark):
     levels = ["1"] * 120 + ["1.0"] * 30 + ["2"] * 100 + ["n/a"] * 5 + ["1"] * 45
-    rows = [message(n, payload(air_salon=level), partition=n // 200) for n, level in enumerate(levels)]
+    rows = [message(n, payload(air_salon=air), partition=n // 200) for n, air in enumerate(levels)]
     rows += [message(1000 + n, payload(15, air_salon=text)) for n, text in enumerate(("5", "5e0"))]
     versions = reading_revisions(frame(spark, "sensor_messages", rows), offsets_per_chunk=16)
     columns = ("version_no", "msg_offset", "messages", "changed_measures", "is_current")
@@ -65,3 +69,26 @@ def test_a_much_repeated_reading_has_a_version_per_change_of_value(spark):
         (2, 150, 100, "air_salon", False),
         (3, 255, 45, "air_salon", True),
     ]
+
+
+def test_a_replay_is_told_from_a_retry_and_is_not_broken_by_a_bad_payload(spark):
+    minutes = [0, 15, 15, 30, 45, 0, 15, None, 30, 45, 60]
+    rows = [message(n, "" if m is None else payload(m)) for n, m in enumerate(minutes)]
+    replays = resent_stretches(frame(spark, "sensor_messages", rows), offsets_per_chunk=2)
+    assert rows_of(replays) == [(1, 0, 5, 9, 4, at(45))]
+
+
+def test_only_corrections_that_show_in_the_report_restate_a_month(spark):
+    texts = [payload(0), payload(15), payload(0, air_salon="1.9", humidity_salon="1.01")]
+    rows = [message(offset, text) for offset, text in enumerate(texts)]
+    restated = restated_months(frame(spark, "sensor_messages", rows))
+    assert rows_of(restated) == [(1, 1, "humidity_salon", 2, 1, 1.0, 1.01)]
+
+
+def test_names_that_look_like_values_survive_the_census(spark):
+    # Made-up payloads whose names and strings imitate the punctuation of JSON.
+    texts = [r'{"a\": ": "12", ": ": 3, "4": "5\": \"6"}', '{"a": ": "12"}', '{"a": "1": "2"}']
+    rows = [message(offset, text) for offset, text in enumerate(texts)]
+    census = payload_field_census(frame(spark, "sensor_messages", rows))
+    expected = [("4", "string"), (": ", "number"), ('a": ', "string")]
+    assert rows_of(census, "field_name", "json_type") == expected

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthline.cli import main
 from hearthline.errors import EmptyRawZoneError
@@ -14,7 +15,18 @@ from hearthline.sources.clean_csv import read_clean_csv
 from hearthline.sources.text_files import read_lines, read_uploads
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.landing import Landing
-from tests.support import HEADER, at, csv_line, payload, rows_of
+from hearthline.streaming.live_readings import LatestReadings
+from tests.support import (
+    HEADER,
+    at,
+    csv_line,
+    frame,
+    message,
+    payload,
+    reading,
+    rows_of,
+    write_table,
+)
 
 
 def write_files(root: Path, contents: dict[str, list[str]], line_end: str = "\n") -> str:
@@ -60,7 +72,10 @@ UPLOADS = {
         "",
         csv_line("2025-01-02 03:00:00", air_salon="ERR"),
     ],
-    "home_id=1/2025-02.csv": [f"note,{HEADER}", '"a, ""b""",' + csv_line("2025-01-01T03:00", air_salon="6.4e2")],
+    "home_id=1/2025-02.csv": [
+        f"note,{HEADER}",
+        '"a, ""b""",' + csv_line("2025-01-01T03:00", air_salon="6.4e2"),
+    ],
     "home_id=2/only-header.csv": [HEADER],
 }
 
@@ -148,3 +163,32 @@ def test_queries_can_be_listed_and_saved(spark, sample_data, tmp_path, capsys):
     saved = str(tmp_path / "result")
     assert main(["query", "fleet_peak_days", str(sample_data / "sf0.001"), "--save", saved]) == 0
     assert spark.read.parquet(saved).count() == 5
+
+
+def test_stream_commands_resume_where_they_stopped(spark, tmp_path):
+    landed, latest = str(tmp_path / "landed"), str(tmp_path / "latest")
+    for part in range(2):
+        write_table(tmp_path, "sensor_messages", [message(part, payload(15 * part))], part)
+        assert main(["land", landed, "--data-dir", str(tmp_path)]) == 0
+        assert main(["watch", "latest-reading", latest, "--data-dir", str(tmp_path)]) == 0
+    assert rows_of(Landing(spark, landed).read(), "msg_offset") == [(0,), (1,)]
+    assert rows_of(LatestReadings(spark, latest).result(), "ts", "valid_messages") == [(at(15), 2)]
+
+
+def test_an_export_truncates_the_database_table_and_needs_a_warehouse(spark, tmp_path, monkeypatch):
+    # The address and the password are made up, and Parquet files stand in for the database.
+    command, calls = ["export", str(tmp_path), "jdbc:made-up://host/climate", "readings"], []
+
+    def jdbc(writer, url, table, mode, properties):
+        writer.parquet(str(tmp_path / table))
+        calls.append((url, mode, properties["truncate"], properties["password"]))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    monkeypatch.setenv("HEARTHLINE_JDBC_PASSWORD", "made-up")
+    assert main(command) == 1 and not calls
+
+    readings = frame(spark, "sensor_readings", [reading(0), reading(15, air_salon=None)])
+    Warehouse(spark, f"{tmp_path}/warehouse").load(readings)
+    assert main(command) == 0
+    assert calls == [(command[2], "overwrite", "true", "made-up")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "readings"))) == rows_of(readings)

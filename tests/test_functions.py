@@ -27,7 +27,8 @@ def test_ratios_round_once_with_halves_away_from_zero(spark):
         for sign in (1, -1)
     ]
     rows = spark.createDataFrame(cases, "total decimal(38,18), n bigint")
-    for total, count, rounded in rows.select("*", stats.rounded_ratio(rows.total, rows.n)).collect():
+    ratios = rows.select("*", stats.rounded_ratio(rows.total, rows.n))
+    for total, count, rounded in ratios.collect():
         cents = math.floor(abs(Fraction(total)) / count * 100 + Fraction(1, 2))
         assert rounded == math.copysign(cents, total) / 100
         assert str(rounded) != "-0.0"
@@ -64,7 +65,9 @@ def test_a_very_long_quoted_cell_is_kept_whole(spark):
 def test_clock_arithmetic_knows_no_daylight_saving(spark):
     times = [(at("2025-03-30 01:59:30"), at("2025-03-30 02:44:59.5"))]
     rows = spark.createDataFrame(times, "a timestamp_ntz, b timestamp_ntz")
-    result = rows.select(clock.floor_to("b", clock.QUARTER_HOUR), clock.elapsed("a", "b", clock.SECOND))
+    result = rows.select(
+        clock.floor_to("b", clock.QUARTER_HOUR), clock.elapsed("a", "b", clock.SECOND)
+    )
     assert tuple(result.first()) == (at("2025-03-30 02:30"), 2729.5)
 
 

@@ -23,19 +23,9 @@ from hearthline.operators.vectors import k_means
 from hearthline.schema import MEASURES
 from hearthline.sources import tables
 from hearthline.sql_fragments import MEASURE_DOUBLES
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duckdb_over, frame, reading, rows_of
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def data_dir(request, sample_data, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(sample_data / "sf0.01")
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def large_dir(sample_data) -> str:
     return str(sample_data / "sf0.1")
@@ -49,9 +39,9 @@ def sample_readings(spark, sample_data):
 def whole_table(data_dir: str) -> pd.DataFrame:
     return duckdb_over(data_dir).sql(f"""
         SELECT home_id, ts, {MEASURE_DOUBLES},
-               (sensor_readings.temperature_bureau - sensor_readings.temperature_salon)::DOUBLE AS x,
-               (sensor_readings.humidity_bureau - sensor_readings.humidity_salon)::DOUBLE AS y
-        FROM sensor_readings""").df()
+               (stored.temperature_bureau - stored.temperature_salon)::DOUBLE AS x,
+               (stored.humidity_bureau - stored.humidity_salon)::DOUBLE AS y
+        FROM sensor_readings AS stored""").df()
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
@@ -62,7 +52,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
             z = (values - values.mean(axis=0)) / values.std(axis=0)
             precision = np.linalg.inv(z.T @ z / len(z) + 0.01 * np.eye(z.shape[1]))
             scores = np.einsum("ni,ij,nj->n", z, precision, z).tolist()
-            expected += [(home_id, ts.to_pydatetime(), s) for ts, s in zip(rows.ts, scores) if s > 12]
+            times = [ts.to_pydatetime() for ts in rows.ts]
+            expected += [(home_id, ts, score) for ts, score in zip(times, scores) if score > 12]
     flagged = anomalies.anomalous_readings(tables.READINGS.read(spark, data_dir), 12, 20)
     assert expected
     assert_same_rows(rows_of(flagged), expected)
@@ -144,7 +135,8 @@ def test_similar_days_are_the_true_nearest(spark, data_dir):
 
 def test_day_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, large_dir, tmp_path):
     profiles = all_profiles(large_dir)
-    result = day_profiles.cluster_day_profiles(tables.READINGS.read(spark, large_dir), str(tmp_path))
+    readings = tables.READINGS.read(spark, large_dir)
+    result = day_profiles.cluster_day_profiles(readings, str(tmp_path))
     members = result.toPandas().set_index(["home_id", "reading_date"]).loc[profiles.index]
     vectors, means = profiles.to_numpy(), profiles.groupby(members.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(vectors[:, None] - means, axis=2)
@@ -158,13 +150,13 @@ def test_day_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, large
 
 def test_office_forecast_beats_persistence(spark, large_dir):
     rows = forecasts.query_forecast_office_temperature(spark, large_dir).toPandas()
-    error, naive = ((rows[guess] - rows.actual).abs().mean() for guess in ("predicted", "current_temperature"))
+    error, naive = rows[["predicted", "current_temperature"]].sub(rows.actual, axis=0).abs().mean()
     assert rows.predicted.notna().all() and error <= 0.8 * naive
 
 
 def test_hot_hours_forecast_beats_persistence(spark, large_dir):
     rows = forecasts.query_forecast_hot_hours(spark, large_dir).toPandas()
-    error, naive = (((rows[guess] - rows.actual) ** 2).mean() ** 0.5 for guess in ("predicted", "hot_hours"))
+    error, naive = rows[["predicted", "hot_hours"]].sub(rows.actual, axis=0).pow(2).mean() ** 0.5
     assert rows.predicted.between(0, 24).all() and error <= 0.95 * naive
 
 
@@ -178,7 +170,8 @@ def test_forecast_rows_hold_the_measured_figures(spark, data_dir):
             WHERE now.start >= '2025-04-01'""").fetchall()
 
     hourly = forecasts.query_forecast_office_temperature(spark, data_dir).drop("predicted")
-    assert_same_rows(rows_of(hourly), with_later("date_trunc('hour', ts), avg(temperature_bureau)", "3 HOUR"))
+    hourly_means = "date_trunc('hour', ts), avg(temperature_bureau)"
+    assert_same_rows(rows_of(hourly), with_later(hourly_means, "3 HOUR"))
     hot_slots = "count(DISTINCT epoch_us(ts) // 900000000) FILTER (temperature_bureau >= 27)"
     daily = forecasts.query_forecast_hot_hours(spark, data_dir).drop("predicted")
     assert_same_rows(rows_of(daily), with_later(f"ts::DATE, {hot_slots} / 4", "1 DAY"))
@@ -191,7 +184,9 @@ def test_forecast_rows_hold_the_measured_figures(spark, data_dir):
         (forecasts.forecast_hot_hours, "reading_date", "hot_hours"),
     ],
 )
-def test_forecasts_ignore_the_future_and_fall_back_to_the_present(sample_readings, forecast, time, figure):
+def test_forecasts_ignore_the_future_and_fall_back_to_the_present(
+    sample_readings, forecast, time, figure
+):
     until = "TIMESTAMP_NTZ '2025-07-28 00:00:00'"
     early = forecast(sample_readings.where(f"ts < {until}"))
     assert not early.isEmpty()
@@ -203,14 +198,24 @@ def test_forecasts_ignore_the_future_and_fall_back_to_the_present(sample_reading
     assert untrained.where(f"NOT predicted <=> {figure}").isEmpty()
 
 
+def test_a_stored_model_serves_later_runs_without_the_history(sample_readings, tmp_path):
+    location, recent = str(tmp_path / "model"), sample_readings.where("ts >= '2025-04-01'")
+    trained = rows_of(forecasts.forecast_hot_hours(sample_readings, model_location=location))
+    assert any(hot_hours != predicted for _, _, hot_hours, _, predicted in trained)
+    served = rows_of(forecasts.forecast_hot_hours(recent, model_location=location))
+    assert_same_rows(served, trained)
+
+
 def test_visit_days_are_recognised(spark, large_dir):
     rows = visits.query_classify_visit_days(spark, large_dir).toPandas()
-    visited, quiet = (rows.probability[rows.had_visitors == label].to_numpy() for label in (True, False))
+    quiet, visited = (days.to_numpy() for _, days in rows.groupby("had_visitors").probability)
     area_under_curve = (np.sign(visited[:, None] - quiet).mean() + 1) / 2
     assert rows.probability.between(0, 1).all() and area_under_curve >= 0.75
 
 
-def test_only_earlier_diaries_teach_and_both_kinds_of_day_are_needed(spark, sample_data, sample_readings):
+def test_only_earlier_diaries_teach_and_both_kinds_of_day_are_needed(
+    spark, sample_data, sample_readings
+):
     diary = tables.VISIT_DIARY.read(spark, str(sample_data / "sf0.01"))
     flipped = diary.withColumn("had_visitors", F.expr("had_visitors = (diary_date < '2025-04-01')"))
     first, second, one_sided = (
@@ -265,7 +270,11 @@ def test_occupancy_recovers_a_known_routine(spark):
 
     assert all(earlier[2] == later[1] for earlier, later in zip(segments, segments[1:]))
     assert sum(slots for *_, slots in segments) == len(rows)
-    right = sum(start <= ts < end and truth[ts] == state for _, start, end, state, _ in segments for ts in truth)
+    right = sum(
+        start <= ts < end and truth[ts] == state
+        for _, start, end, state, _ in segments
+        for ts in truth
+    )
     assert right / len(rows) >= 0.97
 
 

@@ -76,7 +76,7 @@ def test_runs_are_stitched_across_chunks(spark, points):
 
 
 def test_range_chunks_number_an_order_without_natural_ones(spark):
-    rows = spark.range(5000).select((F.col("id") > 100).alias("k"), F.md5(F.hex("id")).alias("name"))
+    rows = spark.range(5000).selectExpr("id > 100 AS k", "md5(hex(id)) AS name")
     result = rows_of(numbered(*range_series(rows, ["k"], ["name"]), "place"))
     assert [place for _, _, place in result] == [*range(1, 102), *range(1, 4900)]
 
@@ -86,7 +86,8 @@ def test_ranks_and_quantiles_are_exact(spark, numbers):
     values = sorted(Decimal(str(number)) for number in numbers)
     rows = spark.createDataFrame([(value,) for value in values], "v decimal(30,18)")
     ranked = ranks.ranked(ranks.value_counts(rows, [], "v"), [], "v")
-    assert rows_of(ranked, "v", "rows_before") == [(v, values.index(v)) for v in sorted(set(values))]
+    expected = [(value, values.index(value)) for value in sorted(set(values))]
+    assert rows_of(ranked, "v", "rows_before") == expected
     median, p95 = ranked.agg(ranks.median("v"), ranks.quantile("v", 0.95)).first()
     assert median == statistics.median(values)
     assert p95 == values[math.ceil(len(values) * 95 / 100) - 1]

@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrame
 
 from hearthline.catalog import all_queries
 from hearthline.errors import EmptyRawZoneError
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_same_table, duckdb_over
+from tests.support import assert_same_table, duckdb_over, plan_of, statement_of
 
 QUERIES = all_queries()
 NEED_A_RAW_ZONE = {"csv_to_report", "ingest_csv_to_raw", "landing_check", "rebuild_table_from_raw"}
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__.rpartition('.')[0]}.sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-    return None
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +32,9 @@ def folders(tmp_path_factory, sample_data) -> dict[str, str]:
 def results(request, spark, folders):
     """The selected cases run side by side, as each spends most of its time being planned."""
 
-    def run(name: str, tables: str) -> pa.Table:
-        return QUERIES[name](spark, folders[tables]).toArrow()
+    def run(name: str, tables: str) -> tuple[DataFrame, pa.Table]:
+        rows = QUERIES[name](spark, folders[tables])
+        return rows, rows.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -55,11 +50,12 @@ def test_query(results, folders, name, tables):
             results[name, tables].result()
         return
 
-    result = results[name, tables].result()
+    rows, result = results[name, tables].result()
+    assert not UNSCALABLE.search(plan_of(rows))
     assert result.num_rows or tables != "sample"
     for column in result.columns:
         assert column.type != pa.float64() or pc.all(pc.is_finite(column), min_count=0).as_py()
-    if statement := statement_of(name):
+    if statement := statement_of(QUERIES[name]):
         assert_same_table(result, duckdb_over(folders[tables]).sql(statement).to_arrow_table())
 
 
@@ -67,16 +63,20 @@ def test_query(results, folders, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "arrival_delay",
         "cadence_gaps",
         "cooling_degree_hours",
         "heat_episodes",
+        "occupancy_episodes",
         "resample_and_fill",
         "sensor_spikes",
         "smooth_readings",
+        "sort_by_time",
+        "stream_purifier_switches",
         "stuck_sensors",
         "ventilation_events",
     ],
 )
 def test_chunk_length_does_not_change_results(spark, folders, name):
-    expected = duckdb_over(folders["odd"]).sql(statement_of(name)).to_arrow_table()
+    expected = duckdb_over(folders["odd"]).sql(statement_of(QUERIES[name])).to_arrow_table()
     assert_same_table(QUERIES[name](spark, folders["odd"]).toArrow(), expected)

@@ -21,7 +21,7 @@ from tests.support import at, csv_line, frame, payload, reading, rows_of
 
 DAY = 24 * 60
 DAILY = Layout(days=1, buckets=2)
-SEED = [reading(day * DAY + minute, home) for home in (1, 2) for day in (0, 1) for minute in (0, 15)]
+SEED = [reading(minute, home) for home in (1, 2) for minute in (0, 15, DAY, DAY + 15)]
 
 
 @pytest.fixture
@@ -134,7 +134,8 @@ def test_a_rebuild_keeps_the_last_valid_line_of_readable_files(spark, warehouse)
 
 
 def test_a_refreshed_summary_equals_a_fresh_one(spark, warehouse, tmp_path):
-    summary, fresh = (DailySummary(spark, f"{tmp_path}/{name}", DAILY) for name in ("kept", "fresh"))
+    summary = DailySummary(spark, f"{tmp_path}/kept", DAILY)
+    fresh = DailySummary(spark, f"{tmp_path}/fresh", DAILY)
     summary.build(warehouse.read())
     untouched = data_files(summary.table)
     for level in (900, 0, 0):

@@ -130,7 +130,8 @@ def test_readers_of_the_raw_zone_see_only_committed_files(spark, tmp_path):
 
 
 def test_raw_files_roll_at_the_record_limit(spark, tmp_path):
-    write_table(tmp_path, "sensor_messages", [message(n, "x", partition=n // 250) for n in range(300)])
+    rows = [message(n, "x", partition=n // 250) for n in range(300)]
+    write_table(tmp_path, "sensor_messages", rows)
     rolled = query_roll_by_count(spark, str(tmp_path), limit=100)
     assert rows_of(rolled) == [(0, 250, 3, 100), (1, 50, 1, 50)]
 
@@ -148,7 +149,8 @@ def test_kafka_records_carry_the_source_position(spark):
     columns = "home_id bigint, upload_id bigint, line_no bigint, payload string"
     messages = spark.createDataFrame([(2**40, 2, 3, "é"), (-1, 0, 0, None)], columns)
     # Without a broker, the columns that it would add are made up here.
-    records = to_kafka_records(messages).selectExpr("*", "4 partition", "9L offset", "now() timestamp")
+    position = ("4 AS partition", "9L AS offset", "now() AS timestamp")
+    records = to_kafka_records(messages).selectExpr("*", *position)
     assert rows_of(from_kafka_records(records), *messages.columns) == rows_of(messages)
     foreign = records.selectExpr("* EXCEPT (headers)", "slice(headers, 1, 0) AS headers")
     assert rows_of(from_kafka_records(foreign, 7), "home_id", "line_no") == [(7, None)] * 2

@@ -127,7 +127,8 @@ NEAR_JSON = st.builds(
 
 @given(st.lists(NEAR_JSON, min_size=200, max_size=200))
 def test_well_formedness_agrees_with_a_strict_parser(spark, texts):
-    for text, is_object in decode(messages_of(spark, texts)).select("payload", "is_object").collect():
+    decoded = decode(messages_of(spark, texts))
+    for text, is_object in decoded.select("payload", "is_object").collect():
         assert is_object == is_json_object(text), text
 
 
