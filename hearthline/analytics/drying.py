@@ -15,29 +15,30 @@ from hearthline.functions import climate, clock, stats
 from hearthline.operators import ranks
 from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
 from hearthline.operators.reshape import decimals_as_doubles, having
+from hearthline.schema import READING_KEY
 from hearthline.sources import tables
+from hearthline.sources.scratch import materialize
 
 # The percent ranks up to which the office counts as idle, and from which as working hard.
 LOW_TAIL = 0.20
 HIGH_TAIL = 0.90
 
-_RANKING_SCOPES = {"fleet": [], "home": ["home_id"]}
 
-
-def office_differences(readings: DataFrame) -> DataFrame:
-    """The ``excess`` of heat and the ``gap`` in humidity of each reading that has the former."""
-    return having(readings, "temperature_bureau", "temperature_salon").select(
-        "home_id", "ts", climate.heat_excess().alias("excess"), climate.humidity_gap().alias("gap")
+def _differences(readings: DataFrame) -> DataFrame:
+    return readings.select(
+        *READING_KEY, climate.heat_excess().alias("excess"), climate.humidity_gap().alias("gap")
     )
 
 
-def _ranked_excess(differences: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    counts = ranks.value_counts(differences, by, "excess", *aggregates)
-    return ranks.ranked(counts, by, "excess", ranks.COARSE if "home_id" in by else ranks.FINE)
+def office_differences(readings: DataFrame) -> DataFrame:
+    """The ``excess`` of heat and the ``gap`` in humidity of each reading that has the former."""
+    return _differences(having(readings, "temperature_bureau", "temperature_salon"))
 
 
-def _gap_totals() -> list[Column]:
-    return [F.sum("gap").alias("gap_sum"), F.count("gap").alias("gap_count")]
+def _gaps_by_excess(differences: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The readings and gap totals of each distinct excess, kept so that one scan is enough."""
+    totals = [F.sum("gap").alias("gap_sum"), F.count("gap").alias("gap_count")]
+    return materialize(ranks.value_counts(differences, by, "excess", *totals))
 
 
 def _mean_gap(among: Column) -> Column:
@@ -45,16 +46,8 @@ def _mean_gap(among: Column) -> Column:
     return stats.rounded_ratio(total, count)
 
 
-def _tails(readings: DataFrame, by: Sequence[str], low: float, high: float) -> DataFrame:
-    values = _ranked_excess(office_differences(readings), by, *_gap_totals())
-    tails = {"low": ranks.percent_rank() <= low, "high": ranks.percent_rank() >= high}
-    return values.groupBy(*by).agg(
-        *(
-            F.coalesce(F.sum(F.when(within, F.col("rows"))), F.lit(0)).alias(f"{tail}_tail_rows")
-            for tail, within in tails.items()
-        ),
-        *(_mean_gap(within).alias(f"{tail}_tail_avg") for tail, within in tails.items()),
-    )
+def _tails(low: float, high: float) -> dict[str, Column]:
+    return {"low_tail": ranks.percent_rank() <= low, "high_tail": ranks.percent_rank() >= high}
 
 
 def tail_contrast(readings: DataFrame, low: float = LOW_TAIL, high: float = HIGH_TAIL) -> DataFrame:
@@ -62,35 +55,52 @@ def tail_contrast(readings: DataFrame, low: float = LOW_TAIL, high: float = HIGH
 
     Both bounds are inclusive. A tail with nothing to average is null; ties can empty the high one.
     """
-    homes = readings.select("home_id").distinct()
-    tails = _tails(readings, ["home_id"], low, high)
-    return homes.join(tails, "home_id", "left").select("home_id", "low_tail_avg", "high_tail_avg")
+    counts = _gaps_by_excess(_differences(readings), ["home_id"])
+    values = ranks.ranked(counts.where("excess IS NOT NULL"), ["home_id"], "excess", ranks.COARSE)
+    # Readings that cannot be ranked are in neither tail, but they still give their home a row.
+    everything = values.unionByName(counts.where("excess IS NULL"), allowMissingColumns=True)
+    return everything.groupBy("home_id").agg(
+        *(_mean_gap(within).alias(f"{tail}_avg") for tail, within in _tails(low, high).items())
+    )
 
 
 def fleet_tail_contrast(
     readings: DataFrame, low: float = LOW_TAIL, high: float = HIGH_TAIL
 ) -> DataFrame:
     """The two tails under one ranking of all homes' readings: always exactly one row."""
-    return _tails(readings, [], low, high)
+    tails = _tails(low, high)
+    return ranks.ranked(_gaps_by_excess(office_differences(readings), []), [], "excess").agg(
+        *(
+            F.coalesce(F.sum(F.when(within, F.col("rows"))), F.lit(0)).alias(f"{tail}_rows")
+            for tail, within in tails.items()
+        ),
+        *(_mean_gap(within).alias(f"{tail}_avg") for tail, within in tails.items()),
+    )
 
 
-def thermal_percent_rank(
-    readings: DataFrame, scopes: Sequence[str] = tuple(_RANKING_SCOPES)
-) -> DataFrame:
-    """Every reading's percent rank by heat excess in each of the scopes, ``fleet`` and ``home``."""
+def thermal_percent_rank(readings: DataFrame) -> DataFrame:
+    """Every reading's percent rank by heat excess, over the whole fleet and within its home.
+
+    Both ranks are worked out on each home's distinct values, so the readings are joined once.
+    """
     differences = office_differences(readings)
-    rankings = {f"{scope}_percent_rank": _RANKING_SCOPES[scope] for scope in scopes}
-    result = differences
-    for name, by in rankings.items():
-        values = _ranked_excess(differences, by, salts_in_use("ts"))
-        lookup = values.select(*by, "excess", SALT_MASK, ranks.percent_rank().alias(name))
-        result = join_salted(result, lookup, [*by, "excess"], "ts")
-    return result.selectExpr(
-        "home_id",
-        "ts",
+    by_home = materialize(
+        ranks.value_counts(differences, ["home_id"], "excess", salts_in_use("ts"))
+    )
+    pooled = by_home.groupBy("excess").agg(F.sum("rows").alias("rows"), salts_in_use("home_id"))
+    in_fleet = ranks.ranked(pooled, [], "excess").select(
+        "excess", SALT_MASK, ranks.percent_rank().alias("fleet_percent_rank")
+    )
+    at_home = ranks.ranked(by_home, ["home_id"], "excess", ranks.COARSE).select(
+        "home_id", "excess", SALT_MASK, ranks.percent_rank().alias("home_percent_rank")
+    )
+    both = join_salted(at_home, in_fleet, ["excess"], "home_id")
+    return join_salted(differences, both, ["home_id", "excess"], "ts").selectExpr(
+        *READING_KEY,
         "double(excess) AS temperature_difference",
         "double(gap) AS humidity_difference",
-        *rankings,
+        "fleet_percent_rank",
+        "home_percent_rank",
     )
 
 
@@ -102,7 +112,7 @@ def humidity_by_heat_decile(readings: DataFrame) -> DataFrame:
     differences = office_differences(readings).withColumn("month_no", clock.month_no("ts"))
     decile = F.expr("least(10, 1 + 10 * rows_before div greatest(rows_total - 1, 1))")
     return decimals_as_doubles(
-        _ranked_excess(differences, ["month_no"], *_gap_totals())
+        ranks.ranked(_gaps_by_excess(differences, ["month_no"]), ["month_no"], "excess")
         .groupBy("month_no", decile.alias("decile"))
         .agg(
             F.sum("rows").alias("readings"),

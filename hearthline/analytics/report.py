@@ -13,7 +13,7 @@ from hearthline.analytics.drying import tail_contrast
 from hearthline.analytics.monthly import CORRELATION_PLACES, SUMMARY_PLACES, monthly_figures
 from hearthline.analytics.peaks import peak_days
 from hearthline.functions import numbers
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import materialize, new_workspace
 
 LINE_KEY = ("home_id", "section_no", "line_no")
@@ -156,7 +156,7 @@ def write_report(
     The part files, taken in order of name, are in home, section and line order.
     """
     lines = report_lines(materialize(report_values(readings)), run_time, sections)
-    lines.orderBy(*LINE_KEY).select("line").write.mode("overwrite").text(location)
+    files.replacing(lines.orderBy(*LINE_KEY).select("line"), location).text(location)
     return lines
 
 

@@ -70,7 +70,7 @@ def query_column_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ranked reading adds to its home's low and high tail; null if it is not in it."""
-    ranked = drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir), ["home"])
+    ranked = drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir))
     rank, gap = F.col("home_percent_rank"), F.col("humidity_difference")
     return _per_reading(
         ranked,
@@ -81,7 +81,8 @@ def query_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's percent rank by office heat excess in one ranking of the whole table."""
-    return drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir), ["fleet"])
+    ranked = drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir))
+    return ranked.drop("home_percent_rank")
 
 
 def query_derived_table(spark: SparkSession, data_dir: str) -> DataFrame:

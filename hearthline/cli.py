@@ -83,8 +83,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace each home's warehouse rows with its clean 13-cell CSV files."""
     load_lines = read_load_files(spark, args.source, args.home_id)
     refused = full_refresh(_new_or_existing_warehouse(spark, args), load_lines)
-    refused.write.json(f"{args.output}/refused", mode="overwrite")
-    print(f"{refused.count()} files refused; see {args.output}/refused")
+    listing = f"{args.output}/refused"
+    files.replacing(refused, listing).json(listing)
+    print(f"{refused.count()} files refused; see {listing}")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

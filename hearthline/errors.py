@@ -15,3 +15,7 @@ class PrimaryKeyError(HearthlineError):
 
 class NoSharedFolderError(HearthlineError):
     """A cluster session names no folder that all of its executors can reach."""
+
+
+class ForeignFolderError(HearthlineError):
+    """An output would replace files that are not the output of an earlier run."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthline.functions import clock, json_text, numbers
 from hearthline.operators.reshape import computed_once
 from hearthline.schema import MEASURES, MESSAGE_FIELDS, TIMESTAMP_FIELD, TOPIC_POSITION
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 
 # Why a payload is rejected; the first that applies is given.
@@ -93,7 +93,7 @@ def rejected(rows: DataFrame, payload: str = "payload") -> DataFrame:
 def quarantine(messages: DataFrame, location: str) -> DataFrame:
     """Store the messages that cleaning would drop, with their reasons, and read them back."""
     invalid = rejected(messages)
-    invalid.write.parquet(location, mode="overwrite")
+    files.replacing(invalid, location).parquet(location)
     return messages.sparkSession.read.schema(invalid.schema).parquet(location)
 
 

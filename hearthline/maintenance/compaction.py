@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.ingest.raw_zone import readable_lines
 from hearthline.operators.chunks import range_series
 from hearthline.operators.sequences import with_running
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 
 TARGET_FILE_BYTES = 256 * 1024**2
@@ -43,7 +43,7 @@ def compact_raw_zone(
     (total_bytes,) = blocks.agg(F.sum("bytes")).first()
     file_count = max(1, math.ceil((total_bytes or 0) / target_file_bytes))
     ordered = zone.repartitionByRange(file_count, "home_id", "scan_no")
-    ordered.sortWithinPartitions("home_id", "scan_no").write.parquet(location, mode="overwrite")
+    files.replacing(ordered.sortWithinPartitions("home_id", "scan_no"), location).parquet(location)
     return raw_lines.sparkSession.read.schema(zone.schema).parquet(location)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.functions import clock
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import METRICS, ROOMS
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 
 
@@ -68,8 +68,7 @@ def room_rollup(readings: DataFrame) -> DataFrame:
 def store_room_rollup(readings: DataFrame, location: str) -> DataFrame:
     """Replace the rollup table at ``location``, partitioned by grain, and read it back."""
     rollup = room_rollup(readings)
-    writer = rollup.write.option("partitionOverwriteMode", "static")
-    writer.parquet(location, mode="overwrite", partitionBy="grain")
+    files.replacing(rollup, location).parquet(location, partitionBy="grain")
     stored = readings.sparkSession.read.schema(rollup.schema).parquet(location)
     return stored.select(*rollup.columns)
 

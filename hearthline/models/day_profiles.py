@@ -9,7 +9,7 @@ from hearthline.functions import clock, stats
 from hearthline.operators.clustering import cluster
 from hearthline.operators.nearest import nearest_neighbours
 from hearthline.operators.reshape import having, small_table
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import materialize, new_workspace
 
 HOURS = 24
@@ -50,7 +50,7 @@ def cluster_day_profiles(
     members, means = cluster(materialize(day_profiles(readings)), HOURS, count, seed)
     schema = "cluster_no bigint, hourly_air array<double>"
     typical = small_table(readings.sparkSession, list(enumerate(means, start=1)), schema)
-    typical.write.parquet(location, mode="overwrite")
+    files.replacing(typical, location).parquet(location)
     return members.select("key.*", "cluster_no", "distance")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.ingest.publishing import FILE_KEY, publish
@@ -37,29 +37,32 @@ class Ingestion:
         return sent
 
 
-def delivery_account(source_lines: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per uploading home: its files, the messages they make, and its messages in the raw zone."""
-    filled_line_no = F.when(F.col("line") != "", F.col("line_no"))
-    has_filled_header = F.min(filled_line_no).eqNullSafe(F.min("line_no"))
-    sent = (
-        source_lines.groupBy(*FILE_KEY)
-        .agg((F.count(filled_line_no) - has_filled_header.cast("int")).alias("records"))
-        .groupBy("home_id")
-        .agg(F.count("*").alias("source_files"), F.sum("records").alias("messages_sent"))
-    )
-    arrived = landed.groupBy("home_id").agg(F.count("*").alias("messages_landed"))
-    return sent.join(arrived, "home_id", "left").fillna(0, "messages_landed")
+def delivery_account(source_lines: DataFrame, published: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per home, its ``source_files`` and the messages found in the topic and in the raw zone."""
+    counted = {
+        "source_files": source_lines.select(*FILE_KEY).distinct(),
+        "messages_published": published,
+        "messages_landed": landed,
+    }
+    tagged = (rows.select("home_id", F.lit(kind).alias("kind")) for kind, rows in counted.items())
+    homes = reduce(DataFrame.union, tagged).groupBy("home_id")
+    return homes.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted))
 
 
 def query_ingest_csv_to_raw(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Ingest all uploads twice into one raw zone, accounting for every message after each run."""
     source_lines = tables.SOURCE_LINES.read(spark, data_dir)
-    ingestion = Ingestion(spark, new_workspace(spark, "ingestion"))
+    workspace = new_workspace(spark, "ingestion")
+    topic = FileTopic(spark, f"{workspace}/topic")
     accounts = []
     for run_no in range(1, runs + 1):
+        ingestion = Ingestion(spark, workspace, topic)
         ingestion.run(source_lines)
-        account = materialize(delivery_account(source_lines, ingestion.landing.read()))
-        accounts.append(account.withColumn("run_no", F.lit(run_no).cast("bigint")))
+        account = delivery_account(source_lines, topic.read(), ingestion.landing.read())
+        accounts.append(materialize(account).withColumn("run_no", F.lit(run_no).cast("bigint")))
+
+    run_by_run = Window.partitionBy("home_id").orderBy("run_no")
+    sent = F.col("messages_published") - F.lag("messages_published", default=0).over(run_by_run)
     return reduce(DataFrame.union, accounts).select(
-        "home_id", "run_no", "source_files", "messages_sent", "messages_landed"
+        "home_id", "run_no", "source_files", sent.alias("messages_sent"), "messages_landed"
     )

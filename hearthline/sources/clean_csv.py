@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import clock, numbers
 from hearthline.schema import MEASURE_TYPE, MEASURES, READING_KEY, columns_of_type
+from hearthline.sources import files
 
 
 def normalized_cells() -> list[Column]:
@@ -33,7 +34,7 @@ def write_clean_csv(records: DataFrame, location: str, per_home: bool = False) -
         .sortWithinPartitions(*READING_KEY)
         .select("home_id", *normalized_cells())
     )
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = files.replacing(ordered, location)
     (writer.partitionBy("home_id") if per_home else writer).csv(location)
     return written.get["readings"]
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from hearthline.errors import ForeignFolderError
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -55,6 +57,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer of ``rows`` that takes the place of an earlier output at ``location``.
+
+    Spark would clear whatever lies there, so a mistyped location is refused first.
+    """
+    names = names_in(rows.sparkSession, location)
+    is_marked = not names.isdisjoint({"_SUCCESS", "_temporary"})
+    if not is_marked and not all(name.startswith("part-") for name in names):
+        raise ForeignFolderError(f"{location} holds files of another kind and was left as it is.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small UTF-8 file, or None if there is no such file."""
     file_system, path = _resolve(spark, location)

@@ -157,6 +157,13 @@ def test_a_missing_or_empty_raw_zone_is_reported_plainly(spark, tmp_path, capsys
     assert "raw zone" in capsys.readouterr().err
 
 
+def test_an_output_never_replaces_files_of_another_kind(spark, tmp_path, capsys):
+    write_files(tmp_path, {"raw/home_id=1/p/a.txt": [payload()], "clean/notes.txt": ["keep me"]})
+    assert main(["clean", str(tmp_path / "raw"), str(tmp_path)]) == 1
+    assert "left as it is" in capsys.readouterr().err
+    assert (tmp_path / "clean" / "notes.txt").exists()
+
+
 def test_queries_can_be_listed_and_saved(spark, sample_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "monthly_summary" in capsys.readouterr().out
