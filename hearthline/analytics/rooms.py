@@ -33,8 +33,8 @@ def weekly_rhythm(readings: DataFrame) -> DataFrame:
     )
     # A home has at most 168 of these rows.
     home = Window.partitionBy("home_id")
-    hour_mean = F.try_divide("air_sum", "air_count").cast("double")
-    home_mean = F.try_divide(F.sum("air_sum").over(home), F.sum("air_count").over(home))
+    hour_mean = stats.ratio(F.col("air_sum"), F.col("air_count"))
+    home_mean = stats.ratio(F.sum("air_sum").over(home), F.sum("air_count").over(home))
     return hours.select(
         "home_id",
         "weekday_no",
@@ -42,7 +42,7 @@ def weekly_rhythm(readings: DataFrame) -> DataFrame:
         "readings",
         "day_count",
         hour_mean.alias("avg_air_salon"),
-        F.try_divide(hour_mean, home_mean.cast("double")).alias("air_index"),
+        F.try_divide(hour_mean, home_mean).alias("air_index"),
         "avg_office_excess",
     )
 

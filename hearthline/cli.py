@@ -9,19 +9,23 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics.report import write_report
 from hearthline.catalog import STREAM_JOBS, all_queries
 from hearthline.errors import HearthlineError
-from hearthline.ingest.cleaning import clean_raw_zone
-from hearthline.ingest.loading import full_refresh, rebuild_from_raw
+from hearthline.ingest.cleaning import clean_landed, clean_raw_lines
+from hearthline.ingest.loading import full_refresh
 from hearthline.ingest.raw_zone import require_content
+from hearthline.ingest.validation import typed
 from hearthline.maintenance.compaction import TARGET_FILE_BYTES, compact_raw_zone
+from hearthline.maintenance.merging import replace_days, upsert_readings
 from hearthline.plans.end_to_end import csv_to_report
 from hearthline.session import build_session
 from hearthline.sources import files, tables
+from hearthline.sources.clean_csv import write_clean_csv
 from hearthline.sources.jdbc import DatabaseTable
+from hearthline.sources.scratch import materialize
 from hearthline.sources.stored_table import Layout
 from hearthline.sources.text_files import read_load_files, read_raw_files
 from hearthline.sources.topic import KafkaTopic
@@ -44,6 +48,14 @@ def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Wareho
     return Warehouse(spark, location)
 
 
+def _clean_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.landed:
+        messages = require_content(Landing(spark, args.source).read())
+        return clean_landed(messages, args.timestamp_pattern)
+    raw_lines = require_content(read_raw_files(spark, args.source, args.home_id))
+    return clean_raw_lines(raw_lines, args.timestamp_pattern)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take uploaded CSV files all the way to the report."""
     summary = csv_to_report(
@@ -61,9 +73,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean a raw zone of text files into the sorted clean CSV."""
-    raw_lines = require_content(read_raw_files(spark, args.source, args.home_id))
-    kept = clean_raw_zone(raw_lines, f"{args.output}/clean", args.csv_per_home)
+    """Clean a raw zone into the sorted clean CSV."""
+    kept = write_clean_csv(_clean_records(spark, args), f"{args.output}/clean", args.csv_per_home)
     print(f"{kept} unique readings kept")
 
 
@@ -74,9 +85,22 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the warehouse table from a raw zone of text files."""
-    raw_lines = read_raw_files(spark, args.source, args.home_id)
-    rebuild_from_raw(_new_or_existing_warehouse(spark, args), raw_lines)
+    """Make the clean readings of a raw zone the only content of the warehouse table."""
+    readings = typed(materialize(_clean_records(spark, args)))
+    _new_or_existing_warehouse(spark, args).load(readings)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert or update the clean readings of a raw zone in the warehouse table."""
+    outcomes = upsert_readings(_existing_warehouse(spark, args), typed(_clean_records(spark, args)))
+    for outcome, readings in sorted(outcomes.groupBy("outcome").count().collect()):
+        print(f"{readings} readings {outcome}")
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the days that a raw zone covers in the warehouse table."""
+    days = replace_days(_existing_warehouse(spark, args), typed(_clean_records(spark, args)))
+    print(f"{days.count()} days of single homes replaced")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,16 +188,20 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--home-id", type=int, help="the one home that all files are from")
         return sub
 
-    run, clean = command(_run, "source", "working", "output"), command(_clean, "source", "output")
+    run = command(_run, "source", "working", "output")
     run.add_argument("--source-format", choices=("csv", "multiline-csv", "parquet"), default="csv")
     run.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="publish to Kafka")
-    run.add_argument("--timestamp-pattern", help="a format of timestamps to accept besides ISO")
-    for writer in (run, clean):
-        writer.add_argument("--csv-per-home", action="store_true", help="a CSV folder per home")
+    clean = command(_clean, "source", "output")
+    loaders = [command(action, "source", "output") for action in (_rebuild, _merge, _backfill)]
+    for sub in (run, clean):
+        sub.add_argument("--csv-per-home", action="store_true", help="a CSV folder per home")
+    for sub in (clean, *loaders):
+        sub.add_argument("--landed", action="store_true", help="the source was written by land")
+    for sub in (run, clean, *loaders):
+        sub.add_argument("--timestamp-pattern", help="a format of timestamps to accept besides ISO")
 
     compact = command(_compact, "source", "output")
     compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="text per file")
-    command(_rebuild, "source", "output")
     command(_load, "source", "output")
     command(_report, "output")
     export = command(_export, "output", "jdbc_url", "table")

@@ -19,3 +19,7 @@ class NoSharedFolderError(HearthlineError):
 
 class ForeignFolderError(HearthlineError):
     """An output would replace files that are not the output of an earlier run."""
+
+
+class TableNameError(HearthlineError):
+    """The catalog already has another table of the name that a warehouse was given."""

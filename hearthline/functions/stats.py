@@ -35,7 +35,7 @@ def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     half_unit = F.lit(Decimal(5).scaleb(-places - 1))
     halves = F.call_function("div", F.abs(total), F.when(count > 0, count) * half_unit)
     units = F.shiftright(halves + 1, 1)
-    return F.when(total < 0, -units).otherwise(units) / 10**places
+    return units * F.when(total < 0, -1).otherwise(1) / 10**places
 
 
 def rounded_mean(value: Column | str, places: int = 2) -> Column:

@@ -48,6 +48,18 @@ def clean_raw_lines(raw_lines: DataFrame, timestamp_pattern: str | None = None)
     return records.drop(*SCAN_ORDER)
 
 
+def clean_landed(messages: DataFrame, timestamp_pattern: str | None = None) -> DataFrame:
+    """The clean records of a landing's raw zone, in the shape of :func:`clean_raw_lines`.
+
+    Publishing in parallel loses the order of a file's records, so the source position decides
+    which is later, and then the time of sending, for a file that was edited and sent again.
+    Messages of other producers have no source position and go by their place in the topic.
+    """
+    arrival = ("upload_id", "line_no", "resent_at", *TOPIC_POSITION)
+    stamped = messages.withColumn("resent_at", F.expr("if(upload_id IS NULL, NULL, sent_at)"))
+    return last_valid_records(stamped, arrival, timestamp_pattern=timestamp_pattern).drop(*arrival)
+
+
 def clean_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The clean, typed readings of topic messages, each with the position that it came from."""
     return typed(last_valid_records(messages, TOPIC_POSITION, measures=measures))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, stats
 from hearthline.ingest.cleaning import clean_messages
-from hearthline.maintenance.merging import DAY_KEY, with_date
+from hearthline.maintenance.merging import DAY_KEY, join_days, with_date
 from hearthline.operators.dedup import overlay
 from hearthline.schema import READING_KEY
 from hearthline.sources import tables
-from hearthline.sources.scratch import materialize, new_workspace
+from hearthline.sources.scratch import as_table, materialize, new_workspace
 from hearthline.sources.stored_table import Layout, StoredTable
 
 SUMMARY_MEASURES = ("temperature_salon", "air_salon", "temperature_bureau")
@@ -51,8 +51,8 @@ class DailySummary:
         """
         columns = (*READING_KEY, *SUMMARY_MEASURES)
         changes = materialize(with_date(changes.select(*columns)))
-        days = changes.select(*DAY_KEY).distinct()
-        touched = with_date(readings.select(*columns)).join(days, list(DAY_KEY), "semi")
+        days = as_table(changes.select(*DAY_KEY).distinct(), "days")
+        touched = join_days(readings.select(*columns), days, "semi")
         redone = _summarize(overlay(touched, changes, READING_KEY), refreshed=True)
         self.table.upsert(materialize(redone), DAY_KEY)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hearthline.functions import clock
 from hearthline.ingest.cleaning import clean_messages, clean_raw_lines
 from hearthline.ingest.validation import typed
+from hearthline.operators.chunks import busy_homes
+from hearthline.operators.joins import join_periods
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
@@ -26,6 +28,11 @@ def with_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_date", clock.date_of("ts"))
 
 
+def join_days(readings: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """Join readings, with their ``reading_date``, to one row per home and day."""
+    return join_periods(with_date(readings), days, DAY_KEY, busy_homes(readings), how)
+
+
 def upsert_readings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Insert or replace clean readings, and return each one's key and ``outcome``.
 
@@ -56,11 +63,8 @@ def replace_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     Other homes keep their rows of the same dates.
     """
     readings = materialize(with_date(readings.select(*warehouse.columns)))
-    days = readings.select(*DAY_KEY).distinct()
-    warehouse.merge(
-        readings,
-        lambda stored, new: with_date(stored).join(days, list(DAY_KEY), "anti").unionByName(new),
-    )
+    days = as_table(readings.select(*DAY_KEY).distinct(), "days")
+    warehouse.merge(readings, lambda stored, new: join_days(stored, days, "anti").unionByName(new))
     return days
 
 
@@ -79,6 +83,6 @@ def query_replace_days_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = working_copy(spark, data_dir)
     readings = typed(clean_raw_lines(tables.RAW_LINES.read(spark, data_dir, spread=True)))
     days = replace_days(warehouse, readings).withColumn("reloaded", F.lit(True))
-    table = with_date(warehouse.table()).join(days, list(DAY_KEY), "left")
+    table = join_days(warehouse.table(), days, "left")
     reloaded = F.col("reloaded").isNotNull().alias("reloaded")
     return decimals_as_doubles(table.select(*READING_KEY, reloaded, *MEASURES))

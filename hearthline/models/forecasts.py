@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
 from hearthline.functions.climate import plausible
-from hearthline.models.training import TRAIN_BEFORE, bounded, fit, predict, with_features
+from hearthline.models.training import (
+    TRAIN_BEFORE,
+    bounded,
+    fit,
+    per_category,
+    predict,
+    with_features,
+)
 from hearthline.operators.reshape import having
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
@@ -26,23 +33,17 @@ def _shifted(value: str, period: str, steps: int) -> Column:
     return F.max(value).over(in_order.rangeBetween(steps, steps))
 
 
-def _hourly_features() -> list[str]:
-    # Computers follow the working day: how the office moves depends on the hour, on the kind of
-    # day, and on how much of their heat it already holds.
-    is_workday = "weekday(hour_start) < 5"
-    excess = bounded("office - salon", 6)
-    by_hour = [
-        f"if(hour_no = {hour}, {term}, 0)"
-        for hour in range(24)
-        for term in ("1", f"int({is_workday})", excess)
-    ]
-    return [
-        *by_hour,
+def _with_hourly_features(hours: DataFrame) -> DataFrame:
+    trends = [
         bounded("office - office_before", 3),
         bounded("salon - salon_before", 1),
         bounded("outdoor - outdoor_before", 3),
         bounded("yesterday_later - yesterday_now", 4),
     ]
+    # Computers follow the working day: how the office moves depends on the hour, on the kind of
+    # day, and on how much of their heat it already holds.
+    routine = ["1", "int(weekday(hour_start) < 5)", bounded("office - salon", 6)]
+    return with_features(hours, trends, per_category(routine, F.hour("hour_start"), 24))
 
 
 def forecast_office_temperature(
@@ -63,14 +64,13 @@ def forecast_office_temperature(
     )
     context = {
         "hour_start": clock.period_start("hour", clock.HOUR),
-        "hour_no": F.pmod("hour", F.lit(24)),
         "actual": _shifted("current_temperature", "hour", HORIZON_HOURS),
         "office_later": _shifted("office", "hour", HORIZON_HOURS),
         "yesterday_now": _shifted("office", "hour", -24),
         "yesterday_later": _shifted("office", "hour", HORIZON_HOURS - 24),
         **{f"{name}_before": _shifted(name, "hour", -1) for name in probes},
     }
-    rows = with_features(materialize(hours.withColumns(context)), _hourly_features())
+    rows = _with_hourly_features(materialize(hours.withColumns(context)))
 
     outcome_date = clock.date_of(clock.period_start(F.col("hour") + HORIZON_HOURS, clock.HOUR))
     history = rows.where(outcome_date < train_before)

@@ -27,10 +27,22 @@ def bounded(expression: str, limit: float) -> str:
     return f"least({limit}, greatest(-{limit}, coalesce({expression}, 0)))"
 
 
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector ``features`` from SQL expressions, none of which may be null."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def with_features(rows: DataFrame, features: Sequence[str], *blocks: Column) -> DataFrame:
+    """Add the vector ``features`` from SQL expressions and arrays, none of which may hold null."""
+    return rows.withColumn("features", array_to_vector(F.concat(_doubles(features), *blocks)))
+
+
+def per_category(features: Sequence[str], category: Column, categories: int) -> Column:
+    """A block for :func:`with_features` that gives each category, from 0, weights of its own."""
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count.cast("int") * len(features))
+
+    return F.concat(zeros(category), _doubles(features), zeros(categories - 1 - category))
+
+
+def _doubles(features: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"double({feature})") for feature in features))
 
 
 def fit(

@@ -19,6 +19,14 @@ _DAY_KEY = ["home_id", "reading_date"]
 # The residents alone make the evening air stale, so each part of the day is judged apart.
 _DAY_PARTS = {"midday": (10, 14), "afternoon": (15, 17), "evening": (18, 20), "late": (21, 23)}
 
+# Small rises say nothing, so the larger ones get steps of their own. Guests favour Friday and
+# Saturday, which is all there is to go by on a day with few readings.
+_FEATURES = (
+    *(bounded(name, 1.5) for name in ("rise", "level", *_DAY_PARTS)),
+    *(bounded(f"greatest(rise - {start}, 0)", 0.15) for start in (0.5, 0.65, 0.8)),
+    "int(weekday(reading_date) IN (4, 5))",
+)
+
 
 def visit_labels(diary: DataFrame) -> DataFrame:
     """``had_visitors`` for the days whose diary entries all agree, leaving out unsure ones."""
@@ -56,7 +64,7 @@ def classify_visit_days(
     It is 0.5 throughout unless the earlier diaries have days both with and without visitors.
     """
     days = materialize(_air_by_day_part(readings).join(visit_labels(diary), _DAY_KEY, "left"))
-    rows = with_features(days, [bounded(name, 1.5) for name in ("rise", "level", *_DAY_PARTS)])
+    rows = with_features(days, _FEATURES)
     history = rows.where(F.col("reading_date") < train_before)
     model = fit(history, F.col("had_visitors"), "binomial", penalty=0.1, location=model_location)
     scored = predict(model, rows.where(F.col("reading_date") >= train_before), fallback=0.5)

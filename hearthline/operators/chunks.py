@@ -23,9 +23,13 @@ IS_OWN = "_is_own"
 
 # The session setting for the most rows that a home's day may have and still be one chunk.
 CHUNK_ROWS_SETTING = "spark.hearthline.chunkRows"
-DEFAULT_CHUNK_ROWS = 500_000
+DEFAULT_CHUNK_ROWS = 100_000
+
+# A topic partition is cut into ranges of this many offsets.
+OFFSETS_PER_CHUNK = 2**16
 
 _STORED_ROW_BYTES = 16
+_CHUNKS_WORTH_COUNTING = 4
 _MAX_NAMED_HOMES = 1000
 
 
@@ -74,11 +78,11 @@ def range_series(
 def busy_homes(rows: DataFrame, time: str = "ts") -> Column | None:
     """A test for the homes that have too many rows on some day, or None if no home has.
 
-    Input whose files are too small to fill a chunk is not counted. Should there be too many
+    Input whose files could only fill a few chunks is not counted. Should there be too many
     busy homes to name, all homes are treated as busy.
     """
     limit = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-    if files.reads_less_than(rows, limit * _STORED_ROW_BYTES):
+    if files.reads_less_than(rows, _CHUNKS_WORTH_COUNTING * limit * _STORED_ROW_BYTES):
         return None
     days = rows.groupBy("home_id", clock.date_of(time)).count()
     homes = days.where(F.col("count") > limit).select("home_id").distinct()

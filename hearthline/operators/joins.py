@@ -15,10 +15,13 @@ def _salt(spread: Column | str) -> Column:
     return F.pmod(F.hash(spread), F.lit(SALTS))
 
 
+def _salt_bit(spread: Column | str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(spread))
+
+
 def salts_in_use(spread: Column | str) -> Column:
     """An aggregate that notes which salts the rows of a key take in :func:`join_salted`."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(spread))
-    return F.bit_or(bit).alias(SALT_MASK)
+    return F.bit_or(_salt_bit(spread)).alias(SALT_MASK)
 
 
 def join_salted(
@@ -39,3 +42,17 @@ def join_salted(
     if SALT_MASK in lookup.columns:
         copies = copies.where(F.bit_get(SALT_MASK, "_salt") == 1).drop(SALT_MASK)
     return rows.withColumn("_salt", _salt(spread)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_periods(
+    readings: DataFrame, lookup: DataFrame, keys: Sequence[str], is_busy: Column | None, how: str
+) -> DataFrame:
+    """Join readings to one row per home and short period, salting only the busy homes.
+
+    The periods of the other homes are small, so their lookup rows need no copies.
+    """
+    if is_busy is None:
+        return readings.join(lookup, list(keys), how)
+    salts = F.when(is_busy, 2**SALTS - 1).otherwise(_salt_bit(F.lit(None)))
+    spread = F.when(is_busy, F.col("ts"))
+    return join_salted(readings, lookup.withColumn(SALT_MASK, salts), keys, spread, how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline import schema
 from hearthline.analytics.report import write_report
-from hearthline.ingest.cleaning import last_valid_records
+from hearthline.ingest.cleaning import clean_landed
 from hearthline.plans.ingestion import Ingestion
 from hearthline.sources import files, tables
 from hearthline.sources.clean_csv import read_clean_csv, write_clean_csv
@@ -27,10 +27,6 @@ from hearthline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Publishing in parallel loses the order of records, so the source position decides which is
-# later. The time of sending only matters when an edited file is sent again.
-_ARRIVAL = ("upload_id", "line_no", "sent_at", "msg_offset")
-
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -70,8 +66,7 @@ def csv_to_report(
     ingestion = Ingestion(spark, working, topic)
     sent = ingestion.run(source_lines)
 
-    landed = ingestion.landing.read()
-    records = last_valid_records(landed, _ARRIVAL, timestamp_pattern=timestamp_pattern)
+    records = clean_landed(ingestion.landing.read(), timestamp_pattern)
     kept = write_clean_csv(records, f"{output}/clean", csv_per_home)
 
     layout = Layout.for_size(files.size_in_bytes(spark, ingestion.landing.zone))

@@ -10,7 +10,7 @@ from hearthline.ingest.cleaning import clean_raw_lines, last_valid_records
 from hearthline.ingest.publishing import to_messages
 from hearthline.ingest.validation import typed, valid_records
 from hearthline.operators import ranks
-from hearthline.operators.chunks import Series, time_series
+from hearthline.operators.chunks import OFFSETS_PER_CHUNK, Series, time_series
 from hearthline.operators.joins import join_salted, salts_in_use
 from hearthline.operators.runs import find_runs
 from hearthline.operators.sequences import where_neighbours, with_running
@@ -18,8 +18,6 @@ from hearthline.schema import MEASURES, READING_KEY, SENDING_ORDER, TOPIC_POSITI
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
 
-OFFSETS_PER_CHUNK = 2**16
-
 
 def offset_gaps(messages: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:
     """The ranges of offsets missing inside each topic partition, with the times around them."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
+from hearthline.operators.chunks import OFFSETS_PER_CHUNK
 from hearthline.operators.workers import ship_with_tasks
 from hearthline.sources import tables
 
@@ -27,8 +28,6 @@ ship_with_tasks(__name__)
 MAX_RECORDS = 100
 MAX_AGE = timedelta(seconds=60)
 
-OFFSETS_PER_CHUNK = 2**18
-
 _CHUNK_KEY = ("partition_no", "chunk")
 _SUMMARY = (
     "partition_no bigint, chunk bigint, head_sent array<bigint>, "

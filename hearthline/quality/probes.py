@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from hearthline.functions import clock, stats
 from hearthline.operators import ranks
 from hearthline.operators.chunks import time_series
-from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
+from hearthline.operators.joins import SALT_MASK, join_periods, join_salted, salts_in_use
 from hearthline.operators.reshape import by_measure, decimals_as_doubles, having
 from hearthline.operators.runs import find_runs, lasts_at_least
 from hearthline.operators.sequences import where_neighbours
 from hearthline.schema import MEASURES, READING_KEY, ROOMS
 from hearthline.sources import tables
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import as_table, materialize
 
 # How far a value of each metric may stray from the median of its neighbours.
 SPIKE_LIMITS = {"temperature": 10, "humidity": 25, "air": 1000}
@@ -45,7 +45,9 @@ def _per_block(readings: DataFrame, block: timedelta, aggregates: Mapping[str, s
     return by_measure(blocks, ["home_id", "block"], list(aggregates))
 
 
-def _values_in(readings: DataFrame, suspects: DataFrame, block: timedelta) -> DataFrame:
+def _values_in(
+    readings: DataFrame, suspects: DataFrame, block: timedelta, is_busy: Column | None
+) -> DataFrame:
     """One row per non-null ``value`` of the suspect probes and blocks.
 
     Nearly all probes are sound nearly all of the time. Ruling them out block by block
@@ -55,7 +57,7 @@ def _values_in(readings: DataFrame, suspects: DataFrame, block: timedelta) -> Da
     blocks = readings.withColumn("block", clock.period_no("ts", block))
     value = _by_name({name: name for name in MEASURES})
     return (
-        blocks.join(wanted.hint("shuffle_hash"), ["home_id", "block"])
+        join_periods(blocks, as_table(wanted, "suspects"), ["home_id", "block"], is_busy, "inner")
         .withColumn("measure", F.explode("measures"))
         .select(*READING_KEY, "measure", value.alias("value"))
         .dropna(subset="value")
@@ -71,7 +73,7 @@ def stuck_sensors(
 
     Nulls are skipped. A silence of more than ``max_gap`` ends a run.
     """
-    block = min_duration / 2
+    series, block = time_series(readings, *_PROBE_KEY), min_duration / 2
     if max_gap < block:
         # Such a run fills at least one whole block, and ends in the blocks next to those it fills.
         # Hashes are quicker to compare than decimals, and a collision only adds a suspect.
@@ -79,11 +81,10 @@ def stuck_sensors(
         is_flat = {name: f"min({hashed}) = max({hashed})" for name, hashed in hashes.items()}
         flat = _per_block(readings, block, is_flat).where("value")
         suspects = flat.withColumn("block", F.expr("explode(sequence(block - 1, block + 1))"))
-        values = _values_in(readings, suspects, block)
+        values = _values_in(readings, suspects, block, series.is_busy)
     else:
         values = by_measure(readings, READING_KEY)
 
-    series = time_series(readings, *_PROBE_KEY)
     return find_runs(values, series, "value", lasts_at_least(min_duration), max_gap).select(
         *_PROBE_KEY,
         "run_start",
@@ -117,13 +118,10 @@ def sensor_spikes(readings: DataFrame, limits: Mapping[str, float] = SPIKE_LIMIT
     offsets = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
     median = F.sort_array(F.array("value", *offsets))[2]
     has_five = F.col("before_2").isNotNull() & F.col("after_2").isNotNull()
-    spikes = where_neighbours(
-        _values_in(readings, suspects, _SPIKE_BLOCK),
-        time_series(readings, *_PROBE_KEY),
-        "value",
-        offsets,
-        has_five & (F.abs(F.col("value") - median) > limit),
-    )
+    is_spike = has_five & (F.abs(F.col("value") - median) > limit)
+    series = time_series(readings, *_PROBE_KEY)
+    values = _values_in(readings, suspects, _SPIKE_BLOCK, series.is_busy)
+    spikes = where_neighbours(values, series, "value", offsets, is_spike)
     figures = (F.col("value").alias("spike_value"), median.alias("local_median"))
     return decimals_as_doubles(spikes.select(*READING_KEY, "measure", *figures))
 

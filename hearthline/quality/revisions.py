@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from hearthline.analytics.monthly import SUMMARY_PLACES
 from hearthline.functions import clock, numbers, stats
 from hearthline.ingest.validation import typed, valid_records
-from hearthline.operators.chunks import Series
+from hearthline.operators.chunks import OFFSETS_PER_CHUNK, Series
 from hearthline.operators.joins import join_salted, salts_in_use
-from hearthline.operators.reshape import by_measure, decimals_as_doubles
+from hearthline.operators.reshape import by_measure, computed_once, decimals_as_doubles
 from hearthline.operators.runs import find_runs
 from hearthline.operators.sequences import with_running
-from hearthline.quality.delivery import OFFSETS_PER_CHUNK
 from hearthline.schema import MEASURES, READING_KEY, TOPIC_POSITION
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize
@@ -90,25 +89,26 @@ def restated_months(messages: DataFrame) -> DataFrame:
     values = by_measure(texts, ["home_id", "month_no"], list(SUMMARY_PLACES)).withColumns(
         {side: numbers.to_measure(f"value.{side}") for side in ("first", "final")}
     )
-
-    def reported(side: str) -> Column:
-        means = (
-            F.when(F.col("measure") == name, stats.rounded_mean(side, places))
-            for name, places in SUMMARY_PLACES.items()
-        )
-        return F.coalesce(*means).alias(f"{side}_avg")
-
-    return (
-        values.groupBy("home_id", "month_no", "measure")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("first") != F.col("final")).alias("corrected"),
-            reported("first"),
-            reported("final"),
-        )
-        .where("first_avg != final_avg")
+    totals = values.groupBy("home_id", "month_no", "measure").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("first") != F.col("final")).alias("corrected"),
+        F.sum("first").alias("first"),
+        F.sum("final").alias("final"),
     )
 
+    def reported(total: str) -> Column:
+        means = [
+            F.when(
+                F.col("measure").isin([name for name, p in SUMMARY_PLACES.items() if p == places]),
+                stats.rounded_ratio(F.col(total), F.col("readings"), places),
+            )
+            for places in set(SUMMARY_PLACES.values())
+        ]
+        return F.coalesce(*means)
+
+    figures = computed_once(totals, first_avg=reported("first"), final_avg=reported("final"))
+    return figures.where("corrected > 0 AND first_avg != final_avg").drop("first", "final")
+
 
 def query_restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures that corrections in the topic have changed."""

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations are spellings of the same path."""
+    resolved = (_resolve(spark, unquote(location)) for location in (first, second))
+    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+
+
 def names_in(spark: SparkSession, location: str) -> set[str]:
     """The names of the files and folders directly in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, location)

@@ -22,11 +22,11 @@ from hearthline.sources import files
 
 _PARTITION_BYTES = 256 * 1024**2
 _USUAL_HISTORY_DAYS = 730
-_MAX_DAYS = 64
+_MAX_DAYS = 256
 _MAX_BUCKETS = 64
 
 # The least number of tasks that share the writing of a partition.
-_WRITERS_PER_PARTITION = 3
+_WRITERS_PER_PARTITION = 4
 
 
 class Partition(NamedTuple):

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthline import schema
-from hearthline.errors import PrimaryKeyError
+from hearthline.errors import PrimaryKeyError, TableNameError
 from hearthline.operators.dedup import key_violations
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 from hearthline.sources.stored_table import Layout, Partition, StoredTable
 
@@ -27,9 +27,7 @@ class Warehouse(StoredTable):
     ) -> None:
         super().__init__(spark, location, schema.READINGS, "ts", layout)
         self.name = name or f"readings_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        if spark.catalog.tableExists(self.name):
-            spark.catalog.refreshTable(self.name)
-        else:
+        if not spark.catalog.tableExists(self.name):
             spark.catalog.createTable(
                 self.name,
                 path=self.data_location,
@@ -37,6 +35,10 @@ class Warehouse(StoredTable):
                 schema=StructType.fromDDL(self.schema),
                 recursiveFileLookup="true",
             )
+        elif files.is_same(spark, self._catalog_location(), self.data_location):
+            spark.catalog.refreshTable(self.name)
+        else:
+            raise TableNameError(f"The name {self.name} belongs to a table that lies elsewhere.")
 
     def table(self) -> DataFrame:
         """The readings as the catalog serves them."""
@@ -52,6 +54,10 @@ class Warehouse(StoredTable):
         require_primary_key(readings)
         self.replace(readings)
 
+    def _catalog_location(self) -> str:
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
+        return next((row.data_type for row in details if row.col_name == "Location"), "/")
+
 
 def require_primary_key(readings: DataFrame) -> None:
     """Raise :class:`PrimaryKeyError` if a key is null or repeated; Parquet would not mind."""

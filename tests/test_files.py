@@ -182,6 +182,24 @@ def test_stream_commands_resume_where_they_stopped(spark, tmp_path):
     assert rows_of(LatestReadings(spark, latest).result(), "ts", "valid_messages") == [(at(15), 2)]
 
 
+def test_a_landed_zone_is_rebuilt_merged_and_backfilled(spark, tmp_path, capsys):
+    # The correction has the higher offset, though its sender's clock is behind.
+    corrected = [message(0, payload(0), sent=9), message(1, payload(0, air_salon="2"), sent=1)]
+    steps = {
+        "rebuild": (corrected, [(at(0), 2)]),
+        "merge": ([message(0, payload(15))], [(at(0), 2), (at(15), 1)]),
+        "backfill": ([message(0, payload(30))], [(at(30), 1)]),
+    }
+    for command, (messages, expected) in steps.items():
+        zone = tmp_path / command
+        write_table(zone, "sensor_messages", messages)
+        assert main(["land", str(zone), "--data-dir", str(zone)]) == 0
+        assert main([command, str(zone), str(tmp_path), "--landed"]) == 0
+        readings = Warehouse(spark, f"{tmp_path}/warehouse").table()
+        assert rows_of(readings, "ts", "air_salon") == expected
+    assert "1 readings inserted" in capsys.readouterr().out
+
+
 def test_an_export_truncates_the_database_table_and_needs_a_warehouse(spark, tmp_path, monkeypatch):
     # The address and the password are made up, and Parquet files stand in for the database.
     command, calls = ["export", str(tmp_path), "jdbc:made-up://host/climate", "readings"], []

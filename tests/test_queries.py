@@ -67,7 +67,9 @@ def test_query(results, folders, name, tables):
         "cadence_gaps",
         "cooling_degree_hours",
         "heat_episodes",
+        "maintain_daily_summary",
         "occupancy_episodes",
+        "replace_days_from_raw",
         "resample_and_fill",
         "sensor_spikes",
         "smooth_readings",

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.errors import PrimaryKeyError
+from hearthline.errors import PrimaryKeyError, TableNameError
 from hearthline.ingest.loading import full_refresh, rebuild_from_raw
 from hearthline.maintenance.compaction import compact_raw_zone
 from hearthline.maintenance.daily_summary import DailySummary
@@ -56,6 +56,13 @@ def test_reopening_keeps_rows_and_layout_and_serves_sql(spark, warehouse, tmp_pa
     assert [kind for _, kind in reopened.table().dtypes[1:3]] == ["timestamp_ntz", "decimal(30,18)"]
 
 
+def test_a_name_serves_one_location_only(spark, tmp_path):
+    for spelling in ("first one", "./first one"):
+        Warehouse(spark, f"{tmp_path}/{spelling}", name="contested_readings")
+    with pytest.raises(TableNameError):
+        Warehouse(spark, f"{tmp_path}/second", name="contested_readings")
+
+
 @pytest.mark.parametrize("bad_row", [reading(0), {**reading(0), "ts": None}])
 def test_a_broken_key_leaves_the_table_as_it_was(spark, warehouse, bad_row):
     with pytest.raises(PrimaryKeyError):
