@@ -47,7 +47,8 @@ class DailySummary:
         """Redo the days that the clean readings in ``changes`` touch.
 
         A correction can lower a peak, so these days are summarised anew rather than adjusted.
-        ``readings`` must hold all earlier changes; it may or may not hold these yet.
+        ``readings`` must hold all earlier changes; it may or may not hold these yet. The
+        warehouse partitions of ``changes`` are enough.
         """
         columns = (*READING_KEY, *SUMMARY_MEASURES)
         changes = materialize(with_date(changes.select(*columns)))

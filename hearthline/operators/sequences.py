@@ -29,6 +29,7 @@ def with_running(
     rows = series.chunked(rows)
     chunk_keys = [*series.keys, CHUNK]
 
+    # This window has one row per chunk, so it stays small even if there is a single series.
     all_chunks = Window.partitionBy(*series.keys)
     earlier_chunks = all_chunks.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     chunks = rows.groupBy(*chunk_keys).agg(*(fold(n).alias(n) for n, fold in folds.items()))

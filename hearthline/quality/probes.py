@@ -118,7 +118,9 @@ def sensor_spikes(readings: DataFrame, limits: Mapping[str, float] = SPIKE_LIMIT
     offsets = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
     median = F.sort_array(F.array("value", *offsets))[2]
     has_five = F.col("before_2").isNotNull() & F.col("after_2").isNotNull()
-    is_spike = has_five & (F.abs(F.col("value") - median) > limit)
+    # Testing the adjacent values first spares nearly every row the sort.
+    jumps = F.expr("greatest(abs(value - before_1), abs(value - after_1))") > limit
+    is_spike = has_five & jumps & (F.abs(F.col("value") - median) > limit)
     series = time_series(readings, *_PROBE_KEY)
     values = _values_in(readings, suspects, _SPIKE_BLOCK, series.is_busy)
     spikes = where_neighbours(values, series, "value", offsets, is_spike)

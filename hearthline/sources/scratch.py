@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.errors import NoSharedFolderError
 
@@ -56,9 +57,13 @@ def as_table(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage.
+
+    Each row is cached as one struct. Compressing column by column would not pay for the few
+    times that a batch is read.
+    """
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()

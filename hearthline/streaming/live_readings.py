@@ -162,8 +162,7 @@ class LatestReadings(StreamJob):
         return typed(homes).select(*self.current.columns).writeStream.outputMode("update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot cache a batch that still claims the aggregate's sort order.
-        with cached(batch.repartition("home_id")) as updated_homes:
+        with cached(batch) as updated_homes:
             self.current.upsert(updated_homes, ["home_id"])
 
     def result(self) -> DataFrame:
