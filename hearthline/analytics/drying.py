@@ -17,7 +17,6 @@ from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
 from hearthline.operators.reshape import decimals_as_doubles, having
 from hearthline.schema import READING_KEY
 from hearthline.sources import tables
-from hearthline.sources.scratch import materialize
 
 # The percent ranks up to which the office counts as idle, and from which as working hard.
 LOW_TAIL = 0.20
@@ -36,9 +35,9 @@ def office_differences(readings: DataFrame) -> DataFrame:
 
 
 def _gaps_by_excess(differences: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The readings and gap totals of each distinct excess, kept so that one scan is enough."""
+    """The readings and the gap totals of each distinct excess."""
     totals = [F.sum("gap").alias("gap_sum"), F.count("gap").alias("gap_count")]
-    return materialize(ranks.value_counts(differences, by, "excess", *totals))
+    return ranks.value_counts(differences, by, "excess", *totals)
 
 
 def _mean_gap(among: Column) -> Column:
@@ -55,11 +54,11 @@ def tail_contrast(readings: DataFrame, low: float = LOW_TAIL, high: float = HIGH
 
     Both bounds are inclusive. A tail with nothing to average is null; ties can empty the high one.
     """
-    counts = _gaps_by_excess(_differences(readings), ["home_id"])
-    values = ranks.ranked(counts.where("excess IS NOT NULL"), ["home_id"], "excess", ranks.COARSE)
-    # Readings that cannot be ranked are in neither tail, but they still give their home a row.
-    everything = values.unionByName(counts.where("excess IS NULL"), allowMissingColumns=True)
-    return everything.groupBy("home_id").agg(
+    # A reading without an excess is neither ranked nor averaged, but it gives its home a row.
+    gap = F.when(F.col("excess").isNotNull(), F.col("gap"))
+    counts = _gaps_by_excess(_differences(readings).withColumn("gap", gap), ["home_id"])
+    values = ranks.ranked(counts, ["home_id"], "excess", ranks.COARSE)
+    return values.groupBy("home_id").agg(
         *(_mean_gap(within).alias(f"{tail}_avg") for tail, within in _tails(low, high).items())
     )
 
@@ -84,9 +83,7 @@ def thermal_percent_rank(readings: DataFrame) -> DataFrame:
     Both ranks are worked out on each home's distinct values, so the readings are joined once.
     """
     differences = office_differences(readings)
-    by_home = materialize(
-        ranks.value_counts(differences, ["home_id"], "excess", salts_in_use("ts"))
-    )
+    by_home = ranks.value_counts(differences, ["home_id"], "excess", salts_in_use("ts"))
     pooled = by_home.groupBy("excess").agg(F.sum("rows").alias("rows"), salts_in_use("home_id"))
     in_fleet = ranks.ranked(pooled, [], "excess").select(
         "excess", SALT_MASK, ranks.percent_rank().alias("fleet_percent_rank")

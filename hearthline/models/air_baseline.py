@@ -95,7 +95,7 @@ def clipped_air_baseline(
     def is_within(value: str) -> Column:
         return F.abs(stats.to_float(value) - F.col("baseline")) <= deviations * F.col("spread")
 
-    counts = materialize(value_counts(having(readings, "air_salon"), ["home_id"], "air_salon"))
+    counts = value_counts(having(readings, "air_salon"), ["home_id"], "air_salon")
     totals = counts.groupBy("home_id").agg(F.sum("rows").alias("total"))
     finished = []
     for rounds in itertools.count():

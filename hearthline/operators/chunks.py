@@ -30,7 +30,7 @@ OFFSETS_PER_CHUNK = 2**16
 
 _STORED_ROW_BYTES = 16
 _CHUNKS_WORTH_COUNTING = 4
-_MAX_NAMED_HOMES = 1000
+_MAX_NAMED_SERIES = 1000
 
 
 @dataclass(frozen=True)
@@ -75,21 +75,35 @@ def range_series(
     return even_chunks(rows, keys, order), Series(keys, order, F.col(CHUNK))
 
 
-def busy_homes(rows: DataFrame, time: str = "ts") -> Column | None:
-    """A test for the homes that have too many rows on some day, or None if no home has.
+def _chunk_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to come from files that could only fill a few chunks."""
+    size = _CHUNKS_WORTH_COUNTING * _chunk_rows(rows) * _STORED_ROW_BYTES
+    return files.reads_less_than(rows, size)
+
 
-    Input whose files could only fill a few chunks is not counted. Should there be too many
-    busy homes to name, all homes are treated as busy.
+def busy_series(rows: DataFrame, keys: Sequence[str], chunk: Column) -> Column | None:
+    """A test on the first key for the series that have too many rows in some ``chunk``.
+
+    It is None if none has, or if the input :func:`is_small`. Should there be too many busy series
+    to name, it holds for all.
     """
-    limit = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-    if files.reads_less_than(rows, _CHUNKS_WORTH_COUNTING * limit * _STORED_ROW_BYTES):
+    if is_small(rows):
         return None
-    days = rows.groupBy("home_id", clock.date_of(time)).count()
-    homes = days.where(F.col("count") > limit).select("home_id").distinct()
-    named = [home_id for (home_id,) in homes.take(_MAX_NAMED_HOMES + 1)]
-    if len(named) > _MAX_NAMED_HOMES:
+    name = F.col(keys[0]) if keys else F.lit(0)
+    overfull = rows.groupBy(*keys, chunk).count().where(F.col("count") > _chunk_rows(rows))
+    names = [found for (found,) in overfull.select(name).distinct().take(_MAX_NAMED_SERIES + 1)]
+    if len(names) > _MAX_NAMED_SERIES:
         return F.lit(True)
-    return F.col("home_id").isin(named) if named else None
+    return name.isin(names) if names else None
+
+
+def busy_homes(rows: DataFrame, time: str = "ts") -> Column | None:
+    """A test for the homes that have too many rows on some day, or None if no home has."""
+    return busy_series(rows, ["home_id"], clock.date_of(time))
 
 
 def time_series(rows: DataFrame, *keys: str, order: Sequence[str] = ("ts",)) -> Series:

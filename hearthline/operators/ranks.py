@@ -1,8 +1,8 @@
 """Exact ranks, quantiles and top rows without sorting a group in one task.
 
 Rows are first counted per distinct value, which removes ties however heavy. The values then
-form a series whose chunks are slices of a logarithmic scale, so no pass is spent on finding
-their range, and a group has at most a few thousand chunks.
+form a series whose chunks are slices of a logarithmic scale, so a group has a limited number of
+chunks whatever its range. A group with too many values in one slice is cut evenly instead.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.stats import to_float
-from hearthline.operators.chunks import Series
+from hearthline.operators.chunks import Series, busy_series, is_small
 from hearthline.operators.sequences import with_running
+from hearthline.sources.scratch import materialize
 
 # Chunks per factor of e in magnitude. Fine slices suit a few huge groups, such as the whole
 # fleet; coarse ones suit many groups, where each chunk should still summarise several values.
@@ -26,8 +27,13 @@ COARSE = 16
 def value_counts(
     rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
 ) -> DataFrame:
-    """One row per group and distinct value, with its number of ``rows`` and any aggregates."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("rows"), *aggregates)
+    """One row per group and distinct value, with its number of ``rows`` and any aggregates.
+
+    Null counts for no rows, so it takes no part in ranks. Ranking reads the counts several
+    times, so those of a large input are checkpointed.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count(value).alias("rows"), *aggregates)
+    return counts if is_small(rows) else materialize(counts)
 
 
 def ranked(
@@ -37,15 +43,14 @@ def ranked(
     slices: int = FINE,
     sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to :func:`value_counts` of non-null values each one's place in its group.
+    """Add to :func:`value_counts` each value's place in its group.
 
     ``rows_before`` is the number of rows with a smaller value, and ``rows_total`` the size of
     the group. Columns named in ``sums`` are accumulated in the same way.
     """
     number = to_float(value)
-    chunk = F.floor(F.signum(number) * F.log1p(F.abs(number)) * slices)
-    # A chunk that cannot be null keeps the join from computing it for every scanned row.
-    series = Series(keys, [value], F.coalesce(chunk, F.lit(0)))
+    chunk = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * slices), F.lit(0))
+    series = Series(keys, [value], chunk, busy_series(counts, keys, chunk))
     return with_running(counts, series, sums=["rows", *sums])
 
 

@@ -30,7 +30,7 @@ class SilentHomes(StreamJob):
     """An alert for every silence of more than an hour, closed when the home is heard again.
 
     Any message is a sign of life. Time passes by the messages of all homes, so an alert opens
-    without waiting for the silent one.
+    without waiting for the silent one. A straggler from before an earlier batch is ignored.
     """
 
     parses_payloads = False
@@ -48,16 +48,7 @@ class SilentHomes(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self.states.after(batch_id - 1)
-        signs = before.union(batch.select("home_id", "sent_at"))
-        # No silence fits inside a period as long as the limit, so only its ends matter. That
-        # leaves the window one row per hour, however fast a home sends.
-        periods = signs.groupBy("home_id", clock.period_no("last_heard", self.limit)).agg(
-            F.min("last_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")
-        )
-        in_order = Window.partitionBy("home_id").orderBy("last_heard")
-        heard_again = F.lead("first_heard").over(in_order).alias("heard_again")
-
-        with cached(periods.select("home_id", "last_heard", heard_again)) as pauses:
+        with cached(self._pauses(batch, before)) as pauses:
             is_open = F.col("heard_again").isNull()
             is_silence = self._is_overdue(F.coalesce("heard_again", _stream_clock(pauses)))
             was_raised = self._is_overdue(_stream_clock(before)).eqNullSafe(True)
@@ -65,6 +56,26 @@ class SilentHomes(StreamJob):
             self.alerts.upsert(news, ["home_id", "last_heard"])
             self.states.save(pauses.where(is_open).drop("heard_again"), batch_id)
 
+    def _pauses(self, batch: DataFrame, states: DataFrame) -> DataFrame:
+        """The pauses since each home's state that could be silences; its last one is open."""
+        signs = states.withColumn("known", F.col("last_heard")).unionByName(
+            batch.selectExpr("home_id", "sent_at AS last_heard"), allowMissingColumns=True
+        )
+        # No silence fits inside a period as long as the limit, so only its ends matter. That
+        # leaves the window one row per hour, however fast a home sends.
+        periods = signs.groupBy("home_id", clock.period_no("last_heard", self.limit)).agg(
+            F.min("last_heard").alias("first_heard"),
+            F.max("last_heard").alias("last_heard"),
+            F.max("known").alias("known"),
+        )
+        home = Window.partitionBy("home_id")
+        heard_again = F.lead("first_heard").over(home.orderBy("last_heard"))
+        return (
+            periods.withColumns({"heard_again": heard_again, "known": F.max("known").over(home)})
+            .where("known IS NULL OR last_heard >= known")
+            .select("home_id", "last_heard", "heard_again")
+        )
+
     def _is_overdue(self, at: Column) -> Column:
         return at - F.col("last_heard") > clock.interval(self.limit)
 

@@ -32,7 +32,7 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress below one ``location``.
 
     A job made anew for the same location resumes where the last one stopped. Its stream has the
-    columns of ``table``.
+    columns of ``table``. If it ``parses_payloads``, even a small table is dealt out to all cores.
     """
 
     table = tables.MESSAGES

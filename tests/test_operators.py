@@ -93,6 +93,16 @@ def test_ranks_and_quantiles_are_exact(spark, numbers):
     assert p95 == values[math.ceil(len(values) * 95 / 100) - 1]
 
 
+@pytest.mark.usefixtures("short_chunks")
+@pytest.mark.parametrize("keys", [[], ["day"]])
+def test_ranks_are_exact_when_one_slice_holds_all_values(spark, keys):
+    rows = spark.range(3000).selectExpr("id", "DATE '2025-01-01' AS day", "20 + id * 1e-15BD AS v")
+    ranked = ranks.ranked(ranks.value_counts(rows, keys, "v", F.min("id").alias("id")), keys, "v")
+    assert rows_of(ranked, "id", "rows_before", "rows_total") == [(n, n, 3000) for n in range(3000)]
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("rows_before")).collect()
+    assert max(size for _, size in tasks) < 500
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(900).withColumn("k", F.greatest(F.col("id") - 800, F.lit(0)))

@@ -76,6 +76,8 @@ def test_query(results, folders, name, tables):
         "sort_by_time",
         "stream_purifier_switches",
         "stuck_sensors",
+        "tail_contrast",
+        "thermal_percent_rank",
         "ventilation_events",
     ],
 )

@@ -95,6 +95,7 @@ def test_a_silence_is_raised_by_other_homes_and_closed_by_its_own(spark, tmp_pat
         ([], [(1, at(0), None, 61.0)]),
         ([(2, 90)], [(1, at(0), None, 90.0)]),
         ([(1, 100), (2, 120)], [(1, at(0), at(100), 100.0)]),
+        ([(2, 30)], [(1, at(0), at(100), 100.0)]),
     ]
     for batch_id, (signs, alerts) in enumerate(steps):
         batch = [message(n, None, sent, home_id) for n, (home_id, sent) in enumerate(signs)]
