@@ -23,3 +23,7 @@ class ForeignFolderError(HearthlineError):
 
 class TableNameError(HearthlineError):
     """The catalog already has another table of the name that a warehouse was given."""
+
+
+class NotConvergedError(HearthlineError):
+    """An iterative fit reached its guard on the number of steps before it settled."""

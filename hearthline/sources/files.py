@@ -63,6 +63,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder the path ``target``, which must be free."""
+    (file_system, path), (_, target_path) = _resolve(spark, location), _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        raise OSError(f"{location} could not be moved to {target}.")
+
+
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer of ``rows`` that takes the place of an earlier output at ``location``.
 
