@@ -168,12 +168,12 @@ def sample_readings(readings: DataFrame, per_month: int = 96, seed: int = 0) ->
 
 def query_approx_monthly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly distribution of every measure, for choosing comfort and alert thresholds."""
-    return approx_monthly_quantiles(tables.READINGS.read(spark, data_dir, spread=True))
+    return approx_monthly_quantiles(tables.READINGS.read(spark, data_dir))
 
 
 def query_approx_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct readings and homes the topic holds, per month and overall."""
-    return approx_unique_readings(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return approx_unique_readings(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_approx_tail_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def query_approx_tail_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common values of each measure."""
-    return approx_frequent_values(tables.READINGS.read(spark, data_dir, spread=True))
+    return approx_frequent_values(tables.READINGS.read(spark, data_dir))
 
 
 def query_sample_readings(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

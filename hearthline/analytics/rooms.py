@@ -102,4 +102,4 @@ def query_warmest_room(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 66 correlations among each home's twelve measures."""
-    return correlation_matrix(tables.READINGS.read(spark, data_dir, spread=True))
+    return correlation_matrix(tables.READINGS.read(spark, data_dir))

@@ -94,7 +94,7 @@ def stage_counts(raw_lines: DataFrame) -> DataFrame:
 def query_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw zone into the clean CSV, and read its lines back, numbered within homes."""
     location = new_workspace(spark, "clean")
-    clean_raw_zone(tables.RAW_LINES.read(spark, data_dir, spread=True), location)
+    clean_raw_zone(tables.RAW_LINES.read(spark, data_dir), location)
     lines = read_clean_csv(spark, location, measure_type="string").select(
         *READING_KEY, F.concat_ws(",", "ts_text", *MEASURES).alias("csv_line")
     )
@@ -105,4 +105,4 @@ def query_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw line of each home."""
-    return stage_counts(tables.RAW_LINES.read(spark, data_dir, spread=True))
+    return stage_counts(tables.RAW_LINES.read(spark, data_dir))

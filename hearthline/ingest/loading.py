@@ -127,7 +127,7 @@ def query_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_rebuild_table_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse built from the raw zone alone, where late and corrected readings settle."""
-    raw_lines = read_raw_table(spark, data_dir, spread=True)
+    raw_lines = read_raw_table(spark, data_dir)
     layout = Layout.for_size(tables.RAW_LINES.size_in_bytes(spark, data_dir))
     warehouse = Warehouse(spark, new_workspace(spark, "warehouse"), layout=layout)
     rebuild_from_raw(warehouse, raw_lines)

@@ -39,12 +39,11 @@ def require_content(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of a data folder, for jobs that must not run on a missing or empty zone."""
     if not tables.RAW_LINES.size_in_bytes(spark, data_dir):
         raise EmptyRawZoneError(f"There is no raw zone at {tables.RAW_LINES.location(data_dir)}.")
-    require_content(tables.RAW_LINES.read(spark, data_dir))
-    return tables.RAW_LINES.read(spark, data_dir, spread)
+    return require_content(tables.RAW_LINES.read(spark, data_dir))
 
 
 def landing_check(raw_lines: DataFrame, source_lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ _MESSAGE = (*TOPIC_POSITION, "home_id")
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return decode(tables.MESSAGES.read(spark, data_dir))
 
 
 def _objects_with(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def _objects_with(spark: SparkSession, data_dir: str, condition: Column) -> Data
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_records(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return valid_records(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def query_cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid message of each home and instant."""
-    return decimals_as_doubles(clean_messages(tables.MESSAGES.read(spark, data_dir, spread=True)))
+    return decimals_as_doubles(clean_messages(tables.MESSAGES.read(spark, data_dir)))
 
 
 def query_normalize_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def query_sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_clean_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone exported as one clean CSV per home, and read back with its declared types."""
     location = new_workspace(spark, "clean")
-    clean_raw_zone(tables.RAW_LINES.read(spark, data_dir, spread=True), location, per_home=True)
+    clean_raw_zone(tables.RAW_LINES.read(spark, data_dir), location, per_home=True)
     return decimals_as_doubles(read_clean_csv(spark, location).drop("ts_text"))
 
 
@@ -157,4 +157,4 @@ def query_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table as the analytics see it."""
-    return decimals_as_doubles(tables.READINGS.read(spark, data_dir, spread=True))
+    return decimals_as_doubles(tables.READINGS.read(spark, data_dir))

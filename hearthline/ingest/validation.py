@@ -99,6 +99,6 @@ def quarantine(messages: DataFrame, location: str) -> DataFrame:
 
 def query_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid message of the topic with its reason, from the quarantine table."""
-    messages = tables.MESSAGES.read(spark, data_dir, spread=True)
+    messages = tables.MESSAGES.read(spark, data_dir)
     stored = quarantine(messages, new_workspace(spark, "quarantine"))
     return stored.select(*TOPIC_POSITION, "home_id", "reason", "payload")

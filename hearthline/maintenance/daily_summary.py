@@ -64,6 +64,6 @@ def query_maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFram
     summary = DailySummary(spark, new_workspace(spark, "daily-summary"), layout)
     readings = tables.READINGS.read(spark, data_dir)
     summary.build(readings)
-    messages = tables.MESSAGES.read(spark, data_dir, spread=True)
+    messages = tables.MESSAGES.read(spark, data_dir)
     summary.refresh(readings, clean_messages(messages, SUMMARY_MEASURES))
     return summary.table.read()

@@ -51,7 +51,7 @@ def upsert_readings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         .when(F.col("previous") == F.struct(*MEASURES), "unchanged")
         .otherwise("updated")
     )
-    compared = changes.join(previous.hint("shuffle_hash"), key, "left")
+    compared = changes.join(previous, key, "left")
     outcomes = as_table(compared.select(*key, outcome.alias("outcome")), "outcomes")
     warehouse.upsert(changes.join(outcomes.where("outcome = 'unchanged'"), key, "anti"), key)
     return outcomes
@@ -71,7 +71,7 @@ def replace_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 def query_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse after the message feed was merged in, with each row's outcome."""
     warehouse = working_copy(spark, data_dir)
-    changes = clean_messages(tables.MESSAGES.read(spark, data_dir, spread=True))
+    changes = clean_messages(tables.MESSAGES.read(spark, data_dir))
     outcomes = upsert_readings(warehouse, changes)
     table = warehouse.table().join(outcomes, list(READING_KEY), "left")
     outcome = F.coalesce("outcome", F.lit("untouched")).alias("outcome")
@@ -81,7 +81,7 @@ def query_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_replace_days_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse after the days that the raw zone covers were loaded anew."""
     warehouse = working_copy(spark, data_dir)
-    readings = typed(clean_raw_lines(tables.RAW_LINES.read(spark, data_dir, spread=True)))
+    readings = typed(clean_raw_lines(tables.RAW_LINES.read(spark, data_dir)))
     days = replace_days(warehouse, readings).withColumn("reloaded", F.lit(True))
     table = join_days(warehouse.table(), days, "left")
     reloaded = F.col("reloaded").isNotNull().alias("reloaded")

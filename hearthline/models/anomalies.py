@@ -93,4 +93,4 @@ def anomalous_readings(
 
 def query_anomalous_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that do not fit their home's pattern, with their scores."""
-    return anomalous_readings(tables.READINGS.read(spark, data_dir, spread=True))
+    return anomalous_readings(tables.READINGS.read(spark, data_dir))

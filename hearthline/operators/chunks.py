@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
-from hearthline.sources import files
 from hearthline.sources.scratch import materialize
 
 CHUNK = "_chunk"
@@ -28,9 +27,7 @@ DEFAULT_CHUNK_ROWS = 100_000
 # A topic partition is cut into ranges of this many offsets.
 OFFSETS_PER_CHUNK = 2**16
 
-_STORED_ROW_BYTES = 16
-_CHUNKS_WORTH_COUNTING = 4
-_MAX_NAMED_SERIES = 1000
+_SERIES_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -79,26 +76,16 @@ def _chunk_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are known to come from files that could only fill a few chunks."""
-    size = _CHUNKS_WORTH_COUNTING * _chunk_rows(rows) * _STORED_ROW_BYTES
-    return files.reads_less_than(rows, size)
-
-
 def busy_series(rows: DataFrame, keys: Sequence[str], chunk: Column) -> Column | None:
     """A test on the first key for the series that have too many rows in some ``chunk``.
 
-    It is None if none has, or if the input :func:`is_small`. Should there be too many busy series
-    to name, it holds for all.
+    It is None if none has. Series are named by one of a fixed number of hash buckets, so the test
+    stays small however many are busy. A quiet series in such a bucket is merely cut finer too.
     """
-    if is_small(rows):
-        return None
-    name = F.col(keys[0]) if keys else F.lit(0)
+    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(_SERIES_BUCKETS)) if keys else F.lit(0)
     overfull = rows.groupBy(*keys, chunk).count().where(F.col("count") > _chunk_rows(rows))
-    names = [found for (found,) in overfull.select(name).distinct().take(_MAX_NAMED_SERIES + 1)]
-    if len(names) > _MAX_NAMED_SERIES:
-        return F.lit(True)
-    return name.isin(names) if names else None
+    buckets = [found for (found,) in overfull.select(bucket).distinct().collect()]
+    return bucket.isin(buckets) if buckets else None
 
 
 def busy_homes(rows: DataFrame, time: str = "ts") -> Column | None:

@@ -13,8 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.stats import to_float
-from hearthline.operators.chunks import Series, busy_series, is_small
+from hearthline.operators.chunks import Series, busy_series
 from hearthline.operators.sequences import with_running
 from hearthline.sources.scratch import materialize
 
@@ -30,10 +29,10 @@ def value_counts(
     """One row per group and distinct value, with its number of ``rows`` and any aggregates.
 
     Null counts for no rows, so it takes no part in ranks. Ranking reads the counts several
-    times, so those of a large input are checkpointed.
+    times, so they are checkpointed.
     """
     counts = rows.groupBy(*keys, value).agg(F.count(value).alias("rows"), *aggregates)
-    return counts if is_small(rows) else materialize(counts)
+    return materialize(counts)
 
 
 def ranked(
@@ -48,7 +47,8 @@ def ranked(
     ``rows_before`` is the number of rows with a smaller value, and ``rows_total`` the size of
     the group. Columns named in ``sums`` are accumulated in the same way.
     """
-    number = to_float(value)
+    # Rounding keeps the order, which is all that chunks need, and makes the cast quick.
+    number = F.round(value, 11).cast("double")
     chunk = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * slices), F.lit(0))
     series = Series(keys, [value], chunk, busy_series(counts, keys, chunk))
     return with_running(counts, series, sums=["rows", *sums])

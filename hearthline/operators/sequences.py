@@ -49,7 +49,7 @@ def with_running(
             else F.greatest(carry, local)
         )
     # The window needs the rows shuffled by chunk anyway, so the join shares that shuffle.
-    return rows.join(carried.hint("shuffle_hash"), chunk_keys).withColumns(running).drop(CHUNK)
+    return rows.join(carried, chunk_keys).withColumns(running).drop(CHUNK)
 
 
 def numbered(rows: DataFrame, series: Series, name: str) -> DataFrame:

@@ -105,4 +105,4 @@ def query_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of the twelve measures over the whole table."""
-    return profile_readings(tables.READINGS.read(spark, data_dir, spread=True))
+    return profile_readings(tables.READINGS.read(spark, data_dir))

@@ -126,17 +126,17 @@ def query_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each home's readings arrive."""
-    return arrival_delay(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return arrival_delay(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_resent_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the topic in which a home replays readings that it had already sent."""
-    return resent_stretches(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return resent_stretches(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_reconcile_source_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded readings against those in the raw zone, to catch partial landings."""
     return reconcile_source_with_raw(
-        tables.SOURCE_LINES.read(spark, data_dir, spread=True),
-        tables.RAW_LINES.read(spark, data_dir, spread=True),
+        tables.SOURCE_LINES.read(spark, data_dir),
+        tables.RAW_LINES.read(spark, data_dir),
     )

@@ -80,9 +80,9 @@ def measure_defects(messages: DataFrame) -> DataFrame:
 
 def query_payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names and JSON types that occur in the topic."""
-    return payload_field_census(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return payload_field_census(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_measure_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes of each home that cost whole readings."""
-    return measure_defects(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return measure_defects(tables.MESSAGES.read(spark, data_dir))

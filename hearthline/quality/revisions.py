@@ -112,9 +112,9 @@ def restated_months(messages: DataFrame) -> DataFrame:
 
 def query_restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures that corrections in the topic have changed."""
-    return restated_months(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return restated_months(tables.MESSAGES.read(spark, data_dir))
 
 
 def query_reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the readings that the topic corrects."""
-    return reading_revisions(tables.MESSAGES.read(spark, data_dir, spread=True))
+    return reading_revisions(tables.MESSAGES.read(spark, data_dir))

@@ -43,14 +43,6 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
 
-def reads_less_than(rows: DataFrame, size: int, max_files: int = 64) -> bool:
-    """Whether ``rows`` are known to come from a few files of less than ``size`` bytes in all."""
-    names = rows.inputFiles()
-    if not 0 < len(names) <= max_files:
-        return False
-    return sum(size_in_bytes(rows.sparkSession, unquote(name)) for name in names) < size
-
-
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
     file_system, path = _resolve(spark, location)

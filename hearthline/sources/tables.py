@@ -5,28 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthline import schema
 from hearthline.sources import files
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
-# Spark gives a scan task about 4 MB at least, so a table with less than half of that per core
-# leaves most cores idle.
-_SMALL_BYTES_PER_CORE = 2 * 1024**2
-
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table with a declared schema, stored as one file or as a folder of files.
-
-    ``spread_by`` holds SQL expressions that divide its rows into many small groups.
-    """
+    """A table with a declared schema, stored as one file or as a folder of files."""
 
     name: str
     schema: str
-    spread_by: tuple[str, ...]
 
     def location(self, data_dir: str) -> str:
         """Where the table lies in ``data_dir``."""
@@ -36,43 +27,27 @@ class InputTable:
         """The size of the table's files."""
         return files.size_in_bytes(spark, self.location(data_dir))
 
-    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        """The whole table.
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table."""
+        return spark.read.schema(self.schema).parquet(self.location(data_dir))
 
-        Jobs that work hard on every row ask to ``spread`` it: a table too small to be scanned
-        in parallel is then dealt out to all cores. A large table is never shuffled for this.
-        """
-        rows = spark.read.schema(self.schema).parquet(self.location(data_dir))
-        return self._spread(rows, data_dir) if spread else rows
-
-    def stream(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        spread: bool = False,
-        max_batch_bytes: int | None = MAX_BATCH_BYTES,
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         """The table's present and future files as a stream, oldest first.
 
-        Without ``max_batch_bytes``, each batch takes all the files that are waiting.
+        A batch takes ``max_files`` of those that are waiting, or else ``MAX_BATCH_BYTES``.
         """
         reader = spark.readStream.schema(self.schema)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # A file stream takes a plain path for a folder. A pattern also matches a single file.
-        rows = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
-        return self._spread(rows, data_dir) if spread else rows
-
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        is_small = self.size_in_bytes(spark, data_dir) < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, *map(F.expr, self.spread_by)) if is_small else rows
+        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
-SOURCE_LINES = InputTable("source_lines", schema.SOURCE_LINES, ("home_id", "upload_id", "line_no"))
-MESSAGES = InputTable("sensor_messages", schema.MESSAGES, schema.TOPIC_POSITION)
-RAW_LINES = InputTable("raw_lines", schema.RAW_LINES, ("home_id", "file_path", "line_no"))
-LOAD_LINES = InputTable("load_lines", schema.LOAD_LINES, ("home_id", "line_no"))
-READINGS = InputTable("sensor_readings", schema.READINGS, ("home_id", "date(ts)"))
-VISIT_DIARY = InputTable("visit_diary", schema.VISIT_DIARY, ("home_id", "diary_date"))
+SOURCE_LINES = InputTable("source_lines", schema.SOURCE_LINES)
+MESSAGES = InputTable("sensor_messages", schema.MESSAGES)
+RAW_LINES = InputTable("raw_lines", schema.RAW_LINES)
+LOAD_LINES = InputTable("load_lines", schema.LOAD_LINES)
+READINGS = InputTable("sensor_readings", schema.READINGS)
+VISIT_DIARY = InputTable("visit_diary", schema.VISIT_DIARY)

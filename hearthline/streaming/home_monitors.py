@@ -33,7 +33,6 @@ class SilentHomes(StreamJob):
     without waiting for the silent one. A straggler from before an earlier batch is ignored.
     """
 
-    parses_payloads = False
     needs_sending_order = True
 
     limit = clock.HOUR

@@ -17,6 +17,8 @@ from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
 from hearthline.sources.stored_table import Layout
 
+_ALL_FILES = 2**31 - 1
+
 
 def start_query(
     writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None
@@ -32,11 +34,10 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress below one ``location``.
 
     A job made anew for the same location resumes where the last one stopped. Its stream has the
-    columns of ``table``. If it ``parses_payloads``, even a small table is dealt out to all cores.
+    columns of ``table``.
     """
 
     table = tables.MESSAGES
-    parses_payloads = True
     needs_sending_order = False
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
@@ -73,8 +74,7 @@ class StreamJob(ABC):
         The files of a table are in no order of time. For a job that needs the order of sending,
         all that are waiting therefore form one batch.
         """
-        batch_bytes = None if cls.needs_sending_order else tables.MAX_BATCH_BYTES
-        return cls.table.stream(spark, data_dir, cls.parses_payloads, batch_bytes)
+        return cls.table.stream(spark, data_dir, _ALL_FILES if cls.needs_sending_order else None)
 
     @classmethod
     def drain_table(cls, spark: SparkSession, data_dir: str) -> DataFrame:

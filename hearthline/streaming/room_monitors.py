@@ -21,7 +21,6 @@ class SlidingAir(StreamJob):
     """Each living room's air over one-hour windows that start every quarter hour."""
 
     table = tables.READINGS
-    parses_payloads = False
 
     length = clock.HOUR
     slide = clock.QUARTER_HOUR
@@ -79,7 +78,6 @@ class HeatAlerts(StreamJob):
     """
 
     table = tables.READINGS
-    parses_payloads = False
 
     slots_to_alert = 8
 

@@ -26,8 +26,6 @@ def _offset_ranges(messages: DataFrame) -> DataFrame:
 class TopicProgress(StreamJob):
     """Consumes a topic without decoding it, noting the offsets that each batch covered."""
 
-    parses_payloads = False
-
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
         super().__init__(spark, location, layout)
         schema = "partition_no bigint, messages bigint, first_offset bigint, last_offset bigint"
