@@ -106,7 +106,8 @@ class RepeatSearch:
         fresh = map_rows(groups, self._fresh, _RANGES)
         suspect = stretches.select(*ROW_KEY, F.col("start").alias("first"), "stop").distinct()
         bounds = suspect.union(fresh).groupBy(*ROW_KEY).agg(_bounds())
-        return stored(map_rows(bounds, self._covered_units, _SPANS), "repeats")
+        # The spans grow with the corpus and far outweigh their files, so they are never broadcast.
+        return stored(map_rows(bounds, self._covered_units, _SPANS), "repeats").hint("merge")
 
     def _prefix_lengths(self) -> list[int]:
         """A quarter of the window at first. Each further length takes most of the rest."""
