@@ -12,6 +12,8 @@ import json
 import os
 import string
 from array import array
+from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -28,16 +30,29 @@ _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
+# Below this, all versions of Unicode agree on what is a letter: Latin, Greek and Cyrillic.
+_SETTLED_LETTERS = "\u0530"
 
-def _cuts_between() -> np.ndarray:
-    """For two bytes in a row, whether the pattern always splits between them."""
-    byte = np.arange(256)
-    is_letter = np.isin(byte, list(string.ascii_letters.encode()))
-    is_visible, is_blank = (byte > 0x20) & (byte < 0x7F), np.isin(byte, list(b" \n"))
-    # No white space beyond ASCII ends in one of these bytes.
-    ends_visible = (byte > 0x8A) & (byte < 0xC0) & ~np.isin(byte, [0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-    after_word = np.outer(is_letter, ~is_letter & (byte < 0x80))
-    return after_word | np.outer(is_visible | ends_visible, is_blank)
+# Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
+
+
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """For each byte but the first, whether the pattern splits before it, whatever else is there."""
+    byte = np.frombuffer(data, np.uint8)
+    is_ascii, is_visible = byte < 0x80, byte - ord("!") <= ord("~") - ord("!")
+    ends_letter = (byte | 0x20) - ord("a") < 26
+    # U+00C0 to U+027F are letters, but for the signs of multiplication and division.
+    ends_letter[1:] |= (byte[:-1] - 0xC3 < 7) & ~is_ascii[1:] & (byte[1:] & 0x1F != 0x17)
+    is_break = byte == ord("\n")
+    is_blank = is_break | (byte == ord(" "))
+
+    after_word = ends_letter[:-1] & is_ascii[1:] & ~ends_letter[1:]
+    cuts = after_word | (is_visible[:-1] & is_blank[1:])
+    after_lone_break = cuts[:-1] & is_break[1:-1] & is_visible[2:]
+    cuts[1:] |= after_lone_break
+    return cuts
 
 
 class TokenEncoder:
@@ -52,15 +67,17 @@ class TokenEncoder:
         self._definition = file.read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         splitter = parts["pre_tokenizer"] or {}
-        self._can_cut = not parts["normalizer"] and _BYTE_LEVEL.items() <= splitter.items()
-        self._added = [token["content"].encode() for token in parts["added_tokens"]]
-        self._cuts = _cuts_between().ravel()
+        added = [token["content"] for token in parts["added_tokens"]]
+        self._added = [token.encode() for token in added]
+        self._can_cut = (
+            _BYTE_LEVEL.items() <= splitter.items()
+            and not parts["normalizer"]
+            and not any(token.strip().isalpha() for token in added)
+        )
         self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -81,8 +98,8 @@ class TokenEncoder:
 
     def _chunk_bounds(self, texts: list[bytes], data: bytes, text_starts: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(data) + 1, bool)
-        if self._can_cut and len(data) > 1:
-            is_bound[1:-1] = self._cuts[np.ndarray(len(data) - 1, ">u2", data, strides=1)]
+        if self._can_cut:
+            is_bound[1:-1] = _safe_cuts(data)
         for token in (token for token in self._added if token in data):
             for row in (row for row, text in enumerate(texts) if token in text):
                 is_bound[text_starts[row] : text_starts[row + 1]] = False
@@ -92,11 +109,20 @@ class TokenEncoder:
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
         packed = list(map(self._remembered.get, chunks))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        new = [chunks[place].decode(errors="replace") for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            packed[place] = array("I", encoding.ids).tobytes()
+        for place, ids in zip(missing, self._ids(chunks[place] for place in missing)):
+            packed[place] = array("I", ids).tobytes()
         room = _REMEMBERED_CHUNKS - len(self._remembered)
         short = (place for place in missing[:room] if len(chunks[place]) <= _LONGEST_REMEMBERED)
         self._remembered.update((chunks[place], packed[place]) for place in short)
         return packed
+
+    def _ids(self, chunks: Iterable[bytes]) -> Iterator[list[int]]:
+        """A single word needs no splitting, so it goes straight to the tokenizer's model."""
+        tokenize_word = self._tokenizer.model.tokenize
+        for chunk in chunks:
+            text = chunk.decode(errors="replace")
+            is_word = self._can_cut and text.removeprefix(" ").isalpha()
+            if is_word and (text.isascii() or max(text) < _SETTLED_LETTERS):
+                yield [token.id for token in tokenize_word(charmap_decode(chunk, None, _SPELLING)[0])]
+            else:
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids

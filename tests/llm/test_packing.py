@@ -23,7 +23,7 @@ from hearthline.llm.token_ids import DEFAULT_VOCABULARY, TokenEncoder
 from tests.llm.support import documents, prose
 from tests.support import rows_of
 
-AWKWARD = [*"aZ9 \n\t\r.'|\0éà語😀\x1c\x85\xa0\u2003\u2028\u3000\u0301", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [*"aZ9 \n\t\r.'|\0éà×÷ßЖ語😀\x1c\x85\xa0\u2003\u2028\u3000\u0301", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
