@@ -22,6 +22,9 @@ _STRICT = {
 }
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The end of a member's name, and its bare number. A quote right after a letter can only close a
+# string, so this never fits inside one.
+_BARE_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
 
 
 def strip(text: Column) -> Column:
@@ -34,9 +37,11 @@ def strip(text: Column) -> Column:
 def read_members(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named members as text. Its ``SYNTAX_ERROR`` field is null if all is well.
 
-    Names are case-sensitive, and of repeated members the last counts.
+    Names are case-sensitive, and of repeated members the last counts. A bare number keeps its
+    digits: it is put in quotes first, or Spark would pass it through a double.
     """
-    return F.from_json(text, columns_of_type([*names, SYNTAX_ERROR], "string"), _STRICT)
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return F.from_json(quoted, columns_of_type([*names, SYNTAX_ERROR], "string"), _STRICT)
 
 
 def is_one_object(text: Column, syntax_error: Column) -> Column:

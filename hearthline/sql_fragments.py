@@ -48,6 +48,8 @@ def instant(text: str) -> str:
 
 def validated(relation: str, payload: str = "payload") -> str:
     """A subquery that adds ``ts``, the measures, the text of each and the ``reason``."""
+    # DuckDB reads a bare number as a double, so its digits are put in quotes.
+    quoted = r"""regexp_replace(doc, '(\w"\s*:\s*)(-?\d[-+.\deE]*)', '\1"\2"', 'g')"""
     return rf"""(
         WITH stripped AS (
             SELECT *, regexp_replace(coalesce({payload}, ''), '^\s+|\s+$', '', 'g') AS body
@@ -57,7 +59,7 @@ def validated(relation: str, payload: str = "payload") -> str:
             FROM stripped
         ), members AS (
             SELECT *, list_reverse(json_keys(doc)) AS names,
-                   list_reverse(json_extract_string(doc, '$.*')) AS texts
+                   list_reverse(json_extract_string({quoted}, '$.*')) AS texts
             FROM objects
         ), decoded AS (
             SELECT *, texts[list_position(names, 'timestamp')] AS ts_text,

@@ -97,6 +97,14 @@ def test_numbers_keep_their_exact_value(spark):
     ]
 
 
+def test_bare_numbers_keep_their_digits_and_strings_stay_whole(spark):
+    digits = ["47.176666666666667", "999999999999.99999", "-1.000000000000000001e1"]
+    note = {"note": ': 1.5, "a": 2.5}'}
+    texts = [payload(air_salon=d, **note).replace(f'"{d}"', f" {d} ") for d in digits]
+    readings = typed(valid_records(messages_of(spark, texts)))
+    assert rows_of(readings, "msg_offset", "air_salon") == list(enumerate(map(Decimal, digits)))
+
+
 def test_zones_are_ignored_and_skipped_hours_survive(spark):
     spellings = ["2025-03-30 02:30", "2025-03-30T02:30:00Z", "2025-03-30 02:30:00.000-05:00"]
     records = valid_records(messages_of(spark, [payload(timestamp=text) for text in spellings]))
