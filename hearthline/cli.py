@@ -26,7 +26,7 @@ from hearthline.sources import files, tables
 from hearthline.sources.clean_csv import write_clean_csv
 from hearthline.sources.jdbc import DatabaseTable
 from hearthline.sources.scratch import materialize
-from hearthline.sources.stored_table import Layout
+from hearthline.sources.stored_table import HOME_BUCKETS_SETTING, PERIOD_DAYS_SETTING, Layout
 from hearthline.sources.text_files import read_load_files, read_raw_files
 from hearthline.sources.topic import KafkaTopic
 from hearthline.sources.warehouse import Warehouse
@@ -34,11 +34,11 @@ from hearthline.streaming.landing import RECORDS_PER_FILE, Landing
 
 # The environment variables that keep database credentials off the command line.
 _CREDENTIALS = {"user": "HEARTHLINE_JDBC_USER", "password": "HEARTHLINE_JDBC_PASSWORD"}
+_LAYOUT_SETTINGS = {"period_days": PERIOD_DAYS_SETTING, "home_buckets": HOME_BUCKETS_SETTING}
 
 
 def _new_or_existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    layout = Layout.for_size(files.size_in_bytes(spark, args.source))
-    return Warehouse(spark, f"{args.output}/warehouse", layout=layout)
+    return Warehouse(spark, f"{args.output}/warehouse")
 
 
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -104,12 +104,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace each home's warehouse rows with its clean 13-cell CSV files."""
+    """Replace each home's warehouse rows with its lines of a clean CSV, in either layout."""
     load_lines = read_load_files(spark, args.source, args.home_id)
-    refused = full_refresh(_new_or_existing_warehouse(spark, args), load_lines)
-    listing = f"{args.output}/refused"
-    files.replacing(refused, listing).json(listing)
-    print(f"{refused.count()} files refused; see {listing}")
+    refresh = full_refresh(_new_or_existing_warehouse(spark, args), load_lines)
+    refresh.list_refused(f"{args.output}/refused")
+    print(f"{refresh.rows_loaded} rows loaded, {refresh.refused.count()} files refused")
+
+
+def _reorganize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the warehouse table with other periods or buckets."""
+    _existing_warehouse(spark, args).reorganize(Layout(args.period_days, args.home_buckets))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +125,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make the warehouse's readings the only content of a table in a relational database."""
     options = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     readings = _existing_warehouse(spark, args).read()
-    DatabaseTable(args.jdbc_url, args.table, args.connections, options).load(readings)
+    table = DatabaseTable(args.jdbc_url, args.table, args.connections, options)
+    table.load(readings)
+    first, last = readings.selectExpr("min(ts)", "max(ts)").first()
+    print(f"{table.read(spark, first, last).count() if first else 0} rows are in the database")
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +150,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         stream = KafkaTopic(spark, *args.kafka).stream()
     else:
         stream = kind.stream_table(spark, args.data_dir)
-    job = kind(spark, args.location, Layout.for_size(args.expected_bytes))
+    job = kind(spark, args.location)
     job.start(stream, args.every).awaitTermination()
     job.result().show(truncate=60)
 
@@ -174,6 +181,20 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_layout_options(command: argparse.ArgumentParser, required: bool) -> None:
+    layout = command.add_argument_group("the partitions of a new or reorganised table")
+    layout.add_argument("--period-days", type=int, required=required, help="the days in each")
+    layout.add_argument("--home-buckets", type=int, required=required, help="how many per period")
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = SparkSession.getActiveSession() or build_session()
+    for option, setting in _LAYOUT_SETTINGS.items():
+        if value := vars(args).get(option):
+            spark.conf.set(setting, str(value))
+    return spark
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
@@ -202,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command(_compact, "source", "output")
     compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="text per file")
-    command(_load, "source", "output")
+    load, reorganize = command(_load, "source", "output"), command(_reorganize, "output")
     command(_report, "output")
     export = command(_export, "output", "jdbc_url", "table")
     export.add_argument("--connections", type=int, default=DatabaseTable.connections)
@@ -210,11 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     land, watch = command(_land), command(_watch)
     land.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
     watch.add_argument("job", choices=STREAM_JOBS)
-    watch.add_argument(
-        "--expected-bytes", type=int, default=0, help="the size to lay out new tables for"
-    )
     _add_stream_options(land)
     _add_stream_options(watch)
+    for sub in (run, load, loaders[0], watch, reorganize):
+        _add_layout_options(sub, required=sub is reorganize)
 
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -233,7 +253,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        args.action(_session(args), args)
     except HearthlineError as error:
         print(f"hearthline: {error}", file=sys.stderr)
         return 1

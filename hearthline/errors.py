@@ -27,3 +27,11 @@ class TableNameError(HearthlineError):
 
 class NotConvergedError(HearthlineError):
     """An iterative fit reached its guard on the number of steps before it settled."""
+
+
+class HalfReplacedError(HearthlineError):
+    """A stored table cannot be read, because a writer is in the middle of exchanging its files."""
+
+
+class UnreadableFileError(HearthlineError):
+    """An input file would be passed over, because it has no home or a name that Spark hides."""

@@ -6,7 +6,7 @@ zone, which shifts the readings of the hour that daylight saving skips. These fu
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +68,12 @@ def date_of(ts: Column | str) -> Column:
     return _column(ts).cast("date")
 
 
+def is_on_days(ts: Column | str, first: date, last: date) -> Column:
+    """Whether ``ts`` lies on one of these days or between them, in a form that reaches a scan."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
+    return (_column(ts) >= start) & (_column(ts) < end + interval(DAY))
+
+
 def month_no(ts: Column | str) -> Column:
     """The month from 1 to 12, which is the same in every year."""
     return F.month(ts).cast("bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from hearthline.ingest.validation import all_numeric, typed
 from hearthline.operators.joins import join_salted, salts_in_use
 from hearthline.operators.reshape import computed_once, decimals_as_doubles
 from hearthline.schema import MEASURES, READING_KEY
-from hearthline.sources import tables
-from hearthline.sources.scratch import materialize, new_workspace
-from hearthline.sources.stored_table import Layout
+from hearthline.sources import files, tables
+from hearthline.sources.scratch import as_table, materialize, new_workspace
 from hearthline.sources.warehouse import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,18 @@ log = logging.getLogger(__name__)
 LOAD_CELLS = ("ts_text", *MEASURES)
 
 
+class Refresh(NamedTuple):
+    """The number of rows that a refresh loaded, and the homes whose files it refused."""
+
+    rows_loaded: int
+    refused: DataFrame
+
+    def list_refused(self, location: str) -> None:
+        """Write a line of JSON about each refused file, in place of an earlier list."""
+        files.replacing(self.refused, location).json(location)
+        log.info("The refused files are listed in %s.", location)
+
+
 def read_cells(load_lines: DataFrame) -> DataFrame:
     """Add ``ts``, the measures as text, and the first ``fault`` of the line's shape or types.
 
@@ -71,43 +83,48 @@ def check_load_files(load_lines: DataFrame) -> DataFrame:
 
 
 def _file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per home, its ``faulty_lines`` and the fault and number of the first."""
+    """Per home, its ``lines``, its ``faulty_lines``, and the fault and number of the first."""
     alike = lines.groupBy(*READING_KEY, "fault").agg(
         F.count("*").alias("copies"), F.min("line_no").alias("line_no")
     )
     fault = F.coalesce("fault", F.when(F.col("copies") > 1, "repeated_key"))
     faulty_line_no = F.when(fault.isNotNull(), F.col("line_no"))
     return alike.groupBy("home_id").agg(
+        F.sum("copies").alias("lines"),
         F.sum(F.when(fault.isNotNull(), F.col("copies")).otherwise(0)).alias("faulty_lines"),
         F.min(faulty_line_no).alias("first_line_no"),
         F.min_by(fault, faulty_line_no).alias("first_fault"),
     )
 
 
-def full_refresh(warehouse: Warehouse, load_lines: DataFrame) -> DataFrame:
-    """Replace each home's rows with its clean file, all or nothing; return the refused files.
+def full_refresh(warehouse: Warehouse, load_lines: DataFrame) -> Refresh:
+    """Replace each home's rows with its clean file, all or nothing.
 
     One faulty line refuses the whole file. Homes with a refused file, or none, keep their rows.
     Every file is checked before anything is replaced.
     """
+    warehouse.recover()
     lines = materialize(read_cells(load_lines).drop("line"))
-    verdicts = materialize(_file_verdicts(lines))
+    verdicts = as_table(_file_verdicts(lines), "verdicts")
     accepted = verdicts.where("faulty_lines = 0").select("home_id")
 
     def of_accepted_homes(rows: DataFrame, how: str) -> DataFrame:
         return join_salted(rows, accepted, ["home_id"], "ts", how)
 
     incoming = typed(of_accepted_homes(lines, "semi")).select(*warehouse.columns)
-    outgoing = of_accepted_homes(warehouse.read(), "semi")
-    partitions = warehouse.partitions_of(incoming.unionByName(outgoing))
+    entered = warehouse.partitions_of(incoming)
+    left = warehouse.partitions_of(of_accepted_homes(warehouse.read_buckets(entered), "semi"))
+    partitions = sorted({*entered, *left})
     staying = of_accepted_homes(warehouse.read(partitions), "anti")
     warehouse.replace(staying.unionByName(incoming), partitions)
-    return verdicts.where("faulty_lines > 0")
+    (loaded,) = verdicts.where("faulty_lines = 0").agg(F.sum("lines")).first()
+    log.info("Loaded %d rows.", loaded or 0)
+    return Refresh(loaded or 0, verdicts.where("faulty_lines > 0").drop("lines"))
 
 
 def rebuild_from_raw(warehouse: Warehouse, raw_lines: DataFrame) -> None:
     """Make the clean readings of the raw zone the table's only content."""
-    warehouse.load(typed(materialize(clean_raw_lines(require_content(raw_lines)))))
+    warehouse.load(typed(clean_raw_lines(require_content(raw_lines))))
 
 
 def query_check_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +135,14 @@ def query_check_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse after the homes' clean files were loaded into it."""
     warehouse = working_copy(spark, data_dir)
-    refused = full_refresh(warehouse, tables.LOAD_LINES.read(spark, data_dir))
-    report = new_workspace(spark, "refused-files")
-    refused.write.json(report)
-    log.info("The refused files are listed in %s.", report)
+    refresh = full_refresh(warehouse, tables.LOAD_LINES.read(spark, data_dir))
+    refresh.list_refused(new_workspace(spark, "refused-files"))
     return decimals_as_doubles(warehouse.table())
 
 
 def query_rebuild_table_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse built from the raw zone alone, where late and corrected readings settle."""
     raw_lines = read_raw_table(spark, data_dir)
-    layout = Layout.for_size(tables.RAW_LINES.size_in_bytes(spark, data_dir))
-    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"), layout=layout)
+    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"))
     rebuild_from_raw(warehouse, raw_lines)
     return decimals_as_doubles(warehouse.table())

@@ -136,9 +136,10 @@ def query_clean_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_typed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines waiting to be loaded that fit the table's types, read by position."""
-    sound = read_cells(tables.LOAD_LINES.read(spark, data_dir)).where("fault IS NULL")
-    return decimals_as_doubles(typed(sound).select("home_id", "line_no", "ts", *MEASURES))
+    """The fleet's clean CSV read by position into the table's types; one bad row would fail it."""
+    location = new_workspace(spark, "clean")
+    clean_raw_zone(tables.RAW_LINES.read(spark, data_dir), location)
+    return decimals_as_doubles(read_clean_csv(spark, location))
 
 
 def query_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

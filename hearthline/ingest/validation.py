@@ -92,9 +92,7 @@ def rejected(rows: DataFrame, payload: str = "payload") -> DataFrame:
 
 def quarantine(messages: DataFrame, location: str) -> DataFrame:
     """Store the messages that cleaning would drop, with their reasons, and read them back."""
-    invalid = rejected(messages)
-    files.replacing(invalid, location).parquet(location)
-    return messages.sparkSession.read.schema(invalid.schema).parquet(location)
+    return files.replace_table(rejected(messages), location)
 
 
 def query_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

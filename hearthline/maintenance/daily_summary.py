@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions import climate, stats
+from hearthline.functions import climate, clock, stats
 from hearthline.ingest.cleaning import clean_messages
 from hearthline.maintenance.merging import DAY_KEY, join_days, with_date
 from hearthline.operators.dedup import overlay
@@ -15,7 +15,6 @@ from hearthline.sources.scratch import as_table, materialize, new_workspace
 from hearthline.sources.stored_table import Layout, StoredTable
 
 SUMMARY_MEASURES = ("temperature_salon", "air_salon", "temperature_bureau")
-READINGS_PER_DAY = 96
 
 _SCHEMA = (
     "home_id bigint, reading_date date, readings bigint, avg_temperature_salon double, "
@@ -36,32 +35,36 @@ def _summarize(readings: DataFrame, refreshed: bool) -> DataFrame:
 class DailySummary:
     """The summary table at ``location``. ``refreshed`` marks the days redone since it was built."""
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         self.table = StoredTable(spark, location, _SCHEMA, "reading_date", layout)
 
     def build(self, readings: DataFrame) -> None:
         """Summarise all readings afresh."""
         self.table.replace(_summarize(with_date(readings), refreshed=False))
 
-    def refresh(self, readings: DataFrame, changes: DataFrame) -> None:
+    def refresh(self, readings: DataFrame | StoredTable, changes: DataFrame) -> None:
         """Redo the days that the clean readings in ``changes`` touch.
 
         A correction can lower a peak, so these days are summarised anew rather than adjusted.
-        ``readings`` must hold all earlier changes; it may or may not hold these yet. The
-        warehouse partitions of ``changes`` are enough.
+        ``readings`` must hold all earlier changes; it may or may not hold these yet. Of a stored
+        table only the partitions of the changes are read, and of any other only their dates.
         """
         columns = (*READING_KEY, *SUMMARY_MEASURES)
         changes = materialize(with_date(changes.select(*columns)))
         days = as_table(changes.select(*DAY_KEY).distinct(), "days")
-        touched = join_days(readings.select(*columns), days, "semi")
-        redone = _summarize(overlay(touched, changes, READING_KEY), refreshed=True)
-        self.table.upsert(materialize(redone), DAY_KEY)
+        first, last = days.agg(F.min("reading_date"), F.max("reading_date")).first()
+        if first is None:
+            return
+        if isinstance(readings, StoredTable):
+            readings = readings.read(readings.partitions_of(changes))
+        nearby = readings.where(clock.is_on_days("ts", first, last)).select(*columns)
+        merged = overlay(join_days(nearby, days, "semi"), changes, READING_KEY)
+        self.table.upsert(materialize(_summarize(merged, refreshed=True)), DAY_KEY)
 
 
 def query_maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the warehouse table, after the message feed was applied to it."""
-    layout = Layout.for_size(tables.READINGS.size_in_bytes(spark, data_dir) // READINGS_PER_DAY)
-    summary = DailySummary(spark, new_workspace(spark, "daily-summary"), layout)
+    summary = DailySummary(spark, new_workspace(spark, "daily-summary"))
     readings = tables.READINGS.read(spark, data_dir)
     summary.build(readings)
     messages = tables.MESSAGES.read(spark, data_dir)

@@ -39,6 +39,7 @@ def upsert_readings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     The outcome is ``inserted``, ``updated`` or ``unchanged``. Readings that were only sent
     again cause no rewrite.
     """
+    warehouse.recover()
     key = list(READING_KEY)
     changes = as_table(changes.select(*warehouse.columns), "changes")
     previous = (

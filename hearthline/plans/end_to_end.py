@@ -17,10 +17,9 @@ from hearthline import schema
 from hearthline.analytics.report import write_report
 from hearthline.ingest.cleaning import clean_landed
 from hearthline.plans.ingestion import Ingestion
-from hearthline.sources import files, tables
+from hearthline.sources import tables
 from hearthline.sources.clean_csv import read_clean_csv, write_clean_csv
 from hearthline.sources.scratch import new_workspace
-from hearthline.sources.stored_table import Layout
 from hearthline.sources.text_files import read_uploads
 from hearthline.sources.topic import Topic
 from hearthline.sources.warehouse import Warehouse
@@ -69,8 +68,7 @@ def csv_to_report(
     records = clean_landed(ingestion.landing.read(), timestamp_pattern)
     kept = write_clean_csv(records, f"{output}/clean", csv_per_home)
 
-    layout = Layout.for_size(files.size_in_bytes(spark, ingestion.landing.zone))
-    warehouse = Warehouse(spark, f"{output}/warehouse", table_name, layout)
+    warehouse = Warehouse(spark, f"{output}/warehouse", table_name)
     warehouse.load(read_clean_csv(spark, f"{output}/clean", timestamp_pattern=timestamp_pattern))
 
     report = write_report(warehouse.read(), f"{output}/report", run_time)

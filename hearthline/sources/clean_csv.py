@@ -47,10 +47,10 @@ def read_clean_csv(
 ) -> DataFrame:
     """Read a clean CSV of either layout by position: the key, ``ts_text`` and the measures.
 
-    A cell that does not fit its type fails the job that reads it. A timestamp that is not real
-    gives a null ``ts``, which the warehouse refuses.
+    One cell that does not fit its type, or one timestamp that is not real, fails the job.
     """
     cells = f"home_id bigint, ts_text string, {columns_of_type(MEASURES, measure_type)}"
     rows = spark.read.csv(location, schema=cells, mode="FAILFAST")
-    ts = clock.parse_timestamp("ts_text", timestamp_pattern)
+    failure = F.raise_error(F.concat_ws(" ", F.lit("Not a real timestamp:"), "ts_text"))
+    ts = F.coalesce(clock.parse_timestamp("ts_text", timestamp_pattern), failure)
     return rows.select("home_id", ts.alias("ts"), "ts_text", *MEASURES)

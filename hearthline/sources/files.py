@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,10 +25,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its absolute path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are spellings of the same path."""
-    resolved = (_resolve(spark, unquote(location)) for location in (first, second))
-    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+    return qualified(spark, unquote(first)) == qualified(spark, unquote(second))
 
 
 def names_in(spark: SparkSession, location: str) -> set[str]:
@@ -37,6 +43,13 @@ def names_in(spark: SparkSession, location: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """A path that fits a glob pattern, or None if there is none."""
+    file_system, path = _resolve(spark, pattern)
+    entries = file_system.globStatus(path)
+    return entries[0].getPath().toString() if entries else None
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is neither."""
     file_system, path = _resolve(spark, location)
@@ -63,6 +76,17 @@ def move(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"{location} could not be moved to {target}.")
 
 
+def move_into(spark: SparkSession, location: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, adding to a folder of the same name if one is there."""
+    target = f"{folder}/{location.rpartition('/')[2]}"
+    file_system, path = _resolve(spark, target)
+    if file_system.isDirectory(path):
+        for name in names_in(spark, location):
+            move_into(spark, f"{location}/{name}", target)
+    else:
+        move(spark, location, target)
+
+
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer of ``rows`` that takes the place of an earlier output at ``location``.
 
@@ -75,23 +99,34 @@ def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def read_note(spark: SparkSession, location: str) -> str | None:
-    """The text of a small UTF-8 file, or None if there is no such file."""
+def replace_table(rows: DataFrame, location: str) -> DataFrame:
+    """Store ``rows`` as Parquet in place of an earlier output, and read them back."""
+    replacing(rows, location).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """The object in a small JSON file; empty if there is none.
+
+    It is also empty if the writer stopped in the middle of it, for nothing has relied on it then.
+    """
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
-        return None
+        return {}
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_note(spark: SparkSession, location: str, content: dict) -> None:
+    """Write a small JSON file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(json.dumps(content).encode()))
     finally:
         stream.close()

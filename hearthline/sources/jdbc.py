@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from hearthline.schema import MEASURE_TYPE, MEASURES, READING_KEY
 from hearthline.sources.warehouse import require_primary_key
 
+_ONE_ROW = "(SELECT 1 AS one) AS one_row"
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -25,12 +27,23 @@ class DatabaseTable:
     connections: int = 16
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def definition(self) -> str:
+        """The statement that creates the table, with its primary key, unless it exists."""
+        measures = ", ".join(f"{name} {MEASURE_TYPE.upper()}" for name in MEASURES)
+        return (
+            f"CREATE TABLE IF NOT EXISTS {self.name} (home_id BIGINT NOT NULL, "
+            f"ts TIMESTAMP NOT NULL, {measures}, PRIMARY KEY ({', '.join(READING_KEY)}))"
+        )
+
     def load(self, readings: DataFrame) -> None:
         """Create the table if absent and make ``readings`` its only content.
 
         An existing table is truncated, not dropped, so it keeps its constraints and grants.
         """
         require_primary_key(readings)
+        # Spark would create the table without a key. It runs this statement before a read.
+        setup = {**self.options, "sessionInitStatement": self.definition(), "fetchsize": "0"}
+        readings.sparkSession.read.jdbc(self.url, _ONE_ROW, properties=setup).collect()
         writer = readings.select(*READING_KEY, *MEASURES).repartition(self.connections).write
         properties = {"truncate": "true", "batchsize": "10000", **self.options}
         writer.jdbc(self.url, self.name, mode="overwrite", properties=properties)

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that is changed by overwriting whole partitions.
+"""A partitioned Parquet table that is changed by replacing whole partitions.
 
 Rows are partitioned by period of time and by bucket of homes, so a change reads and rewrites
 only the partitions that it touches. A table takes one writer at a time.
@@ -6,62 +6,73 @@ only the partitions that it touches. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthline.errors import HalfReplacedError
 from hearthline.functions import clock
 from hearthline.operators.dedup import overlay
 from hearthline.sources import files
 
-_PARTITION_BYTES = 256 * 1024**2
-_USUAL_HISTORY_DAYS = 730
-_MAX_DAYS = 256
-_MAX_BUCKETS = 64
+# The session settings that lay out new tables.
+PERIOD_DAYS_SETTING = "spark.hearthline.periodDays"
+HOME_BUCKETS_SETTING = "spark.hearthline.homeBuckets"
+
+PARTITION_SCHEMA = "period_start date, home_bucket bigint"
 
 # The least number of tasks that share the writing of a partition.
 _WRITERS_PER_PARTITION = 4
+_FOLDERS_AT_ONCE = 16
 
 
 class Partition(NamedTuple):
     """One folder of a table."""
 
-    period: int
+    period_start: date
     home_bucket: int
 
-    def below(self, location: str) -> str:
-        """The path of this folder in the table whose data lies at ``location``."""
-        return f"{location}/period={self.period}/home_bucket={self.home_bucket}"
+    @property
+    def path(self) -> str:
+        """The path of this folder within the table's data."""
+        return f"period_start={self.period_start}/home_bucket={self.home_bucket}"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The days in a period and the number of home buckets."""
+    """The days in a period and the number of home buckets. Aim at partitions of about 1 GB."""
 
-    days: int = _MAX_DAYS
+    days: int = 182
     buckets: int = 1
 
     @classmethod
-    def for_size(cls, size_in_bytes: int) -> Layout:
-        """A layout for a table of that size: periods shrink to a day, then buckets multiply."""
-        partitions = max(1, math.ceil(size_in_bytes / _PARTITION_BYTES))
-        return cls(
-            days=min(_MAX_DAYS, math.ceil(_USUAL_HISTORY_DAYS / partitions)),
-            buckets=min(_MAX_BUCKETS, math.ceil(partitions / _USUAL_HISTORY_DAYS)),
-        )
+    def of(cls, spark: SparkSession) -> Layout:
+        """The layout that the session's settings ask for."""
+        days = spark.conf.get(PERIOD_DAYS_SETTING, str(cls.days))
+        return cls(int(days), int(spark.conf.get(HOME_BUCKETS_SETTING, str(cls.buckets))))
+
+    def period_start(self, time: Column) -> Column:
+        """The first day of the period that holds a date or time. Periods count from year 1."""
+        day = clock.date_of(time)
+        return F.date_sub(day, F.datediff(day, F.expr("DATE '0001-01-01'")) % self.days)
+
+    def home_bucket(self, home_id: Column) -> Column:
+        """The bucket of a home."""
+        return F.pmod(F.xxhash64(home_id.cast("bigint")), F.lit(self.buckets))
 
 
 class StoredTable:
-    """The table at ``location``, created empty if absent. Every row has a ``home_id``.
+    """The table at ``location``, which is empty until written. Every row has a ``home_id``.
 
-    ``time_column`` places rows in periods; without one there is a single period. ``layout``
-    applies to a new table only, as an existing one keeps its own.
+    ``time_column`` places rows in periods; without one there is a single period. A new table gets
+    the given ``layout``, or else the session's. An existing one keeps its own until it is
+    reorganised. Opening and reading never write.
     """
 
     def __init__(
@@ -70,7 +81,7 @@ class StoredTable:
         location: str,
         schema: str,
         time_column: str | None = None,
-        layout: Layout = Layout(),
+        layout: Layout | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
@@ -79,102 +90,137 @@ class StoredTable:
         self._location = location
         self._staging_location = f"{location}/staged"
         self._time_column = time_column
+        self._first_layout = layout or Layout.of(spark)
 
-        stored_layout = self._read_note("layout")
-        self.layout = Layout(**stored_layout) if stored_layout else layout
-        if not stored_layout:
-            files.make_folder(spark, self.data_location)
-            self._write_note("layout", asdict(layout))
-        self._finish_replacement()
+    @property
+    def layout(self) -> Layout:
+        """How the table is partitioned."""
+        stored = self._read_note("layout")
+        return Layout(**stored) if stored else self._first_layout
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Read again after a change."""
-        folders = [self.data_location]
+        self.require_whole()
+        folders = [self.data_location] if files.exists(self.spark, self.data_location) else []
         if partitions is not None:
-            stored = self._present(self.data_location, partitions)
-            folders = [partition.below(self.data_location) for partition in stored]
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.columns)
+            folders = [f"{self.data_location}/{held.path}" for held in self._present(partitions)]
+        return self._scan(*folders).select(*self.columns)
 
-    def read_buckets(self, partitions: Sequence[Partition]) -> DataFrame:
+    def read_buckets(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of every period in the home buckets of the given partitions."""
+        self.require_whole()
+        if not files.exists(self.spark, self.data_location):
+            return self.read()
         buckets = sorted({partition.home_bucket for partition in partitions})
         rows = self._scan(self.data_location).where(F.col("home_bucket").isin(buckets))
         return rows.select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in: at most periods times buckets."""
-        places = self._placed(rows).select(*Partition._fields).distinct()
+        places = self._placed(rows, self.layout).select(*Partition._fields).distinct()
         return sorted(Partition(*place) for place in places.collect())
 
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
+    def require_whole(self) -> None:
+        """Raise :class:`HalfReplacedError` while a writer is exchanging the table's files."""
+        if self._read_note("pending"):
+            raise HalfReplacedError(
+                f"The table at {self._location} is being replaced. Wait for its writer, or run "
+                "that job again if it has stopped."
+            )
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Partition] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table.
 
-        ``rows`` may be computed from the table itself. Where old rows are at stake, the new
-        ones are staged in full first. A job that stops before that leaves the table as it was;
-        after that, the replacement is finished when the table is next opened.
+        ``rows`` may be computed from the table itself. They are written once, beside it, and
+        shown to ``check``. A job that stops until then leaves the table as it was. After that,
+        their files are moved into place, if need be by the next writer.
         """
-        if partitions is not None and not partitions:
-            return
-        arranged = self._arranged(rows.select(*self.columns))
-        if self._holds_rows(partitions):
-            self._write(arranged, self._staging_location, whole=True)
-            self._write_note("pending", {"partitions": partitions})
-            self._finish_replacement()
-        else:
-            self._write(arranged, self.data_location, whole=partitions is None)
+        self.recover()
+        if partitions is None or partitions:
+            self._replace(rows, partitions, self.layout, check)
+
+    def reorganize(self, layout: Layout) -> None:
+        """Rewrite all rows in another layout, for a table that has outgrown its own."""
+        self.recover()
+        self._replace(self.read(), None, layout)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[Partition]:
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        Returns those partitions. ``changes`` must be rows of the table in their own right, for
-        they are stored as they are if all the partitions are new. They are read more than once,
-        so cache them if they are costly.
+        ``changes`` are read more than once, so store them first if they are costly.
         """
+        self.recover()
         partitions = self.partitions_of(changes)
-        if self._holds_rows(partitions):
-            changes = combine(self.read(partitions), changes)
-        self.replace(changes, partitions)
-        return partitions
+        self.replace(combine(self.read(partitions), changes), partitions)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """A :meth:`merge` in which ``changes`` take the place of the rows with their keys."""
-        return self.merge(changes, lambda stored, new: overlay(stored, new, keys))
+        self.merge(changes, lambda stored, new: overlay(stored, new, keys))
 
-    def _finish_replacement(self) -> None:
+    def recover(self) -> bool:
+        """Finish a replacement that is staged, and tell whether there was one. For writers only."""
         pending = self._read_note("pending")
         if not pending:
-            return
-        whole = pending["partitions"] is None
-        self._write(self._scan(self._staging_location), self.data_location, whole)
-        # An overwrite of some partitions passes over those that have no rows left.
-        replaced = [Partition(*place) for place in pending["partitions"] or ()]
-        for emptied in set(replaced) - set(self._present(self._staging_location, replaced)):
-            self.read([]).write.parquet(emptied.below(self.data_location), mode="overwrite")
+            return False
+        if not self._read_note("cleared"):
+            # Overwriting with no rows leaves it to Spark to do away with the old files.
+            nothing = self._scan().select(*self.columns)
+            folders = [f"{self.data_location}/{path}" for path in pending["outdated"]]
+            with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+                list(pool.map(lambda folder: nothing.write.parquet(folder, "overwrite"), folders))
+            self._write_note("cleared", {"done": True})
+        for name in files.names_in(self.spark, self._staging_location):
+            if name.startswith("period_start="):
+                files.move_into(self.spark, f"{self._staging_location}/{name}", self.data_location)
+        self._write_note("layout", pending["layout"])
         self._write_note("pending", {})
+        return True
 
-    def _present(self, location: str, partitions: Sequence[Partition]) -> list[Partition]:
-        """Those of the partitions that have a folder at ``location``; one listing per period."""
-        periods = {partition.period for partition in partitions}
-        names = {p: files.names_in(self.spark, f"{location}/period={p}") for p in periods}
-        return [p for p in partitions if f"home_bucket={p.home_bucket}" in names[p.period]]
+    def _replace(
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Partition] | None,
+        layout: Layout,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        writer = self._arranged(rows.select(*self.columns), layout).write
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*Partition._fields)
+        writer.parquet(self._staging_location, mode="overwrite")
+        if check:
+            check(self._scan(self._staging_location))
+        outdated = [held.path for held in self._present(partitions)]
+        self._write_note("cleared", {})
+        self._write_note("pending", {"outdated": outdated, "layout": asdict(layout)})
+        files.make_folder(self.spark, self.data_location)
+        self.recover()
+
+    def _present(self, partitions: Sequence[Partition] | None) -> list[Partition]:
+        """Those of the partitions, or all, that have a folder; one listing per period."""
+
+        def values_in(path: str) -> list[str]:
+            names = files.names_in(self.spark, f"{self.data_location}/{path}")
+            return [name.partition("=")[2] for name in names if "=" in name]
 
-    def _holds_rows(self, partitions: Sequence[Partition] | None) -> bool:
         if partitions is None:
-            return files.size_in_bytes(self.spark, self.data_location) > 0
-        return bool(self._present(self.data_location, partitions))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        day = F.unix_date(clock.date_of(self._time_column)) if self._time_column else F.lit(0)
-        return rows.withColumns(
-            {
-                "period": F.floor(day / self.layout.days),
-                "home_bucket": F.pmod(F.xxhash64("home_id"), F.lit(self.layout.buckets)),
-            }
-        )
+            periods = set(map(date.fromisoformat, values_in("")))
+        else:
+            periods = {partition.period_start for partition in partitions}
+        held = {Partition(p, int(b)) for p in periods for b in values_in(f"period_start={p}")}
+        return sorted(held if partitions is None else held.intersection(partitions))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        time = F.col(self._time_column) if self._time_column else F.expr("DATE '2000-01-01'")
+        places = layout.period_start(time), layout.home_bucket(F.col("home_id"))
+        return rows.withColumns(dict(zip(Partition._fields, places)))
+
+    def _arranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Rows gathered into a few files per partition, each in order of home and time.
 
         The rebalancing splits a partition further if it is large.
@@ -182,29 +228,18 @@ class StoredTable:
         order = ["home_id", self._time_column] if self._time_column else ["home_id"]
         writer = F.pmod(F.hash(*order), F.lit(_WRITERS_PER_PARTITION))
         return (
-            self._placed(rows)
+            self._placed(rows, layout)
             .withColumn("_writer", writer)
             .hint("rebalance", *Partition._fields, "_writer")
             .drop("_writer")
             .sortWithinPartitions(*Partition._fields, *order)
         )
 
-    def _scan(self, location: str) -> DataFrame:
-        schema = f"{self.schema}, period bigint, home_bucket bigint"
-        return self.spark.read.schema(schema).parquet(location)
-
-    @staticmethod
-    def _write(placed: DataFrame, location: str, whole: bool) -> None:
-        writer = placed.write.option("partitionOverwriteMode", "static" if whole else "dynamic")
-        writer.parquet(location, mode="overwrite", partitionBy=list(Partition._fields))
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {PARTITION_SCHEMA}").parquet(*folders)
 
     def _read_note(self, name: str) -> dict:
-        text = files.read_note(self.spark, f"{self._location}/{name}.json")
-        try:
-            return json.loads(text or "{}")
-        except json.JSONDecodeError:
-            # The writer stopped in the middle of the note, so nothing has relied on it yet.
-            return {}
+        return files.read_note(self.spark, f"{self._location}/{name}.json")
 
     def _write_note(self, name: str, content: dict) -> None:
-        files.write_note(self.spark, f"{self._location}/{name}.json", json.dumps(content))
+        files.write_note(self.spark, f"{self._location}/{name}.json", content)

@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.errors import EmptyRawZoneError
+from hearthline.errors import EmptyRawZoneError, UnreadableFileError
 from hearthline.operators.chunks import Series, range_series
 from hearthline.operators.joins import join_salted
 from hearthline.operators.sequences import numbered, with_running
+from hearthline.schema import RAW_LINES
 from hearthline.sources import files
 from hearthline.sources.scratch import materialize
 
 _CHUNK_LINES = 100_000
+_HOME_FOLDER = r"^home_id=(-?\d+)/"
 
 
 def _scan(spark: SparkSession, file_format: str, location: str, home_id: int | None) -> DataFrame:
-    """The files below ``location`` with their ``home_id`` and their ``file_path`` in the home."""
+    """The files below ``location`` with their ``home_id``, if any, and their ``file_path`` in it."""
     rows = spark.read.format(file_format).option("recursiveFileLookup", "true").load(location)
     # Spark reports paths as URIs. There a plus sign stands for itself, not for a space.
     uri_path = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", "")
@@ -31,34 +33,60 @@ def _scan(spark: SparkSession, file_format: str, location: str, home_id: int | N
         return rows.withColumns({"home_id": F.lit(home_id).cast("bigint"), "file_path": below})
     return rows.withColumns(
         {
-            "home_id": F.regexp_extract(below, r"^home_id=(-?\d+)/", 1).try_cast("bigint"),
-            "file_path": F.regexp_replace(below, r"^[^/]*/", ""),
+            "home_id": F.regexp_extract(below, _HOME_FOLDER, 1).try_cast("bigint"),
+            "file_path": F.regexp_replace(below, _HOME_FOLDER, ""),
         }
-    ).where(F.col("home_id").isNotNull())
+    )
 
 
-def read_lines(spark: SparkSession, location: str, home_id: int | None = None) -> DataFrame:
-    """Every line of every UTF-8 file: ``home_id``, ``file_path``, ``line_no`` from 1, ``line``.
+def _require_visible(spark: SparkSession, location: str, suffix: str) -> None:
+    """Refuse data that Spark would pass over for the dot or underscore that starts a name."""
+    hidden = ("[._]*", "[._]*/*", "*/[._]*", "*/[._]*/*", "*/*/[._]*")
+    if path := files.first_match(spark, f"{location}/{{{','.join(hidden)}}}{suffix}"):
+        raise UnreadableFileError(f"Spark cannot read {path}. No name may start with . or _.")
 
-    Large files are read in blocks by many tasks. Spark passes over files and folders whose
-    names start with a dot or an underscore.
-    """
+
+def _require_homes(rows: DataFrame) -> None:
+    if stray := rows.where("home_id IS NULL").select("file_path").first():
+        raise UnreadableFileError(
+            f"{stray.file_path} belongs to no home. Put it in a folder home_id=<number>, or name "
+            "the one home of all files."
+        )
+
+
+def _numbered_lines(spark: SparkSession, location: str, home_id: int | None) -> DataFrame:
     lines = _scan(spark, "text", location, home_id).select(
         "home_id",
         "file_path",
         F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         # One task reads a block from start to end, so these ids rise with the lines of a block.
         F.monotonically_increasing_id().alias("read_order"),
     )
-    series = Series(["home_id", "file_path"], ["block", "read_order"], F.col("block"))
+    series = Series(["file"], ["block", "read_order"], F.col("block"))
     return numbered(lines, series, "line_no").select("home_id", "file_path", "line_no", "line")
 
 
+def read_lines(spark: SparkSession, location: str, home_id: int | None = None) -> DataFrame:
+    """Every line of every UTF-8 file: ``home_id``, ``file_path``, ``line_no`` from 1, ``line``.
+
+    Large files are read in blocks by many tasks. It is an error if a file belongs to no home.
+    """
+    _require_homes(_scan(spark, "binaryFile", location, home_id))
+    return _numbered_lines(spark, location, home_id)
+
+
 def read_raw_files(spark: SparkSession, location: str, home_id: int | None = None) -> DataFrame:
-    """A raw zone of text files as raw lines. It is an error if the zone does not exist."""
+    """A raw zone of text files, or a compacted one, as raw lines.
+
+    It is an error if the zone does not exist, or if a finished file in it cannot be read.
+    """
     if not files.exists(spark, location):
         raise EmptyRawZoneError(f"There is no raw zone at {location}.")
+    if files.first_match(spark, f"{location}/part-*.parquet"):
+        return spark.read.schema(RAW_LINES).parquet(location)
+    _require_visible(spark, location, ".txt")
     return read_lines(spark, location, home_id)
 
 
@@ -85,6 +113,7 @@ def read_uploads(
 
     ``multi_line`` allows line breaks in quoted cells, for files whose quotes all come in pairs.
     """
+    _require_visible(spark, location, ".csv")
     paths = _scan(spark, "binaryFile", location, home_id).select("home_id", "file_path")
     uploads = numbered(*range_series(paths, ["home_id"], ["file_path"]), "upload_id")
     lines = read_lines(spark, location, home_id)
@@ -96,7 +125,21 @@ def read_uploads(
 
 
 def read_load_files(spark: SparkSession, location: str, home_id: int | None = None) -> DataFrame:
-    """Clean CSV files as load lines; the files of a home count as one, in order of path."""
-    lines = read_lines(spark, location, home_id).withColumnRenamed("line_no", "line_in_file")
-    joined = numbered(*range_series(lines, ["home_id"], ["file_path", "line_in_file"]), "line_no")
-    return joined.select("home_id", "line_no", "line")
+    """Clean CSV files as load lines; the files of a home count as one, in order of path.
+
+    In a file outside the folder of any home, the first cell of each line names its home. It is an
+    error if it does not.
+    """
+    _require_visible(spark, location, ".csv")
+    home_cell = r"^(-?\d+),"
+    named = F.regexp_extract("line", home_cell, 1).try_cast("bigint")
+    rest = F.when(F.col("home_id").isNull(), F.regexp_replace("line", home_cell, ""))
+    lines = _numbered_lines(spark, location, home_id).select(
+        F.coalesce("home_id", named).alias("home_id"),
+        "file_path",
+        F.col("line_no").alias("line_in_file"),
+        rest.otherwise(F.col("line")).alias("line"),
+    )
+    lines, series = range_series(lines, ["home_id"], ["file_path", "line_in_file"])
+    _require_homes(lines)
+    return numbered(lines, series, "line_no").select("home_id", "line_no", "line")

@@ -9,15 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.arrays import constant
 from hearthline.schema import PUBLISHED_MESSAGES
 from hearthline.sources import files
+from hearthline.sources.scratch import materialize
+from hearthline.sources.tables import MAX_BATCH_BYTES
 
+PARTITIONS = 4
+MAX_BATCH_MESSAGES = 500_000_000
+
+# Below this, Spark's increasing ids count the rows of a task.
+_ROWS_PER_TASK = 2**33
 _ORIGIN_COLUMNS = ("home_id", "upload_id", "line_no")
 
 
@@ -34,52 +42,54 @@ class Topic(Protocol):
 class FileTopic:
     """A topic kept as Parquet files at ``location``, for one publisher at a time.
 
-    Each partition is written by one task, so by default there are as many as the session has
-    cores.
+    Messages are numbered, and dealt to the ``partitions`` in turn. Nothing is shuffled or sorted:
+    each task numbers its own messages from where those of the tasks before it end.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partitions: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, partitions: int = PARTITIONS) -> None:
         self.spark = spark
         self.location = location
-        self.partitions = partitions or spark.sparkContext.defaultParallelism
+        self.partitions = partitions
+        self._note = f"{location}/_offsets.json"
         files.make_folder(spark, location)
 
     def publish(self, messages: DataFrame) -> int:
-        """Append the messages at the next offsets of their partitions, and count them."""
-        partition_no = F.pmod(F.xxhash64(*_ORIGIN_COLUMNS), F.lit(self.partitions)).cast("int")
-        position = F.row_number().over(Window.partitionBy("partition_no").orderBy(*_ORIGIN_COLUMNS))
-        next_offset = constant(self._next_offsets(), "array<bigint>")[F.col("partition_no")]
-        placed = messages.withColumn("partition_no", partition_no)
-        return self.append(
-            placed.repartitionById(self.partitions, "partition_no").select(
-                F.col("partition_no").cast("bigint"),
-                (next_offset + position - 1).alias("msg_offset"),
-                F.localtimestamp().alias("sent_at"),
-                "payload",
-                *_ORIGIN_COLUMNS,
-            )
-        )
-
-    def append(self, messages: DataFrame) -> int:
-        """Append messages that already have their positions, such as a capture; count them."""
-        sent = Observation()
-        counted = messages.observe(sent, F.count("*").alias("messages"))
-        counted.write.parquet(self.location, mode="append")
-        return sent.get["messages"]
+        """Append the messages at the next offsets of their partitions, and count them.
+
+        The offsets are reserved first, so a publisher that stops leaves a gap, never a repeat.
+        """
+        place = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        placed = materialize(messages.withColumns({"task": F.spark_partition_id(), "place": place}))
+        sizes = dict(placed.groupBy("task").count().collect())
+        counts = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
+        starts = list(accumulate(counts, initial=self._next_number()))
+        files.write_note(self.spark, self._note, {str(self.partitions): starts[-1]})
+
+        number = constant(starts, "array<bigint>")[F.col("task")] + F.col("place")
+        placed.withColumn("number", number).select(
+            (F.col("number") % self.partitions).alias("partition_no"),
+            F.expr(f"number div {self.partitions}").alias("msg_offset"),
+            F.localtimestamp().alias("sent_at"),
+            "payload",
+            *_ORIGIN_COLUMNS,
+        ).write.parquet(self.location, mode="append")
+        return starts[-1] - starts[0]
 
     def read(self) -> DataFrame:
         """The messages published so far."""
         return self.spark.read.schema(PUBLISHED_MESSAGES).parquet(self.location)
 
     def stream(self) -> DataFrame:
-        """All messages as a stream, from the earliest on."""
-        return self.spark.readStream.schema(PUBLISHED_MESSAGES).parquet(self.location)
+        """All messages as a stream, from the earliest on, in batches of limited size."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.schema(PUBLISHED_MESSAGES).parquet(self.location)
 
-    def _next_offsets(self) -> list[int]:
-        last = {}
-        if files.size_in_bytes(self.spark, self.location):
-            last = dict(self.read().groupBy("partition_no").max("msg_offset").collect())
-        return [last.get(number, -1) + 1 for number in range(self.partitions)]
+    def _next_number(self) -> int:
+        """As noted for this number of partitions. Only without such a note is the topic read."""
+        noted = files.read_note(self.spark, self._note).get(str(self.partitions))
+        if noted is None and files.names_in(self.spark, self.location):
+            (noted,) = self.read().select((F.max("msg_offset") + 1) * self.partitions).first()
+        return noted or 0
 
 
 @dataclass(frozen=True)
@@ -106,7 +116,10 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         """All messages as a stream, from the earliest on."""
         reader = self.spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", includeHeaders="true"
+            subscribe=self.name,
+            startingOffsets="earliest",
+            includeHeaders="true",
+            maxOffsetsPerTrigger=MAX_BATCH_MESSAGES,
         )
         return from_kafka_records(reader.options(**self._connection()).load(), self.default_home_id)
 

@@ -3,56 +3,78 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from hearthline import schema
 from hearthline.errors import PrimaryKeyError, TableNameError
+from hearthline.functions import clock
 from hearthline.operators.dedup import key_violations
 from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
-from hearthline.sources.stored_table import Layout, Partition, StoredTable
+from hearthline.sources.stored_table import PARTITION_SCHEMA, Layout, StoredTable
 
 
 class Warehouse(StoredTable):
     """The readings table at ``location``, entered in the session's catalog for SQL users.
 
-    Both are created if absent. Without a ``name``, one is derived from the location.
+    There it also has its partition columns, ``period_start`` and ``home_bucket``. Without a
+    ``name``, one is derived from the location.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str | None = None, layout: Layout = Layout()
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str | None = None,
+        layout: Layout | None = None,
     ) -> None:
         super().__init__(spark, location, schema.READINGS, "ts", layout)
         self.name = name or f"readings_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         if not spark.catalog.tableExists(self.name):
-            spark.catalog.createTable(
-                self.name,
-                path=self.data_location,
-                source="parquet",
-                schema=StructType.fromDDL(self.schema),
-                recursiveFileLookup="true",
+            spark.sql(
+                f"""CREATE TABLE IDENTIFIER(?) ({self.schema}) USING parquet
+                    PARTITIONED BY ({PARTITION_SCHEMA}) LOCATION ?""",
+                [self.name, files.qualified(spark, self.data_location)],
             )
-        elif files.is_same(spark, self._catalog_location(), self.data_location):
-            spark.catalog.refreshTable(self.name)
-        else:
+        elif not files.is_same(spark, self._catalog_location(), self.data_location):
             raise TableNameError(f"The name {self.name} belongs to a table that lies elsewhere.")
-
-    def table(self) -> DataFrame:
-        """The readings as the catalog serves them."""
-        return self.spark.table(self.name)
-
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
-        """Replace rows as any stored table does, and let the catalog know."""
-        super().replace(rows, partitions)
-        self.spark.catalog.refreshTable(self.name)
+        if files.exists(spark, self.data_location):
+            self._update_catalog()
+
+    def table(
+        self, days: tuple[date, date] | None = None, homes: Collection[int] | None = None
+    ) -> DataFrame:
+        """The readings as the catalog serves them: all, or those of some ``days`` and ``homes``.
+
+        Both ends of ``days`` are included. Only the partitions that can hold them are read.
+        """
+        self.require_whole()
+        rows, layout = self.spark.table(self.name), self.layout
+        if days:
+            first, last = map(F.lit, days)
+            rows = rows.where(F.col("period_start").between(layout.period_start(first), last))
+            rows = rows.where(clock.is_on_days("ts", *days))
+        if homes is not None:
+            buckets = [layout.home_bucket(F.lit(home_id)) for home_id in homes]
+            rows = rows.where(F.col("home_bucket").isin(buckets) & F.col("home_id").isin(*homes))
+        return rows.select(*self.columns)
+
+    def recover(self) -> bool:
+        """Finish a replacement as any stored table does, and let the catalog know."""
+        if has_changed := super().recover():
+            self._update_catalog()
+        return has_changed
 
     def load(self, readings: DataFrame) -> None:
         """Make ``readings`` the table's only content, unless they break its primary key."""
-        require_primary_key(readings)
-        self.replace(readings)
+        self.replace(readings, check=require_primary_key)
+
+    def _update_catalog(self) -> None:
+        self.spark.catalog.recoverPartitions(self.name)
 
     def _catalog_location(self) -> str:
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
@@ -71,7 +93,6 @@ def require_primary_key(readings: DataFrame) -> None:
 
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in the shared folder that starts with the readings of ``data_dir``."""
-    layout = Layout.for_size(tables.READINGS.size_in_bytes(spark, data_dir))
-    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"), layout=layout)
+    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"))
     warehouse.replace(tables.READINGS.read(spark, data_dir))
     return warehouse

@@ -15,9 +15,10 @@ from hearthline.operators.chunks import Series, time_series
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.operators.sequences import where_neighbours, with_running
 from hearthline.schema import MEASURE_TYPE, READING_KEY, SENDING_ORDER
-from hearthline.sources.scratch import cached
-from hearthline.sources.stored_table import Layout, StoredTable
-from hearthline.streaming.job import BatchLog, HomeStates, StreamJob
+from hearthline.sources.scratch import cached, materialize
+from hearthline.sources.stored_table import Layout
+from hearthline.streaming.job import HomeStates, StreamJob
+from hearthline.streaming.logs import BatchLog, LoggedTable
 
 
 def _stream_clock(states: DataFrame) -> Column:
@@ -37,13 +38,12 @@ class SilentHomes(StreamJob):
 
     limit = clock.HOUR
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         heard = "home_id bigint, last_heard timestamp_ntz"
         self.states = HomeStates(spark, f"{location}/homes", heard)
-        self.alerts = StoredTable(
-            spark, f"{location}/alerts", f"{heard}, heard_again timestamp_ntz", "last_heard", layout
-        )
+        alert, key = f"{heard}, heard_again timestamp_ntz", ["home_id", "last_heard"]
+        self.alerts = LoggedTable(spark, f"{location}/alerts", alert, key, "last_heard", layout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self.states.after(batch_id - 1)
@@ -52,7 +52,7 @@ class SilentHomes(StreamJob):
             is_silence = self._is_overdue(F.coalesce("heard_again", _stream_clock(pauses)))
             was_raised = self._is_overdue(_stream_clock(before)).eqNullSafe(True)
             news = pauses.where(is_silence & ~(is_open & was_raised))
-            self.alerts.upsert(news, ["home_id", "last_heard"])
+            self.alerts.append(news, batch_id)
             self.states.save(pauses.where(is_open).drop("heard_again"), batch_id)
 
     def _pauses(self, batch: DataFrame, states: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class PurifierSwitches(StreamJob):
     on_level = 1000
     off_level = 800
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         state = "home_id bigint, ts timestamp_ntz, switches bigint"
         command = (
@@ -109,15 +109,16 @@ class PurifierSwitches(StreamJob):
         self.commands = BatchLog(spark, f"{location}/commands", command)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._events(batch, self.states.after(batch_id - 1))) as events:
-            series = time_series(events, "home_id", order=SENDING_ORDER)
-            with cached(self._changes(events, series)) as changes:
-                counted = with_running(changes, series, sums=["switches"])
-                commands = counted.where("NOT is_state").selectExpr(
-                    "home_id", "switches_before + 1 AS switch_no", "ts", "switched_on", "air_salon"
-                )
-                self.commands.append(commands, batch_id)
-                self.states.save(self._final_states(events, changes), batch_id)
+        # A batch can be a whole backlog, so what is read again goes to the shared folder.
+        events = materialize(self._events(batch, self.states.after(batch_id - 1)))
+        series = time_series(events, "home_id", order=SENDING_ORDER)
+        changes = materialize(self._changes(events, series))
+        counted = with_running(changes, series, sums=["switches"])
+        commands = counted.where("NOT is_state").selectExpr(
+            "home_id", "switches_before + 1 AS switch_no", "ts", "switched_on", "air_salon"
+        )
+        self.commands.append(commands, batch_id)
+        self.states.save(self._final_states(events, changes), batch_id)
 
     def _events(self, batch: DataFrame, states: DataFrame) -> DataFrame:
         """The valid messages, led in each home by its state in the guise of one more message."""

@@ -1,7 +1,7 @@
 """What the streaming jobs share: triggers, checkpoints, and outputs that forgive a retry.
 
 No reading is ever too late here, so there is no watermark, and Spark could never evict state
-kept per reading or per window. Such state lives in stored tables instead. After a failure Spark
+kept per reading or per window. Such state lives in logged tables instead. After a failure Spark
 offers the last batch again under the same id, so applying a batch twice must change nothing.
 """
 
@@ -40,7 +40,7 @@ class StreamJob(ABC):
     table = tables.MESSAGES
     needs_sending_order = False
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.location = location
         self.layout = layout
@@ -79,30 +79,10 @@ class StreamJob(ABC):
     @classmethod
     def drain_table(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """Run a new job in the shared folder over its whole input table."""
-        layout = Layout.for_size(cls.table.size_in_bytes(spark, data_dir))
-        job = cls(spark, new_workspace(spark, cls.__name__), layout)
+        job = cls(spark, new_workspace(spark, cls.__name__))
         return job.drain(cls.stream_table(spark, data_dir))
 
 
-class BatchLog:
-    """An append-only output with a folder per batch, so that a retried batch replaces itself."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str) -> None:
-        self._spark = spark
-        self._location = location
-        self._schema = schema
-        files.make_folder(spark, location)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.parquet(f"{self._location}/batch_id={batch_id}", mode="overwrite")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        reader = self._spark.read.schema(f"{self._schema}, batch_id bigint")
-        return reader.parquet(self._location).drop("batch_id")
-
-
 class HomeStates:
     """One row per home that each batch hands to the next.
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.errors import EmptyRawZoneError
@@ -14,12 +13,13 @@ from hearthline.functions import clock
 from hearthline.schema import PUBLISHED_MESSAGES, TOPIC_POSITION
 from hearthline.sources import files, tables
 from hearthline.sources.scratch import new_workspace
-from hearthline.sources.topic import FileTopic
 from hearthline.streaming.job import start_query
 
 RECORDS_PER_FILE = 2_000_000
 COMMIT_INTERVAL = timedelta(seconds=60)
 
+_POLL_SECONDS = 0.05
+
 
 class Landing:
     """A raw zone of Parquet files with one folder per topic partition.
@@ -48,6 +48,16 @@ class Landing:
         """Land all that is waiting in the stream, then stop."""
         self.start(messages, every=None).awaitTermination()
 
+    def land_next_batch(self, messages: DataFrame) -> None:
+        """Land the next batch of the stream, then stop, whatever else is waiting."""
+        query = self.start(messages, every=clock.DAY)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and not query.lastProgress:
+                if query.status["message"].startswith("Waiting"):
+                    break
+        finally:
+            query.stop()
+
     def read(self) -> DataFrame:
         """The messages landed so far. It is an error if the landing has never run."""
         if not files.exists(self.spark, self.zone):
@@ -55,31 +65,19 @@ class Landing:
         return self.spark.read.schema(PUBLISHED_MESSAGES).parquet(self.zone)
 
 
-def in_instalments(messages: DataFrame, count: int) -> Iterator[DataFrame]:
-    """All of ``messages``, cut into ``count`` equal spans of ``sent_at``, oldest first."""
-    second = clock.period_no("sent_at", clock.SECOND)
-    first, last = messages.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        yield messages
-        return
-    span = (last - first) // count + 1
-    for start in range(first, last + 1, span):
-        yield messages.where(second.between(start, start + span - 1))
-
+def query_land_raw(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """The raw zone after the topic was landed in several batches, with a restart after the first.
 
-def replay(messages: DataFrame, topic: FileTopic, landing: Landing, instalments: int = 3) -> None:
-    """Land a capture of old messages through a topic, in several runs of the landing.
-
-    Each instalment is landed before the next is sent, which keeps the backlog of a run short.
+    Batches consist of whole files, so a topic of a single file is split first.
     """
-    for instalment in in_instalments(messages, instalments):
-        topic.append(instalment)
-        landing.drain(topic.stream())
-
-
-def query_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone after the captured topic was landed, with a restart between instalments."""
     workspace = new_workspace(spark, "landing")
-    landing = Landing(spark, workspace)
-    replay(tables.MESSAGES.read(spark, data_dir), FileTopic(spark, f"{workspace}/topic"), landing)
-    return landing.read().select(*TOPIC_POSITION, "home_id", "sent_at", "payload")
+    messages = tables.MESSAGES.read(spark, data_dir)
+    file_count = len(messages.inputFiles())
+    if file_count < 2:
+        data_dir, file_count = f"{workspace}/topic", batches
+        messages.repartition(batches).write.parquet(tables.MESSAGES.location(data_dir))
+    stream = tables.MESSAGES.stream(spark, data_dir, math.ceil(file_count / batches))
+    Landing(spark, workspace).land_next_batch(stream)
+    restarted = Landing(spark, workspace)
+    restarted.drain(stream)
+    return restarted.read().select(*TOPIC_POSITION, "home_id", "sent_at", "payload")

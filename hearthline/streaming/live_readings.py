@@ -19,6 +19,7 @@ from hearthline.analytics.peaks import by_day, daily_peaks, highest_days
 from hearthline.functions import clock, stats
 from hearthline.ingest.cleaning import clean_messages
 from hearthline.ingest.validation import typed, valid_records
+from hearthline.maintenance.merging import DAY_KEY, with_date
 from hearthline.operators.dedup import keep_last
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import (
@@ -29,13 +30,13 @@ from hearthline.schema import (
     TOPIC_POSITION,
     columns_of_type,
 )
-from hearthline.sources.scratch import cached
-from hearthline.sources.stored_table import Layout, Partition, StoredTable
+from hearthline.sources.stored_table import Layout
 from hearthline.streaming.job import StreamJob
+from hearthline.streaming.logs import LoggedTable
 
 
-def _highest_position(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return keep_last(stored.unionByName(new), READING_KEY, TOPIC_POSITION)
+def _highest_position(readings: DataFrame) -> DataFrame:
+    return keep_last(readings, READING_KEY, TOPIC_POSITION)
 
 
 class LiveReadings(StreamJob):
@@ -43,20 +44,20 @@ class LiveReadings(StreamJob):
 
     measures: Sequence[str] = MEASURES
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         schema = "home_id bigint, ts timestamp_ntz, partition_no bigint, msg_offset bigint, "
         schema += columns_of_type(self.measures, MEASURE_TYPE)
-        self.readings = StoredTable(spark, f"{location}/readings", schema, "ts", layout)
+        self.readings = LoggedTable(
+            spark, f"{location}/readings", schema, READING_KEY, "ts", layout, _highest_position
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(clean_messages(batch, self.measures)) as changes:
-            partitions = self.readings.merge(changes, _highest_position)
-            if partitions:
-                self.follow_changes(changes, partitions)
+        changes = self.readings.append(clean_messages(batch, self.measures), batch_id)
+        self.follow_changes(changes, batch_id)
 
-    def follow_changes(self, changes: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Update whatever depends on the readings, after a merge into the given partitions."""
+    def follow_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Update whatever depends on the readings, once they include these changes."""
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.readings.read())
@@ -65,17 +66,22 @@ class LiveReadings(StreamJob):
 class _LiveSummary(LiveReadings):
     """A summary per home, kept by way of a table of days with the same partitions as the readings.
 
-    A batch thus rereads the readings of its own partitions only, and then one row per day of
-    the homes that it touches.
+    A batch thus summarises the readings of its own days only, and then one row per day of the
+    homes that it touches. Readings never vanish, so neither do the rows of a summary.
     """
 
     day_schema: str
     summary_schema: str
+    summary_key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
-        self.days = StoredTable(spark, f"{location}/days", self.day_schema, "reading_date", layout)
-        self.summary = StoredTable(spark, f"{location}/summary", self.summary_schema, None, layout)
+        self.days = LoggedTable(
+            spark, f"{location}/days", self.day_schema, DAY_KEY, "reading_date", layout
+        )
+        self.summary = LoggedTable(
+            spark, f"{location}/summary", self.summary_schema, self.summary_key, None, layout
+        )
 
     @abstractmethod
     def summarize_days(self, readings: DataFrame) -> DataFrame:
@@ -85,12 +91,16 @@ class _LiveSummary(LiveReadings):
     def summarize_homes(self, days: DataFrame) -> DataFrame:
         """The summary rows of the homes, from all of their days."""
 
-    def follow_changes(self, changes: DataFrame, partitions: Sequence[Partition]) -> None:
-        self.days.replace(self.summarize_days(self.readings.read(partitions)), partitions)
-        homes = changes.select("home_id").distinct()
-        days = self.days.read_buckets(partitions).join(homes, "home_id", "semi")
-        with cached(self.summarize_homes(days)) as summaries:
-            self.summary.upsert(summaries, ["home_id"])
+    def follow_changes(self, changes: DataFrame, batch_id: int) -> None:
+        touched = with_date(changes).select(*DAY_KEY).distinct()
+        readings = self.readings.read_around(
+            changes, lambda rows: with_date(rows).join(touched, list(DAY_KEY), "semi")
+        )
+        new_days = self.days.append(self.summarize_days(readings), batch_id)
+        days = self.days.read_around(
+            new_days, lambda rows: rows.join(new_days, "home_id", "semi"), whole_homes=True
+        )
+        self.summary.append(self.summarize_homes(days), batch_id)
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.summary.read())
@@ -100,6 +110,7 @@ class LiveMonthlySummary(_LiveSummary):
     """Each home's monthly summary, with replays counted once and corrections applied."""
 
     measures = tuple(SUMMARY_PLACES)
+    summary_key = ("home_id", "month_no")
     day_schema = (
         "home_id bigint, reading_date date, readings bigint, "
         f"{columns_of_type(measures, MEASURE_SUM_TYPE)}"
@@ -126,6 +137,7 @@ class LivePeakDays(_LiveSummary):
     """Each home's five stalest days. When a correction withdraws a peak, the next day moves up."""
 
     measures = ("air_salon", "temperature_salon")
+    summary_key = ("home_id", "peak_rank")
     day_schema = f"home_id bigint, reading_date date, peak {MEASURE_TYPE}, avg_temperature double"
     summary_schema = (
         f"home_id bigint, peak_rank bigint, reading_date date, peak {MEASURE_TYPE}, "
@@ -145,11 +157,11 @@ class LatestReadings(StreamJob):
     This state is one row per home and never needs evicting, so Spark's state store holds it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         schema = "home_id bigint, ts timestamp_ntz, sent_at timestamp_ntz, valid_messages bigint, "
         schema += columns_of_type(MEASURES, MEASURE_TYPE)
-        self.current = StoredTable(spark, f"{location}/current", schema, None, layout)
+        self.current = LoggedTable(spark, f"{location}/current", schema, ["home_id"], None, layout)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         newest = F.max(F.struct("ts", *TOPIC_POSITION, "sent_at", *MEASURES))
@@ -162,8 +174,7 @@ class LatestReadings(StreamJob):
         return typed(homes).select(*self.current.columns).writeStream.outputMode("update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as updated_homes:
-            self.current.upsert(updated_homes, ["home_id"])
+        self.current.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.current.read())

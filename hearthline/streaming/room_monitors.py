@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.peaks import by_day
 from hearthline.functions import climate, clock
+from hearthline.maintenance.merging import DAY_KEY
 from hearthline.operators.reshape import decimals_as_doubles, having
 from hearthline.schema import MEASURE_SUM_TYPE, MEASURE_TYPE
 from hearthline.sources import tables
-from hearthline.sources.scratch import cached
-from hearthline.sources.stored_table import Layout, StoredTable
+from hearthline.sources.stored_table import Layout
 from hearthline.streaming.job import StreamJob
+from hearthline.streaming.logs import LoggedTable
 
 _WINDOW_KEY = ["home_id", "window_start"]
 
@@ -25,13 +26,15 @@ class SlidingAir(StreamJob):
     length = clock.HOUR
     slide = clock.QUARTER_HOUR
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         schema = (
             "home_id bigint, window_start timestamp_ntz, readings bigint, "
-            f"air_sum {MEASURE_SUM_TYPE}, max_air {MEASURE_TYPE}, batch_id bigint"
+            f"air_sum {MEASURE_SUM_TYPE}, max_air {MEASURE_TYPE}"
+        )
+        self.windows = LoggedTable(
+            spark, f"{location}/windows", schema, _WINDOW_KEY, "window_start", layout, self._add_up
         )
-        self.windows = StoredTable(spark, f"{location}/windows", schema, "window_start", layout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Readings are summed per slide first, so it is these sums that are copied to windows.
@@ -42,27 +45,23 @@ class SlidingAir(StreamJob):
                 F.count("*").alias("readings"),
                 F.sum("air_salon").alias("air_sum"),
                 F.max("air_salon").alias("max_air"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
         )
         starts = F.expr(f"explode(sequence(slide - {self.length // self.slide - 1}, slide))")
         shares = slides.withColumn("start", starts).withColumn(
             "window_start", clock.period_start("start", self.slide)
         )
-
-        def add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # Sums would double on a retry, so each window remembers the last batch added to it.
-            done = stored.where(F.col("batch_id") == batch_id)
-            return self._add_up(stored.unionByName(new.join(done, _WINDOW_KEY, "anti")))
-
-        with cached(self._add_up(shares)) as additions:
-            self.windows.merge(additions, add_once)
+        self.windows.append(shares, batch_id)
 
     @staticmethod
-    def _add_up(parts: DataFrame) -> DataFrame:
+    def _add_up(shares: DataFrame) -> DataFrame:
+        # Sums would double if a batch that the stored row includes were added again.
+        included = F.max(F.when(F.col("is_folded"), F.col("as_of")))
+        known = shares.withColumn("included", included.over(Window.partitionBy(*_WINDOW_KEY)))
+        parts = known.where("is_folded OR included IS NULL OR as_of > included")
         return parts.groupBy(*_WINDOW_KEY).agg(
             *(F.sum(name).alias(name) for name in ("readings", "air_sum")),
-            *(F.max(name).alias(name) for name in ("max_air", "batch_id")),
+            *(F.max(name).alias(name) for name in ("max_air", "as_of")),
         )
 
     def result(self) -> DataFrame:
@@ -81,26 +80,27 @@ class HeatAlerts(StreamJob):
 
     slots_to_alert = 8
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         schema = (
             "home_id bigint, reading_date date, hot_slots array<timestamp_ntz>, "
             f"peak {MEASURE_TYPE}, alert_slot timestamp_ntz"
         )
-        self.hot_days = StoredTable(spark, f"{location}/hot_days", schema, "reading_date", layout)
+        self.hot_days = LoggedTable(
+            spark, f"{location}/hot_days", schema, DAY_KEY, "reading_date", layout, self._unite
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = by_day(batch.where(climate.is_hot())).agg(
             F.collect_set(clock.floor_to("ts", clock.QUARTER_HOUR)).alias("hot_slots"),
             F.max("temperature_bureau").alias("peak"),
         )
-        with cached(self._with_alert(days)) as changes:
-            self.hot_days.merge(changes, self._unite)
+        self.hot_days.append(self._with_alert(days), batch_id)
 
-    def _unite(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        slots = F.array_distinct(F.flatten(F.collect_list("hot_slots")))
-        days = stored.unionByName(new).groupBy("home_id", "reading_date")
-        return self._with_alert(days.agg(slots.alias("hot_slots"), F.max("peak").alias("peak")))
+    def _unite(self, parts: DataFrame) -> DataFrame:
+        slots = F.array_distinct(F.flatten(F.collect_list("hot_slots"))).alias("hot_slots")
+        greatest = [F.max(name).alias(name) for name in ("peak", "as_of")]
+        return self._with_alert(parts.groupBy(*DAY_KEY).agg(slots, *greatest))
 
     def _with_alert(self, days: DataFrame) -> DataFrame:
         alert_slot = F.get(F.sort_array("hot_slots"), self.slots_to_alert - 1)

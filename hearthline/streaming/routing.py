@@ -10,7 +10,8 @@ from hearthline.functions import clock
 from hearthline.ingest.validation import typed, validate
 from hearthline.sources.scratch import cached
 from hearthline.sources.stored_table import Layout
-from hearthline.streaming.job import BatchLog, StreamJob
+from hearthline.streaming.job import StreamJob
+from hearthline.streaming.logs import BatchLog
 
 _ENVELOPE = (*schema.TOPIC_POSITION, "home_id", "sent_at")
 _FEED = f"partition_no bigint, msg_offset bigint, sent_at timestamp_ntz, {schema.READINGS}"
@@ -20,7 +21,7 @@ _QUARANTINE = f"{schema.MESSAGES}, reason string"
 class MessageRouter(StreamJob):
     """Puts every message in exactly one of ``feed`` and ``quarantine``, parsing it once."""
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         self.feed = BatchLog(spark, f"{location}/feed", _FEED)
         self.quarantine = BatchLog(spark, f"{location}/quarantine", _QUARANTINE)

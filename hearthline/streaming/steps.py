@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hearthline.sources import tables
 from hearthline.sources.scratch import materialize, new_workspace
 from hearthline.sources.stored_table import Layout
-from hearthline.streaming.job import BatchLog, StreamJob
+from hearthline.streaming.job import StreamJob
 from hearthline.streaming.landing import Landing
+from hearthline.streaming.logs import BatchLog
 
 
 def _offset_ranges(messages: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _offset_ranges(messages: DataFrame) -> DataFrame:
 class TopicProgress(StreamJob):
     """Consumes a topic without decoding it, noting the offsets that each batch covered."""
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         super().__init__(spark, location, layout)
         schema = "partition_no bigint, messages bigint, first_offset bigint, last_offset bigint"
         self.batches = BatchLog(spark, f"{location}/batches", schema)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from hearthline.cli import main
 from hearthline.errors import EmptyRawZoneError
@@ -51,7 +51,7 @@ def tiny_blocks(spark):
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     lines = [f" é{n}\t" if n % 7 else "" for n in range(400)]
     paths = ["partition=0/a+0+1 %41é.txt", "top.txt"]
-    contents = {f"home_id=-5/{path}": lines for path in paths} | {"notes/readme.txt": ["no home"]}
+    contents = {f"home_id=-5/{path}": lines for path in paths}
     root = write_files(tmp_path / "with space", contents)
     expected = [(-5, path, n, line) for path in paths for n, line in enumerate(lines, start=1)]
     assert rows_of(read_lines(spark, root)) == expected
@@ -114,9 +114,16 @@ def test_the_flow_fails_if_nothing_lands(spark, tmp_path):
         run_flow(spark, tmp_path, home_id=1)
 
 
-def test_one_bad_cell_fails_a_typed_read(spark, tmp_path):
-    root = write_files(tmp_path, {"home_id=1/a.csv": [csv_line("2025-01-01", air_salon="n/a")]})
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+@pytest.mark.parametrize(
+    ("line", "error"),
+    [
+        (csv_line("2025-01-01", air_salon="n/a"), "MALFORMED_RECORD_IN_PARSING"),
+        (csv_line("2025-02-30"), "Not a real timestamp: 2025-02-30"),
+    ],
+)
+def test_one_bad_cell_fails_a_typed_read(spark, tmp_path, line, error):
+    root = write_files(tmp_path, {"home_id=1/a.csv": [csv_line("2025-01-02"), line]})
+    with pytest.raises(Exception, match=error):
         read_clean_csv(spark, root).collect()
 
 
@@ -128,7 +135,8 @@ def test_the_run_command_takes_a_single_homes_file(spark, tmp_path, capsys):
     assert "Day 2023-08-18" in text_of(tmp_path / "output" / "report")[-1]
 
 
-def test_commands_lead_from_a_text_raw_zone_to_the_report(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--csv-per-home"]])
+def test_commands_lead_from_a_text_raw_zone_to_the_report(spark, tmp_path, capsys, options):
     contents = {
         "home_id=1/partition=0/a.txt": [payload(15), payload(0, air_salon="5"), "link down"],
         "home_id=1/partition=0/b.txt": [payload(0, air_salon="6")],
@@ -136,20 +144,38 @@ def test_commands_lead_from_a_text_raw_zone_to_the_report(spark, tmp_path):
     }
     raw, loaded, rebuilt = write_files(tmp_path / "raw", contents), tmp_path / "a", tmp_path / "b"
     for command in (
-        ["clean", raw, loaded, "--csv-per-home"],
+        ["clean", raw, loaded, *options],
         ["load", loaded / "clean", loaded],
         ["report", loaded],
         ["rebuild", raw, rebuilt],
         ["compact", raw, rebuilt],
+        ["rebuild", rebuilt / "compacted", tmp_path],
     ):
         assert main(list(map(str, command))) == 0
-    for output in (loaded, rebuilt):
+    assert "2 rows loaded, 0 files refused" in capsys.readouterr().out
+    for output in (loaded, rebuilt, tmp_path):
         readings = Warehouse(spark, f"{output}/warehouse").table()
         assert rows_of(readings, "ts", "air_salon") == [(at(0), 6), (at(15), 1)]
     assert text_of(loaded / "report")[0].startswith("Climate report for home 1")
     assert spark.read.parquet(f"{rebuilt}/compacted").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("command", "path"),
+    [
+        ("clean", "notes/readme.txt"),
+        ("clean", "home_id=1/partition=0/_b.txt"),
+        ("clean", "home_id=1/.partition/b.txt"),
+        ("load", "part-0.csv"),
+        ("load", "home_id=1/_b.csv"),
+    ],
+)
+def test_no_file_is_passed_over_in_silence(spark, tmp_path, capsys, command, path):
+    contents = {"home_id=1/partition=0/a.txt": [payload()], path: [csv_line("2025-01-01")]}
+    assert main([command, write_files(tmp_path / "source", contents), str(tmp_path)]) == 1
+    assert path in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("zone", ["missing", "empty"])
 def test_a_missing_or_empty_raw_zone_is_reported_plainly(spark, tmp_path, capsys, zone):
     (tmp_path / "empty" / "home_id=1" / "partition=0").mkdir(parents=True)
@@ -208,12 +234,22 @@ def test_an_export_truncates_the_database_table_and_needs_a_warehouse(spark, tmp
         writer.parquet(str(tmp_path / table))
         calls.append((url, mode, properties["truncate"], properties["password"]))
 
+    def read_jdbc(reader, url, table, properties, predicates=None):
+        if predicates:
+            return reader.parquet(str(tmp_path / table))
+        calls.append(properties["sessionInitStatement"])
+        return spark.range(1)
+
     monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_jdbc)
     monkeypatch.setenv("HEARTHLINE_JDBC_PASSWORD", "made-up")
     assert main(command) == 1 and not calls
 
     readings = frame(spark, "sensor_readings", [reading(0), reading(15, air_salon=None)])
     Warehouse(spark, f"{tmp_path}/warehouse").load(readings)
     assert main(command) == 0
-    assert calls == [(command[2], "overwrite", "true", "made-up")]
+    definition, write = calls
+    assert definition.startswith("CREATE TABLE IF NOT EXISTS readings (home_id BIGINT NOT NULL")
+    assert definition.endswith("air_exterieur DECIMAL(30,18), PRIMARY KEY (home_id, ts))")
+    assert write == (command[2], "overwrite", "true", "made-up")
     assert rows_of(spark.read.parquet(str(tmp_path / "readings"))) == rows_of(readings)

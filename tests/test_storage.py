@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,15 +10,21 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.errors import PrimaryKeyError, TableNameError
+from hearthline.errors import HalfReplacedError, PrimaryKeyError, TableNameError
 from hearthline.ingest.loading import full_refresh, rebuild_from_raw
 from hearthline.maintenance.compaction import compact_raw_zone
 from hearthline.maintenance.daily_summary import DailySummary
 from hearthline.maintenance.merging import replace_days, upsert_readings
+from hearthline.sources import files
 from hearthline.sources.jdbc import time_slices
-from hearthline.sources.stored_table import Layout, StoredTable
+from hearthline.sources.stored_table import (
+    HOME_BUCKETS_SETTING,
+    PERIOD_DAYS_SETTING,
+    Layout,
+    StoredTable,
+)
 from hearthline.sources.warehouse import Warehouse
-from tests.support import at, csv_line, frame, payload, reading, rows_of
+from tests.support import at, csv_line, frame, payload, plan_of, reading, rows_of, session_settings
 
 DAY = 24 * 60
 DAILY = Layout(days=1, buckets=2)
@@ -43,10 +50,37 @@ def data_files(table):
     return set(Path(table.data_location).rglob("*.parquet"))
 
 
-def test_layouts_get_finer_as_tables_grow():
-    assert Layout.for_size(0) == Layout()
-    assert Layout.for_size(20 * 1024**3) == Layout(days=10, buckets=1)
-    assert Layout.for_size(100 * 1024**4) == Layout(days=1, buckets=64)
+def test_the_layout_is_a_setting_and_can_be_changed_later(spark, tmp_path):
+    with session_settings(spark, {PERIOD_DAYS_SETTING: "7", HOME_BUCKETS_SETTING: "500"}):
+        Warehouse(spark, str(tmp_path)).load(frame(spark, "sensor_readings", SEED))
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.layout == Layout(days=7, buckets=500)
+    warehouse.reorganize(DAILY)
+    assert warehouse.layout == DAILY and air(warehouse) == expected_air(SEED)
+    assert warehouse.read(warehouse.partitions_of(warehouse.read())).count() == len(SEED)
+
+
+def test_the_catalog_table_is_pruned_by_day_and_home(warehouse):
+    day = at(DAY).date()
+    rows = warehouse.table((day, day), homes=[2])
+    assert rows_of(rows, "home_id", "ts", "air_salon") == expected_air(SEED[6:])
+    assert re.search(r"PartitionFilters: .*period_start.* >= 2025-01-02.*home_bucket", plan_of(rows))
+
+
+def test_refreshes_leave_other_buckets_unread(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/table", layout=Layout(days=1, buckets=64))
+    warehouse.load(frame(spark, "sensor_readings", SEED))
+    summary = DailySummary(spark, f"{tmp_path}/summary")
+    summary.build(warehouse.read())
+    # The other home's files are corrupted on purpose, so that reading them would fail.
+    for partition in warehouse.partitions_of(warehouse.read().where("home_id = 2")):
+        for file in Path(warehouse.data_location, partition.path).glob("*.parquet"):
+            file.write_bytes(b"corrupt")
+
+    summary.refresh(warehouse, frame(spark, "sensor_readings", [reading(30)]))
+    full_refresh(warehouse, frame(spark, "load_lines", [(1, 1, csv_line("2025-01-01"))]))
+    assert rows_of(summary.table.read().where("refreshed"), "readings") == [(3,)]
+    assert rows_of(warehouse.table(homes=[1]), "ts") == [(at(0),)]
 
 
 def test_reopening_keeps_rows_and_layout_and_serves_sql(spark, warehouse, tmp_path):
@@ -91,22 +125,36 @@ def test_a_job_that_fails_while_computing_changes_nothing(warehouse):
     assert air(warehouse) == expected_air(SEED)
 
 
-def test_a_replacement_cut_short_is_finished_on_reopening(spark, warehouse, tmp_path, monkeypatch):
-    write = StoredTable._write
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_replacement_cut_short_is_refused_by_readers_and_finished_by_writers(
+    spark, warehouse, tmp_path, monkeypatch, moves
+):
+    move, allowed = files.move, iter(range(moves))
 
-    def stop_after_clearing(placed, location, whole):
-        if location != warehouse.data_location:
-            return write(placed, location, whole)
-        for partition in warehouse.partitions_of(placed):
-            warehouse.read([]).write.parquet(partition.below(location), mode="overwrite")
-        raise InterruptedError
+    def stop_early(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
-    change = reading(0, air_salon=2)
+    changes = [reading(0, air_salon=2), reading(DAY, air_salon=3)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_write", staticmethod(stop_after_clearing))
-        upsert_readings(warehouse, frame(spark, "sensor_readings", [change]))
-    assert warehouse.read().count() < len(SEED)
-    assert air(Warehouse(spark, str(tmp_path))) == expected_air([change, *SEED[1:]])
+        patch.setattr(files, "move", stop_early)
+        upsert_readings(warehouse, frame(spark, "sensor_readings", changes))
+
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    reopened = Warehouse(spark, str(tmp_path))
+    for read in (reopened.read, reopened.table):
+        with pytest.raises(HalfReplacedError):
+            read()
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
+    upsert_readings(reopened, frame(spark, "sensor_readings", []))
+    assert air(reopened) == expected_air([*changes, SEED[1], *SEED[3:]])
+
+
+def test_reading_a_table_that_was_never_written_creates_nothing(spark, tmp_path):
+    assert StoredTable(spark, f"{tmp_path}/table", "home_id bigint").read().isEmpty()
+    assert Warehouse(spark, f"{tmp_path}/warehouse").table().isEmpty()
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_backfill_replaces_one_homes_day(spark, warehouse):
@@ -120,7 +168,8 @@ def test_a_refresh_takes_sound_files_whole_and_reports_the_others(spark, warehou
     sound = csv_line("2030-01-01 00:00", air_salon="7.5")
     lines = [(1, 1, sound), (2, 1, sound), (2, 5, sound.replace(" ", "T")), (3, 4, "1,2")]
     for _ in range(2):
-        refused = full_refresh(warehouse, frame(spark, "load_lines", lines))
+        loaded, refused = full_refresh(warehouse, frame(spark, "load_lines", lines))
+        assert loaded == 1
         assert rows_of(refused) == [(2, 2, 1, "repeated_key"), (3, 1, 4, "cell_count")]
         assert air(warehouse) == [(1, at("2030-01-01"), Decimal("7.5")), *expected_air(SEED[4:])]
 
@@ -158,9 +207,9 @@ def test_a_refreshed_summary_equals_a_fresh_one(spark, warehouse, tmp_path):
 
 def test_compaction_meets_its_target_size_and_repeats_no_line(spark, tmp_path):
     lines = [(1, f"p={n}/a.txt", line_no, "x" * 99) for n in range(30) for line_no in range(10)]
-    for target, files in ((10_000, 3), (10**6, 1)):
+    for target, file_count in ((10_000, 3), (10**6, 1)):
         zone = compact_raw_zone(frame(spark, "raw_lines", lines), str(tmp_path), target)
-        assert len(zone.inputFiles()) == files
+        assert len(zone.inputFiles()) == file_count
         assert rows_of(zone) == [(1, n, *line[1:]) for n, line in enumerate(sorted(lines), start=1)]
 
 

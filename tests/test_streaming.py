@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthline.errors import EmptyRawZoneError
 from hearthline.schema import SENDING_ORDER
-from hearthline.sources import tables
+from hearthline.sources import files, tables
 from hearthline.sources.stored_table import Layout
 from hearthline.sources.topic import FileTopic, from_kafka_records, to_kafka_records
 from hearthline.streaming import sql
@@ -20,6 +23,7 @@ from hearthline.streaming.live_readings import (
     LivePeakDays,
     LiveReadings,
 )
+from hearthline.streaming.logs import FOLD_BATCHES_SETTING
 from hearthline.streaming.room_monitors import HeatAlerts, SlidingAir
 from hearthline.streaming.routing import MessageRouter
 from hearthline.streaming.steps import query_roll_by_count
@@ -33,6 +37,7 @@ from tests.support import (
     payload,
     reading,
     rows_of,
+    session_settings,
     write_table,
 )
 
@@ -67,7 +72,8 @@ def test_batches_restarts_and_retries_do_not_change_the_result(
 
     def drain(kind):
         job = kind(spark, str(tmp_path / "job"), Layout(days=64, buckets=2))
-        return job.drain(table.stream(spark, str(tmp_path)))
+        with session_settings(spark, {FOLD_BATCHES_SETTING: "2"}):
+            return job.drain(table.stream(spark, str(tmp_path)))
 
     table, statement = JOBS[job_class]
     rows = pq.read_table(table.location(odd_folder)).to_pylist()
@@ -87,6 +93,43 @@ def test_batches_restarts_and_retries_do_not_change_the_result(
     assert_same_table(drain(job_class).toArrow(), expected)
 
 
+@pytest.mark.parametrize("job_class", [LiveReadings, LiveMonthlySummary, LivePeakDays, SlidingAir])
+def test_one_row_into_a_large_table_writes_only_a_few(spark, tmp_path, job_class):
+    def batch(minutes: range):
+        if job_class is SlidingAir:
+            return frame(spark, "sensor_readings", map(reading, minutes))
+        return frame(spark, "sensor_messages", [message(n, payload(n)) for n in minutes])
+
+    job = job_class(spark, str(tmp_path))
+    with session_settings(spark, {FOLD_BATCHES_SETTING: "1"}):
+        for batch_id in range(2):
+            job.apply_batch(batch(range(batch_id, 30_000, 15)), batch_id)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply_batch(batch(range(7, 8)), 2)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 7
+
+
+def test_a_fold_that_stops_before_its_note_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    write_note = files.write_note
+
+    def stop_at_the_fold(spark, location, content):
+        if location.endswith("folded.json"):
+            raise InterruptedError
+        write_note(spark, location, content)
+
+    job = SlidingAir(spark, str(tmp_path))
+    first, second = (frame(spark, "sensor_readings", [reading(minute)]) for minute in (0, 1))
+    with session_settings(spark, {FOLD_BATCHES_SETTING: "1"}):
+        job.apply_batch(first, 0)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "write_note", stop_at_the_fold)
+            job.apply_batch(second, 1)
+        assert rows_of(job.result(), "readings") == [(1,)] * 4
+        job.apply_batch(second, 1)
+    assert rows_of(job.result(), "readings") == [(2,)] * 4
+
+
 def test_a_silence_is_raised_by_other_homes_and_closed_by_its_own(spark, tmp_path):
     job = SilentHomes(spark, str(tmp_path))
     steps = [
@@ -137,10 +180,44 @@ def test_raw_files_roll_at_the_record_limit(spark, tmp_path):
     assert rows_of(rolled) == [(0, 250, 3, 100), (1, 50, 1, 50)]
 
 
-def test_a_file_topic_spreads_one_home_and_continues_its_offsets(spark, tmp_path):
+def test_a_running_landing_commits_new_messages_when_its_timer_fires(spark, tmp_path):
+    write_table(tmp_path, "sensor_messages", [message(0, "x")])
+    landing, seconds = Landing(spark, f"{tmp_path}/landing"), 4
+    query = landing.start(tables.MESSAGES.stream(spark, str(tmp_path)), timedelta(seconds=seconds))
+    try:
+        query.processAllAvailable()
+        # The timer fires at multiples of its interval. The file arrives well between two.
+        time.sleep(seconds - time.time() % seconds + 1)
+        write_table(tmp_path, "sensor_messages", [message(1, "y")], part=1)
+        due = (time.time() // seconds + 1) * seconds
+        query.processAllAvailable()
+        last = [batch for batch in query.recentProgress if batch.numInputRows][-1]
+    finally:
+        query.stop()
+    assert datetime.fromisoformat(last.timestamp).timestamp() >= due
+    assert rows_of(landing.read(), "payload") == [("x",), ("y",)]
+
+
+def test_a_landing_can_stop_after_one_batch_and_resume(spark, tmp_path):
+    for part in range(3):
+        write_table(tmp_path, "sensor_messages", [message(part, "x")], part)
+    landing = Landing(spark, f"{tmp_path}/landing")
+    stream = tables.MESSAGES.stream(spark, str(tmp_path), max_files=1)
+    landing.land_next_batch(stream)
+    assert landing.read().count() == 1
+    landing.drain(stream)
+    landing.land_next_batch(stream)
+    assert rows_of(landing.read(), "msg_offset") == [(0,), (1,), (2,)]
+
+
+def test_a_file_topic_spreads_one_home_and_continues_its_offsets(spark, tmp_path, monkeypatch):
     topic = FileTopic(spark, str(tmp_path), partitions=3)
     messages = spark.range(90).selectExpr("1L home_id", "1L upload_id", "id line_no", "'x' payload")
-    assert [topic.publish(messages) for _ in range(2)] == [90, 90]
+    with monkeypatch.context() as patch:
+        patch.delattr(FileTopic, "read")
+        assert [topic.publish(messages) for _ in range(2)] == [90, 90]
+    files.write_note(spark, f"{tmp_path}/_offsets.json", {})
+    assert topic.publish(messages) == 90
     for partition_no in range(3):
         offsets = rows_of(topic.read().where(f"partition_no = {partition_no}"), "msg_offset")
         assert offsets and offsets == [(offset,) for offset in range(len(offsets))]
