@@ -77,6 +77,15 @@ def fleet_tail_contrast(
     )
 
 
+def ranked_readings(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`office_differences`, each with the ``percent_rank`` of its excess within ``by``."""
+    differences, keys = office_differences(readings), [*by, "excess"]
+    counts = ranks.value_counts(differences, by, "excess", salts_in_use("ts"))
+    values = ranks.ranked(counts, by, "excess", ranks.COARSE if by else ranks.FINE)
+    lookup = values.select(*keys, SALT_MASK, ranks.percent_rank().alias("percent_rank"))
+    return join_salted(differences, lookup, keys, "ts")
+
+
 def thermal_percent_rank(readings: DataFrame) -> DataFrame:
     """Every reading's percent rank by heat excess, over the whole fleet and within its home.
 

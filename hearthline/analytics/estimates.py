@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.drying import HIGH_TAIL, LOW_TAIL, office_differences
@@ -18,36 +18,44 @@ from hearthline.sources.scratch import materialize
 
 PERCENTILES = (5, 20, 50, 90, 99)
 
-# A quantile's position is off by at most n divided by this.
-QUANTILE_ACCURACY = 2000
+# With sketches of this size, a quantile's position is off by less than 0.0003 n.
+QUANTILE_SKETCH_SIZE = 16_384
 # 2**14 registers count distinct values with a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# With this many counters, a frequency is off by at most 0.00011 n.
-FREQUENT_COUNTERS = 24_000
+# Sketches are merged in two levels, first those of this many tasks, so no task receives them all.
+TASKS_PER_MERGE = 512
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() div {TASKS_PER_MERGE} AS merge_group")
+
+
+def _estimated_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """For each group of doubles in ``value``, its ``value_count`` and its quantiles as ``cuts``."""
+    sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch")
+    parts = values.select("*", _merge_group()).groupBy(*keys, "merge_group")
+    merged = (
+        parts.agg(sketch, F.count("value").alias("value_count"))
+        .groupBy(*keys)
+        .agg(
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.sum("value_count").alias("value_count"),
+        )
+    )
+    cuts = F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares))).alias("cuts")
+    return merged.where("value_count > 0").select(*keys, "value_count", cuts)
 
 
 def approx_monthly_quantiles(
     readings: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of every measure per month over all homes; each is a real value."""
-    shares = ", ".join(f"{percentile / 100}d" for percentile in percentiles)
-    sketches = readings.groupBy(clock.month_no("ts").alias("month_no")).agg(
-        *(
-            F.expr(
-                f"""struct(
-                    count({name}) AS value_count,
-                    percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS cuts
-                ) AS {name}"""
-            )
-            for name in MEASURES
-        )
-    )
-    estimates = by_measure(sketches, ["month_no"]).select(
-        "*", F.posexplode("value.cuts").alias("place", "estimate")
-    )
+    dated = decimals_as_doubles(readings).withColumn("month_no", clock.month_no("ts"))
+    shares = [percentile / 100 for percentile in percentiles]
+    groups = _estimated_quantiles(by_measure(dated, ["month_no"]), ["month_no", "measure"], shares)
     percentile_no = F.lit(list(percentiles))[F.col("place")].cast("bigint")
-    return estimates.select(
-        "month_no", "measure", percentile_no.alias("percentile_no"), "value.value_count", "estimate"
+    return groups.select("*", F.posexplode("cuts").alias("place", "estimate")).select(
+        "month_no", "measure", percentile_no.alias("percentile_no"), "value_count", "estimate"
     )
 
 
@@ -58,9 +66,10 @@ def approx_unique_readings(messages: DataFrame) -> DataFrame:
     """
     sketched = {"unique_readings": F.xxhash64(*READING_KEY), "homes": F.col("home_id")}
     period = F.substring(clock.month_start("sent_at").cast("string"), 1, len("yyyy-MM"))
-    months = materialize(
+    parts = (
         valid_records(messages)
-        .groupBy(period.alias("period"))
+        .select("*", _merge_group())
+        .groupBy(period.alias("period"), "merge_group")
         .agg(
             F.count("*").alias("valid_messages"),
             *(
@@ -69,11 +78,12 @@ def approx_unique_readings(messages: DataFrame) -> DataFrame:
             ),
         )
     )
-    overall = months.agg(
-        F.lit("all").alias("period"),
+    merged = [
         F.coalesce(F.sum("valid_messages"), F.lit(0)).alias("valid_messages"),
         *(F.hll_union_agg(name).alias(name) for name in sketched),
-    )
+    ]
+    months = materialize(parts.groupBy("period").agg(*merged))
+    overall = months.agg(F.lit("all").alias("period"), *merged)
     estimates = {name: F.hll_sketch_estimate(name) for name in sketched}
     return months.unionByName(overall).withColumns(estimates)
 
@@ -86,9 +96,8 @@ def approx_tail_contrast(
     Given its cut-off, each tail is exact and includes ties. There are no rows without readings.
     """
     differences = office_differences(readings).withColumn("excess", F.col("excess").cast("double"))
-    estimate = F.percentile_approx("excess", [low, high], QUANTILE_ACCURACY)
-    (cutoffs,) = differences.agg(estimate).first()
-    low_cutoff, high_cutoff = (F.lit(cutoff) for cutoff in cutoffs or (0.0, 0.0))
+    found = _estimated_quantiles(differences.selectExpr("excess AS value"), [], [low, high]).first()
+    low_cutoff, high_cutoff = map(F.lit, found.cuts if found else (0.0, 0.0))
     tails = F.stack(
         F.lit(2),
         *(F.lit("low"), low_cutoff, F.col("excess") <= low_cutoff),
@@ -105,42 +114,16 @@ def approx_tail_contrast(
     )
 
 
-def approx_frequent_values(
-    readings: DataFrame, count: int = 10, counters: int = FREQUENT_COUNTERS
-) -> DataFrame:
+def approx_frequent_values(readings: DataFrame, count: int = 10) -> DataFrame:
     """Each measure's ``count`` most common values, which betray stuck and saturated probes.
 
-    Where nearly all values differ, a sketch can drop all of its counters and come up short.
-    Such a measure is counted exactly instead.
+    Probes show few different values, so each task counts its own and the counts are shuffled by
+    value. That is exact, and unlike merging sketches it spreads over all tasks.
     """
-    readings = decimals_as_doubles(readings)
-    # The sketch takes null for a value, so it is asked for one more.
-    sketches = readings.selectExpr(
-        *(
-            f"""struct(
-                count({name}) AS value_count,
-                approx_top_k({name}, {count + 1}, {counters}) AS top
-            ) AS {name}"""
-            for name in MEASURES
-        )
-    )
-    lists = materialize(
-        by_measure(sketches, []).selectExpr(
-            "measure", "value.value_count", "filter(value.top, top -> top.item IS NOT NULL) AS top"
-        )
-    )
-    listed_rows = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    is_short = (F.size("top") < count) & (listed_rows != F.col("value_count"))
-    candidates = lists.where(~is_short).select(
-        "measure", "value_count", F.inline("top").alias("value", "rows")
-    )
-    short = [row.measure for row in lists.where(is_short).select("measure").collect()]
-    if short:
-        exact = ranks.value_counts(by_measure(readings, [], short), ["measure"], "value")
-        candidates = candidates.unionByName(exact.join(F.broadcast(lists.drop("top")), "measure"))
-
-    order = [F.desc("rows"), "value"]
-    return ranks.top_rows(candidates, ["measure"], order, count, "frequency_rank").selectExpr(
+    counts = ranks.value_counts(by_measure(readings, []), ["measure"], "value")
+    sizes = counts.groupBy("measure").agg(F.sum("rows").alias("value_count"))
+    top = ranks.top_rows(counts, ["measure"], [F.desc("rows"), "value"], count, "frequency_rank")
+    return top.join(sizes, "measure").selectExpr(
         "measure",
         "frequency_rank",
         "value_count",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
-from hearthline.operators import ranks
+from hearthline.operators import moments, ranks
 from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
 from hearthline.operators.reshape import having
 from hearthline.sources import tables
@@ -55,20 +55,19 @@ def thermal_lag(readings: DataFrame, max_lag_hours: int = 12, min_pairs: int = 2
     the lag of highest correlation, the home's thermal inertia. The windows see one row per
     hour, however fast a home logs.
     """
-    hourly = readings.groupBy("home_id", clock.period_no("ts", clock.HOUR).alias("hour")).agg(
-        stats.to_float(F.avg("temperature_exterieur")).alias("outdoor"),
-        stats.to_float(F.avg("temperature_salon")).alias("indoor"),
+    hourly = readings.groupBy("home_id", clock.period_no("ts", clock.HOUR).alias("ts")).agg(
+        F.avg("temperature_exterieur").alias("x"), F.avg("temperature_salon").alias("y")
     )
-    hours_ahead = Window.partitionBy("home_id").orderBy("hour").rangeBetween(0, max_lag_hours)
+    hours_ahead = Window.partitionBy("home_id").orderBy("ts").rangeBetween(0, max_lag_hours)
+    pairs = (
+        hourly.withColumn("ahead", F.collect_list(F.struct("ts", "y")).over(hours_ahead))
+        .select("home_id", "ts", "x", F.explode("ahead").alias("later"))
+        .selectExpr("home_id", "later.ts - ts AS lag_hours", "ts", "x", "later.y")
+    )
+    keys = ["home_id", "lag_hours"]
     lags = (
-        hourly.withColumn("ahead", F.collect_list(F.struct("hour", "indoor")).over(hours_ahead))
-        .select("home_id", "hour", "outdoor", F.explode("ahead").alias("later"))
-        .where("outdoor IS NOT NULL AND later.indoor IS NOT NULL")
-        .groupBy("home_id", F.expr("later.hour - hour").alias("lag_hours"))
-        .agg(
-            F.count("*").alias("pairs"),
-            stats.correlation(F.col("outdoor"), F.col("later.indoor")).alias("correlation"),
-        )
+        moments.moments_of(pairs, keys)
+        .select(*keys, "moments.pairs", moments.correlation().alias("correlation"))
         .where(F.col("pairs") >= min_pairs)
     )
     strength = F.round("correlation", _TIE_PLACES).desc_nulls_last()
@@ -82,20 +81,17 @@ def fit_heat_loss(readings: DataFrame) -> DataFrame:
     The steeper the slope, the more the room follows the weather. There is no line if the outdoor
     temperature is constant.
     """
-    outdoor, indoor = stats.to_float("temperature_exterieur"), stats.to_float("temperature_salon")
-    slope = F.when(
-        stats.varies(outdoor),
-        F.when(stats.varies(indoor), F.regr_slope(indoor, outdoor)).otherwise(0.0),
+    pairs = _night_readings(readings).selectExpr(
+        "home_id", "ts", "temperature_exterieur AS x", "temperature_salon AS y"
     )
-    return (
-        _night_readings(readings)
-        .groupBy("home_id")
-        .agg(
-            F.count("*").alias("readings"),
-            (F.avg(indoor) - slope * F.avg(outdoor)).alias("intercept"),
-            slope.alias("slope"),
-            F.pow(stats.correlation(outdoor, indoor), 2).alias("r_squared"),
-        )
+    rise = F.when(moments.varies("y"), F.col("moments.covariance")).otherwise(0.0)
+    slope = F.when(moments.varies("x"), rise / F.col("moments.x.variance"))
+    return moments.moments_of(pairs, ["home_id"]).select(
+        "home_id",
+        F.col("moments.pairs").alias("readings"),
+        (F.col("moments.y.mean") - slope * F.col("moments.x.mean")).alias("intercept"),
+        slope.alias("slope"),
+        F.pow(moments.correlation(), 2).alias("r_squared"),
     )
 
 

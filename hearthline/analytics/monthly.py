@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, stats
+from hearthline.operators import moments
 from hearthline.sources import tables
 
 PER_HOME = ("home_id",)
@@ -26,6 +27,7 @@ SUMMARY_PLACES = {
     "humidity_bureau": 2,
     "air_salon": 0,
 }
+VENTILATION_MEASURES = ("air_salon", "humidity_salon")
 CORRELATION_PLACES = 3
 
 
@@ -38,9 +40,22 @@ def _means(places: Mapping[str, int]) -> list[Column]:
     return [stats.rounded_mean(name, places[name]).alias(f"avg_{name}") for name in places]
 
 
-def _correlation(first: str = "air_salon", second: str = "humidity_salon") -> Column:
-    exact = stats.correlation(stats.to_float(first), stats.to_float(second))
-    return F.round(exact, CORRELATION_PLACES).alias("correlation")
+def _moments(measures: tuple[str, str] = VENTILATION_MEASURES) -> Column:
+    return moments.pair_moments(*map(moments.observation, measures))
+
+
+def _with_correlation(
+    months: DataFrame,
+    readings: DataFrame,
+    by: Sequence[str],
+    measures: tuple[str, str] = VENTILATION_MEASURES,
+) -> DataFrame:
+    """``months`` with the rounded ``correlation`` in place of their ``moments``."""
+    keys = [*by, "month_no"]
+    pairs = readings.select(*by, clock.month_no("ts"), "ts", *measures).toDF(*keys, "ts", "x", "y")
+    rounded = F.round(moments.correlation(), CORRELATION_PLACES)
+    sharp = moments.sharpened(months, pairs, keys)
+    return sharp.withColumn("moments", rounded).withColumnRenamed("moments", "correlation")
 
 
 def _night_difference() -> Column:
@@ -62,13 +77,14 @@ def monthly_summary(
 def monthly_correlation(
     readings: DataFrame,
     by: Sequence[str] = PER_HOME,
-    measures: tuple[str, str] = ("air_salon", "humidity_salon"),
+    measures: tuple[str, str] = VENTILATION_MEASURES,
 ) -> DataFrame:
     """The monthly correlation of two measures. Air and humidity rise together in a shut room.
 
     It is null with fewer than two readings, or when a probe is stuck on one value.
     """
-    return by_month(readings, by).agg(_correlation(*measures))
+    months = by_month(readings, by).agg(_moments(measures))
+    return _with_correlation(months, readings, by, measures)
 
 
 def night_differential(
@@ -98,23 +114,44 @@ def hours_above_threshold(
     return by_month(hot, by).agg(hours.alias("hours_above"))
 
 
-def monthly_figures(readings: DataFrame, by: Sequence[str] = PER_HOME) -> DataFrame:
-    """All four monthly analytics from one scan, with ``readings`` and ``night_readings``."""
-    return by_month(readings, by).agg(
-        F.count("*").alias("readings"),
+def daily_totals(readings: DataFrame) -> DataFrame:
+    """All that the monthly figures and the peak days need of each home's day, from one scan."""
+    values = {name: F.col(name) for name in SUMMARY_PLACES}
+    values["night_difference"] = F.when(climate.is_night(), climate.warmth_kept())
+    return readings.groupBy("home_id", clock.date_of("ts").alias("reading_date")).agg(
+        *(F.sum(value).alias(f"{name}_sum") for name, value in values.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in values.items()),
         F.count_if(climate.is_night()).alias("night_readings"),
-        *_means(SUMMARY_PLACES),
-        _correlation(),
-        _night_difference(),
+        F.max("air_salon").alias("peak"),
         _hours_above(),
+        _moments(),
     )
 
 
+def monthly_figures(days: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each home's four monthly analytics and ``night_readings``, from its :func:`daily_totals`."""
+    means = [
+        stats.rounded_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), places).alias(f"avg_{name}")
+        for name, places in (SUMMARY_PLACES | {"night_difference": 2}).items()
+    ]
+    totals = [F.sum(name).alias(name) for name in ("night_readings", "hours_above")]
+    months = days.groupBy("home_id", clock.month_no("reading_date").alias("month_no"))
+    figures = months.agg(*means, *totals, moments.merged_moments())
+    return _with_correlation(figures, readings, PER_HOME)
+
+
 def fleet_monthly_overview(readings: DataFrame) -> DataFrame:
     """The four monthly analytics side by side with all homes pooled, and the number of homes."""
     # Counted apart, or the distinct count would shuffle every other partial sum once per home.
     homes = by_month(readings, ()).agg(F.count_distinct("home_id").alias("homes"))
-    return homes.join(monthly_figures(readings, ()).drop("night_readings"), "month_no")
+    figures = by_month(readings, ()).agg(
+        F.count("*").alias("readings"),
+        *_means(SUMMARY_PLACES),
+        _moments(),
+        _night_difference(),
+        _hours_above(),
+    )
+    return homes.join(_with_correlation(figures, readings, ()), "month_no")
 
 
 def year_over_year(readings: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.drying import tail_contrast
-from hearthline.analytics.monthly import CORRELATION_PLACES, SUMMARY_PLACES, monthly_figures
-from hearthline.analytics.peaks import peak_days
-from hearthline.functions import numbers
+from hearthline.analytics.monthly import (
+    CORRELATION_PLACES,
+    SUMMARY_PLACES,
+    daily_totals,
+    monthly_figures,
+)
+from hearthline.analytics.peaks import highest_days
+from hearthline.functions import numbers, stats
 from hearthline.sources import files, tables
 from hearthline.sources.scratch import materialize, new_workspace
 
@@ -83,8 +88,11 @@ def _result(section_no: int, position: Column, period: Column, *values: str) ->
 def report_values(readings: DataFrame) -> DataFrame:
     """The result rows of all six sections: the line's key, its ``period`` and up to five values.
 
-    The four monthly sections share one scan.
+    The readings are scanned twice: for the totals of each day, and for the tails.
     """
+    days = materialize(daily_totals(readings))
+    warmth = stats.rounded_ratio(F.col("temperature_salon_sum"), F.col("temperature_salon_count"))
+    peak_days = highest_days(days.withColumn("avg_temperature", warmth), ["home_id"])
     month = F.col("month_no")
     monthly = F.array(
         _result(1, month, month, *(f"avg_{name}" for name in SUMMARY_PLACES)),
@@ -95,11 +103,11 @@ def report_values(readings: DataFrame) -> DataFrame:
     tails = _result(_TAIL_SECTION, F.lit(1), F.lit(None), "low_tail_avg", "high_tail_avg")
     peaks = _result(6, F.col("peak_rank"), F.col("reading_date"), "peak", "avg_temperature")
     results = (
-        monthly_figures(readings)
+        monthly_figures(days, readings)
         .select("home_id", F.explode(monthly).alias("result"))
         .where("result IS NOT NULL")
         .union(tail_contrast(readings).select("home_id", tails))
-        .union(peak_days(readings).select("home_id", peaks))
+        .union(peak_days.select("home_id", peaks))
         .select("home_id", "result.*")
     )
     line_no = F.row_number().over(Window.partitionBy("home_id", "section_no").orderBy("position"))

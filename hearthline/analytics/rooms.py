@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics.monthly import by_month
 from hearthline.functions import climate, clock, stats
-from hearthline.operators.moments import column_pairs
+from hearthline.operators import moments
 from hearthline.operators.reshape import having
-from hearthline.schema import INDOOR_ROOMS, MEASURES
+from hearthline.schema import INDOOR_ROOMS, MEASURES, READING_KEY
 from hearthline.sources import tables
 
 
@@ -80,14 +81,21 @@ def correlation_matrix(readings: DataFrame) -> DataFrame:
 
     Near 1 or -1 between rooms hints at a redundant or miswired probe.
     """
-    x, y = F.col("x"), F.col("y")
-    return column_pairs(
-        readings,
-        ["home_id"],
-        combinations(sorted(MEASURES), 2),
-        F.count(x + y).alias("pairs"),
-        stats.correlation(x, y).alias("correlation"),
-    ).withColumnsRenamed({"x_name": "measure_a", "y_name": "measure_b"})
+    names, keys = sorted(MEASURES), ["home_id", "x_at", "y_at"]
+
+    def paired(value: Callable[[str], Column]) -> DataFrame:
+        places = combinations(range(len(names)), 2)
+        return moments.column_pairs(readings, READING_KEY, list(map(value, names)), places)
+
+    groups = paired(moments.observation).groupBy(*keys)
+    quick = groups.agg(moments.pair_moments(F.col("x"), F.col("y")))
+    return moments.sharpened(quick, paired(F.col), keys).select(
+        "home_id",
+        F.lit(names)[F.col("x_at")].alias("measure_a"),
+        F.lit(names)[F.col("y_at")].alias("measure_b"),
+        "moments.pairs",
+        moments.correlation().alias("correlation"),
+    )
 
 
 def query_weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:

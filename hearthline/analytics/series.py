@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from hearthline.operators.reshape import computed_once
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
 
+SMOOTHING_REACH = timedelta(minutes=30)
+
 # One digit short of the widest decimal, so that a difference of two sums keeps all its places.
 _SUM_TYPE = "decimal(37,18)"
 
@@ -28,17 +31,21 @@ def _interpolated(slot: Column, nearby: Column, measure_no: Column, max_fill: in
 
 
 def resample_and_fill(
-    readings: DataFrame, step: timedelta = climate.CADENCE, max_fill: int = 4
+    readings: DataFrame,
+    step: timedelta = climate.CADENCE,
+    max_fill: int = 4,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Each home's mean measures per clock slot of length ``step``, with short dropouts filled.
 
     Up to ``max_fill`` empty slots between two that have readings get a row. A measure that
     lacks a value for up to ``max_fill`` slots is interpolated linearly. Nothing is extrapolated.
-    The window sees one row per slot of a day, however fast a home logs.
+    The columns named in ``totals`` are added up per slot, as the readings are counted. The window
+    sees one row per slot of a day, however fast a home logs.
     """
     means = F.array(*(F.avg(F.col(name).cast("double")) for name in MEASURES))
     slots = readings.groupBy("home_id", clock.period_no("ts", step).alias("slot")).agg(
-        F.count("*").alias("readings"), means.alias("means")
+        F.count("*").alias("readings"), means.alias("means"), *(F.sum(n).alias(n) for n in totals)
     )
 
     slot, reach = F.col("slot"), step * (max_fill + 1)
@@ -64,12 +71,12 @@ def resample_and_fill(
     return computed_once(grid, values=F.transform("means", filled)).select(
         "home_id",
         clock.period_start("target", step).alias("slot_start"),
-        F.when(F.col("target") == slot, F.col("readings")).otherwise(0).alias("readings"),
+        *(F.expr(f"if(target = slot, {name}, 0) AS {name}") for name in ("readings", *totals)),
         *(F.get("values", at).alias(name) for at, name in enumerate(MEASURES)),
     )
 
 
-def smooth_readings(readings: DataFrame, reach: timedelta = timedelta(minutes=30)) -> DataFrame:
+def smooth_readings(readings: DataFrame, reach: timedelta = SMOOTHING_REACH) -> DataFrame:
     """Every measure as its mean from ``reach`` before a reading to ``reach`` after, inclusive.
 
     Spark adds up a sliding frame anew for every row, which is quadratic for a fast logger. The
@@ -101,6 +108,16 @@ def smooth_readings(readings: DataFrame, reach: timedelta = timedelta(minutes=30
     )
 
 
+def smooth_slots(slots: DataFrame, reach: timedelta = SMOOTHING_REACH) -> DataFrame:
+    """The same for the result of :func:`resample_and_fill`, whose windows hold only a few rows."""
+    seconds = reach // clock.SECOND
+    in_order = Window.partitionBy("home_id", CHUNK).orderBy("at")
+    means = {name: F.avg(name).over(in_order.rangeBetween(-seconds, seconds)) for name in MEASURES}
+    times = {"ts": F.col("slot_start"), "at": clock.period_no("slot_start", clock.SECOND)}
+    smoothed = with_halo(slots.withColumns(times), reach, reach).withColumns(means)
+    return smoothed.where(IS_OWN).select(*slots.columns)
+
+
 def query_resample_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home on the 15-minute grid, with dropouts of up to an hour filled."""
     return resample_and_fill(tables.READINGS.read(spark, data_dir))

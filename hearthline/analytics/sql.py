@@ -256,10 +256,12 @@ FROM figures WINDOW peers AS (PARTITION BY month_start)"""
 
 THERMAL_LAG_SQL = f"""
 WITH hourly AS (
-    SELECT home_id, date_trunc('hour', ts) AS hour_start,
-           round(avg(temperature_exterieur), 11) AS outdoor,
-           round(avg(temperature_salon), 11) AS indoor
-    FROM sensor_readings GROUP BY 1, 2
+    SELECT home_id, date_trunc('hour', ts) AS hour_start, avg(x) AS outdoor, avg(y) AS indoor
+    FROM (
+        SELECT *, temperature_exterieur - min(temperature_exterieur) OVER home AS x,
+               temperature_salon - min(temperature_salon) OVER home AS y
+        FROM sensor_readings WINDOW home AS (PARTITION BY home_id)
+    ) GROUP BY 1, 2
 ), lags AS (
     SELECT a.home_id, date_diff('hour', a.hour_start, b.hour_start) AS lag_hours,
            count(a.outdoor + b.indoor) AS pairs,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics import drying, monthly, peaks, report
 from hearthline.functions import climate, clock, stats
-from hearthline.operators import ranks
+from hearthline.operators import moments, ranks
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
@@ -70,8 +70,8 @@ def query_column_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ranked reading adds to its home's low and high tail; null if it is not in it."""
-    ranked = drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir))
-    rank, gap = F.col("home_percent_rank"), F.col("humidity_difference")
+    ranked = drying.ranked_readings(tables.READINGS.read(spark, data_dir), ["home_id"])
+    rank, gap = F.col("percent_rank"), F.col("gap")
     return _per_reading(
         ranked,
         F.when(rank <= drying.LOW_TAIL, gap).alias("low_tail_gap"),
@@ -81,8 +81,13 @@ def query_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's percent rank by office heat excess in one ranking of the whole table."""
-    ranked = drying.thermal_percent_rank(tables.READINGS.read(spark, data_dir))
-    return ranked.drop("home_percent_rank")
+    return drying.ranked_readings(tables.READINGS.read(spark, data_dir), []).selectExpr(
+        "home_id",
+        "ts",
+        "double(excess) AS temperature_difference",
+        "double(gap) AS humidity_difference",
+        "percent_rank AS fleet_percent_rank",
+    )
 
 
 def query_derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +136,10 @@ def query_agg_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_agg_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's all-time correlation of living-room air and humidity, unrounded."""
-    correlation = stats.correlation(stats.to_float("air_salon"), stats.to_float("humidity_salon"))
-    return _per_home(tables.READINGS.read(spark, data_dir), correlation.alias("correlation"))
+    readings = tables.READINGS.read(spark, data_dir)
+    pairs = readings.selectExpr("home_id", "ts", "air_salon AS x", "humidity_salon AS y")
+    homes = moments.moments_of(pairs, ["home_id"])
+    return homes.select("home_id", moments.correlation().alias("correlation"))
 
 
 def query_conditional_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 
 def to_float(value: Column | str) -> Column:
-    """A measure as a double, for statistics and models; right to 11 decimal places.
+    """A measure as a double, right to its last bit or two.
 
-    The JVM converts a decimal of more digits by printing and parsing it, which would take
-    most of the time of a scan.
+    The JVM converts a decimal of many digits by printing and parsing it, which would take most of
+    the time of a scan. Its first 11 places and the rest each have few enough.
     """
-    return F.round(value, 11).cast("double")
+    value = F.col(value) if isinstance(value, str) else value
+    head = F.round(value, 11)
+    return head.cast("double") + (value - head).cast("double")
 
 
 def mean(value: Column | str) -> Column:
@@ -49,14 +51,3 @@ def varies(value: Column | str) -> Column:
     A variance cannot tell: merging partial aggregates leaves rounding noise in it.
     """
     return F.min(value) < F.max(value)
-
-
-def correlation(x: Column, y: Column) -> Column:
-    """Pearson's correlation over the rows with both doubles; null if either side is constant.
-
-    The built-in ``corr`` raises an error on a constant side in ANSI mode.
-    """
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return F.when(varies(x) & varies(y), bounded)

@@ -1,119 +1,89 @@
 """Each home's undisturbed living-room air level, found by sigma clipping.
 
-Values far from the mean are dropped, and the mean is taken again, until nothing more goes. The
-work is done on counts per distinct value. Once a home has few enough of those, which is nearly
-always from the start, one task finishes it in exact integers; until then Spark clips it in
-passes of its own.
+Values far from the mean are dropped, and the mean is taken again, until nothing more goes. Each
+round is one pass over the counts per distinct value, for all homes that are not yet settled.
+Values are measured from a decimal pivot near their mean, so no digit is lost to their size.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections import deque
-from collections.abc import Sequence
-from decimal import Decimal
-from fractions import Fraction
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions import stats
-from hearthline.operators.joins import join_salted
+from hearthline.operators.joins import SALT_MASK, join_salted, salts_in_use
 from hearthline.operators.ranks import value_counts
 from hearthline.operators.reshape import having
-from hearthline.operators.workers import ship_with_tasks
+from hearthline.schema import MEASURE_TYPE
 from hearthline.sources import tables
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import as_table
 
-ship_with_tasks(__name__)
+# A value exactly on the limit stays. This much beyond it is still rounding noise.
+_TIE_TOLERANCE = 1e-12
+# A pivot further than this many deviations from the mean blurs them. The round is then repeated.
+_FURTHEST_PIVOT = 10
 
-MAX_VALUES_IN_TASK = 200_000
 
-_UNITS = 10**18
-_OUTCOME = {"rounds": "bigint", "kept": "bigint", "baseline": "double", "spread": "double"}
+def _clip_once(counts: DataFrame, homes: DataFrame, deviations: float) -> DataFrame:
+    """Measure what ``homes`` still keep, and describe their next round in the same columns.
 
-
-def _clip(
-    values: Sequence[Decimal], counts: Sequence[int], deviations: Fraction
-) -> tuple[int, int, float, float]:
-    """Clip ascending values to the end. Exact, as an outlier can lie precisely on the limit."""
-    ratios = (value.as_integer_ratio() for value in values)
-    kept = deque((top * _UNITS // bottom, int(n)) for (top, bottom), n in zip(ratios, counts))
-    size, total, squares = (sum(n * value**power for value, n in kept) for power in range(3))
-    for rounds in itertools.count():
-        scatter = size * squares - total**2
-        limit, dropped = deviations**2 * scatter, []
-        while (size * kept[0][0] - total) ** 2 > limit:
-            dropped.append(kept.popleft())
-        while (size * kept[-1][0] - total) ** 2 > limit:
-            dropped.append(kept.pop())
-        if not dropped:
-            return rounds, size, total / (size * _UNITS), math.sqrt(scatter) / (size * _UNITS)
-        for value, n in dropped:
-            size, total, squares = size - n, total - n * value, squares - n * value**2
-
-
-def _clip_in_tasks(counts: DataFrame, deviations: float, rounds_done: int) -> DataFrame:
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items()))
-    def clip(values: pd.Series, rows: pd.Series) -> pd.DataFrame:
-        outcomes = [_clip(*home, Fraction(deviations)) for home in zip(values, rows)]
-        return pd.DataFrame(outcomes, columns=list(_OUTCOME))
-
-    ascending = F.sort_array(F.collect_list(F.struct("air_salon", "rows"))).alias("counts")
-    homes = counts.groupBy("home_id").agg(ascending)
-    outcomes = homes.select("home_id", clip("counts.air_salon", "counts.rows").alias("outcome"))
-    all_rounds = F.col("rounds") + rounds_done
-    return outcomes.select("home_id", "outcome.*").withColumn("rounds", all_rounds)
-
-
-def _moments(counts: DataFrame) -> DataFrame:
-    value = stats.to_float("air_salon")
-    mean = F.sum(F.col("rows") * value) / F.sum("rows")
-    mean_square = F.sum(F.col("rows") * value * value) / F.sum("rows")
-    return counts.groupBy("home_id").agg(
-        F.count("*").alias("distinct_values"),
+    A home keeps the values from ``lowest`` to ``highest`` whose offset from ``old_pivot`` is
+    within ``reach`` of ``shift``. They are measured from ``pivot``.
+    """
+    kept = join_salted(counts, homes, ["home_id"], "air_salon", "inner").where(
+        "air_salon BETWEEN lowest AND highest AND abs(double(air_salon - old_pivot) - shift) <= reach"
+    )
+    sums = kept.withColumn("offset", F.expr("double(air_salon - pivot)")).groupBy("home_id").agg(
+        *(F.any_value(name).alias(name) for name in ("total", "rounds", "pivot")),
+        salts_in_use("air_salon"),
         F.sum("rows").alias("kept"),
-        mean.alias("baseline"),
-        F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0))).alias("spread"),
         F.min("air_salon").alias("lowest"),
         F.max("air_salon").alias("highest"),
+        F.expr("sum(rows * offset) / sum(rows) AS shift"),
+        F.expr("sum(rows * offset * offset) / sum(rows) AS mean_square"),
+    )
+    furthest = "greatest(shift - double(lowest - pivot), double(highest - pivot) - shift)"
+    mean = "pivot + cast(shift AS decimal(31, 18))"
+    return sums.selectExpr(
+        *("home_id", "total", "kept", "lowest", "highest", "shift", SALT_MASK),
+        "sqrt(greatest(mean_square - shift * shift, 0d)) AS spread",
+        f"abs(shift) <= {_FURTHEST_PIVOT} * spread AS is_sharp",
+        f"if(is_sharp, {deviations * (1 + _TIE_TOLERANCE)}d * spread, double('inf')) AS reach",
+        f"is_sharp AND {furthest} <= reach AS is_settled",
+        "rounds + int(is_sharp AND NOT is_settled) AS rounds",
+        "pivot AS old_pivot",
+        f"cast(greatest(lowest, least(highest, {mean})) AS {MEASURE_TYPE}) AS pivot",
     )
 
 
-def clipped_air_baseline(
-    readings: DataFrame, deviations: float = 3, max_values: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def clipped_air_baseline(readings: DataFrame, deviations: float = 3) -> DataFrame:
     """The mean and spread of each home's air once gatherings and spikes are clipped away.
 
     A value goes if it is strictly more than ``deviations``, at least 1, standard deviations from
     the mean. ``rounds`` counts the times that something went.
     """
-
-    def is_within(value: str) -> Column:
-        return F.abs(stats.to_float(value) - F.col("baseline")) <= deviations * F.col("spread")
-
     counts = value_counts(having(readings, "air_salon"), ["home_id"], "air_salon")
-    totals = counts.groupBy("home_id").agg(F.sum("rows").alias("total"))
-    finished = []
-    for rounds in itertools.count():
-        large = materialize(_moments(counts).where(F.col("distinct_values") > max_values))
-        if large.isEmpty():
-            finished.append(_clip_in_tasks(counts, deviations, rounds))
-            break
-        judged = join_salted(counts, large, ["home_id"], "air_salon")
-        is_settled = is_within("lowest") & is_within("highest")
-        finished.append(_clip_in_tasks(judged.where("kept IS NULL"), deviations, rounds))
-        settled = large.where(is_settled).withColumn("rounds", F.lit(rounds))
-        finished.append(settled.select("home_id", *_OUTCOME))
-        survivors = judged.where(~is_settled & is_within("air_salon"))
-        counts = materialize(survivors.select(counts.columns))
-
-    outcomes = reduce(DataFrame.union, finished).join(totals, "home_id")
-    return outcomes.selectExpr(
-        "home_id", "rounds", "kept", "total - kept AS dropped", "baseline", "spread"
+    homes = counts.groupBy("home_id").agg(
+        F.sum("rows").alias("total"),
+        F.min("air_salon").alias("lowest"),
+        F.max("air_salon").alias("highest"),
+        salts_in_use("air_salon"),
+    )
+    start = ("0L AS rounds", "0d AS shift", "double('inf') AS reach")
+    homes = as_table(homes.selectExpr("*", *start, "lowest AS old_pivot", "lowest AS pivot"), "homes")
+    settled = []
+    while not settled or not homes.isEmpty():
+        measured = as_table(_clip_once(counts, homes, deviations), "homes")
+        settled.append(measured.where("is_settled"))
+        homes = measured.where("NOT is_settled")
+    return reduce(DataFrame.union, settled).selectExpr(
+        "home_id",
+        "rounds",
+        "kept",
+        "total - kept AS dropped",
+        "double(old_pivot) + shift AS baseline",
+        "spread",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import stats
 from hearthline.operators.joins import join_salted
-from hearthline.operators.moments import column_pairs
+from hearthline.operators.moments import centred, column_pairs
 from hearthline.operators.reshape import computed_once, having
 from hearthline.operators.workers import ship_with_tasks
 from hearthline.schema import MEASURES, READING_KEY
@@ -39,26 +39,25 @@ def _whitening(covariances: np.ndarray, ridge: float) -> np.ndarray:
     return whitening[:, *np.tril_indices(size)]
 
 
-def home_patterns(complete: DataFrame, min_readings: int, ridge: float) -> DataFrame:
+def home_patterns(values: DataFrame, min_readings: int, ridge: float) -> DataFrame:
     """The ``means`` and the ``whitening`` of every home with enough complete readings."""
 
     @F.pandas_udf("array<double>")
     def whitening(covariances: pd.Series) -> pd.Series:
         return pd.Series(list(_whitening(np.stack(covariances), ridge)))
 
-    moments = column_pairs(
-        complete,
-        ["home_id"],
-        combinations_with_replacement(_ORDER, 2),
+    places = combinations_with_replacement(range(len(_ORDER)), 2)
+    pairs = column_pairs(values, ["home_id"], list(map(F.col, _ORDER)), places)
+    moments = pairs.groupBy("home_id", "x_at", "y_at").agg(
         F.count("*").alias("readings"),
         F.avg("x").alias("mean"),
-        F.when(stats.varies("x"), F.covar_pop("x", "y")).otherwise(0.0).alias("covariance"),
+        F.covar_pop("x", "y").alias("covariance"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("x_name", "y_name", "mean", "covariance")))
+    in_order = F.sort_array(F.collect_list(F.struct("x_at", "y_at", "mean", "covariance")))
     homes = moments.where(F.col("readings") >= min_readings).groupBy("home_id")
     return homes.agg(in_order.alias("moments")).select(
         "home_id",
-        F.expr("filter(moments, pair -> pair.x_name = pair.y_name).mean AS means"),
+        F.expr("filter(moments, pair -> pair.x_at = pair.y_at).mean AS means"),
         whitening("moments.covariance").alias("whitening"),
     )
 
@@ -70,11 +69,12 @@ def anomalous_readings(
 
     The distance is taken in the home's standardised measures, under its correlation matrix with
     ``ridge`` added to the diagonal, so that two probes that copy each other do no harm.
+    Measures are centred in decimal first, so neither their size nor their scale matters.
     """
-    complete = having(readings, *MEASURES)
+    complete = centred(having(readings, *MEASURES), ["home_id"], MEASURES)
     values = complete.select(*READING_KEY, *(stats.to_float(name).alias(name) for name in _ORDER))
-    patterns = home_patterns(complete, min_readings, ridge)
-    centred = join_salted(values, patterns, ["home_id"], "ts").withColumns(
+    patterns = home_patterns(values, min_readings, ridge)
+    deviations = join_salted(values, patterns, ["home_id"], "ts").withColumns(
         {name: F.col(name) - F.get("means", at) for at, name in enumerate(_ORDER)}
     )
 
@@ -86,8 +86,8 @@ def anomalous_readings(
     parts = {"part_1": range(0, 7), "part_2": range(7, 10), "part_3": range(10, 12)}
     for part, rows in parts.items():
         squares = " + ".join(f"pow({component(row)}, 2)" for row in rows)
-        centred = computed_once(centred, **{part: F.expr(squares)})
-    scored = centred.select(*READING_KEY, F.expr(" + ".join(parts)).alias("score"))
+        deviations = computed_once(deviations, **{part: F.expr(squares)})
+    scored = deviations.select(*READING_KEY, F.expr(" + ".join(parts)).alias("score"))
     return scored.where(F.col("score") > limit)
 
 

@@ -1,10 +1,10 @@
 """Each home's timeline as spells of being away, asleep, at home or crowded.
 
-A hidden Markov model reads the quarter hours of a day. It observes the air of every indoor
-room and the heat of the office, each relative to what is usual in that home, so one model serves
-all homes. Rules of thumb label the first pass and give the states their meaning; Viterbi
-training then learns how each state looks, when it occurs and how long it lasts. Tasks decode
-their days and return sums of a fixed size, which Spark adds up.
+A hidden Markov model reads the quarter hours of a day. It observes the air and the temperature of
+every indoor room, each relative to what is usual in that home, so one model serves all homes.
+Rules of thumb label the first pass and give the states their meaning. Viterbi training then learns
+how each state looks, when it occurs and how long it lasts, until the labels stop changing. Tasks
+decode their days and return sums of a fixed size, which Spark adds up.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.episodes import EPISODE_GAP
+from hearthline.errors import NotConvergedError
 from hearthline.functions import clock
 from hearthline.functions.climate import plausible
 from hearthline.operators.chunks import Series
@@ -29,13 +30,25 @@ from hearthline.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 STATES = ("away", "asleep", "at_home", "crowded")
+# A day in the office looks nothing like an evening in the living room. The model learns it as a
+# state of its own, which is reported as being at home.
+_HIDDEN = (*STATES, "working")
+_REPORTED = (*STATES, "at_home")
 
 _SLOTS_PER_DAY = 96
 _HOUR_OF_SLOT = np.arange(_SLOTS_PER_DAY) // 4
-_SIGNALS = ("salon_air", "bedroom_air", "waking_air", "office_heat")
+_SIGNALS = ("salon_air", "bedroom_air", "office_air", "office_heat", "bedroom_heat")
 _MIN_VARIANCE = 1e-3
 # No single signal may count for more than this many standard deviations, squared.
 _MAX_SURPRISE = 16
+_LIVED_IN_AIR = np.log(1.15)
+# A crowd means living-room air this far above the usual. Training must not blur that into any
+# evening at home, so the state pays a prohibitive price below it.
+_CROWDED_AIR = np.log(1.5)
+_RULED_OUT = 1000
+# Training ends once a pass relabels no more than this share of the quarter hours.
+_SETTLED_SHARE = 1e-3
+_MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -51,7 +64,7 @@ class _Model:
     def from_sums(cls, sums: np.ndarray) -> _Model:
         """The likeliest model for the totals of :func:`_sums`. An unseen state is ruled out."""
         widths = np.cumsum([len(_SIGNALS)] * 3 + [24])
-        counts, totals, squares, hours, moves = np.split(sums.reshape(len(STATES), -1), widths, 1)
+        counts, totals, squares, hours, moves = np.split(sums.reshape(len(_HIDDEN), -1), widths, 1)
         means = totals / np.maximum(counts, 1)
         variances = np.maximum(squares / np.maximum(counts, 1) - means**2, _MIN_VARIANCE)
         log_hours, log_moves = (np.log((n + 1) / (n + 1).sum(1)[:, None]) for n in (hours, moves))
@@ -63,6 +76,7 @@ class _Model:
         surprise = (signals[:, :, None] - self.means) ** 2 / self.variances
         fit = -np.nansum(np.minimum(surprise, _MAX_SURPRISE) + np.log(self.variances), axis=3) / 2
         scores = fit + self.log_hours.T[_HOUR_OF_SLOT]
+        scores[..., _HIDDEN.index("crowded")] -= _RULED_OUT * (signals[..., 0] <= _CROWDED_AIR)
         for slot in range(1, _SLOTS_PER_DAY):
             scores[:, slot] += (scores[:, slot - 1, :, None] + self.log_moves).max(axis=1)
         states = scores.argmax(axis=2)
@@ -72,14 +86,15 @@ class _Model:
 
 
 def _rules_of_thumb(signals: np.ndarray) -> np.ndarray:
-    salon_air, bedroom_air, waking_air, office_heat = np.moveaxis(signals, 2, 0)
+    salon_air, bedroom_air, office_air, office_heat, _ = np.moveaxis(signals, 2, 0)
     is_night = (_HOUR_OF_SLOT >= 22) | (_HOUR_OF_SLOT < 8)
     rules = {
-        "crowded": salon_air > np.log(1.5),
-        "at_home": (waking_air > np.log(1.15)) | (office_heat > 1.5),
+        "crowded": salon_air > _CROWDED_AIR,
+        "working": (office_air > _LIVED_IN_AIR) | (office_heat > 1.5),
+        "at_home": salon_air > _LIVED_IN_AIR,
         "asleep": is_night & (bedroom_air > 0),
     }
-    return np.select(list(rules.values()), [STATES.index(s) for s in rules], STATES.index("away"))
+    return np.select(list(rules.values()), list(map(_HIDDEN.index, rules)), _HIDDEN.index("away"))
 
 
 def _label(batch: pa.RecordBatch, model: _Model | None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,60 +112,80 @@ def _label(batch: pa.RecordBatch, model: _Model | None) -> tuple[np.ndarray, np.
 def _sums(signals: np.ndarray, states: np.ndarray) -> np.ndarray:
     """Per state: the count, sum and square sum of each signal, its hours and its next states."""
     parts = []
-    for state in range(len(STATES)):
+    for state in range(len(_HIDDEN)):
         held = states == state
         seen, following = signals[held], states[:, 1:][held[:, :-1]]
         parts += [np.isfinite(seen).sum(0), np.nansum(seen, 0), np.nansum(seen**2, 0)]
         parts.append(np.bincount(_HOUR_OF_SLOT, weights=held.sum(axis=0)))
-        parts.append(np.bincount(following[following >= 0], minlength=len(STATES)))
+        parts.append(np.bincount(following[following >= 0], minlength=len(_HIDDEN)))
     return np.concatenate(parts)
 
 
 def _observed_days(readings: DataFrame) -> DataFrame:
     """One row per home and day, with the signals of its at most 96 ``slots``."""
     air = {room: F.log(F.avg(plausible(f"air_{room}"))) for room in ("salon", "chambre", "bureau")}
-    heat = F.avg(plausible("temperature_bureau") - plausible("temperature_salon"))
-    levels = {**air, "heat": heat}
+    # Weather and heating move all rooms together. People show in the differences between them.
+    heat = {
+        name: F.avg(plausible(f"temperature_{room}") - plausible("temperature_salon"))
+        for name, room in (("office_heat", "bureau"), ("bedroom_heat", "chambre"))
+    }
+    levels = air | heat
     slot = clock.period_no("ts", clock.QUARTER_HOUR).alias("slot")
     slots = readings.groupBy("home_id", slot).agg(*(levels[name].alias(name) for name in levels))
-    # A home has one row per quarter hour here, however fast it logs.
-    home = Window.partitionBy("home_id")
-    unusual = slots.withColumns({name: F.col(name) - F.median(name).over(home) for name in levels})
+    # A home has one row per quarter hour here, however fast it logs. How much a bedroom is heated
+    # changes with the season, so what is usual for it is taken from the same day.
+    usual = dict.fromkeys(levels, Window.partitionBy("home_id"))
+    usual["bedroom_heat"] = Window.partitionBy("home_id", "day")
+    unusual = slots.withColumn("day", F.expr(f"slot div {_SLOTS_PER_DAY}")).withColumns(
+        {name: F.col(name) - F.median(name).over(usual[name]) for name in levels}
+    )
     observation = F.expr(f"""struct(
         slot % {_SLOTS_PER_DAY} AS slot_no, salon AS salon_air, chambre AS bedroom_air,
-        greatest(salon, bureau) AS waking_air, heat AS office_heat
+        bureau AS office_air, office_heat, bedroom_heat
     )""")
-    days = unusual.groupBy("home_id", F.expr(f"slot div {_SLOTS_PER_DAY}").alias("day"))
-    return days.agg(F.collect_list(observation).alias("slots"))
+    return unusual.groupBy("home_id", "day").agg(F.collect_list(observation).alias("slots"))
+
 
+def _pass(days: DataFrame, model: _Model | None, previous: _Model | None) -> np.ndarray:
+    """The slots, how many of them ``previous`` labels otherwise, and the sums of these labels."""
 
-def _refit(days: DataFrame, model: _Model | None) -> _Model | None:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _sums(*_label(batch, model))
+            signals, states = _label(batch, model)
+            relabelled = (states != _label(batch, previous)[1]).sum()
+            sums = np.r_[(states >= 0).sum(), relabelled, _sums(signals, states)]
             yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
 
     totals = days.mapInArrow(partial_sums, "place bigint, amount double").groupBy("place")
-    sums = [amount for _, amount in sorted(totals.sum("amount").collect())]
-    return _Model.from_sums(np.array(sums)) if sums else None
+    return np.array([amount for _, amount in sorted(totals.sum("amount").collect())])
+
+
+def _train(days: DataFrame) -> _Model | None:
+    """The model that reproduces the labels it was fitted on; None if there are no days."""
+    model = previous = None
+    for _ in range(_MAX_PASSES):
+        sums = _pass(days, model, previous)
+        if not len(sums) or (model and sums[1] <= _SETTLED_SHARE * sums[0]):
+            return model
+        model, previous = _Model.from_sums(sums[2:]), model
+    raise NotConvergedError(f"The occupancy model did not settle in {_MAX_PASSES} passes.")
 
 
-def occupancy_states(readings: DataFrame, passes: int = 2) -> DataFrame:
+def occupancy_states(readings: DataFrame, learn: bool = True) -> DataFrame:
     """Each home's segments of one ``state``, from ``segment_start`` up to ``segment_end``.
 
     ``slots`` counts the quarter hours observed in a segment. Time without readings is left out.
+    Unless asked to ``learn``, it applies just the rules of thumb.
     """
     days = materialize(_observed_days(readings))
-    model = None
-    for _ in range(passes):
-        model = _refit(days, model)
+    model = _train(days) if learn else None
 
     def label_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, states = _label(batch, model)
             row, slot_no = np.nonzero(states >= 0)
             slot = batch["day"].to_numpy()[row] * _SLOTS_PER_DAY + slot_no
-            state = pa.array(STATES).take(states[row, slot_no])
+            state = pa.array(_REPORTED).take(states[row, slot_no])
             home_id = batch["home_id"].take(row)
             yield pa.record_batch({"home_id": home_id, "slot": slot, "state": state})
 

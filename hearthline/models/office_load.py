@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.analytics.drying import office_differences
+from hearthline.errors import NotConvergedError
 from hearthline.functions import climate, clock, stats
 from hearthline.functions.arrays import constant
 from hearthline.operators.reshape import having, small_table
@@ -16,52 +20,87 @@ from hearthline.sources.scratch import materialize
 # The weight of outliers in the curvature of a trial step. At 1 the step is one of reweighted
 # least squares and always descends; near 0 it is Newton's and lands exactly on the minimum.
 _DAMPING = (1e-9, 0.03, 0.3, 1.0)
+# Passes end at the first relative gradient, or at the second if rounding allows no more progress.
 _GRADIENT_TOLERANCE = 1e-10
+_STALL_TOLERANCE = 1e-6
+_MAX_PASSES = 1000
 
 _BINS_PER_DEGREE = 10_000
 _COLLAPSED_VARIANCE = 1e-12
-_EM_TOLERANCE = 1e-12
-_MAX_EM_STEPS = 200_000
+_EM_TOLERANCE = 1e-11
+# Until its steps are this short, EM is still choosing its maximum and must not be hurried.
+_LEAP_BELOW = 1e-3
+_MAX_EM_CYCLES = 5000
 
-Line = list[float]
 
+def _try_steps(points: DataFrame, trials: dict[int, list], threshold: float) -> dict[int, Row]:
+    """In one pass, each month's best trial: the ``line`` that it leads to, and its ``gain``.
 
-def _try_lines(points: DataFrame, lines: dict[int, list[Line]], threshold: float) -> dict[int, Row]:
-    """In one pass, each month's best trial line with its loss, gradient and curvature."""
-    candidates = [lines.get(month, []) for month in range(13)]
-    by_month = constant(candidates, "array<array<array<double>>>")
-    pull = f"greatest(-{threshold}d, least({threshold}d, residual))"
-    residuals = (
-        points.withColumn("line", F.explode(by_month[F.col("month_no")]))
-        .selectExpr("*", "y - line[0] - line[1] * x AS residual")
-        .selectExpr("*", f"{pull} AS pull")
-    )
+    A trial is a line followed by a step. The row also has the gradient and curvature at the new
+    line. The gain is summed point by point, as the loss of one far outlier would drown it.
+    """
+
+    def pull(residual: str) -> str:
+        return f"greatest(-{threshold}d, least({threshold}d, {residual}))"
 
     def sums(weight: str, terms: tuple[str, ...] = ("1", "x", "x * x")) -> str:
         return f"array({', '.join(f'sum(rows * {weight} * {term})' for term in terms)})"
 
-    trials = residuals.groupBy("month_no", "line").agg(
-        F.expr("sum(rows * pull * (residual - pull / 2)) AS loss"),
+    by_month = constant([trials.get(month, []) for month in range(13)], "array<array<array<double>>>")
+    residuals = (
+        points.withColumn("trial", F.explode(by_month[F.col("month_no")]))
+        .selectExpr("*", "y - trial[0] - trial[1] * x AS before", "trial[2] + trial[3] * x AS move")
+        .selectExpr("*", "before - move AS residual")
+        .selectExpr("*", f"{pull('before')} AS old_pull", f"{pull('residual')} AS pull")
+    )
+    gain = "pull * move - (pull - old_pull) * (before - (pull + old_pull) / 2)"
+    results = residuals.groupBy("month_no", "trial").agg(
+        F.expr("array(trial[0] + trial[2], trial[1] + trial[3]) AS line"),
+        F.expr(f"sum(rows * ({gain})) AS gain"),
         F.expr(f"{sums('pull', ('1', 'x'))} AS descent"),
+        F.expr(f"{sums('1', ('1d', 'abs(x)'))} AS steepest"),
         F.expr(f"{sums('if(pull = residual, 1d, 0d)')} AS inliers"),
         F.expr(f"{sums('if(pull = residual, 0d, pull / residual)')} AS outliers"),
     )
-    worst_first = sorted(trials.collect(), key=lambda trial: (-trial.loss, trial.line))
-    return {trial.month_no: trial for trial in worst_first}
+    worst_first = sorted(results.collect(), key=lambda result: (result.gain, result.line))
+    return {result.month_no: result for result in worst_first}
+
 
+def _is_level(result: Row, tolerance: float) -> bool:
+    return bool(np.all(np.abs(result.descent) <= tolerance * np.array(result.steepest)))
 
-def _next_lines(trial: Row) -> list[Line]:
-    """The lines to try after this one; none once its gradient has vanished."""
-    weight, _, weighted_squares = np.add(trial.inliers, trial.outliers)
-    scale = np.array([weight, np.sqrt(weight * weighted_squares)])
-    if np.all(np.abs(trial.descent) <= _GRADIENT_TOLERANCE * scale):
-        return []
-    lines = []
+
+def _next_trials(result: Row) -> list[list[float]]:
+    steps = set()
     for damping in _DAMPING:
-        ones, xs, squares = np.add(trial.inliers, np.multiply(damping, trial.outliers))
-        step = np.linalg.lstsq([[ones, xs], [xs, squares]], trial.descent, rcond=1e-30)[0]
-        lines.append((trial.line + step).tolist())
-    return [list(line) for line in sorted(set(map(tuple, lines)))]
+        ones, xs, squares = np.add(result.inliers, np.multiply(damping, result.outliers))
+        scale = np.sqrt([ones, squares])
+        curvature = np.array([[ones, xs], [xs, squares]]) / np.outer(scale, scale)
+        step = np.linalg.lstsq(curvature, result.descent / scale, rcond=1e-30)[0] / scale
+        steps.add(tuple(step.tolist()))
+    return [[*result.line, *step] for step in sorted(steps)]
+
+
+def _huber_lines(points: DataFrame, months: Iterable[int], threshold: float) -> dict[int, list]:
+    best, trials = {}, {month: [[0.0] * 4] for month in months}
+    for _ in range(_MAX_PASSES):
+        if not trials:
+            break
+        improved = {
+            month: result
+            for month, result in _try_steps(points, trials, threshold).items()
+            if month not in best or (result.gain > 0 and result.line != best[month].line)
+        }
+        best |= improved
+        trials = {
+            month: _next_trials(result)
+            for month, result in improved.items()
+            if not _is_level(result, threshold * _GRADIENT_TOLERANCE)
+        }
+    for month, result in best.items():
+        if not _is_level(result, threshold * _STALL_TOLERANCE):
+            raise NotConvergedError(f"The Huber line of month {month} did not reach its minimum.")
+    return {month: result.line for month, result in best.items()}
 
 
 def robust_drying_slope(
@@ -70,61 +109,100 @@ def robust_drying_slope(
     """Per month over all homes, the Huber line of the office's humidity gap on its heat excess.
 
     Residuals beyond ``threshold`` count linearly, so spikes and stuck probes barely pull. Equal
-    points are counted once beforehand, and every pass improves all months together.
+    points are counted once beforehand, and every pass improves all months together. Each month is
+    centred on its medians, in decimal, and its excess is scaled by its range.
     """
-    points = materialize(
+    counted = materialize(
         having(office_differences(readings), "gap")
-        .groupBy(
-            clock.month_no("ts").alias("month_no"),
-            stats.to_float("excess").alias("x"),
-            stats.to_float("gap").alias("y"),
-        )
+        .groupBy(clock.month_no("ts").alias("month_no"), "excess", "gap")
         .agg(F.count("*").alias("rows"))
     )
-    months = points.groupBy("month_no").agg(F.sum("rows"), stats.varies("x")).collect()
-    sizes = {month: size for month, size, varies in months if size >= min_readings and varies}
+    frames = counted.groupBy("month_no").agg(
+        F.sum("rows").alias("readings"),
+        F.expr("cast(percentile_approx(double(excess), 0.5, 100) AS decimal(32, 18)) AS x_centre"),
+        F.expr("cast(percentile_approx(double(gap), 0.5, 100) AS decimal(32, 18)) AS y_centre"),
+        F.expr("double(max(excess) - min(excess)) AS x_scale"),
+    )
+    frames = materialize(frames.where(f"readings >= {min_readings} AND x_scale > 0"))
+    # The broadcast side has one row per month.
+    points = counted.join(F.broadcast(frames), "month_no").select(
+        "month_no",
+        "rows",
+        (stats.to_float(F.expr("excess - x_centre")) / F.col("x_scale")).alias("x"),
+        stats.to_float(F.expr("gap - y_centre")).alias("y"),
+    )
+    months = {month: frame for month, *frame in frames.collect()}
 
-    best: dict[int, Row] = {}
-    lines = {month: [[0.0, 0.0]] for month in sizes}
-    while any(lines.values()):
-        improved = {
-            month: trial
-            for month, trial in _try_lines(points, lines, threshold).items()
-            if month not in best or trial.loss < best[month].loss
-        }
-        best |= improved
-        lines = {month: _next_lines(trial) for month, trial in improved.items()}
+    fitted = []
+    for month, (level, rise) in sorted(_huber_lines(materialize(points), months, threshold).items()):
+        size, x_centre, y_centre, x_scale = months[month]
+        slope = rise / x_scale
+        fitted.append((month, size, float(y_centre) + level - slope * float(x_centre), slope))
+    schema = "month_no bigint, readings bigint, intercept double, slope double"
+    return small_table(readings.sparkSession, fitted, schema)
 
-    return small_table(
-        readings.sparkSession,
-        [(month, sizes[month], *trial.line) for month, trial in sorted(best.items())],
-        "month_no bigint, readings bigint, intercept double, slope double",
-    )
 
+class _Histogram(NamedTuple):
+    """The share of all values in each bin, and their mean and variance there.
 
-def _fit_two_normals(counts: np.ndarray, centres: np.ndarray, scatter: np.ndarray) -> np.ndarray:
-    """EM on a histogram: rows of weight, mean and deviation, or none if a variance collapses."""
-    shares = counts / counts.sum()
-    mean = shares @ centres
-    variance = shares @ (scatter + (centres - mean) ** 2)
-    fit = np.array([[0.5, mean + side * np.sqrt(variance), variance] for side in (-1, 1)])
-    change = np.inf
-    for _ in range(_MAX_EM_STEPS):
+    A fit has a row of weight, mean and variance for each of the two normals.
+    """
+
+    shares: np.ndarray
+    centres: np.ndarray
+    scatter: np.ndarray
+
+    def _log_densities(self, fit: np.ndarray) -> np.ndarray:
         weights, means, variances = fit.T[:, :, None]
-        if not np.all(variances > _COLLAPSED_VARIANCE):
+        squares = self.scatter + (self.centres - means) ** 2
+        return np.log(weights) - (np.log(variances) + squares / variances) / 2
+
+    def likelihood(self, fit: np.ndarray) -> float:
+        return self.shares @ np.logaddexp(*self._log_densities(fit)) if _is_sound(fit) else -np.inf
+
+    def em_step(self, fit: np.ndarray) -> np.ndarray:
+        if not _is_sound(fit):
+            return fit
+        densities = self._log_densities(fit)
+        claims = self.shares * np.exp(densities - np.logaddexp(*densities))
+        weights = claims.sum(axis=1)
+        means = claims @ self.centres / weights
+        squares = self.scatter + (self.centres - means[:, None]) ** 2
+        return np.column_stack([weights, means, (claims * squares).sum(axis=1) / weights])
+
+
+def _is_sound(fit: np.ndarray) -> bool:
+    return bool(np.all(fit[:, 0] > 0) and np.all(fit[:, 2] > _COLLAPSED_VARIANCE))
+
+
+def _leap(histogram: _Histogram, start: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Where two steps of EM are heading (Varadhan and Roland, 2008), if that is no less likely."""
+    first, bend, least = one - start, two - 2 * one + start, histogram.likelihood(two)
+    length = np.linalg.norm(first) / max(np.linalg.norm(bend), np.finfo(float).eps)
+    while length > 1:
+        ahead = histogram.em_step(start + 2 * length * first + length**2 * bend)
+        if histogram.likelihood(ahead) >= least - 1e-14:
+            return ahead
+        length /= 2
+    return two
+
+
+def _fit_two_normals(histogram: _Histogram) -> np.ndarray:
+    """Accelerated EM: rows of weight, mean and deviation, or none if a variance collapses."""
+    mean = histogram.shares @ histogram.centres
+    variance = histogram.shares @ (histogram.scatter + (histogram.centres - mean) ** 2)
+    fit = np.array([[0.5, mean + side * np.sqrt(variance), variance] for side in (-1, 1)])
+    for _ in range(_MAX_EM_CYCLES):
+        one = histogram.em_step(fit)
+        two = histogram.em_step(one)
+        if not _is_sound(two):
             return np.empty((0, 3))
+        change = np.abs((two - one) / [1, np.sqrt(variance), variance]).max()
         if change < _EM_TOLERANCE:
-            break
-        squares = scatter + (centres - means) ** 2
-        log_density = np.log(weights) - (np.log(variances) + squares / variances) / 2
-        claims = shares * np.exp(log_density - np.logaddexp(*log_density))
-        weights = claims.sum(axis=1)
-        means = claims @ centres / weights
-        variances = (claims * (scatter + (centres - means[:, None]) ** 2)).sum(axis=1) / weights
-        previous, fit = fit, np.column_stack([weights, means, variances])
-        change = np.abs(fit - previous).max()
-    fit[:, 2] = np.sqrt(fit[:, 2])
-    return fit[fit[:, 1].argsort()]
+            two[:, 2] = np.sqrt(two[:, 2])
+            return two[two[:, 1].argsort()]
+        fit = _leap(histogram, fit, one, two) if change < _LEAP_BELOW else two
+    raise NotConvergedError(f"The mixture did not converge in {_MAX_EM_CYCLES} cycles of EM.")
 
 
 def office_load_regimes(
@@ -145,7 +223,8 @@ def office_load_regimes(
     )
     _, counts, centres, scatter = np.array(sorted(histogram.collect())).reshape(-1, 4).T
     size = int(counts.sum())
-    fit = _fit_two_normals(counts, centres, scatter).tolist() if size >= min_readings else []
+    bins = _Histogram(counts / max(1, size), centres, scatter)
+    fit = _fit_two_normals(bins).tolist() if size >= min_readings else []
     return small_table(
         readings.sparkSession,
         [(regime, size, *parameters) for regime, parameters in zip(("idle", "busy"), fit)],

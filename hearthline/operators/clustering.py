@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.errors import NotConvergedError
 from hearthline.functions.arrays import constant, squared_distance
 from hearthline.operators.vectors import k_means
 
@@ -19,7 +20,7 @@ Centres = list[list[float]]
 
 _SAMPLE_SIZE = 1000
 _STARTS = 30
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 
 
 def _mean_vector(dimensions: int) -> Column:
@@ -94,6 +95,8 @@ def cluster(
             break
         clusters.sort()
         centres, means = [trial[row.now] for row in clusters], [row.mean for row in clusters]
+        if passes + 1 == _MAX_PASSES:
+            raise NotConvergedError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
     labelled = points.withColumn("cluster_no", _nearest(centres) + 1)
     own_mean = F.element_at(constant(means, "array<array<double>>"), F.col("cluster_no"))

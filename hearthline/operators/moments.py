@@ -1,4 +1,9 @@
-"""Statistics of every two columns of a wide table."""
+"""Means, variances and covariances of pairs of measures, however close together their values lie.
+
+One pass in doubles settles nearly every group. Where the values of a group differ by less than a
+millionth of their size, doubles cannot tell them apart well enough. Only those groups are read
+again, with a value of their own subtracted in decimal first.
+"""
 
 from __future__ import annotations
 
@@ -9,27 +14,128 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.arrays import constant
 from hearthline.functions.stats import to_float
+from hearthline.operators.joins import join_salted, salts_in_use
+from hearthline.sources.scratch import as_table, materialize
+
+_LEAST_RELATIVE_SPREAD = 1e-6
+
+
+def observation(value: Column | str) -> Column:
+    """A decimal as a double ``number``, with a hash ``mark`` that shows any difference at all."""
+    return F.struct(to_float(value).alias("number"), F.xxhash64(value).alias("mark"))
+
+
+def pair_moments(x: Column, y: Column) -> Column:
+    """The aggregate ``moments`` of two observations, over the rows that have both.
+
+    It has the number of ``pairs``, their ``covariance``, and for ``x`` and ``y`` the ``mean``, the
+    ``variance`` and the ``lowest`` and ``highest`` mark.
+    """
+    has_both = x.number.isNotNull() & y.number.isNotNull()
+
+    def side(value: Column) -> Column:
+        number, mark = F.when(has_both, value.number), F.when(has_both, value.mark)
+        return F.struct(
+            F.avg(number).alias("mean"),
+            F.var_pop(number).alias("variance"),
+            F.min(mark).alias("lowest"),
+            F.max(mark).alias("highest"),
+        )
+
+    return F.struct(
+        F.count_if(has_both).alias("pairs"),
+        F.covar_pop(x.number, y.number).alias("covariance"),
+        side(x).alias("x"),
+        side(y).alias("y"),
+    ).alias("moments")
+
+
+def merged_moments() -> Column:
+    """An aggregate: the ``moments`` of a group from those of its few parts, such as days."""
+    parts = "collect_list(if(moments.pairs > 0, moments, NULL))"
+
+    def mean(side: str) -> str:
+        return f"try_divide(sum(moments.pairs * moments.{side}.mean), sum(moments.pairs))"
+
+    def pooled(within: str, first: str, second: str) -> str:
+        between = f"(part.{first}.mean - {mean(first)}) * (part.{second}.mean - {mean(second)})"
+        add = f"(total, part) -> total + part.pairs * (part.{within} + {between})"
+        return f"try_divide(aggregate({parts}, 0d, {add}), sum(moments.pairs))"
+
+    sides = ", ".join(
+        f"""struct(
+            {mean(side)} AS mean, {pooled(f"{side}.variance", side, side)} AS variance,
+            min(moments.{side}.lowest) AS lowest, max(moments.{side}.highest) AS highest
+        ) AS {side}"""
+        for side in "xy"
+    )
+    covariance = pooled("covariance", "x", "y")
+    return F.expr(f"(sum(moments.pairs) AS pairs, {covariance} AS covariance, {sides}) AS moments")
+
+
+def varies(side: str) -> Column:
+    """Whether the side ``x`` or ``y`` of ``moments`` has two different values."""
+    return F.col(f"moments.{side}.lowest") < F.col(f"moments.{side}.highest")
+
+
+def correlation() -> Column:
+    """Pearson's correlation from ``moments``; null if either side is constant."""
+    spreads = F.sqrt("moments.x.variance") * F.sqrt("moments.y.variance")
+    ratio = F.try_divide("moments.covariance", spreads)
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return F.when(varies("x") & varies("y"), bounded)
+
+
+def centred(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Readings with the group's least value, kept in ``pivots``, taken off each named decimal."""
+    least = F.struct(*(F.min(name).alias(name) for name in names)).alias("pivots")
+    pivots = as_table(rows.groupBy(*keys).agg(least, salts_in_use("ts")), "pivots")
+    joined = join_salted(rows, pivots, keys, "ts", "inner")
+    return joined.withColumns({name: F.col(name) - F.col(f"pivots.{name}") for name in names})
+
+
+def sharpened(groups: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``groups`` with ``moments`` that can be trusted, computed now.
+
+    ``pairs`` has the ``keys``, ``ts`` and the decimals ``x`` and ``y`` that they were taken from.
+    """
+
+    def is_blurred(side: str) -> Column:
+        least = _LEAST_RELATIVE_SPREAD * F.abs(f"moments.{side}.mean")
+        return varies(side) & (F.sqrt(f"moments.{side}.variance") < least)
+
+    groups = materialize(groups)
+    blurred = groups.where(is_blurred("x") | is_blurred("y")).select(*keys)
+    if blurred.isEmpty():
+        return groups
+
+    again = join_salted(pairs.dropna(subset=["x", "y"]), blurred, keys, "ts", "semi")
+    moments = pair_moments(observation("x"), observation("y"))
+    for side in "xy":
+        pivot = to_float(F.any_value(f"pivots.{side}"))
+        moments = moments.withField(f"{side}.mean", moments[side]["mean"] + pivot)
+    sharp = centred(again, keys, ["x", "y"]).groupBy(*keys).agg(moments.alias("sharp"))
+    joined = groups.join(materialize(sharp), list(keys), "left")
+    return joined.withColumn("moments", F.coalesce("sharp", "moments")).select(*groups.columns)
+
+
+def moments_of(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`sharpened` ``moments`` of each group of ``pairs``."""
+    groups = pairs.groupBy(*keys).agg(pair_moments(observation("x"), observation("y")))
+    return sharpened(groups, pairs, keys)
 
 
 def column_pairs(
-    rows: DataFrame, keys: Sequence[str], pairs: Iterable[tuple[str, str]], *aggregates: Column
+    rows: DataFrame, keep: Sequence[str], values: Sequence[Column], pairs: Iterable[tuple[int, int]]
 ) -> DataFrame:
-    """Per group and pair of column names, ``aggregates`` of their doubles ``x`` and ``y``.
+    """For each row and each pair of places ``x_at`` and ``y_at``, its ``values`` ``x`` and ``y``.
 
-    The result names the pair in ``x_name`` and ``y_name``. One aggregate with hundreds of
-    buffers would be too wide for code generation, so a generator feeds a narrow one instead.
-    Its rows are folded in the same stage and never shuffled.
+    One aggregate with hundreds of buffers would be too wide for code generation, so this feeds a
+    narrow one instead. The rows are folded in the same stage and never shuffled.
     """
-    pairs = list(pairs)
-    names = sorted({name for pair in pairs for name in pair})
-    places = [{"x_at": names.index(x), "y_at": names.index(y)} for x, y in pairs]
-    labels = constant(names, "array<string>")
-    summary = (
-        rows.select(*keys, F.array(*map(to_float, names)).alias("numbers"))
+    places = [{"x_at": first, "y_at": second} for first, second in pairs]
+    return (
+        rows.select(*keep, F.array(*values).alias("values"))
         .select("*", F.inline(constant(places, "array<struct<x_at: int, y_at: int>>")))
-        .selectExpr(*keys, "x_at", "y_at", "numbers[x_at] AS x", "numbers[y_at] AS y")
-        .groupBy(*keys, "x_at", "y_at")
-        .agg(*aggregates)
+        .selectExpr(*keep, "x_at", "y_at", "values[x_at] AS x", "values[y_at] AS y")
     )
-    named = summary.withColumns({"x_at": labels[F.col("x_at")], "y_at": labels[F.col("y_at")]})
-    return named.withColumnsRenamed({"x_at": "x_name", "y_at": "y_name"})

@@ -8,13 +8,14 @@ share of it, trading a few far neighbours for speed. No candidate list is ever c
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import join_salted, salts_in_use
@@ -25,9 +26,10 @@ from hearthline.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-CELL_SIZE = 2048
+CELL_SIZE = 256
+BLOCK_SIZE = 8192
 
-# Cells grow beyond CELL_SIZE rather than let the broadcast tree outgrow this many.
+# The broadcast tree stops at these limits. A cell that stays too full is searched in blocks.
 _MAX_CELLS = 500_000
 _MAX_DEPTH = 16
 _FAN_OUT = 32
@@ -85,30 +87,30 @@ def _split_centres(placed: DataFrame, children: dict[int, int]) -> dict[int, np.
     return {cell: np.array(centres) for cell, centres in sorted(fitted.collect())}
 
 
-def _build_index(members: DataFrame, cell_size: int) -> tuple[DataFrame, Broadcast | None]:
-    """The members with their leaf ``cell``, and the tree; none if they fit in a single cell."""
-    sizes = {0: members.count()}
-    cell_size = max(cell_size, 4 * sizes[0] // _MAX_CELLS)
-    placed, shared, tree, cells = members.withColumn("cell", F.lit(0).cast("bigint")), None, {}, 1
-    for _ in range(_MAX_DEPTH):
-        children = {
-            cell: min(_FAN_OUT, math.ceil(2 * size / cell_size))
-            for cell, size in sizes.items()
-            if size > cell_size
-        }
-        if not children or cells + sum(children.values()) > _MAX_CELLS:
-            break
-        for cell, centres in _split_centres(placed, children).items():
-            tree[cell], cells = (cells, centres), cells + len(centres)
+def _build_index(members: DataFrame, cell_size: int) -> tuple[DataFrame, Broadcast]:
+    """The members with their leaf ``cell``, and the tree."""
+    at_rest, tree, cells = members.withColumn("radius", F.lit(0.0)), {}, 1
+    for depth in itertools.count():
         shared = members.sparkSession.sparkContext.broadcast(tree)
-        at_rest = members.withColumn("radius", F.lit(0.0))
         placed = materialize(_send_to_cells(at_rest, shared).drop("radius"))
-        sizes = dict(placed.groupBy("cell").count().where(F.col("count") > cell_size).collect())
-    return placed, shared
+        overfull = placed.groupBy("cell").count().where(F.col("count") > cell_size).collect()
+        children = {cell: min(_FAN_OUT, math.ceil(2 * size / cell_size)) for cell, size in overfull}
+        if not children or depth == _MAX_DEPTH or cells + sum(children.values()) > _MAX_CELLS:
+            return placed, shared
+        for cell, centres in _split_centres(placed, children).items():
+            tree[cell], cells = (cells, centres), cells + len(centres)
+
+
+def _in_blocks(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """Each row in one block of its cell, with a copy for every block of the other side."""
+    # The broadcast side has one row per cell of the tree.
+    sized = rows.join(F.broadcast(blocks), "cell")
+    placed = sized.withColumn(own, F.pmod(F.xxhash64("vector"), F.col(f"{own}s")))
+    return placed.withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
 
 
-def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """For each query and its ``cell``, the ``found`` members nearest to it, nearest first."""
+def _search_cells(queries: DataFrame, members: DataFrame, count: int, block_size: int) -> DataFrame:
+    """For each query and each block of the members of its ``cell``, the nearest ``found`` there."""
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
         found_type = pa.list_(pa.struct({"distance": pa.float64(), "key": held["key"].type}))
@@ -122,21 +124,41 @@ def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFra
 
     key_type = members.schema["key"].dataType.simpleString()
     schema = f"vector array<double>, found array<struct<distance: double, key: {key_type}>>"
-    # Both sides come from one table. Unless their columns are new, Spark prunes them as one.
-    asking = queries.selectExpr("cell AS cell", "vector AS vector").groupBy("cell")
-    held = members.selectExpr("cell AS cell", "vector AS vector", "key AS key").groupBy("cell")
-    searched = asking.cogroup(held).applyInArrow(search, schema)
-    return searched.withColumn("found", F.sort_array("found"))
+    query_blocks, member_blocks = (
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
+        for rows, name in ((queries, "query_blocks"), (members, "member_blocks"))
+    )
+    blocks = materialize(query_blocks.join(member_blocks, "cell"))
+
+    def grouped(rows: DataFrame, own: str, other: str, *columns: str) -> GroupedData:
+        keys = ("cell", "query_block", "member_block")
+        # Both sides come from one table. Unless their columns are new, Spark prunes them as one.
+        renewed = (F.col(name).alias(name) for name in (*keys, *columns))
+        return _in_blocks(rows, blocks, own, other).select(*renewed).groupBy(*keys)
+
+    asking = grouped(queries, "query_block", "member_block", "vector")
+    held = grouped(members, "member_block", "query_block", "vector", "key")
+    return asking.cogroup(held).applyInArrow(search, schema)
+
+
+def _nearest_found(results: DataFrame, count: int) -> DataFrame:
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
+    return results.groupBy("vector").agg(nearest.alias("found"))
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, reach: float = 1.0, cell_size: int = CELL_SIZE
+    points: DataFrame,
+    count: int,
+    reach: float = 1.0,
+    cell_size: int = CELL_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each point, the ``count`` nearest others by Euclidean distance.
 
     ``points`` has a unique ``key`` and a ``vector`` of doubles, and is read several times. The
     result has ``key``, ``neighbour_rank``, ``neighbour`` and the true ``distance``. With a
     ``reach`` of 1 the search is exact; less skips the cells that are barely within range.
+    A task compares about ``block_size`` queries with as many members, however full a cell is.
     """
     # One more than count is sought, as a point finds itself. That many copies of a vector are
     # all that anyone can need, and one of them searches for all.
@@ -144,15 +166,13 @@ def nearest_neighbours(
     copies = materialize(top_rows(points, ["vector"], ["key"], wanted, "copy_no"))
     members, tree = _build_index(copies, cell_size)
     queries = members.where("copy_no = 1")
-    results = _search_cells(queries, members, wanted)
-
-    if tree is not None:
-        results = materialize(results.join(queries.selectExpr("vector", "cell AS own"), "vector"))
-        radius = F.coalesce(F.get("found", count)["distance"] * reach, F.lit(_UNBOUNDED))
-        visits = _send_to_cells(results.select("vector", "own", radius.alias("radius")), tree)
-        further = _search_cells(visits.where("cell != own"), members, wanted)
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-        results = results.drop("own").union(further).groupBy("vector").agg(best.alias("found"))
+    at_home = _nearest_found(_search_cells(queries, members, wanted, block_size), wanted)
+    at_home = materialize(at_home.join(queries.selectExpr("vector", "cell AS own"), "vector"))
+
+    radius = F.coalesce(F.get("found", count)["distance"] * reach, F.lit(_UNBOUNDED))
+    visits = _send_to_cells(at_home.select("vector", "own", radius.alias("radius")), tree)
+    further = _search_cells(materialize(visits.where("cell != own")), members, wanted, block_size)
+    results = _nearest_found(at_home.drop("own").union(further), wanted)
 
     lookup = results.join(points.groupBy("vector").agg(salts_in_use("key")), "vector")
     others = F.slice(F.filter("found", lambda hit: hit["key"] != F.col("key")), 1, count)

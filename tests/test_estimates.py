@@ -80,10 +80,18 @@ def test_frequent_values_have_their_true_counts(spark, data_dir):
 
 def test_ten_values_are_listed_even_if_all_values_differ(spark):
     readings = frame(spark, "sensor_readings", [reading(n, air_salon=n) for n in range(50)])
-    listed = estimates.approx_frequent_values(readings.coalesce(1), counters=12)
+    listed = estimates.approx_frequent_values(readings.coalesce(1))
     assert listed.where("measure = 'air_salon'").count() == 10
 
 
+def test_quantiles_keep_their_bound_through_both_levels_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 3)
+    columns = (f"{'id' if name == 'air_salon' else 'NULL'}::decimal(30,18) {name}" for name in MEASURES)
+    readings = spark.range(10**6, numPartitions=12).selectExpr("localtimestamp() AS ts", *columns)
+    rows = rows_of(estimates.approx_monthly_quantiles(readings), "percentile_no", "estimate")
+    assert dict(rows) == pytest.approx({n: n * 10**4 for n in estimates.PERCENTILES}, abs=1000)
+
+
 def test_the_sample_is_stratified_even_and_repeatable(spark, data_dir):
     readings = tables.READINGS.read(spark, data_dir)
     sample = estimates.query_sample_readings(spark, data_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import climate, clock, numbers, stats
 from hearthline.functions.csv_text import split_cells
+from hearthline.operators import moments
 from tests.support import at, frame, reading, rows_of
 
 
@@ -35,8 +36,8 @@ def test_ratios_round_once_with_halves_away_from_zero(spark):
 
 
 def test_a_constant_side_has_no_correlation_however_rows_are_split(spark):
-    rows = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("x"), F.sin("id").alias("y"))
-    assert rows.agg(stats.correlation(rows.x, rows.y)).first()[0] is None
+    rows = spark.range(1000, numPartitions=7).selectExpr("id AS ts", "0.1 AS x", "id * 0.3 AS y")
+    assert moments.moments_of(rows, []).select(moments.correlation()).first()[0] is None
 
 
 def test_numbers_print_with_the_shortest_digits_and_no_exponent(spark):

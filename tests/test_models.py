@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.errors import NotConvergedError
 from hearthline.models import (
     air_baseline,
     anomalies,
@@ -19,6 +20,8 @@ from hearthline.models import (
     virtual_probe,
     visits,
 )
+from hearthline.operators import clustering
+from hearthline.operators.nearest import CELL_SIZE
 from hearthline.operators.vectors import k_means
 from hearthline.schema import MEASURES
 from hearthline.sources import tables
@@ -75,15 +78,25 @@ def test_clipping_goes_on_until_nothing_is_dropped(spark, data_dir):
     assert_same_rows(rows_of(result), clipped_one_by_one(whole_table(data_dir)))
 
 
-@pytest.mark.parametrize("max_values", [1000, 41, 20])
-def test_clipping_is_the_same_in_passes_as_in_one_task(spark, max_values):
+def test_clipping_keeps_a_value_exactly_on_the_limit(spark):
     homes = {1: [*range(40), 150, 1000, -20_000], 2: [400.1] * 9 + [5000.7], 3: [7]}
     rows = [reading(n, home, air_salon=v) for home, air in homes.items() for n, v in enumerate(air)]
-    result = air_baseline.clipped_air_baseline(frame(spark, "sensor_readings", rows), 3, max_values)
+    result = air_baseline.clipped_air_baseline(frame(spark, "sensor_readings", rows))
     assert_same_rows(rows_of(result), clipped_one_by_one(pd.DataFrame(rows)))
     assert rows_of(result, "home_id", "rounds") == [(1, 3), (2, 0), (3, 0)]
 
 
+@pytest.mark.parametrize(("base", "step"), [("1e9", "1e-5"), ("800", "1e-13")])
+def test_clipping_is_exact_for_any_number_of_close_values(spark, base, step):
+    sizes = (200_000, 200_002)
+    air = f"cast(if(id < 0, -1e11BD, {base}BD + id * {step}BD) AS decimal(30,18)) AS air_salon"
+    first, second = (spark.range(-1, size).selectExpr(f"{size}L AS home_id", air) for size in sizes)
+    for size, *counts, baseline, spread in rows_of(air_baseline.clipped_air_baseline(first.union(second))):
+        assert counts == [1, size, 1]
+        assert baseline == pytest.approx(float(base) + float(step) * (size - 1) / 2, rel=1e-15)
+        assert spread / float(step) == pytest.approx(((size**2 - 1) / 12) ** 0.5, rel=1e-9)
+
+
 def test_huber_lines_leave_no_gradient(spark, data_dir):
     table = whole_table(data_dir).dropna(subset=["x", "y"])
     months = {m: rows for m, rows in table.groupby(table.ts.dt.month) if len(rows) >= 100}
@@ -133,6 +146,30 @@ def test_similar_days_are_the_true_nearest(spark, data_dir):
         assert distance == pytest.approx(sorted(distances)[rank - 1], abs=1e-6)
 
 
+def test_similar_days_keep_their_recall_through_the_tree(spark, large_dir):
+    profiles = all_profiles(large_dir)
+    vectors = profiles.to_numpy()
+    fifth = {day: np.sort(np.linalg.norm(vectors - v, axis=1))[5] for day, v in zip(profiles.index, vectors)}
+    rows = rows_of(day_profiles.query_similar_days(spark, large_dir))
+    assert len(rows) == 5 * len(profiles) > 5 * CELL_SIZE
+    assert np.mean([row[-1] <= fifth[row[:2]] + 1e-6 for row in rows]) >= 0.95
+
+
+@pytest.mark.parametrize(
+    ("module", "guard", "fit"),
+    [
+        (office_load, "_MAX_PASSES", office_load.query_robust_drying_slope),
+        (office_load, "_MAX_EM_CYCLES", office_load.query_office_load_regimes),
+        (occupancy, "_MAX_PASSES", occupancy.query_occupancy_states),
+        (clustering, "_MAX_PASSES", day_profiles.query_cluster_day_profiles),
+    ],
+)
+def test_an_unfinished_fit_is_never_returned(spark, sample_data, monkeypatch, module, guard, fit):
+    monkeypatch.setattr(module, guard, 1)
+    with pytest.raises(NotConvergedError):
+        fit(spark, str(sample_data / "sf0.01"))
+
+
 def test_day_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, large_dir, tmp_path):
     profiles = all_profiles(large_dir)
     readings = tables.READINGS.read(spark, large_dir)
@@ -278,6 +315,26 @@ def test_occupancy_recovers_a_known_routine(spark):
     assert right / len(rows) >= 0.97
 
 
+def test_occupancy_learns_from_bedroom_warmth_what_its_rules_miss(spark):
+    # A made-up late riser, whose bedroom air says little but whose bedroom warms while asleep.
+    rng, rows, truth = np.random.default_rng(0), [], {}
+    for slot in range(96 * 16):
+        hour = slot // 4 % 24
+        state = "asleep" if 1 <= hour < 11 else "away" if 11 <= hour < 19 else "at_home"
+        salon, bedroom = 820 if state == "at_home" else 600, 560 if state == "asleep" else 520
+        air = dict(zip(("air_salon", "air_chambre"), np.round((salon, bedroom) * rng.normal(1, 0.05, 2))))
+        warmth = round(19 + 1.5 * (state == "asleep") + rng.normal(0, 0.1), 2)
+        rows.append(reading(15 * slot, 1, None, temperature_salon=20, temperature_chambre=warmth, **air))
+        truth[rows[-1]["ts"]] = state
+
+    def accuracy(learn: bool) -> float:
+        segments = rows_of(occupancy.occupancy_states(frame(spark, "sensor_readings", rows), learn))
+        hits = (a <= ts < b and truth[ts] == state for _, a, b, state, _ in segments for ts in truth)
+        return sum(hits) / len(rows)
+
+    assert accuracy(learn=False) < 0.85 and accuracy(learn=True) > 0.98
+
+
 def test_crowded_spells_fall_on_the_diaries_visit_days(spark, large_dir):
     segments = occupancy.query_occupancy_states(spark, large_dir).toPandas()
     crowded = segments[segments.state == "crowded"]

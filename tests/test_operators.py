@@ -116,12 +116,14 @@ def as_points(spark, vectors):
     return spark.createDataFrame(enumerate(vectors.tolist()), "key bigint, vector array<double>")
 
 
-@pytest.mark.parametrize(("reach", "min_recall"), [(1.0, 1.0), (0.4, 0.95)])
-def test_nearest_neighbours_against_brute_force(spark, reach, min_recall):
+@pytest.mark.parametrize(
+    ("reach", "min_recall", "cell_size"), [(1.0, 1.0, 50), (0.4, 0.95, 50), (1.0, 1.0, 1500)]
+)
+def test_nearest_neighbours_against_brute_force(spark, reach, min_recall, cell_size):
     vectors = np.random.default_rng(0).normal(800, 50, (3000, 24))
     vectors[:1000] = vectors[0]
     vectors[-1] = 1e9
-    result = nearest_neighbours(as_points(spark, vectors), 5, reach, cell_size=50)
+    result = nearest_neighbours(as_points(spark, vectors), 5, reach, cell_size, block_size=200)
     key, rank, neighbour, distance = (np.reshape(c, (-1, 5)) for c in zip(*rows_of(result)))
 
     assert (key.T == np.arange(3000)).all() and (rank == [1, 2, 3, 4, 5]).all()
