@@ -98,6 +98,17 @@ SELECT home_id, ts, {MEASURE_DOUBLES} FROM {_LOAD_CELLS} SEMI JOIN accepted USIN
 
 REBUILD_TABLE_FROM_RAW_SQL = f"SELECT home_id, ts, {MEASURE_DOUBLES} FROM {CLEAN_RAW}"
 
+SALVAGE_PARTIAL_READINGS_SQL = f"""
+WITH pieced AS (
+    SELECT home_id, ts, count(*) AS messages,
+           {each_measure("arg_max({m}, [partition_no, msg_offset]) AS {m}")}
+    FROM {VALIDATED_MESSAGES} WHERE ts IS NOT NULL
+    GROUP BY 1, 2 HAVING count(reason) = count(*)
+)
+SELECT home_id, ts, messages, list_count([{each_measure("{m}")}]) AS measures_recovered,
+       {MEASURE_DOUBLES}
+FROM pieced WHERE measures_recovered > 0"""
+
 CLEAN_CSV_SINK_SQL = REBUILD_TABLE_FROM_RAW_SQL
 
 CSV_SCAN_SQL = f"""
@@ -148,8 +159,7 @@ SORT_BY_TIME_SQL = """
 SELECT home_id, ts, row_number() OVER (PARTITION BY home_id ORDER BY ts) AS row_no
 FROM sensor_readings"""
 
-TYPED_CSV_SCAN_SQL = f"""
-SELECT home_id, line_no, ts, {MEASURE_DOUBLES} FROM {_LOAD_CELLS} WHERE line_fault IS NULL"""
+TYPED_CSV_SCAN_SQL = f"SELECT home_id, ts, ts_text, {MEASURE_DOUBLES} FROM {CLEAN_RAW}"
 
 PRIMARY_KEY_CHECK_SQL = f"""
 SELECT home_id, ts, count(*) AS copies FROM {_LOAD_CELLS}

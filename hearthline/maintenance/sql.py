@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from hearthline.analytics.sql import RESAMPLE_AND_FILL_SQL
+from hearthline.quality.sql import SENSOR_SPIKES_SQL, STUCK_SENSORS_SQL
 from hearthline.schema import ROOMS
 from hearthline.sql_fragments import (
     CLEAN_MESSAGES,
     CLEAN_RAW,
     MEASURE_DOUBLES,
+    MEASURE_VALUES,
+    QUARTER_HOUR,
     READABLE_LINES,
     each_measure,
 )
@@ -59,3 +63,28 @@ SELECT home_id, room, grain, date_trunc(grain, ts)::TIMESTAMP AS period_start,
        avg(humidity) AS avg_humidity, avg(air) AS avg_air, max(air)::DOUBLE AS max_air
 FROM (SELECT *, unnest(['hour', 'day', 'month']) AS grain FROM ({_OBSERVATIONS}))
 WHERE coalesce(temperature, humidity, air) IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+CURATE_READINGS_SQL = f"""
+WITH removed AS MATERIALIZED (
+    SELECT home_id, ts, list(measure) AS measures
+    FROM (
+        SELECT home_id, ts, measure FROM ({SENSOR_SPIKES_SQL})
+        UNION
+        SELECT home_id, ts, measure
+        FROM {MEASURE_VALUES} JOIN ({STUCK_SENSORS_SQL}) USING (home_id, measure)
+        WHERE ts BETWEEN run_start AND run_end
+    ) GROUP BY 1, 2
+), sound AS MATERIALIZED (
+    SELECT home_id, ts, {each_measure("if(list_contains(measures, '{m}'), NULL, {m}) AS {m}")}
+    FROM sensor_readings LEFT JOIN removed USING (home_id, ts)
+), slots AS (
+    WITH sensor_readings AS (FROM sound) FROM ({RESAMPLE_AND_FILL_SQL})
+), losses AS (
+    SELECT home_id, {QUARTER_HOUR} AS slot_start, sum(len(measures))::BIGINT AS lost
+    FROM removed GROUP BY 1, 2
+)
+SELECT home_id, slot_start, readings, coalesce(lost, 0) AS removed_values,
+       {each_measure("avg({m}) OVER around AS {m}")}
+FROM slots LEFT JOIN losses USING (home_id, slot_start)
+WINDOW around AS (PARTITION BY home_id ORDER BY slot_start
+                  RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING AND INTERVAL 30 MINUTE FOLLOWING)"""

@@ -16,7 +16,13 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_same_table, duckdb_over, plan_of, statement_of
 
 QUERIES = all_queries()
-NEED_A_RAW_ZONE = {"csv_to_report", "ingest_csv_to_raw", "landing_check", "rebuild_table_from_raw"}
+NEED_A_RAW_ZONE = {
+    "clean_and_load",
+    "csv_to_report",
+    "ingest_csv_to_raw",
+    "landing_check",
+    "rebuild_table_from_raw",
+}
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
@@ -66,6 +72,7 @@ def test_query(results, folders, name, tables):
         "arrival_delay",
         "cadence_gaps",
         "cooling_degree_hours",
+        "curate_readings",
         "heat_episodes",
         "maintain_daily_summary",
         "occupancy_episodes",
