@@ -22,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.batches import (
-    apply_to_texts,
-    broadcast,
-    map_batches,
-    text_slices,
-    values_of,
+from hearthline.llm.batches import apply_to_texts, broadcast, map_batches, text_slices, values_of
+from hearthline.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    join_findings,
+    keyed_texts,
+    row_key,
+    stored,
 )
-from hearthline.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, join_findings, keyed_texts, row_key, stored
 from hearthline.llm.passage_index import PassageIndex, Shingler
 from hearthline.llm.words import ALPHANUMERIC, Words
 
@@ -38,7 +39,8 @@ SHINGLE_WORDS = 3
 BLOCK_BYTES = 32 * 2**20
 
 _MATCHES = (
-    f"{ROW_KEY_SCHEMA}, passage_no bigint, start int, stop int, containment double, verbatim boolean"
+    f"{ROW_KEY_SCHEMA}, passage_no bigint, start int, stop int, "
+    "containment double, verbatim boolean"
 )
 
 

@@ -47,7 +47,7 @@ class _Sampler:
         self._log_gamma = np.log(self._gamma)
 
     def _draw(self, seeds: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level that each seed draws under its weight, and its cost. The cheapest is sampled."""
+        """The level that each seed draws under its weight, and its cost. The cheapest wins."""
         bits = mix(seeds).astype("<u8", copy=False)[..., None].view("<u2")
         step, offset = self._gamma[bits[..., 0]], bits[..., 1] / np.float32(_QUANTILES)
         level = np.floor(log_weights / step + offset)
@@ -99,7 +99,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of samples in which two fingerprints agree; null if one is null."""
     size = F.lit(_SAMPLE_BYTES)
     places = F.sequence(F.lit(1), F.length(first), size)
-    equal = F.filter(places, lambda at: F.substring(first, at, size) == F.substring(second, at, size))
+    equal = F.filter(
+        places, lambda at: F.substring(first, at, size) == F.substring(second, at, size)
+    )
     return F.when(F.isnotnull(second), F.array_size(equal) / F.array_size(places))
 
 

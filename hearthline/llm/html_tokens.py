@@ -25,7 +25,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # The kinds of HTML elements that matter here.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ITEMS = frozenset("li dt dd tr td th option".split())
-_CONTAINERS = frozenset("html body main article section div td nav aside header footer form".split())
+_CONTAINERS = frozenset(
+    "html body main article section div td nav aside header footer form".split()
+)
 BLOCKS = _HEADINGS | _ITEMS | _CONTAINERS | frozenset(
     """p ul ol dl table caption blockquote pre figure figcaption address hr head center details
     summary dialog fieldset menu""".split()

@@ -48,7 +48,9 @@ def _commons_notice(label: str, terms: str) -> LicenseTemplate:
 
 # The sentences with which works are usually placed under a licence.
 NOTICES = (
-    LicenseTemplate("mit", "notice", f"{_GRANTED} under {_optional('the terms of')} the MIT {_LICENSE}"),
+    LicenseTemplate(
+        "mit", "notice", f"{_GRANTED} under {_optional('the terms of')} the MIT {_LICENSE}"
+    ),
     LicenseTemplate(
         "apache-2",
         "notice",

@@ -45,7 +45,8 @@ class Shingler:
     """
 
     def __init__(self, passages: Sequence[bytes], width: int) -> None:
-        numbers = {word: number for number, word in enumerate(dict.fromkeys(_marked_words(passages)))}
+        vocabulary = dict.fromkeys(_marked_words(passages))
+        numbers = {word: number for number, word in enumerate(vocabulary)}
         self._numbers = numbers | {_BOUNDARY_MARK: _BOUNDARY}
         words = self._number_words(passages)
         sizes = np.diff(np.flatnonzero(words == _BOUNDARY)) - 1
@@ -130,7 +131,9 @@ class PassageIndex:
         coded = self._code(passages)
         self._words, self._starts = coded.words, coded.marks[:-1] + 1
         self._sizes = np.diff(coded.marks) - 1
-        self._layers = np.searchsorted(shingler.widths, np.minimum(self._sizes, shingler.widths[-1]))
+        self._layers = np.searchsorted(
+            shingler.widths, np.minimum(self._sizes, shingler.widths[-1])
+        )
         self._lengths = self._sizes - shingler.widths[self._layers] + 1
 
         owners = ragged.owners(self._lengths)
@@ -167,7 +170,8 @@ class PassageIndex:
     def _joined(self, coded: Coded, places: np.ndarray, shingles: np.ndarray) -> _Candidates:
         counts = self._posted[shingles]
         passage = self._postings[ragged.ranges(self._posting_starts[shingles], counts)]
-        place, length, size = np.repeat(places, counts), self._lengths[passage], self._sizes[passage]
+        place = np.repeat(places, counts)
+        length, size = self._lengths[passage], self._sizes[passage]
         after = np.searchsorted(coded.marks, place)
         begin, end = coded.marks[after - 1] + 1, coded.marks[after]
         first = np.maximum(begin, place - length + 1)
@@ -226,6 +230,7 @@ class PassageIndex:
         verbatim = (overlap == self._set_sizes[passage]) & (size == self._sizes[passage])
         compared = size * verbatim
         ours = self._words[ragged.ranges(self._starts[passage], compared)]
-        verbatim[ragged.owners(compared)[ours != coded.words[ragged.ranges(start, compared)]]] = False
-        start = start - coded.marks[row] - 1
-        return Matches(row, passage, start, start + size, overlap / self._set_sizes[passage], verbatim)
+        theirs = coded.words[ragged.ranges(start, compared)]
+        verbatim[ragged.owners(compared)[ours != theirs]] = False
+        start, containment = start - coded.marks[row] - 1, overlap / self._set_sizes[passage]
+        return Matches(row, passage, start, start + size, containment, verbatim)

@@ -107,7 +107,9 @@ def fit_quality_model(
     known = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL")
     lowest = known.groupBy("doc_id").agg(F.min("grade").alias("grade"))
     drawn = lowest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated)
-    lists = apply_to_texts(_feature_lists, "text", "struct<slots: array<int>, values: array<float>>")
+    lists = apply_to_texts(
+        _feature_lists, "text", "struct<slots: array<int>, values: array<float>>"
+    )
     rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rows = rated.select("doc_id", "grade", F.xxhash64("text").alias("tie"), lists.alias("lists"))
     so_far = Window.orderBy(F.xxhash64("doc_id"), "tie").rowsBetween(Window.unboundedPreceding, 0)

@@ -31,7 +31,9 @@ from hearthline.llm.repeats import GROUP_SIZE, Piece, RepeatSearch, Span, common
 MIN_BYTES = 400
 
 
-def longest_factors(positions: Sequence, shared: Sequence[int], precedes: Callable = lt) -> list[int]:
+def longest_factors(
+    positions: Sequence, shared: Sequence[int], precedes: Callable = lt
+) -> list[int]:
     """For each suffix of an array, the longest prefix shared with one whose position precedes it.
 
     ``shared[i]`` is the common prefix of the suffixes ``i - 1`` and ``i``, and 0 for the first.

@@ -105,7 +105,9 @@ def _without_spans(text: bytes, spans: list[Span]) -> bytes:
     words = Words([text], SPACED)
     kept = repeats.outside(spans, len(words.starts))
     # Words places a space in front of the text.
-    return b"\n".join(text[words.starts[start] - 1 : words.ends[stop - 1] - 1] for start, stop in kept)
+    return b"\n".join(
+        text[words.starts[start] - 1 : words.ends[stop - 1] - 1] for start, stop in kept
+    )
 
 
 def remove_repeated_words(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import string
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
@@ -35,7 +34,9 @@ _SETTLED_LETTERS = "\u0530"
 
 # Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256)
+)
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
@@ -123,6 +124,7 @@ class TokenEncoder:
             text = chunk.decode(errors="replace")
             is_word = self._can_cut and text.removeprefix(" ").isalpha()
             if is_word and (text.isascii() or max(text) < _SETTLED_LETTERS):
-                yield [token.id for token in tokenize_word(charmap_decode(chunk, None, _SPELLING)[0])]
+                spelled, _ = charmap_decode(chunk, None, _SPELLING)
+                yield [token.id for token in tokenize_word(spelled)]
             else:
                 yield self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -26,7 +26,9 @@ _COMPANION_TYPES = ("request", "metadata")
 def _members(captures: DataFrame, companions: DataFrame) -> DataFrame:
     """The ``capture_id`` of each ``record_id``, through at most one companion in between."""
     own = F.array_append("concurrent_to", F.col("record_id"))
-    named = captures.select(F.explode(own).alias("record_id"), F.col("record_id").alias("capture_id"))
+    named = captures.select(
+        F.explode(own).alias("record_id"), F.col("record_id").alias("capture_id")
+    )
     links = companions.select("record_id", F.explode("concurrent_to").alias("target"))
 
     def naming(known: DataFrame) -> DataFrame:
@@ -79,12 +81,14 @@ def resolve_revisits(assembled: DataFrame) -> DataFrame:
         F.col("capture_id").alias("refers_to"), F.struct("capture", "metadata").alias("original")
     )
     wanted = revisits.groupBy("refers_to").agg(salts_in_use("capture_id"))
-    resolved = join_salted(revisits, wanted.join(originals, "refers_to"), ["refers_to"], "capture_id")
+    resolved = join_salted(
+        revisits, wanted.join(originals, "refers_to"), ["refers_to"], "capture_id"
+    )
     others = rows.where("refers_to IS NULL")
     return resolved.unionByName(others, allowMissingColumns=True).drop("refers_to")
 
 
 def metadata_field(metadata: Column | str, name: str) -> Column:
-    """The first value of the field ``name`` in a list of metadata records; null if there is none."""
+    """The first value of the field ``name`` in a list of metadata records, or else null."""
     lines = F.array_join(F.transform(metadata, lambda record: record.header), "\n")
     return F.nullif(F.regexp_extract(lines, rf"(?im)^{re.escape(name)}:[ \t]*(.*)$", 1), F.lit(""))

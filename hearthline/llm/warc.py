@@ -82,7 +82,9 @@ def _transaction(page: dict, payload: bytes, date: str) -> Iterator[Record]:
     yield record(kind, "capture", "application/http;msgtype=response", block, *links)
 
     notes, link = field_lines([(PAGE_ID_FIELD, page["page_id"])]), ids["capture"]
-    yield record("metadata", "metadata", "application/warc-fields", notes, ("WARC-Concurrent-To", link))
+    yield record(
+        "metadata", "metadata", "application/warc-fields", notes, ("WARC-Concurrent-To", link)
+    )
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -143,7 +145,7 @@ def _as_row(record: Record) -> tuple:
 
 
 def read_records(spark: SparkSession, location: str, payloads: bool = True) -> DataFrame:
-    """One row of ``RECORDS`` for each record of the ``*.warc`` and ``*.warc.gz`` below ``location``.
+    """The records of all ``*.warc`` and ``*.warc.gz`` below ``location``, as ``RECORDS``.
 
     ``header`` holds the HTTP header or the named fields of the block, and ``payload`` the rest;
     without ``payloads`` that column is left out. Its size and digest are measured, not taken on
@@ -163,4 +165,6 @@ def read_records(spark: SparkSession, location: str, payloads: bool = True) -> D
             yield list(map(list, zip(*rows)))
 
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(reader.load(location, "binaryFile").select("path", "content"), decode, schema)
+    return map_batches(
+        reader.load(location, "binaryFile").select("path", "content"), decode, schema
+    )

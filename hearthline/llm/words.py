@@ -46,7 +46,8 @@ class Words:
 
     def heads(self, size: int) -> np.ndarray:
         """Up to ``size`` leading bytes of each word, at most eight, as a number."""
-        return self._eight_bytes(self.starts) & _LOW_BYTES[np.minimum(self.ends - self.starts, size)]
+        sizes = np.minimum(self.ends - self.starts, size)
+        return self._eight_bytes(self.starts) & _LOW_BYTES[sizes]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every process."""

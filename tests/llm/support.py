@@ -30,7 +30,9 @@ Doc = tuple[int | None, str | None]
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of one of the tables; missing columns at the end are null."""
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(
+        [dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name])
+    )
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -78,6 +80,8 @@ def patchwork(seed: int, units: list[str], count: int, glue: str = "") -> list[D
         for _ in range(rng.randrange(5)):
             lender = rng.choice(texts)
             start = rng.randrange(len(lender) + 1)
-            text += lender[start : start + rng.randrange(60)] + rng.choices(units, k=rng.randrange(25))
+            text += lender[
+                start : start + rng.randrange(60)
+            ] + rng.choices(units, k=rng.randrange(25))
         texts.append(text)
     return list(zip(rng.sample(range(-50, 5000), count), map(glue.join, texts[1:])))

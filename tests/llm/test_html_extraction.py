@@ -57,7 +57,8 @@ def test_furniture_is_left_out(weights, element):
 
 
 def test_scores_alone_find_the_content_of_a_page_without_marks(weights):
-    page = f"<div>{MENU}</div><div>{OTHER}</div><div>{ONE}<br> <br>{TWO}</div><div>{OTHER}{MENU}</div>"
+    parts = (MENU, OTHER, f"{ONE}<br> <br>{TWO}", OTHER + MENU)
+    page = "".join(f"<div>{part}</div>" for part in parts)
     assert extract(page, weights) == f"{ONE}\n\n{TWO}"
 
 
@@ -72,7 +73,10 @@ def test_held_out_pages_with_and_without_their_marks(weights, sample_data):
 def test_odd_pages(spark):
     long = prose("long", 300_000)
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>menu"), (None, "u", "just text")]
-    pages += [(4, "u", "<div>" * 20_000 + long + "</i>" * 20_000 + '<a x="'), *[(5, "u", "<p>a")] * 2]
+    pages += [
+        (4, "u", "<div>" * 20_000 + long + "</i>" * 20_000 + '<a x="'),
+        *[(5, "u", "<p>a")] * 2,
+    ]
     found = html_extraction.extract_pages(table(spark, "pages", pages).selectExpr("*", "0 AS text"))
     expected = [(1, ""), (2, ""), (3, ""), (4, long), (5, "a"), (5, "a"), (None, "just text")]
     assert rows_of(found, "page_id", "text") == expected

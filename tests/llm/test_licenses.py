@@ -29,7 +29,9 @@ parts = st.lists(st.sampled_from(list(PARTS)), max_size=3)
 
 
 def filled_in(markup: str) -> str:
-    return re.sub(r'<<var;.*?original="(.*?)".*?>>|<<\w+>>', lambda tag: f" {tag[1] or ''} ", markup)
+    return re.sub(
+        r'<<var;.*?original="(.*?)".*?>>|<<\w+>>', lambda tag: f" {tag[1] or ''} ", markup
+    )
 
 
 @settings(max_examples=500)

@@ -23,7 +23,12 @@ from hearthline.llm.token_ids import DEFAULT_VOCABULARY, TokenEncoder
 from tests.llm.support import documents, prose
 from tests.support import rows_of
 
-AWKWARD = [*"aZ9 \n\t\r.'|\0éà×÷ßЖ語😀\x1c\x85\xa0\u2003\u2028\u3000\u0301", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [
+    *"aZ9 \n\t\r.'|\0éà×÷ßЖ語😀\x1c\x85\xa0\u2003\u2028\u3000\u0301",
+    "'s",
+    "'ll",
+    "<|endoftext|>",
+]
 
 
 @cache
@@ -45,7 +50,9 @@ def test_chunks_give_the_ids_of_whole_texts(name, texts):
 def test_a_shard_scores_with_the_statistics_of_the_corpus(spark):
     texts = [f"the {prose(number, 5 + number % 30, 300)}" for number in range(200)]
     bags = [Counter(text.split()) for text in texts]
-    frequency, mean = Counter(word for bag in bags for word in bag), sum(map(Counter.total, bags)) / 200
+    frequency, mean = Counter(
+        word for bag in bags for word in bag
+    ), sum(map(Counter.total, bags)) / 200
 
     def bm25(query: Counter, bag: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
@@ -69,7 +76,9 @@ def test_every_id_lies_in_exactly_one_piece(spark):
     rebuilt, filled = defaultdict(list), Counter()
     rows = pieces.collect()
     for piece in sorted(rows, key=lambda piece: piece.start):
-        assert piece.start == len(rebuilt[piece.doc_id]) and piece.ids_crc32 == zlib.crc32(piece.ids)
+        assert piece.start == len(
+            rebuilt[piece.doc_id]
+        ) and piece.ids_crc32 == zlib.crc32(piece.ids)
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(rows, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]

@@ -47,7 +47,12 @@ def test_open_flags_give_no_grade(spark):
 
 def test_odd_rows_are_graded_and_the_end_of_a_long_text_counts(spark):
     docs = [(number, prose(number, 30) + " blarg" * (number % 2)) for number in range(200)]
-    labels = [*((number, 1, number % 2) for number in range(200)), (1, 1, 0), (None, 0, 1), (999, 0, 0)]
+    labels = [
+        *((number, 1, number % 2) for number in range(200)),
+        (1, 1, 0),
+        (None, 0, 1),
+        (999, 0, 0),
+    ]
     ratings = quality.ratings_from_flags(table(spark, "labels", labels))
     model = quality.fit_quality_model(documents(spark, [*docs, (0, None)]), ratings, max_rated=150)
 
@@ -57,7 +62,9 @@ def test_odd_rows_are_graded_and_the_end_of_a_long_text_counts(spark):
     assert rows_of(kept, "doc_id") == [(2,), (2,), (None,)]
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], (None, 1, True)), ([(1, 0, 0)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], (None, 1, True)), ([(1, 0, 0)], (1, 0, False))]
+)
 def test_too_few_grades_give_a_constant(spark, labels, expected):
     docs = documents(spark, [(1, "some text")])
     ratings = quality.ratings_from_flags(table(spark, "labels", labels))

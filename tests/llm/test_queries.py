@@ -75,7 +75,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data, tmp_path):
     data_dir = write_tables(tmp_path, **tables)
 
     docs = given = queries.read_table(spark, data_dir, "documents")
-    effects = [{9002: None}, {9003: None}, {9005: planted[9005].removeprefix(passage)}, {9006: None}]
+    effects = [
+        {9002: None},
+        {9003: None},
+        {9005: planted[9005].removeprefix(passage)},
+        {9006: None},
+    ]
     for (name, stage), effect in zip(corpus_pipeline.STAGES, effects):
         docs = stored(stage(spark, docs, data_dir), name)
         planted = {doc_id: text for doc_id, text in (planted | effect).items() if text}

@@ -101,7 +101,14 @@ def test_repeated_words_match_brute_force(spark, group_size):
 
 def test_the_first_copy_stays_and_no_character_is_split(spark):
     passage, long, twice = prose("passage", 80), prose("long", 200_000), (9, prose("twice", 80))
-    docs = [(2, f"{long}:{passage}é!"), (1, f"{passage}è"), (None, passage), (3, None), twice, twice]
+    docs = [
+        (2, f"{long}:{passage}é!"),
+        (1, f"{passage}è"),
+        (None, passage),
+        (3, None),
+        twice,
+        twice,
+    ]
     given_docs = documents(spark, docs)
     cut = suffix_array.remove_repeated_bytes(given_docs)
     assert cut.columns == given_docs.columns
@@ -114,7 +121,13 @@ def test_the_first_copy_stays_and_no_character_is_split(spark):
 
 def test_kept_words_keep_their_white_space(spark):
     passage, short = prose("passage", 35), prose("short", 34)
-    docs = [(1, f"One\ttwo  {passage} three"), (2, passage), (3, f" {short} "), (4, short), (5, None)]
+    docs = [
+        (1, f"One\ttwo  {passage} three"),
+        (2, passage),
+        (3, f" {short} "),
+        (4, short),
+        (5, None),
+    ]
     cut = suffix_tree.remove_repeated_words(documents(spark, docs))
     assert_same_rows(rows_of(cut, "doc_id", "text"), [(1, "One\ttwo\nthree"), (2, ""), *docs[2:]])
     assert cut.where(F.col("kept_text") != "kept_text").isEmpty()

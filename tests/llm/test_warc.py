@@ -54,7 +54,9 @@ def test_payloads_come_back_byte_for_byte(spark, tmp_path):
 def test_the_largest_id_holds_a_shared_payload(spark, tmp_path):
     pages = [*((number, "u", "same") for number in range(200)), (300, "u", None), (301, None, "")]
     found = queries.query_archived_captures(spark, write_tables(tmp_path, pages=pages))
-    same, empty = (base64.b32encode(hashlib.sha1(data).digest()).decode() for data in (b"same", b""))
+    same, empty = (
+        base64.b32encode(hashlib.sha1(data).digest()).decode() for data in (b"same", b"")
+    )
     assert rows_of(found) == [
         *((number, 4, same, "revisit", 199) for number in range(199)),
         (199, 4, same, "response", None),
