@@ -78,7 +78,7 @@ def fleet_tail_contrast(
 
 
 def ranked_readings(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The :func:`office_differences`, each with the ``percent_rank`` of its excess within ``by``."""
+    """The :func:`office_differences`, each with its excess's ``percent_rank`` within ``by``."""
     differences, keys = office_differences(readings), [*by, "excess"]
     counts = ranks.value_counts(differences, by, "excess", salts_in_use("ts"))
     values = ranks.ranked(counts, by, "excess", ranks.COARSE if by else ranks.FINE)

@@ -30,7 +30,9 @@ def _merge_group() -> Column:
     return F.expr(f"spark_partition_id() div {TASKS_PER_MERGE} AS merge_group")
 
 
-def _estimated_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _estimated_quantiles(
+    values: DataFrame, keys: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
     """For each group of doubles in ``value``, its ``value_count`` and its quantiles as ``cuts``."""
     sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch")
     parts = values.select("*", _merge_group()).groupBy(*keys, "merge_group")

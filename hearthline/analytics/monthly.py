@@ -130,10 +130,12 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 
 def monthly_figures(days: DataFrame, readings: DataFrame) -> DataFrame:
     """Each home's four monthly analytics and ``night_readings``, from its :func:`daily_totals`."""
-    means = [
-        stats.rounded_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), places).alias(f"avg_{name}")
-        for name, places in (SUMMARY_PLACES | {"night_difference": 2}).items()
-    ]
+
+    def mean(name: str, places: int) -> Column:
+        total, count = F.sum(f"{name}_sum"), F.sum(f"{name}_count")
+        return stats.rounded_ratio(total, count, places).alias(f"avg_{name}")
+
+    means = [mean(*figure) for figure in (SUMMARY_PLACES | {"night_difference": 2}).items()]
     totals = [F.sum(name).alias(name) for name in ("night_readings", "hours_above")]
     months = days.groupBy("home_id", clock.month_no("reading_date").alias("month_no"))
     figures = months.agg(*means, *totals, moments.merged_moments())

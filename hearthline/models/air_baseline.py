@@ -31,10 +31,13 @@ def _clip_once(counts: DataFrame, homes: DataFrame, deviations: float) -> DataFr
     A home keeps the values from ``lowest`` to ``highest`` whose offset from ``old_pivot`` is
     within ``reach`` of ``shift``. They are measured from ``pivot``.
     """
-    kept = join_salted(counts, homes, ["home_id"], "air_salon", "inner").where(
-        "air_salon BETWEEN lowest AND highest AND abs(double(air_salon - old_pivot) - shift) <= reach"
+    kept = (
+        join_salted(counts, homes, ["home_id"], "air_salon", "inner")
+        .where("air_salon BETWEEN lowest AND highest")
+        .where("abs(double(air_salon - old_pivot) - shift) <= reach")
+        .withColumn("offset", F.expr("double(air_salon - pivot)"))
     )
-    sums = kept.withColumn("offset", F.expr("double(air_salon - pivot)")).groupBy("home_id").agg(
+    sums = kept.groupBy("home_id").agg(
         *(F.any_value(name).alias(name) for name in ("total", "rounds", "pivot")),
         salts_in_use("air_salon"),
         F.sum("rows").alias("kept"),
@@ -71,7 +74,9 @@ def clipped_air_baseline(readings: DataFrame, deviations: float = 3) -> DataFram
         salts_in_use("air_salon"),
     )
     start = ("0L AS rounds", "0d AS shift", "double('inf') AS reach")
-    homes = as_table(homes.selectExpr("*", *start, "lowest AS old_pivot", "lowest AS pivot"), "homes")
+    homes = as_table(
+        homes.selectExpr("*", *start, "lowest AS old_pivot", "lowest AS pivot"), "homes"
+    )
     settled = []
     while not settled or not homes.isEmpty():
         measured = as_table(_clip_once(counts, homes, deviations), "homes")

@@ -46,7 +46,9 @@ def _try_steps(points: DataFrame, trials: dict[int, list], threshold: float) ->
     def sums(weight: str, terms: tuple[str, ...] = ("1", "x", "x * x")) -> str:
         return f"array({', '.join(f'sum(rows * {weight} * {term})' for term in terms)})"
 
-    by_month = constant([trials.get(month, []) for month in range(13)], "array<array<array<double>>>")
+    by_month = constant(
+        [trials.get(month, []) for month in range(13)], "array<array<array<double>>>"
+    )
     residuals = (
         points.withColumn("trial", F.explode(by_month[F.col("month_no")]))
         .selectExpr("*", "y - trial[0] - trial[1] * x AS before", "trial[2] + trial[3] * x AS move")
@@ -134,7 +136,9 @@ def robust_drying_slope(
     months = {month: frame for month, *frame in frames.collect()}
 
     fitted = []
-    for month, (level, rise) in sorted(_huber_lines(materialize(points), months, threshold).items()):
+    for month, (level, rise) in sorted(
+        _huber_lines(materialize(points), months, threshold).items()
+    ):
         size, x_centre, y_centre, x_scale = months[month]
         slope = rise / x_scale
         fitted.append((month, size, float(y_centre) + level - slope * float(x_centre), slope))

@@ -34,7 +34,7 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
         rows.select(*READING_KEY, F.struct(*MEASURES).alias(name))
         for name, rows in (("old", before), ("new", after))
     )
-    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    outcome = "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed'))"
     differing = old.join(new, list(READING_KEY), "full").where("NOT old <=> new")
     return differing.selectExpr(*READING_KEY, f"{outcome} AS outcome", "new.*")
 

@@ -77,7 +77,7 @@ def move(spark: SparkSession, location: str, target: str) -> None:
 
 
 def move_into(spark: SparkSession, location: str, folder: str) -> None:
-    """Move a file or folder into ``folder``, adding to a folder of the same name if one is there."""
+    """Move a file or folder into ``folder``, adding to any folder of that name there."""
     target = f"{folder}/{location.rpartition('/')[2]}"
     file_system, path = _resolve(spark, target)
     if file_system.isDirectory(path):

@@ -23,7 +23,7 @@ _HOME_FOLDER = r"^home_id=(-?\d+)/"
 
 
 def _scan(spark: SparkSession, file_format: str, location: str, home_id: int | None) -> DataFrame:
-    """The files below ``location`` with their ``home_id``, if any, and their ``file_path`` in it."""
+    """The files below ``location`` with their ``home_id``, if any, and ``file_path`` in it."""
     rows = spark.read.format(file_format).option("recursiveFileLookup", "true").load(location)
     # Spark reports paths as URIs. There a plus sign stands for itself, not for a space.
     uri_path = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", "")

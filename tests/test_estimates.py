@@ -86,7 +86,9 @@ def test_ten_values_are_listed_even_if_all_values_differ(spark):
 
 def test_quantiles_keep_their_bound_through_both_levels_of_merging(spark, monkeypatch):
     monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 3)
-    columns = (f"{'id' if name == 'air_salon' else 'NULL'}::decimal(30,18) {name}" for name in MEASURES)
+    columns = (
+        f"{'id' if name == 'air_salon' else 'NULL'}::decimal(30,18) {name}" for name in MEASURES
+    )
     readings = spark.range(10**6, numPartitions=12).selectExpr("localtimestamp() AS ts", *columns)
     rows = rows_of(estimates.approx_monthly_quantiles(readings), "percentile_no", "estimate")
     assert dict(rows) == pytest.approx({n: n * 10**4 for n in estimates.PERCENTILES}, abs=1000)

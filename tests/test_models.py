@@ -91,7 +91,9 @@ def test_clipping_is_exact_for_any_number_of_close_values(spark, base, step):
     sizes = (200_000, 200_002)
     air = f"cast(if(id < 0, -1e11BD, {base}BD + id * {step}BD) AS decimal(30,18)) AS air_salon"
     first, second = (spark.range(-1, size).selectExpr(f"{size}L AS home_id", air) for size in sizes)
-    for size, *counts, baseline, spread in rows_of(air_baseline.clipped_air_baseline(first.union(second))):
+    for size, *counts, baseline, spread in rows_of(
+        air_baseline.clipped_air_baseline(first.union(second))
+    ):
         assert counts == [1, size, 1]
         assert baseline == pytest.approx(float(base) + float(step) * (size - 1) / 2, rel=1e-15)
         assert spread / float(step) == pytest.approx(((size**2 - 1) / 12) ** 0.5, rel=1e-9)
@@ -149,7 +151,10 @@ def test_similar_days_are_the_true_nearest(spark, data_dir):
 def test_similar_days_keep_their_recall_through_the_tree(spark, large_dir):
     profiles = all_profiles(large_dir)
     vectors = profiles.to_numpy()
-    fifth = {day: np.sort(np.linalg.norm(vectors - v, axis=1))[5] for day, v in zip(profiles.index, vectors)}
+    fifth = {
+        day: np.sort(np.linalg.norm(vectors - v, axis=1))[5]
+        for day, v in zip(profiles.index, vectors)
+    }
     rows = rows_of(day_profiles.query_similar_days(spark, large_dir))
     assert len(rows) == 5 * len(profiles) > 5 * CELL_SIZE
     assert np.mean([row[-1] <= fifth[row[:2]] + 1e-6 for row in rows]) >= 0.95
@@ -322,14 +327,20 @@ def test_occupancy_learns_from_bedroom_warmth_what_its_rules_miss(spark):
         hour = slot // 4 % 24
         state = "asleep" if 1 <= hour < 11 else "away" if 11 <= hour < 19 else "at_home"
         salon, bedroom = 820 if state == "at_home" else 600, 560 if state == "asleep" else 520
-        air = dict(zip(("air_salon", "air_chambre"), np.round((salon, bedroom) * rng.normal(1, 0.05, 2))))
+        air = dict(
+            zip(("air_salon", "air_chambre"), np.round((salon, bedroom) * rng.normal(1, 0.05, 2)))
+        )
         warmth = round(19 + 1.5 * (state == "asleep") + rng.normal(0, 0.1), 2)
-        rows.append(reading(15 * slot, 1, None, temperature_salon=20, temperature_chambre=warmth, **air))
+        rows.append(
+            reading(15 * slot, 1, None, temperature_salon=20, temperature_chambre=warmth, **air)
+        )
         truth[rows[-1]["ts"]] = state
 
     def accuracy(learn: bool) -> float:
         segments = rows_of(occupancy.occupancy_states(frame(spark, "sensor_readings", rows), learn))
-        hits = (a <= ts < b and truth[ts] == state for _, a, b, state, _ in segments for ts in truth)
+        hits = (
+            a <= ts < b and truth[ts] == state for _, a, b, state, _ in segments for ts in truth
+        )
         return sum(hits) / len(rows)
 
     assert accuracy(learn=False) < 0.85 and accuracy(learn=True) > 0.98

@@ -56,7 +56,9 @@ def test_heat_loss_and_thermal_lag(spark, shift, scale):
 def test_anomaly_scores(spark, shift, scale):
     z = np.array([(values[-1] - values.mean()) / values.std() for values in (X, Y)])
     score = z @ np.linalg.inv(np.corrcoef(X, Y) + 0.01 * np.eye(2)) @ z
-    flagged = anomalies.anomalous_readings(readings_of(spark, "air_salon", "air_bureau", shift, scale))
+    flagged = anomalies.anomalous_readings(
+        readings_of(spark, "air_salon", "air_bureau", shift, scale)
+    )
     assert rows_of(flagged, "score") == [(pytest.approx(score),)]
 
 

@@ -64,7 +64,9 @@ def test_the_catalog_table_is_pruned_by_day_and_home(warehouse):
     day = at(DAY).date()
     rows = warehouse.table((day, day), homes=[2])
     assert rows_of(rows, "home_id", "ts", "air_salon") == expected_air(SEED[6:])
-    assert re.search(r"PartitionFilters: .*period_start.* >= 2025-01-02.*home_bucket", plan_of(rows))
+    assert re.search(
+        r"PartitionFilters: .*period_start.* >= 2025-01-02.*home_bucket", plan_of(rows)
+    )
 
 
 def test_refreshes_leave_other_buckets_unread(spark, tmp_path):

@@ -59,7 +59,10 @@ def test_a_value_holds_for_a_quarter_hour_at_most_and_on_its_own_date(run):
 def test_each_pair_of_measures_is_correlated_over_its_own_readings(run):
     values = [(1, 1, 5), (2, 3, 5), (3, 2, None), (None, 9, 6)]
     names = ("air_bureau", "air_chambre", "air_salon")
-    result = run("correlation_matrix", [reading(n, 1, None, **dict(zip(names, v))) for n, v in enumerate(values)])
+    result = run(
+        "correlation_matrix",
+        [reading(n, 1, None, **dict(zip(names, v))) for n, v in enumerate(values)],
+    )
     assert result.count() == 66
     expect(
         result.where("pairs > 0"),
@@ -89,7 +92,9 @@ def test_the_fleet_overview_pools_homes_and_years(run):
     ]
     figures = (1, 2, 2, -1.01, 401.0, -1.0, -2.0, 0.25)
     columns = "month_no homes readings avg_temperature_salon avg_air_salon correlation"
-    expect(run("fleet_monthly_overview", rows), f"{columns} avg_night_difference hours_above", figures)
+    expect(
+        run("fleet_monthly_overview", rows), f"{columns} avg_night_difference hours_above", figures
+    )
 
 
 def test_fleet_peaks_go_to_the_earlier_date_then_reading_then_home(run):
@@ -116,7 +121,9 @@ def test_a_heat_episode_survives_midnight_nulls_and_half_an_hour(run):
 
 def test_tied_excesses_share_a_decile(run):
     points = [(1, 2), (1, 3), (2, None), (4, 0), (5, 7)]
-    rows = [reading(n, n, temperature_bureau=t, humidity_bureau=h) for n, (t, h) in enumerate(points)]
+    rows = [
+        reading(n, n, temperature_bureau=t, humidity_bureau=h) for n, (t, h) in enumerate(points)
+    ]
     deciles = [(1, 2, 0.0, 1.5), (6, 1, 1.0, None), (8, 1, 3.0, -1.0), (10, 1, 4.0, 6.0)]
     columns = "decile readings max_excess avg_humidity_difference"
     expect(run("humidity_by_heat_decile", rows), columns, *deciles)
@@ -127,18 +134,24 @@ def test_homes_tie_on_their_rounded_insulation(run):
     rows = [reading(3 * HOUR, home, temperature_salon=value) for home, value in indoors.items()]
     ranks = [(1, 1), (2, 1), (3, 3), (4, 4)]
     columns = "home_id insulation_rank homes fleet_median"
-    expect(run("insulation_ranking", [*rows, reading(0, 5)]), columns, *((*r, 4, 8.505) for r in ranks))
+    expect(
+        run("insulation_ranking", [*rows, reading(0, 5)]), columns, *((*r, 4, 8.505) for r in ranks)
+    )
 
 
 def test_a_gathering_needs_a_full_hour_at_one_and_a_half_times_the_median(run):
     air = {0: 600, 30: 700, 60: 600, 75: 599.99, 90: 900, 120: 900, 149: 900}
     air |= {DAY + n: 400 for n in range(8)}
     columns = "episode_start episode_end readings baseline peak"
-    expect(run("occupancy_episodes", series("air_salon", air)), columns, (at(0), at(60), 3, 400, 700))
+    expect(
+        run("occupancy_episodes", series("air_salon", air)), columns, (at(0), at(60), 3, 400, 700)
+    )
 
 
 def test_four_empty_slots_are_filled_but_not_five(run):
-    result = run("resample_and_fill", series("air_salon", {0: 5, 14: 15, 75: 60, 165: 0, 180: None}))
+    result = run(
+        "resample_and_fill", series("air_salon", {0: 5, 14: 15, 75: 60, 165: 0, 180: None})
+    )
     slots = [(0, 2, 10.0), *((15 * n, 0, 10.0 + 10 * n) for n in range(1, 5)), (75, 1, 60.0)]
     slots += [(165, 1, 0.0), (180, 1, None)]
     expect(result, "slot_start readings air_salon", *((at(m), *rest) for m, *rest in slots))
@@ -158,21 +171,36 @@ def test_the_shortest_of_equally_good_lags_is_best(run):
     ]
     result = run("thermal_lag", rows)
     expect(result, "lag_hours pairs is_best", *((lag, 29 - lag, lag == 1) for lag in range(6)))
-    expect(result.where("lag_hours % 2 = 1"), "lag_hours correlation", (1, 1.0), (3, -1.0), (5, 1.0))
+    expect(
+        result.where("lag_hours % 2 = 1"), "lag_hours correlation", (1, 1.0), (3, -1.0), (5, 1.0)
+    )
 
 
 def test_differences_tie_exactly_in_the_percent_rank(run):
     points = [(1, 20.2, 20.0), (1, 20.1, 19.9), (1, 25, 20), (2, 21, 20), (2, None, 20)]
-    rows = [reading(n, h, temperature_bureau=a, temperature_salon=b) for n, (h, a, b) in enumerate(points)]
+    rows = [
+        reading(n, h, temperature_bureau=a, temperature_salon=b)
+        for n, (h, a, b) in enumerate(points)
+    ]
     ranks = [(0.2, 0.0, 0.0), (0.2, 0.0, 0.0), (5.0, 1.0, 1.0), (1.0, 2 / 3, 0.0)]
     columns = "temperature_difference fleet_percent_rank home_percent_rank"
     expect(run("thermal_percent_rank", rows), columns, *ranks)
 
 
 def test_airing_needs_a_fifth_less_air_and_a_cooler_room(run):
-    later = {1: (15, 800, 19), 2: (30, 500, 19), 3: (14, 1, 1), 4: (31, 1, 1), 5: (15, 801, 1), 6: (15, 1, 20)}
+    later = {
+        1: (15, 800, 19),
+        2: (30, 500, 19),
+        3: (14, 1, 1),
+        4: (31, 1, 1),
+        5: (15, 801, 1),
+        6: (15, 1, 20),
+    }
     rows = [reading(0, home, air_salon=1000, temperature_salon=20) for home in later]
-    rows += [reading(m, home, 3, air_salon=air, temperature_salon=t) for home, (m, air, t) in later.items()]
+    rows += [
+        reading(m, home, 3, air_salon=air, temperature_salon=t)
+        for home, (m, air, t) in later.items()
+    ]
     columns = "home_id air_drop temperature_drop humidity_drop"
     expect(run("ventilation_events", rows), columns, (1, 200, 1, -2), (2, 500, 1, -2))
 
@@ -192,7 +220,12 @@ def test_tied_rooms_are_each_the_warmest(run):
 def test_the_week_runs_from_monday_to_sunday(run):
     air = {"2025-01-05 23:59": 100, "2025-01-06": 200, "2025-01-06 00:59": None, "2025-01-13": 300}
     columns = "weekday_no hour_no readings day_count avg_air_salon air_index"
-    expect(run("weekly_rhythm", series("air_salon", air)), columns, (7, 23, 1, 1, 100.0, 0.5), (1, 0, 3, 2, 250.0, 1.25))
+    expect(
+        run("weekly_rhythm", series("air_salon", air)),
+        columns,
+        (7, 23, 1, 1, 100.0, 0.5),
+        (1, 0, 3, 2, 250.0, 1.25),
+    )
 
 
 def test_a_month_is_compared_with_exactly_one_year_before(run):
@@ -210,7 +243,9 @@ def test_delays_may_be_negative_and_repeats_are_in_order(run):
     sent = [(10, 9), (10, 11), (5, 12), (20, 21.5)]
     messages = [message(9 - n, payload(ts), when) for n, (ts, when) in enumerate(sent)]
     result = run("arrival_delay", sensor_messages=[*messages, message(20, "junk", 999)])
-    expect(result, "messages median_delay p95_delay max_delay out_of_order", (4, 60.0, 420.0, 420.0, 1))
+    expect(
+        result, "messages median_delay p95_delay max_delay out_of_order", (4, 60.0, 420.0, 420.0, 1)
+    )
 
 
 def test_exactly_a_quarter_hour_is_no_gap(run):
@@ -234,7 +269,12 @@ def test_a_measure_is_the_sole_cause_only_if_all_else_is_fine(run):
     texts += [payload(air_salon=None, air_bureau="x"), payload(air_salon="x", timestamp="2025")]
     result = run("measure_defects", sensor_messages=[message(*text) for text in enumerate(texts)])
     columns = "measure messages missing not_numeric sole_cause"
-    expect(result.where("missing + not_numeric > 0"), columns, ("air_salon", 5, 2, 2, 2), ("air_bureau", 5, 0, 1, 0))
+    expect(
+        result.where("missing + not_numeric > 0"),
+        columns,
+        ("air_salon", 5, 2, 2, 2),
+        ("air_bureau", 5, 0, 1, 0),
+    )
 
 
 def test_only_complete_readings_cover_a_slot_of_a_leap_month(run):
@@ -250,8 +290,17 @@ def test_offsets_are_missing_only_between_messages_of_one_partition(run):
 
 
 def test_outdoor_probes_are_compared_in_hours_with_three_homes(run):
-    homes = {1: {0: 0, 59: 2, 60: 0, 120: 50}, 2: {0: 2, 60: 5, 120: 0}, 3: {0: 4, 60: 3}, 4: {0: 9}}
-    rows = [row for home, values in homes.items() for row in series("temperature_exterieur", values, home)]
+    homes = {
+        1: {0: 0, 59: 2, 60: 0, 120: 50},
+        2: {0: 2, 60: 5, 120: 0},
+        3: {0: 4, 60: 3},
+        4: {0: 9},
+    }
+    rows = [
+        row
+        for home, values in homes.items()
+        for row in series("temperature_exterieur", values, home)
+    ]
     deviations = [(1, 2, -2.5, 2.5, 3.0), (2, 2, 0.5, 1.5, 2.0), (3, 2, 0.5, 0.5, 1.0)]
     expect(run("outdoor_peer_deviation", rows), "", *deviations, (4, 1, 6.0, 6.0, 6.0))
 
@@ -259,17 +308,31 @@ def test_outdoor_probes_are_compared_in_hours_with_three_homes(run):
 def test_quartiles_are_values_at_rounded_up_positions(run):
     rows = [reading(n, 1, None, air_salon=v) for n, v in enumerate([1, "1.0", 4, 7, 7, None])]
     result = run("profile_readings", rows).where("measure IN ('air_salon', 'air_bureau')")
-    columns = "value_count null_count distinct_values min_value max_value mean_value stddev_value p25 p50 p75"
-    expect(result, columns, (5, 1, 3, 1.0, 7.0, 4.0, 7.2**0.5, 1.0, 4.0, 7.0), (0, 6, 0, *[None] * 7))
+    expect(result, "value_count null_count distinct_values", (5, 1, 3), (0, 6, 0))
+    columns = "min_value max_value mean_value stddev_value p25 p50 p75"
+    expect(result, columns, (1.0, 7.0, 4.0, 7.2**0.5, 1.0, 4.0, 7.0), (None,) * 7)
 
 
 def test_reconciling_compares_the_last_valid_values(run):
-    uploaded = [HEADER, csv_line("2025-01-01T00:00", air_salon="1e0"), *map(csv_line, map(str, (at(1), at(2))))]
-    landed = [payload(0), payload(0, air_salon=""), payload(1), payload(1, air_salon="2"), payload(DAY)]
+    uploaded = [
+        HEADER,
+        csv_line("2025-01-01T00:00", air_salon="1e0"),
+        *map(csv_line, map(str, (at(1), at(2)))),
+    ]
+    landed = [
+        payload(0),
+        payload(0, air_salon=""),
+        payload(1),
+        payload(1, air_salon="2"),
+        payload(DAY),
+    ]
     result = run(
         "reconcile_source_with_raw",
         source_lines=[(1, 1, *line) for line in enumerate(uploaded)],
-        raw_lines=[*((1, "p/a.txt", *line) for line in enumerate(landed)), (1, "b.txt", 0, payload(2))],
+        raw_lines=[
+            *((1, "p/a.txt", *line) for line in enumerate(landed)),
+            (1, "b.txt", 0, payload(2)),
+        ],
     )
     expect(result, "", (1, JANUARY, 1, 1, 1, 0), (1, date(2025, 1, 2), 0, 0, 0, 1))
 
@@ -304,7 +367,12 @@ def test_a_landing_check_counts_entries_files_and_lines(run):
 def test_rollups_weigh_observations_and_not_hours(run):
     rows = [reading(m, 1, None, temperature_salon=t) for m, t in {0: 1, 59: 2, 60: 6}.items()]
     result = run("room_rollup", [*rows, reading(DAY, 1, None, air_salon=5)])
-    periods = [("hour", 0, 2, 1.5), ("hour", 60, 1, 6.0), ("hour", DAY, 1, None), ("day", 0, 3, 3.0)]
+    periods = [
+        ("hour", 0, 2, 1.5),
+        ("hour", 60, 1, 6.0),
+        ("hour", DAY, 1, None),
+        ("day", 0, 3, 3.0),
+    ]
     periods += [("day", DAY, 1, None), ("month", 0, 4, 3.0)]
     columns = "room grain period_start observations avg_temperature"
     expect(result, columns, *(("salon", grain, at(m), *rest) for grain, m, *rest in periods))
@@ -319,7 +387,9 @@ def test_every_raw_line_has_one_fate(run):
 
 def test_the_highest_partition_wins_before_the_highest_offset(run):
     messages = [message(1, payload(air_salon="2"), partition=1), message(9, payload(air_salon="3"))]
-    result = run("stream_clean_readings", sensor_messages=[*messages, message(2, "{}", partition=1)])
+    result = run(
+        "stream_clean_readings", sensor_messages=[*messages, message(2, "{}", partition=1)]
+    )
     expect(result, "partition_no msg_offset air_salon", (1, 1, 2.0))
 
 
@@ -334,18 +404,32 @@ def test_a_purifier_ignores_the_middle_and_the_past(run):
     sent = [(0, 999), (1, 1000), (1, 0), (0, 0), (2, 801), (3, 800), (4, 0), (5, 2000)]
     messages = [message(-n, payload(ts, air_salon=air), n) for n, (ts, air) in enumerate(sent)]
     result = run("stream_purifier_switches", sensor_messages=messages)
-    expect(result, "switch_no ts switched_on", (1, at(1), True), (2, at(3), False), (3, at(5), True))
+    expect(
+        result, "switch_no ts switched_on", (1, at(1), True), (2, at(3), False), (3, at(5), True)
+    )
 
 
 def test_traffic_is_counted_by_the_hour_of_sending(run):
-    sent = [(payload(DAY), 0, 1), (payload(DAY), 59, 1), (payload(), 1, 2), (None, 0, 1), ("{", 60, 1)]
-    result = run("stream_route_messages", sensor_messages=[message(n, *m) for n, m in enumerate(sent)])
+    sent = [
+        (payload(DAY), 0, 1),
+        (payload(DAY), 59, 1),
+        (payload(), 1, 2),
+        (None, 0, 1),
+        ("{", 60, 1),
+    ]
+    result = run(
+        "stream_route_messages", sensor_messages=[message(n, *m) for n, m in enumerate(sent)]
+    )
     expect(result, "", (at(0), "valid", 3, 2), (at(0), "blank", 1, 1), (at(60), "malformed", 1, 1))
 
 
 def test_a_sliding_window_excludes_its_end(run):
     result = run("stream_sliding_air", series("air_salon", {0: 100, 45: 300, 50: None}))
-    windows = [*((m, 1, 100.0) for m in (-45, -30, -15)), (0, 2, 200.0), *((m, 1, 300.0) for m in (15, 30, 45))]
+    windows = [
+        *((m, 1, 100.0) for m in (-45, -30, -15)),
+        (0, 2, 200.0),
+        *((m, 1, 300.0) for m in (15, 30, 45)),
+    ]
     expect(result, "window_start readings avg_air", *((at(m), *rest) for m, *rest in windows))
 
 
@@ -359,19 +443,33 @@ def test_a_load_adds_changes_and_removes_only_in_cleaned_homes(run):
 
 
 def test_salvage_combines_messages_unless_one_is_valid(run):
-    texts = [payload(0, air_salon="5", air_bureau="", air_chambre="x"), payload(1), payload(1, air_salon="")]
-    texts += [payload(0, air_salon="nan", air_bureau=0, air_chambre=None), '{"timestamp": "2025-02-01"}']
-    result = run("salvage_partial_readings", sensor_messages=[message(*text) for text in enumerate(texts)])
+    texts = [
+        payload(0, air_salon="5", air_bureau="", air_chambre="x"),
+        payload(1),
+        payload(1, air_salon=""),
+    ]
+    texts += [
+        payload(0, air_salon="nan", air_bureau=0, air_chambre=None),
+        '{"timestamp": "2025-02-01"}',
+    ]
+    result = run(
+        "salvage_partial_readings", sensor_messages=[message(*text) for text in enumerate(texts)]
+    )
     columns = "ts messages measures_recovered air_salon air_bureau air_chambre"
     expect(result, columns, (at(0), 2, 11, 5.0, 0.0, None))
 
 
 def test_curation_removes_spikes_and_stuck_runs_and_records_them(spark, tmp_path):
-    rows = [reading(15 * n, 1, None, air_salon=5000 if n == 9 else 400 + n, air_bureau=7) for n in range(25)]
+    rows = [
+        reading(15 * n, 1, None, air_salon=5000 if n == 9 else 400 + n, air_bureau=7)
+        for n in range(25)
+    ]
     for _ in range(2):
         curated, removed = curate_readings(frame(spark, "sensor_readings", rows), str(tmp_path))
     middles = [1, 1.5, *range(2, 23), 22.5, 23]
     slots = [(at(15 * n), 1 + (n == 9), 400.0 + middle, None) for n, middle in enumerate(middles)]
     expect(curated, "slot_start removed_values air_salon air_bureau", *slots)
     stuck = [(at(15 * n), "air_bureau", Decimal(7), "stuck") for n in range(25)]
-    expect(removed, "ts measure value reason", *stuck, (at(135), "air_salon", Decimal(5000), "spike"))
+    expect(
+        removed, "ts measure value reason", *stuck, (at(135), "air_salon", Decimal(5000), "spike")
+    )
