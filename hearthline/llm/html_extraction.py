@@ -30,33 +30,36 @@ from hearthline.llm.html_tokens import BLOCKS, Token, tokenize
 # has an article and a margin. Another has its wordiest container and the plain rest.
 _PRIORS = {"article": 0.99, "margin": 0.01, "wordiest": 0.95, "plain": 0.1, "furniture": 0.01}
 _HEADLINE_PRIOR = 0.95
+# The words of a container that follows a headline count so many times, as against long comments.
+_HEADLINE_BONUS = 4
 _PRIOR_TOKENS = 20
 _LEAST_DOUBT = 0.002
 
 Kind = tuple[str, str]
 
 
-def _size(token: Token) -> int:
-    return 1 if token.tag else len(token.text.split())
-
-
 def _name(token: Token) -> str:
     return f"<{token.tag}>" if token.tag else "link" if token.place.in_link else token.place.block
 
 
-def _marked(tokens: Sequence[Token], sizes: Sequence[int]) -> list[bool] | None:
+def _marked(tokens: Sequence[Token]) -> list[bool] | None:
     """Which tokens the page marks as its article; None if it marks no words."""
-    worded = (token.place for token, size in zip(tokens, sizes) if size and not token.tag)
-    marks = set().union(*(place.marks for place in worded if not place.in_furniture))
+    worded = (token.place for token in tokens if token.is_prose and not token.place.furniture)
+    marks = set().union(*(place.marks for place in worded))
     mark = next((mark for mark in ("article", "main") if mark in marks), None)
     return [mark in token.place.marks for token in tokens] if mark else None
 
 
-def _unmarked_zones(tokens: Sequence[Token], sizes: Sequence[int], trust_names: bool) -> list[str]:
-    words = Counter()
-    for (place, tag, _), size in zip(tokens, sizes):
-        if not (tag or place.in_link or (trust_names and place.in_furniture)):
-            words[place.container] += size
+def _unmarked_zones(tokens: Sequence[Token], trust_names: bool) -> list[str]:
+    words, headed, after_headline = Counter(), set(), False
+    for token in tokens:
+        if token.is_prose and not (trust_names and token.place.furniture):
+            words[token.place.container] += token.size
+            if after_headline:
+                headed.add(token.place.container)
+            after_headline = token.place.block == "h1"
+    for container in headed:
+        words[container] *= _HEADLINE_BONUS
     wordiest = max(words, key=words.get, default=None)
     own = [at for at, token in enumerate(tokens) if token.place.container == wordiest]
     return ["wordiest" if own and own[0] <= at <= own[-1] else "plain" for at in range(len(tokens))]
@@ -64,15 +67,13 @@ def _unmarked_zones(tokens: Sequence[Token], sizes: Sequence[int], trust_names:
 
 def _lessons(html: str) -> Iterator[tuple[Kind, int, bool]]:
     """The kind and size of each token of a marked page, and whether it is content."""
-    tokens = list(tokenize(html))
-    sizes = list(map(_size, tokens))
-    if labels := _marked(tokens, sizes):
-        zones = _unmarked_zones(tokens, sizes, trust_names=False)
-        for token, size, is_inside, unmarked in zip(tokens, sizes, labels, zones):
-            zone = "furniture" if token.place.in_furniture else "article" if is_inside else "margin"
-            name = _name(token)
-            yield (zone, name), size, zone == "article"
-            yield (unmarked, name), size, zone == "article"
+    tokens = tokenize(html)
+    if labels := _marked(tokens):
+        zones = _unmarked_zones(tokens, trust_names=False)
+        for token, is_inside, unmarked in zip(tokens, labels, zones):
+            zone = "furniture" if token.place.furniture else "article" if is_inside else "margin"
+            for seen_as in (zone, unmarked):
+                yield (seen_as, _name(token)), token.size, zone == "article"
 
 
 @dataclass(frozen=True)
@@ -122,10 +123,10 @@ def best_region(scores: Iterable[float]) -> slice:
 
 def _rendered(tokens: Iterable[Token]) -> str:
     blocks, after_break = [[]], False
-    for place, tag, text in tokens:
+    for place, tag, text, _ in tokens:
         if tag in BLOCKS or (tag == "br" and after_break):
             blocks.append([])
-        elif not place.in_furniture:
+        elif not place.furniture:
             blocks[-1].append(" " if tag == "br" else text)
         after_break = tag == "br" or (after_break and not text.strip())
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
@@ -133,21 +134,20 @@ def _rendered(tokens: Iterable[Token]) -> str:
 
 def extract(html: str, weights: TokenWeights) -> str:
     """The text of one page's best region: single spaces in a block, two line breaks between."""
-    tokens = list(tokenize(html))
-    sizes = list(map(_size, tokens))
-    if labels := _marked(tokens, sizes):
+    tokens = tokenize(html)
+    if labels := _marked(tokens):
         zones = ["article" if is_inside else "margin" for is_inside in labels]
     else:
-        zones = _unmarked_zones(tokens, sizes, trust_names=True)
+        zones = _unmarked_zones(tokens, trust_names=True)
 
-    def score(token: Token, size: int, zone: str) -> float:
-        if not token.place.in_furniture:
-            return size * weights.score(zone, _name(token))
+    def score(token: Token, zone: str) -> float:
+        if not token.place.furniture:
+            return token.size * weights.score(zone, _name(token))
         # A box set into the content, such as an advert, must not cut it in two.
         is_inset = zone in ("article", "wordiest")
-        return 0.0 if is_inset else size * weights.score("furniture", _name(token))
+        return 0.0 if is_inset else token.size * weights.score("furniture", _name(token))
 
-    return _rendered(tokens[best_region(map(score, tokens, sizes, zones))])
+    return _rendered(tokens[best_region(map(score, tokens, zones))])
 
 
 def main_text(weights: TokenWeights, html: Column | str = "html") -> Column:

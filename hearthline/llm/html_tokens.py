@@ -7,8 +7,9 @@ ignored. Scripts, styles and comments are skipped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -52,8 +53,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Place(NamedTuple):
     """Where a token stands: its innermost ``element`` and ``block``, and what encloses it.
 
-    ``marks`` holds ``article`` and ``main`` if it is inside such an element. ``container`` is the
-    position in the page of the innermost element that groups blocks.
+    ``marks`` holds ``article`` and ``main`` if it is inside such an element. ``container`` numbers
+    the innermost element that groups blocks; sibling sections, and siblings of one class, count as
+    one. ``furniture`` is the position of the innermost element that is not content, or else 0.
     """
 
     element: str = ""
@@ -61,15 +63,26 @@ class Place(NamedTuple):
     container: int = -1
     marks: frozenset[str] = frozenset()
     in_link: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
 
 
 class Token(NamedTuple):
-    """The start or end ``tag`` of an element, or else some decoded ``text``."""
+    """The start or end ``tag`` of an element, or else a decoded ``text`` of ``size`` words."""
 
     place: Place
     tag: str | None = None
     text: str = ""
+    size: int = 1
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether it has words that are not a link."""
+        return bool(self.size) and not self.tag and not self.place.in_link
+
+
+def _text(place: Place, markup: str) -> Token:
+    text = unescape(markup)
+    return Token(place, None, text, len(text.split()))
 
 
 def _announces_furniture(name: str, attributes: dict[str, str]) -> bool:
@@ -82,28 +95,10 @@ def _announces_furniture(name: str, attributes: dict[str, str]) -> bool:
     return name not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
 
 
-def _inside(outer: Place, name: str, markup: str, position: int) -> Place:
-    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
-    marks = {name, attributes.get("role")} & {"article", "main"}
-    in_furniture = (
-        (outer.in_furniture and "main" not in marks)
-        or name in _FURNITURE
-        or (name == "header" and not outer.marks)
-        or (bool(attributes) and _announces_furniture(name, attributes))
-    )
-    return Place(
-        name,
-        name if name in BLOCKS else outer.block,
-        position if name in _CONTAINERS else outer.container,
-        outer.marks | marks,
-        outer.in_link or (name == "a" and "href" in attributes),
-        in_furniture,
-    )
-
-
 class _OpenElements:
-    def __init__(self) -> None:
-        self._places, self._counts = [Place()], Counter()
+    def __init__(self, wrappers: Collection[int]) -> None:
+        self._places, self._counts, self._containers = [Place()], Counter(), {}
+        self._wrappers = wrappers
 
     @property
     def place(self) -> Place:
@@ -113,12 +108,30 @@ class _OpenElements:
         block = self.place.block
         if name in BLOCKS and (block == "p" or block in _HEADINGS or block == name in _ITEMS):
             self.close(block)
-        place = _inside(self.place, name, markup, position)
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
+        place = self._inside(name, attributes, position)
         if name not in _VOID and (name in _NAMED or not markup.endswith("/")):
             self._places.append(place)
             self._counts[name] += 1
         return place
 
+    def _inside(self, name: str, attributes: dict[str, str], position: int) -> Place:
+        outer, marks = self.place, {name, attributes.get("role")} & {"article", "main"}
+        container, furniture = outer.container, 0 if "main" in marks else outer.furniture
+        if name in _CONTAINERS:
+            kind = name if name == "section" else attributes.get("class") or position
+            container = self._containers.setdefault((container, kind), position)
+        is_furniture = (
+            name in _FURNITURE
+            or (name == "header" and not outer.marks)
+            or (attributes and _announces_furniture(name, attributes))
+        )
+        if is_furniture and position not in self._wrappers:
+            furniture = position
+        block = name if name in BLOCKS else outer.block
+        in_link = outer.in_link or (name == "a" and "href" in attributes)
+        return Place(name, block, container, outer.marks | marks, in_link, furniture)
+
     def close(self, name: str) -> Place:
         place = self.place
         while self._counts[name]:
@@ -129,12 +142,11 @@ class _OpenElements:
         return place
 
 
-def tokenize(html: str) -> Iterator[Token]:
-    """The tokens of a page, in one pass. Rare inline elements all have the tag ``other``."""
-    elements, done = _OpenElements(), 0
+def _tokens(html: str, wrappers: Collection[int]) -> Iterator[Token]:
+    elements, done = _OpenElements(wrappers), 0
     for match in _MARKUP.finditer(html):
         if done < match.start():
-            yield Token(elements.place, text=unescape(html[done : match.start()]))
+            yield _text(elements.place, html[done : match.start()])
         done = match.end()
         if match["name"]:
             name = match["name"].lower()
@@ -144,4 +156,37 @@ def tokenize(html: str) -> Iterator[Token]:
                 place = elements.open(name, match["attributes"], done)
             yield Token(place, name if name in _NAMED else "other")
     if done < len(html):
-        yield Token(elements.place, text=unescape(html[done:]))
+        yield _text(elements.place, html[done:])
+
+
+def _wrappers(tokens: list[Token]) -> set[int]:
+    """The positions of the seeming furniture that holds the content.
+
+    That is a headline with most of the paragraphs, or the only headline, inside an article.
+    """
+    first, last, words, headlines = {}, {}, [0], []
+    for at, token in enumerate(tokens):
+        first.setdefault(token.place.furniture, at)
+        last[token.place.furniture] = at
+        block = token.place.block if token.is_prose else None
+        words.append(words[-1] + token.size * (block == "p"))
+        if block == "h1":
+            headlines.append(at)
+
+    def holds_content(start: int, stop: int) -> bool:
+        held = bisect_left(headlines, stop) - bisect_left(headlines, start)
+        if held and 2 * (words[stop] - words[start]) > words[-1]:
+            return True
+        return 0 < held == len(headlines) and "article" in tokens[headlines[0]].place.marks
+
+    return {at for at in first.keys() - {0} if holds_content(first[at], last[at] + 1)}
+
+
+def tokenize(html: str) -> list[Token]:
+    """The tokens of a page. Rare inline elements all have the tag ``other``.
+
+    A form around the whole page, or a layout named after its sidebar, is no furniture. If the
+    tokens show such a wrapper, the page is read a second time.
+    """
+    tokens = list(_tokens(html, ()))
+    return list(_tokens(html, wrappers)) if (wrappers := _wrappers(tokens)) else tokens

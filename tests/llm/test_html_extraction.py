@@ -62,6 +62,22 @@ def test_scores_alone_find_the_content_of_a_page_without_marks(weights):
     assert extract(page, weights) == f"{ONE}\n\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        '<form><div class="sidebar-left"><article><h1>%s</h1><p>%s<p>%s</article></div></form>',
+        '<div class="x1"><h1>%s</h1><div class="x2">%s</div><div class="x2">%s</div></div>',
+        "<div><h1>%s</h1><section><p>%s</section><section><p>%s</section></div>",
+        "<table><tr><td><a href=/>home</a><td><h1>%s</h1><p>%s<p>%s</table>",
+    ],
+)
+def test_layouts_without_telling_names(weights, content):
+    blocks = [prose("headline", 8), ONE, TWO]
+    comments = f'<div class="x3"><b>someone</b><p>{OTHER}</p></div>' * 6
+    page = f"<div>{MENU}</div>{content % tuple(blocks)}<div>{comments}</div><div>{OTHER}</div>"
+    assert extract(page, weights) == "\n\n".join(blocks)
+
+
 def test_held_out_pages_with_and_without_their_marks(weights, sample_data):
     pages = pq.read_table(sample_data / "sf0.1" / "pages.parquet")["html"].to_pylist()
     assert all(extract(page, weights) == article_of(page) for page in pages)
