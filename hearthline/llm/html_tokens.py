@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import filterfalse
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -22,6 +23,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already name no character, and thousands would be refused as a number.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The kinds of HTML elements that matter here.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,7 +48,7 @@ _FURNITURE_WORDS = frozenset(
     share sharing social newsletter subscribe signup login search cookie cookies consent gdpr notice
     popup modal dialog comment comments reply replies disqus discussion byline tags""".split()
 )
-_REMARK = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\S+[-_](?:open|closed|free)\b")
+_REMARK = re.compile(r"(?:has|with|without|no|tag|category)[-_].*|.*[-_](?:open|closed|free)")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,15 +84,16 @@ class Token(NamedTuple):
 
 
 def _text(place: Place, markup: str) -> Token:
-    text = unescape(markup)
+    text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", markup))
     return Token(place, None, text, len(text.split()))
 
 
 def _announces_furniture(name: str, attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    names = _REMARK.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_PART.findall(names)}
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    telling = " ".join(filterfalse(_REMARK.fullmatch, names))
+    words = {word.lower() for word in _NAME_PART.findall(telling)}
     if name == "article":
         return "comment" in words
     return name not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)

@@ -86,6 +86,19 @@ def test_held_out_pages_with_and_without_their_marks(weights, sample_data):
     assert right > 0.95 * len(pages)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="references"),
+        pytest.param(f'<p class="{"a-" * 100_000}">x', "x", id="class"),
+        pytest.param("x" + "<a " * 100_000, "x", id="tags"),
+        pytest.param("x" + "<!--<script>" * 100_000, "x", id="comments"),
+    ],
+)
+def test_hostile_markup_neither_fails_nor_hangs(page, text):
+    assert extract(page, TokenWeights()) == text
+
+
 def test_odd_pages(spark):
     long = prose("long", 300_000)
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>menu"), (None, "u", "just text")]
