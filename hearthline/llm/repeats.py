@@ -79,9 +79,10 @@ def _merge_copies_everywhere(pieces: DataFrame) -> DataFrame:
     return merged.select("first.*", "copies", "text")
 
 
-def _bounds() -> Column:
-    """An aggregate: both ends of every range, in ascending order."""
-    return F.sort_array(F.flatten(F.collect_list(F.array("first", "stop")))).alias("bounds")
+def _bounds(*kind: str) -> Column:
+    """An aggregate: both ends of every range, in order. Equal ranges of one ``kind`` count once."""
+    ranges = F.collect_set(F.struct("first", "stop", *kind))
+    return F.sort_array(F.concat(ranges["first"], ranges["stop"])).alias("bounds")
 
 
 @dataclass(frozen=True)
@@ -104,8 +105,9 @@ class RepeatSearch:
         stretches = stored(self._suspect_stretches(keyed_texts(docs)), "stretches")
         groups = self._pieces(stretches).repartition("prefix").sortWithinPartitions("prefix")
         fresh = map_rows(groups, self._fresh, _RANGES)
-        suspect = stretches.select(*ROW_KEY, F.col("start").alias("first"), "stop").distinct()
-        bounds = suspect.union(fresh).groupBy(*ROW_KEY).agg(_bounds())
+        suspect = stretches.selectExpr(*ROW_KEY, "start AS first", "stop", "false AS is_fresh")
+        ranges = suspect.union(fresh.withColumn("is_fresh", F.lit(True)))
+        bounds = ranges.groupBy(*ROW_KEY).agg(_bounds("is_fresh"))
         # The spans grow with the corpus and far outweigh their files, so they are never broadcast.
         return stored(map_rows(bounds, self._covered_units, _SPANS), "repeats").hint("merge")
 
