@@ -1,6 +1,7 @@
 """Handing texts to Python in slices of bounded size.
 
-Texts travel as UTF-8 bytes, and null is the empty text.
+Texts travel as UTF-8 bytes, and null is the empty text. Unless the session says how large Arrow
+batches may be, that is set to a few slices.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ from hearthline.llm import ragged
 SLICE_BYTES = 2**20
 
 _ROWS_PER_BATCH = 10_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's own limit is far higher, and each task holds a batch several times off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
 
 
 def utf8(text: Column | str) -> Column:
@@ -51,6 +59,7 @@ def apply_to_texts(
     function: Callable[[list[bytes]], Sequence], text: Column | str, result_type: str
 ) -> Column:
     """A column of what ``function`` returns for a slice of texts: one value for each."""
+    _limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -68,6 +77,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns, typed by ``schema``."""
+    _limit_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

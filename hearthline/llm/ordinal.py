@@ -105,14 +105,16 @@ class _Columns:
     """A sparse matrix by columns."""
 
     def __init__(self, features: SparseRows) -> None:
-        order = np.argsort(features.slot, kind="stable")
         self.slots, self._sizes = np.unique(features.slot, return_counts=True)
         self._starts = ragged.offsets_of(self._sizes)[:-1]
+        order = np.argsort(features.slot, kind="stable")
         self._rows, self._values = features.row[order], features.value[order]
         self._count = features.count
 
     def times(self, by_row: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_row.astype(np.float32)[self._rows] * self._values, self._starts)
+        products = by_row.astype(np.float32)[self._rows]
+        products *= self._values
+        return np.add.reduceat(products, self._starts)
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         entries = ragged.ranges(self._starts[columns], self._sizes[columns])

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +92,13 @@ def _feature_lists(texts: list[bytes]) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
 
+def _as_matrix(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    sizes = pc.list_value_length(sample["slots"]).to_numpy()
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    slots, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("slots", "values"))
+    return SparseRows(len(sizes), rows, slots, values), sample["grade"].to_numpy().copy()
+
+
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
@@ -114,12 +122,9 @@ def fit_quality_model(
     rows = rated.select("doc_id", "grade", F.xxhash64("text").alias("tie"), lists.alias("lists"))
     so_far = Window.orderBy(F.xxhash64("doc_id"), "tie").rowsBetween(Window.unboundedPreceding, 0)
     counted = rows.withColumn("entries", F.sum(F.size("lists.slots") + 1).over(so_far))
-    sample = counted.where(F.col("entries") <= max_entries).select("grade", "lists.*").toArrow()
-
-    slots, values = (sample[name].combine_chunks() for name in ("slots", "values"))
-    owners = ragged.owners(slots.value_lengths().to_numpy()).astype(np.int32)
-    matrix = SparseRows(len(slots), owners, slots.flatten().to_numpy(), values.flatten().to_numpy())
-    return ordinal.fit(matrix, sample["grade"].to_numpy(), penalty)
+    sample = counted.where(F.col("entries") <= max_entries).select("grade", "lists.*")
+    matrix, grades = _as_matrix(sample.toArrow())
+    return ordinal.fit(matrix, grades, penalty)
 
 
 def assessment(model: OrdinalModel, text: Column | str = "text", min_grade: int = CLEAN) -> Column:
