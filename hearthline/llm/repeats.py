@@ -31,6 +31,7 @@ from hearthline.llm import ragged
 from hearthline.llm.anchors import Units, anchor_runs
 from hearthline.llm.batches import map_batches, map_rows, text_slices
 from hearthline.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, stored
+from hearthline.operators.joins import join_salted
 
 GROUP_SIZE = 1000
 
@@ -133,8 +134,12 @@ class RepeatSearch:
             crowded = stored(sizes.where(F.col("count") > self.group_size), "crowded-prefixes")
             if crowded.isEmpty():
                 break
-            settled.append(pieces.join(crowded, "prefix", "anti"))
-            stretches = _merge_copies_everywhere(pieces.join(crowded, "prefix", "semi"))
+            roomy, tight = (
+                join_salted(pieces, crowded, ["prefix"], F.hash("row_id", "start"), how)
+                for how in ("anti", "semi")
+            )
+            settled.append(roomy)
+            stretches = _merge_copies_everywhere(tight)
         else:
             pieces = map_batches(stretches, partial(self._cut, self.window), _PIECES)
         return reduce(DataFrame.unionByName, settled, pieces)
