@@ -38,9 +38,11 @@ def _with_faults(readings: DataFrame) -> DataFrame:
     )
     in_run = "ts >= run.run_start AND ts <= run.run_end"
     stuck = f"aggregate(runs, 0, (bits, run) -> bits | if({in_run}, run.bit, 0))"
+    # A run passes over nulls, which are not its values.
+    present = " | ".join(f"if({name} IS NULL, 0, {1 << at})" for at, name in enumerate(MEASURES))
     return (
         join_days(readings, as_table(runs, "stuck-runs"), "left")
-        .withColumn("stuck", F.expr(stuck))
+        .withColumn("stuck", F.expr(f"{stuck} & ({present})"))
         .join(as_table(spikes, "spikes"), list(READING_KEY), "left")
         .select(*READING_KEY, *MEASURES, *REASONS)
         .fillna(0, list(REASONS))

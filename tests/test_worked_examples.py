@@ -460,16 +460,13 @@ def test_salvage_combines_messages_unless_one_is_valid(run):
 
 
 def test_curation_removes_spikes_and_stuck_runs_and_records_them(spark, tmp_path):
-    rows = [
-        reading(15 * n, 1, None, air_salon=5000 if n == 9 else 400 + n, air_bureau=7)
-        for n in range(25)
-    ]
+    rows = [reading(15 * n, 1, None, air_salon=400 + n, air_bureau=7) for n in range(25)]
+    rows[9]["air_salon"], rows[5]["air_bureau"] = Decimal(5000), None
     for _ in range(2):
         curated, removed = curate_readings(frame(spark, "sensor_readings", rows), str(tmp_path))
-    middles = [1, 1.5, *range(2, 23), 22.5, 23]
-    slots = [(at(15 * n), 1 + (n == 9), 400.0 + middle, None) for n, middle in enumerate(middles)]
+    middles, losses = [1, 1.5, *range(2, 23), 22.5, 23], {5: 0, 9: 2}
+    slots = [(at(15 * n), losses.get(n, 1), 400.0 + mean, None) for n, mean in enumerate(middles)]
     expect(curated, "slot_start removed_values air_salon air_bureau", *slots)
-    stuck = [(at(15 * n), "air_bureau", Decimal(7), "stuck") for n in range(25)]
-    expect(
-        removed, "ts measure value reason", *stuck, (at(135), "air_salon", Decimal(5000), "spike")
-    )
+    stuck = [(at(15 * n), "air_bureau", Decimal(7), "stuck") for n in range(25) if n != 5]
+    spike = (at(135), "air_salon", Decimal(5000), "spike")
+    expect(removed, "ts measure value reason", *stuck, spike)
