@@ -54,7 +54,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Place(NamedTuple):
-    """Where a token stands: its innermost ``element`` and ``block``, and what encloses it.
+    """Where a token stands: its ``element`` at ``position``, its ``block``, what is around.
 
     ``marks`` holds ``article`` and ``main`` if it is inside such an element. ``container`` numbers
     the innermost element that groups blocks; sibling sections, and siblings of one class, count as
@@ -62,6 +62,7 @@ class Place(NamedTuple):
     """
 
     element: str = ""
+    position: int = 0
     block: str = "body"
     container: int = -1
     marks: frozenset[str] = frozenset()
@@ -124,7 +125,7 @@ class _OpenElements:
         container, furniture = outer.container, 0 if "main" in marks else outer.furniture
         if name in _CONTAINERS:
             kind = name if name == "section" else attributes.get("class") or position
-            container = self._containers.setdefault((container, kind), position)
+            container = self._containers.setdefault((outer.position, kind), position)
         is_furniture = (
             name in _FURNITURE
             or (name == "header" and not outer.marks)
@@ -134,7 +135,7 @@ class _OpenElements:
             furniture = position
         block = name if name in BLOCKS else outer.block
         in_link = outer.in_link or (name == "a" and "href" in attributes)
-        return Place(name, block, container, outer.marks | marks, in_link, furniture)
+        return Place(name, position, block, container, outer.marks | marks, in_link, furniture)
 
     def close(self, name: str) -> Place:
         place = self.place

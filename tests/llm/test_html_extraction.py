@@ -68,6 +68,8 @@ def test_scores_alone_find_the_content_of_a_page_without_marks(weights):
         '<form><div class="sidebar-left"><article><h1>%s</h1><p>%s<p>%s</article></div></form>',
         '<div class="x1"><h1>%s</h1><div class="x2">%s</div><div class="x2">%s</div></div>',
         "<div><h1>%s</h1><section><p>%s</section><section><p>%s</section></div>",
+        '<div class="row"><div class="col">a teaser</div></div>'
+        '<div class="row"><div class="col"><h1>%s</h1><p>%s<p>%s</div></div>',
         "<table><tr><td><a href=/>home</a><td><h1>%s</h1><p>%s<p>%s</table>",
     ],
 )
