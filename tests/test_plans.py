@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.analytics import monthly, peaks
+from hearthline.analytics import monthly, peaks, report
 from hearthline.errors import NoSharedFolderError
 from hearthline.ingest.cleaning import clean_messages
 from hearthline.operators.chunks import (
@@ -66,6 +66,18 @@ def test_peak_days_are_cut_to_five_before_they_are_shuffled_by_home(spark, sampl
     assert "row_number(), 5, Partial" in plan_of(peaks.query_peak_days(spark, sample_dir))
 
 
+def test_the_report_reads_every_reading_twice(spark, sample_dir):
+    readings, seen = tables.READINGS.read(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    report.report_values(readings.mapInArrow(counted, readings.schema)).collect()
+    assert seen.value == 2 * readings.count()
+
+
 @pytest.mark.usefixtures("small_chunks")
 @pytest.mark.parametrize("seconds_apart", [0.5, 0])
 def test_a_busy_home_is_cut_evenly_even_if_all_its_rows_share_an_instant(spark, seconds_apart):
