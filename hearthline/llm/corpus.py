@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import utf8
+from hearthline.operators.reshape import computed_once
 from hearthline.sources.scratch import new_workspace
 
 # A row is known by its id and a hash of its text, so a null or repeated id never mixes up two
@@ -46,7 +47,7 @@ def with_text(joined: DataFrame, text: Column) -> DataFrame:
         n_chars = F.when(F.col("new_text").eqNullSafe(F.col("doc.text")), F.col("doc.n_chars"))
         length = F.char_length("new_text").cast(fields["n_chars"].dataType)
         doc = doc.withField("n_chars", n_chars.otherwise(length))
-    return joined.withColumn("new_text", text).select(doc.alias("doc")).select("doc.*")
+    return computed_once(joined, new_text=text).select(doc.alias("doc")).select("doc.*")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
