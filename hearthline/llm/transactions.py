@@ -4,9 +4,10 @@ The records of one fetch may lie in different files, and name each other in ``WA
 Crawlers differ in the direction: the response may name the request, or the reverse, and metadata
 may name either. All of these are followed. Only ids are joined, so a payload is shuffled once.
 
-A record that occurs twice counts once. Requests and metadata that belong to no capture get a row
-of their own, so nothing is lost, and a record without an id is known by its content. Records of
-other types, such as ``warcinfo``, belong to no fetch and are left out.
+A record counts once however often it occurs. One that several captures share is nested in each,
+but naming it ties a companion to none of them. Requests and metadata that belong to no capture get
+a row of their own, so nothing is lost, and a record without an id is known by its content. Records
+of other types, such as ``warcinfo``, belong to no fetch and are left out.
 """
 
 from __future__ import annotations
@@ -23,19 +24,31 @@ _CAPTURE_TYPES = ("response", "resource", "revisit")
 _COMPANION_TYPES = ("request", "metadata")
 
 
+def _naming(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The companions whose ``target`` is one of ``members``, with the capture that it leads to.
+
+    Each target is reduced to one row first, so there are never more rows than ``links``.
+    """
+    known = members.withColumnRenamed("record_id", "target")
+    first, last = F.min("capture_id"), F.max("capture_id")
+    is_capture = F.bool_or(F.col("target") == F.col("capture_id"))
+    owner = F.when(is_capture, F.col("target")).when(first == last, first)
+    targets = known.unionByName(links, allowMissingColumns=True).groupBy("target")
+    owners = targets.agg(
+        F.when(F.count("record_id") > 0, owner).alias("capture_id"), salts_in_use("record_id")
+    )
+    joined = join_salted(links, owners.dropna(), ["target"], "record_id", "inner")
+    return joined.select("record_id", "capture_id")
+
+
 def _members(captures: DataFrame, companions: DataFrame) -> DataFrame:
     """The ``capture_id`` of each ``record_id``, through at most one companion in between."""
     own = F.array_append("concurrent_to", F.col("record_id"))
     named = captures.select(
         F.explode(own).alias("record_id"), F.col("record_id").alias("capture_id")
     )
-    links = companions.select("record_id", F.explode("concurrent_to").alias("target"))
-
-    def naming(known: DataFrame) -> DataFrame:
-        targets = known.withColumnRenamed("record_id", "target")
-        return links.join(targets, "target").select("record_id", "capture_id")
-
-    return named.union(naming(named.union(naming(named))))
+    links = companions.select("record_id", F.explode("concurrent_to").alias("target")).distinct()
+    return named.union(_naming(links, named.union(_naming(links, named)))).distinct()
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -49,9 +62,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     companions = records.where(F.col("record_type").isin(*_COMPANION_TYPES))
 
     record = F.struct(*records.columns).alias("record")
-    placed = companions.select("record_id", record).join(
-        _members(captures, companions), "record_id", "left"
-    )
+    members = _members(captures, companions)
+    placed = companions.distinct().select("record_id", record).join(members, "record_id", "left")
     rows = captures.select(F.col("record_id").alias("capture_id"), record).union(
         placed.select(F.coalesce("capture_id", "record_id"), "record")
     )
@@ -60,7 +72,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return F.when(F.col("record.record_type").isin(*types), F.col("record"))
 
     def listed(record_type: str) -> Column:
-        return F.sort_array(F.array_distinct(F.collect_list(of_type(record_type))))
+        return F.sort_array(F.collect_list(of_type(record_type)))
 
     return rows.groupBy("capture_id").agg(
         F.max(of_type(*_CAPTURE_TYPES)).alias("capture"),

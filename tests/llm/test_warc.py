@@ -81,6 +81,19 @@ def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path
     ]
 
 
+def test_copies_and_shared_names_do_not_multiply(spark, tmp_path):
+    copied = [("request", "req"), ("response", "copied", "req"), ("metadata", "meta", "copied")]
+    names = [str(number) for number in range(3000)]
+    records = copied * 3000 + [("response", name, "crawl") for name in names]
+    records += [("metadata", f"about-{name}", name, "crawl") for name in names]
+    (tmp_path / "1.warc").write_bytes(b"".join(plain_record(*record) for record in records))
+    found = transactions.assemble_captures(warc.read_records(spark, str(tmp_path)))
+    assert_same_rows(
+        rows_of(found, "capture_id", "requests.record_id", "metadata.record_id"),
+        [("copied", ["req"], ["meta"]), *((name, [], [f"about-{name}"]) for name in names)],
+    )
+
+
 def test_a_huge_record_still_ends_in_zero():
     data = compressed(Record([], b"x" * 2**24))
     assert data.endswith(b"\0") and [len(r.block) for r in records_in(data, "huge")] == [2**24]
