@@ -7,7 +7,8 @@ over into the next sequence and seeds that. So only the last sequence of a shard
 
 Copies are each other's best neighbours, so deduplicate first. A null text is empty and takes just
 the end id. Every row is packed, also one with a null or repeated id. Ties go to the smaller id,
-and the result does not depend on how the input is partitioned. An empty table gives no sequence.
+and unless many rows share an id, the result does not depend on how the input is partitioned. An
+empty table gives no sequence.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from hearthline.llm import ragged
 from hearthline.llm.batches import apply_to_texts, broadcast, utf8, values_of
 from hearthline.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex
+from hearthline.llm.corpus import stored
 from hearthline.llm.token_ids import TokenEncoder
 from hearthline.llm.words import mix
 
@@ -33,6 +35,9 @@ SHARD_BYTES = 2 * 2**20
 _ROW_BYTES = 256
 # The documents that one term gathers may fill this share of a shard. More are spread out.
 _GATHERED_SHARE = 1 / 8
+# No more rows than this go to one shard merely for being equal in id and text.
+_ROWS_PER_ID = 64
+_ID_BUCKETS = 2**16
 _SEQUENCES_PER_SHARD = 2**32
 _ID_BYTES = 4
 
@@ -62,6 +67,22 @@ def _meeting_terms(texts: list[bytes], corpus: CorpusStatistics) -> pa.Array:
     return pa.StructArray.from_arrays([terms, documents], ["term", "documents"])
 
 
+def _with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart the rows of an id that many share, and is mostly null.
+
+    Such ids are named by a fixed number of hash buckets. Their rows are stored with their numbers,
+    so that a task which is run again deals them out alike.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_BUCKETS))
+    crowded = texts.groupBy("doc_id").count().where(F.col("count") > _ROWS_PER_ID)
+    buckets = [found for (found,) in crowded.select(bucket).distinct().collect()]
+    texts = texts.withColumn("copy", F.lit(None).cast("bigint"))
+    if not buckets:
+        return texts
+    numbered = texts.where(bucket.isin(buckets)).withColumn("copy", F.monotonically_increasing_id())
+    return texts.where(~bucket.isin(buckets)).union(stored(numbered, "copies"))
+
+
 def _sharded(texts: DataFrame, corpus: Broadcast, shard_bytes: int) -> DataFrame:
     statistics = corpus.value
     shards = math.ceil((statistics.bytes + statistics.documents * _ROW_BYTES) / shard_bytes)
@@ -72,9 +93,10 @@ def _sharded(texts: DataFrame, corpus: Broadcast, shard_bytes: int) -> DataFrame
     )
     size_class = F.pow(2, F.ceil(F.log2(F.length("text") + _ROW_BYTES)))
     salts = F.ceil(F.col("meeting.documents") * size_class / (shard_bytes * _GATHERED_SHARE))
-    salt = F.pmod(F.xxhash64("doc_id", "text"), salts)
+    salt = F.pmod(F.xxhash64("doc_id", "text", "copy"), salts)
     shard = F.pmod(F.xxhash64("meeting.term", salt), F.lit(max(1, shards)))
-    return texts.withColumn("meeting", meeting).select("doc_id", "text", shard.alias("shard"))
+    dealt = _with_copy_numbers(texts).withColumn("meeting", meeting)
+    return dealt.select("doc_id", "text", shard.alias("shard"))
 
 
 def retrieval_order(index: InvertedIndex, sizes: list[int], length: int) -> list[int]:

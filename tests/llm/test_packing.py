@@ -50,9 +50,8 @@ def test_chunks_give_the_ids_of_whole_texts(name, texts):
 def test_a_shard_scores_with_the_statistics_of_the_corpus(spark):
     texts = [f"the {prose(number, 5 + number % 30, 300)}" for number in range(200)]
     bags = [Counter(text.split()) for text in texts]
-    frequency, mean = Counter(
-        word for bag in bags for word in bag
-    ), sum(map(Counter.total, bags)) / 200
+    frequency = Counter(word for bag in bags for word in bag)
+    mean = sum(map(Counter.total, bags)) / 200
 
     def bm25(query: Counter, bag: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
@@ -76,9 +75,8 @@ def test_every_id_lies_in_exactly_one_piece(spark):
     rebuilt, filled = defaultdict(list), Counter()
     rows = pieces.collect()
     for piece in sorted(rows, key=lambda piece: piece.start):
-        assert piece.start == len(
-            rebuilt[piece.doc_id]
-        ) and piece.ids_crc32 == zlib.crc32(piece.ids)
+        assert piece.start == len(rebuilt[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(rows, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
@@ -99,3 +97,11 @@ def test_sequences_keep_to_one_topic(spark):
     members = [ids for (ids,) in rows_of(sequences, "pieces.doc_id")]
     assert np.mean([len({doc_id % 5 for doc_id in ids}) == 1 for ids in members]) > 0.9
     assert packing.pieces_of(sequences).where("doc_id = 0 AND start = 0").count() == 2
+
+
+def test_a_row_that_is_repeated_without_end_is_spread_over_shards(spark):
+    docs = [*((number, prose(number, 10)) for number in range(500)), *[(None, None)] * 3000]
+    pieces = packing.pieces_of(packing.pack_documents(documents(spark, docs), shard_bytes=2**16))
+    firsts = rows_of(pieces.where("start = 0"), "sequence_id")
+    shards = Counter(sequence_id >> 32 for (sequence_id,) in firsts)
+    assert shards.total() == len(docs) and max(shards.values()) < 700
