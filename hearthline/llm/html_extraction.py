@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import apply_to_texts, map_batches, text_slices, utf8
-from hearthline.llm.html_tokens import BLOCKS, Token, tokenize
+from hearthline.llm.html_tokens import BLOCKS, Place, Token, tokenize
 
 # The zones, each with the share of content that is assumed until pages say otherwise. A marked page
 # has an article and a margin. Another has its wordiest container and the plain rest.
@@ -42,25 +44,37 @@ def _name(token: Token) -> str:
     return f"<{token.tag}>" if token.tag else "link" if token.place.in_link else token.place.block
 
 
+def _wordiest(prose: Sequence[Token], part: Callable[[Place], Hashable]) -> Hashable:
+    """The ``part`` of a page that has most of the words; None if there are none."""
+    headed = {part(token.place) for before, token in pairwise(prose) if before.place.block == "h1"}
+    words = Counter()
+    for place, _, _, size in prose:
+        words[part(place)] += size * (_HEADLINE_BONUS if part(place) in headed else 1)
+    return max(words, key=words.get, default=None)
+
+
 def _marked(tokens: Sequence[Token]) -> list[bool] | None:
-    """Which tokens the page marks as its article; None if it marks no words."""
-    worded = (token.place for token in tokens if token.is_prose and not token.place.furniture)
-    marks = set().union(*(place.marks for place in worded))
-    mark = next((mark for mark in ("article", "main") if mark in marks), None)
-    return [mark in token.place.marks for token in tokens] if mark else None
+    """Which tokens the page marks as its article; None if it marks no words.
+
+    Teasers and comments are often articles too, so of several only one counts, if possible one
+    with a headline. If none has that, it must outweigh the text around them.
+    """
+    prose = [token for token in tokens if token.is_prose and not token.place.furniture]
+    rivals = [token for token in prose if "article" in token.place.marks]
+    if not rivals:
+        has_main = any(token.place.marks for token in prose)
+        return ["main" in token.place.marks for token in tokens] if has_main else None
+    if titled := {token.place.articles[0] for token in rivals if token.place.block == "h1"}:
+        rivals = [token for token in rivals if token.place.articles[0] in titled]
+    elif len({token.place.articles for token in rivals}) > 1:
+        rivals = prose
+    outer, inner = _wordiest(rivals, attrgetter("articles"))
+    return [token.place.articles[1] in (outer, inner) for token in tokens] if inner else None
 
 
 def _unmarked_zones(tokens: Sequence[Token], trust_names: bool) -> list[str]:
-    words, headed, after_headline = Counter(), set(), False
-    for token in tokens:
-        if token.is_prose and not (trust_names and token.place.furniture):
-            words[token.place.container] += token.size
-            if after_headline:
-                headed.add(token.place.container)
-            after_headline = token.place.block == "h1"
-    for container in headed:
-        words[container] *= _HEADLINE_BONUS
-    wordiest = max(words, key=words.get, default=None)
+    prose = [t for t in tokens if t.is_prose and not (trust_names and t.place.furniture)]
+    wordiest = _wordiest(prose, attrgetter("container"))
     own = [at for at, token in enumerate(tokens) if token.place.container == wordiest]
     return ["wordiest" if own and own[0] <= at <= own[-1] else "plain" for at in range(len(tokens))]
 

@@ -59,6 +59,7 @@ class Place(NamedTuple):
     ``marks`` holds ``article`` and ``main`` if it is inside such an element. ``container`` numbers
     the innermost element that groups blocks; sibling sections, and siblings of one class, count as
     one. ``furniture`` is the position of the innermost element that is not content, or else 0.
+    ``articles`` has those of the outermost and the innermost article in the same way.
     """
 
     element: str = ""
@@ -68,6 +69,7 @@ class Place(NamedTuple):
     marks: frozenset[str] = frozenset()
     in_link: bool = False
     furniture: int = 0
+    articles: tuple[int, int] = (0, 0)
 
 
 class Token(NamedTuple):
@@ -135,7 +137,11 @@ class _OpenElements:
             furniture = position
         block = name if name in BLOCKS else outer.block
         in_link = outer.in_link or (name == "a" and "href" in attributes)
-        return Place(name, position, block, container, outer.marks | marks, in_link, furniture)
+        articles = outer.articles
+        if "article" in marks:
+            articles = articles[0] or position, position
+        marks = outer.marks | marks
+        return Place(name, position, block, container, marks, in_link, furniture, articles)
 
     def close(self, name: str) -> Place:
         place = self.place

@@ -80,6 +80,22 @@ def test_layouts_without_telling_names(weights, content):
     assert extract(page, weights) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{others}<article>{content}</article><div>{others}</div>",
+        "<main><article>{content}<section>{others}</section></article></main>",
+        "<article><article>{content}</article>{others}</article>",
+        "<div>{content}</div><div>{others}</div>",
+    ],
+)
+def test_teasers_and_comments_may_be_articles_too(weights, page):
+    blocks = [prose("headline", 8), ONE, TWO]
+    content = "<h1>{}</h1><p>{}<p>{}".format(*blocks)
+    others = f"<article><h3>someone</h3><p>{OTHER}</article>" * 9
+    assert extract(page.format(content=content, others=others), weights) == "\n\n".join(blocks)
+
+
 def test_held_out_pages_with_and_without_their_marks(weights, sample_data):
     pages = pq.read_table(sample_data / "sf0.1" / "pages.parquet")["html"].to_pylist()
     assert all(extract(page, weights) == article_of(page) for page in pages)
