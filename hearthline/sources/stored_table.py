@@ -2,14 +2,16 @@
 
 Rows are partitioned by period of time and by bucket of homes, so a change reads and rewrites
 only the partitions that it touches. A table takes one writer at a time.
+
+No stored row is ever deleted. The partitions that a change supersedes are kept in the table's
+folder ``replaced``, under the time of that change, for as long as their owner wants them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,6 @@ PARTITION_SCHEMA = "period_start date, home_bucket bigint"
 
 # The least number of tasks that share the writing of a partition.
 _WRITERS_PER_PARTITION = 4
-_FOLDERS_AT_ONCE = 16
 
 
 class Partition(NamedTuple):
@@ -170,11 +171,10 @@ class StoredTable:
         if not pending:
             return False
         if not self._read_note("cleared"):
-            # Overwriting with no rows leaves it to Spark to do away with the old files.
-            nothing = self._scan().select(*self.columns)
-            folders = [f"{self.data_location}/{path}" for path in pending["outdated"]]
-            with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-                list(pool.map(lambda folder: nothing.write.parquet(folder, "overwrite"), folders))
+            history = f"{self._location}/replaced/{pending['time']}"
+            for path in pending["outdated"]:
+                if files.exists(self.spark, folder := f"{self.data_location}/{path}"):
+                    files.move(self.spark, folder, f"{history}/{path}")
             self._write_note("cleared", {"done": True})
         for name in files.names_in(self.spark, self._staging_location):
             if name.startswith("period_start="):
@@ -196,8 +196,9 @@ class StoredTable:
         if check:
             check(self._scan(self._staging_location))
         outdated = [held.path for held in self._present(partitions)]
+        time = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
         self._write_note("cleared", {})
-        self._write_note("pending", {"outdated": outdated, "layout": asdict(layout)})
+        self._write_note("pending", {"outdated": outdated, "layout": asdict(layout), "time": time})
         files.make_folder(self.spark, self.data_location)
         self.recover()
 

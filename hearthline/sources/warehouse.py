@@ -74,7 +74,7 @@ class Warehouse(StoredTable):
         self.replace(readings, check=require_primary_key)
 
     def _update_catalog(self) -> None:
-        self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [self.name])
 
     def _catalog_location(self) -> str:
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()

@@ -120,6 +120,14 @@ def test_an_upsert_rewrites_only_what_changes_and_can_be_repeated(spark, warehou
     assert data_files(warehouse) == before
 
 
+def test_replaced_rows_are_kept_beside_the_table(spark, warehouse, tmp_path):
+    before = {file.read_bytes() for file in data_files(warehouse)}
+    warehouse.load(frame(spark, "sensor_readings", SEED[:1]))
+    assert air(warehouse) == expected_air(SEED[:1])
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.name}").count() == 1
+    assert {file.read_bytes() for file in tmp_path.glob("replaced/**/*.parquet")} == before
+
+
 def test_a_job_that_fails_while_computing_changes_nothing(warehouse):
     failing = warehouse.read().where(F.assert_true(F.col("home_id") == 1).isNull())
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
@@ -127,7 +135,7 @@ def test_a_job_that_fails_while_computing_changes_nothing(warehouse):
     assert air(warehouse) == expected_air(SEED)
 
 
-@pytest.mark.parametrize("moves", [0, 1])
+@pytest.mark.parametrize("moves", [0, 1, 3])
 def test_a_replacement_cut_short_is_refused_by_readers_and_finished_by_writers(
     spark, warehouse, tmp_path, monkeypatch, moves
 ):
