@@ -29,7 +29,8 @@ _TERM_BITS = 42
 _QUANTILES = 2**16
 _TERMS_AT_ONCE = 2**16
 _SAMPLES_AT_ONCE = 64
-_DRAWS_AT_ONCE = 2**15
+_TERMS_DRAWN_AT_ONCE = 200
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def term_weight(count: np.ndarray) -> np.ndarray:
@@ -43,48 +44,51 @@ class _Sampler:
         # The quantiles of the gamma distribution of shape 2, from its distribution function.
         grid = np.linspace(0, 4, 2**18) ** 2
         shares = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
-        self._gamma = np.interp(shares, 1 - (1 + grid) * np.exp(-grid), grid).astype(np.float32)
-        self._log_gamma = np.log(self._gamma)
-
-    def _draw(self, seeds: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level that each seed draws under its weight, and its cost. The cheapest wins."""
-        bits = mix(seeds).astype("<u8", copy=False)[..., None].view("<u2")
-        step, offset = self._gamma[bits[..., 0]], bits[..., 1] / np.float32(_QUANTILES)
-        level = np.floor(log_weights / step + offset)
-        return level, self._log_gamma[bits[..., 2]] - step * (level - offset + 1)
-
-    def _cheapest(
-        self, terms: np.ndarray, log_weights: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """For each bag and sample, the entry that wins. Equal entries are drawn only once."""
-        identities = terms ^ log_weights.view(np.uint32)
+        gamma = np.interp(shares, 1 - (1 + grid) * np.exp(-grid), grid)
+        self._gamma, self._log_gamma = gamma.astype(np.float32), np.log(gamma).astype(np.float32)
+
+    def _costs(self, terms: np.ndarray, log_weights: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """For each term and sample, the cost of the level that it draws under its weight."""
+        # Terms and salts are scrambled already, so less than a full mix makes their pairs random.
+        bits = terms[:, None] ^ salts
+        bits *= _MULTIPLIER
+        bits ^= bits >> 32
+        bits *= _MULTIPLIER
+        draws = bits.astype("<u8", copy=False)[..., None].view("<u2")
+        step, offset = self._gamma.take(draws[..., 3]), draws[..., 1] * np.float32(1 / _QUANTILES)
+        level = np.floor(log_weights[:, None] / step + offset)
+        return self._log_gamma.take(draws[..., 2]) - step * (level - offset + 1)
+
+    def _least_costs(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each bag and sample, the cost of the winner. Equal entries are drawn only once."""
+        identities = terms ^ counts.view(np.uint64)
         _, firsts, kinds = np.unique(identities, return_index=True, return_inverse=True)
-        winners = np.empty((len(offsets) - 1, len(self._salts)), np.int64)
+        terms, log_weights = terms[firsts], np.log(term_weight(counts[firsts])).astype(np.float32)
+        least = np.empty((len(sizes), len(self._salts)), np.float32)
         for low in range(0, len(self._salts), _SAMPLES_AT_ONCE):
             samples = slice(low, low + _SAMPLES_AT_ONCE)
             salts = self._salts[samples]
-            parts = np.array_split(firsts[:, None], 1 + len(firsts) * len(salts) // _DRAWS_AT_ONCE)
-            costs = np.concatenate([self._draw(terms[p] ^ salts, log_weights[p])[1] for p in parts])
-            for bag, (start, stop) in enumerate(pairwise(offsets.tolist())):
-                winners[bag, samples] = start + costs[kinds[start:stop]].argmin(axis=0)
-        return winners
+            costs = np.empty((len(terms), len(salts)), np.float32)
+            for start in range(0, len(terms), _TERMS_DRAWN_AT_ONCE):
+                some = slice(start, start + _TERMS_DRAWN_AT_ONCE)
+                costs[some] = self._costs(terms[some], log_weights[some], salts)
+            for bag, (start, stop) in enumerate(pairwise(ragged.offsets_of(sizes).tolist())):
+                least[bag, samples] = costs.take(kinds[start:stop], axis=0).min(axis=0)
+        return least
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = Words(texts)
         rows, slots, counts = slot_counts(ragged.owners(words.counts), words.hashes(), _TERM_BITS)
-        terms, log_weights = mix(slots.view(np.uint64)), np.log(term_weight(counts), dtype="f4")
-        signatures = np.zeros((len(texts), len(self._salts)), f">u{_SAMPLE_BYTES}")
-        least = np.full(signatures.shape, np.inf, np.float32)
+        terms = mix(slots.view(np.uint64))
+        least = np.full((len(texts), len(self._salts)), np.inf, np.float32)
         for start in range(0, len(rows), _TERMS_AT_ONCE):
             some = slice(start, start + _TERMS_AT_ONCE)
             bags, sizes = np.unique(rows[some], return_counts=True)
-            won = start + self._cheapest(terms[some], log_weights[some], ragged.offsets_of(sizes))
-            seeds = terms[won] ^ self._salts
-            level, cost = self._draw(seeds, log_weights[won])
-            drawn = mix(mix(seeds) + level.astype(np.uint64)).astype(signatures.dtype)
-            signatures[bags] = np.where(cost < least[bags], drawn, signatures[bags])
-            least[bags] = np.minimum(cost, least[bags])
-        return [signature.tobytes() for signature in signatures]
+            found = self._least_costs(terms[some], counts[some], sizes)
+            least[bags] = np.minimum(least[bags], found)
+        # A cost depends only on the sample, the term and the level, so it stands for the winner.
+        winners = mix(least.view(np.uint32).astype(np.uint64)) * np.isfinite(least)
+        return [signature.tobytes() for signature in winners.astype(f">u{_SAMPLE_BYTES}")]
 
 
 def fingerprint(text: Column | str = "text", samples: int = SAMPLES, seed: int = 0) -> Column:
