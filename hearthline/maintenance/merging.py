@@ -6,17 +6,18 @@ when they are run again, also after a stop halfway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions import clock
 from hearthline.ingest.cleaning import clean_messages, clean_raw_lines
 from hearthline.ingest.validation import typed
 from hearthline.operators.chunks import busy_homes
-from hearthline.operators.joins import join_periods
+from hearthline.operators.joins import join_near, join_periods, split_near
 from hearthline.operators.reshape import decimals_as_doubles
 from hearthline.schema import MEASURES, READING_KEY
 from hearthline.sources import tables
+from hearthline.sources.files import COMPACT_PARQUET
 from hearthline.sources.scratch import as_table, materialize
 from hearthline.sources.warehouse import Warehouse, working_copy
 
@@ -37,25 +38,28 @@ def upsert_readings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Insert or replace clean readings, and return each one's key and ``outcome``.
 
     The outcome is ``inserted``, ``updated`` or ``unchanged``. Readings that were only sent
-    again cause no rewrite.
+    again cause no rewrite. Stored rows are joined only on the homes' days that have changes.
     """
     warehouse.recover()
     key = list(READING_KEY)
-    changes = as_table(changes.select(*warehouse.columns), "changes")
-    previous = (
-        warehouse.read(warehouse.partitions_of(changes))
-        .join(changes.select(key), key, "semi")
-        .select(*key, F.struct(*MEASURES).alias("previous"))
-    )
+    changes = as_table(changes.select(*warehouse.columns), "changes", **COMPACT_PARQUET)
+    near, _ = split_near(warehouse.read(warehouse.partitions_of(changes)), changes, key)
+    same_key = Window.partitionBy(*key)
+    copy_no = F.row_number().over(same_key.orderBy(*key)).alias("copy_no")
+    previous = near.select(*key, F.struct(*MEASURES).alias("previous"), copy_no)
     outcome = (
         F.when(F.col("previous").isNull(), "inserted")
         .when(F.col("previous") == F.struct(*MEASURES), "unchanged")
         .otherwise("updated")
     )
-    compared = changes.join(previous, key, "left")
-    outcomes = as_table(compared.select(*key, outcome.alias("outcome")), "outcomes")
-    warehouse.upsert(changes.join(outcomes.where("outcome = 'unchanged'"), key, "anti"), key)
-    return outcomes
+    # A change is written once, even if the table was filled with copies of its key.
+    is_due = (F.coalesce("copy_no", F.lit(1)) == 1) & F.every(outcome != "unchanged").over(same_key)
+    compared = changes.join(previous.hint("merge"), key, "left").select(
+        *warehouse.columns, outcome.alias("outcome"), is_due.alias("is_due")
+    )
+    outcomes = as_table(compared, "outcomes", **COMPACT_PARQUET)
+    warehouse.upsert(outcomes.where("is_due").select(*warehouse.columns), key)
+    return outcomes.select(*key, "outcome")
 
 
 def replace_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -74,9 +78,9 @@ def query_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     changes = clean_messages(tables.MESSAGES.read(spark, data_dir))
     outcomes = upsert_readings(warehouse, changes)
-    table = warehouse.table().join(outcomes, list(READING_KEY), "left")
+    table = join_near(decimals_as_doubles(warehouse.table()), outcomes, READING_KEY, "left")
     outcome = F.coalesce("outcome", F.lit("untouched")).alias("outcome")
-    return decimals_as_doubles(table.select(*READING_KEY, outcome, *MEASURES))
+    return table.select(*READING_KEY, outcome, *MEASURES)
 
 
 def query_replace_days_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

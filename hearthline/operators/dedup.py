@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.joins import join_near
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``.
@@ -21,7 +23,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All of ``changes``, and those ``rows`` whose key is not among them."""
-    return rows.join(changes.select(*keys), list(keys), "anti").unionByName(changes)
+    return join_near(rows, changes.select(*keys), keys, "anti").unionByName(changes)
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from hearthline.functions.arrays import constant
-from hearthline.schema import MEASURES
+from hearthline.schema import MEASURE_TYPE, MEASURES
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -46,6 +46,28 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_narrow_measures(rows: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``move(rows)``, for a shuffle or sort that does not look at the exact measures.
+
+    They travel as whole thousandths, in 4 bytes each instead of 24. A row with a finer or larger
+    value takes its decimals along, so no digit is lost.
+    """
+    names = [name for name, kind in rows.dtypes if kind == MEASURE_TYPE]
+    if not names:
+        return move(rows)
+    rounded = {name: f"try_cast(`{name}` AS decimal(9,3))" for name in names}
+    fits = " AND ".join(f"{value} <=> `{name}`" for name, value in rounded.items())
+    thousandths = [F.expr(f"cast({value} * 1000 AS int)") for value in rounded.values()]
+    narrow = rows.withColumns(
+        {"_thousandths": F.array(*thousandths), "_wide": F.when(~F.expr(fits), F.array(*names))}
+    )
+    restored = {
+        name: F.expr(f"coalesce(_wide[{n}], cast(_thousandths[{n}] * 0.001 AS {MEASURE_TYPE}))")
+        for n, name in enumerate(names)
+    }
+    return move(narrow.drop(*names)).withColumns(restored).select(*rows.columns)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted parameters, as a constant that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthline.errors import ForeignFolderError
 
+# Writer options for rows of measures. Only Parquet's version 2 gives wide decimals a dictionary.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)

@@ -15,6 +15,8 @@ from hearthline.ingest.loading import full_refresh, rebuild_from_raw
 from hearthline.maintenance.compaction import compact_raw_zone
 from hearthline.maintenance.daily_summary import DailySummary
 from hearthline.maintenance.merging import replace_days, upsert_readings
+from hearthline.operators import joins
+from hearthline.schema import MEASURE_TYPE, MEASURES, READING_KEY
 from hearthline.sources import files
 from hearthline.sources.jdbc import time_slices
 from hearthline.sources.stored_table import (
@@ -50,6 +52,12 @@ def data_files(table):
     return set(Path(table.data_location).rglob("*.parquet"))
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def test_the_layout_is_a_setting_and_can_be_changed_later(spark, tmp_path):
     with session_settings(spark, {PERIOD_DAYS_SETTING: "7", HOME_BUCKETS_SETTING: "500"}):
         Warehouse(spark, str(tmp_path)).load(frame(spark, "sensor_readings", SEED))
@@ -120,6 +128,51 @@ def test_an_upsert_rewrites_only_what_changes_and_can_be_repeated(spark, warehou
     assert data_files(warehouse) == before
 
 
+def test_an_upsert_shuffles_less_than_one_copy_of_the_table(spark, tmp_path):
+    readings = spark.range(20_000).selectExpr(
+        "id div 2000 AS home_id",
+        "timestampadd(MINUTE, id % 2000 * 15, TIMESTAMP_NTZ '2025-01-01') AS ts",
+        *(f"cast(hash(id, '{m}') % 5000 / 100 AS {MEASURE_TYPE}) AS {m}" for m in MEASURES),
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace(readings)
+    start = shuffled_bytes(spark)
+    readings.repartition(*READING_KEY).write.save(format="noop", mode="append")
+    copied = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert_readings(warehouse, frame(spark, "sensor_readings", [reading(0), reading(7)]))
+    assert 0 < shuffled_bytes(spark) - copied < copied - start
+    assert warehouse.table().count() == 20_001
+
+
+def test_fine_large_and_missing_measures_are_stored_exactly(spark, warehouse):
+    values = [None, "-0.001", "0.0005", "1e-18", "999999.999", "999999.9995", "-1000000"]
+    values.append("9" * 12 + "." + "9" * 18)
+    rows = [reading(n, air_salon=value, air_bureau=None) for n, value in enumerate(values)]
+    warehouse.load(frame(spark, "sensor_readings", rows))
+    assert rows_of(warehouse.table()) == [tuple(row.values()) for row in rows]
+
+
+def test_a_change_replaces_all_stored_copies_of_its_key(spark, warehouse):
+    warehouse.replace(frame(spark, "sensor_readings", [SEED[0], *SEED]))
+    change = reading(0, air_salon=2)
+    upsert_readings(warehouse, frame(spark, "sensor_readings", [change]))
+    assert air(warehouse) == expected_air([change, *SEED[1:]])
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_join_of_near_rows_equals_a_plain_join(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    odd = [reading(0), {**reading(0), "ts": None}, reading(0, home_id=None)]
+    stored = [*(reading(500 * n) for n in range(200)), *odd]
+    rows = frame(spark, "sensor_readings", stored).select(*READING_KEY, "air_salon")
+    others = frame(spark, "sensor_readings", [*stored[::7], *odd, reading(1)])
+    others = others.select(F.col("home_id").cast("int"), "ts", "air_bureau")
+    for how in ("left", "anti"):
+        expected = rows_of(rows.join(others, list(READING_KEY), how))
+        assert rows_of(joins.join_near(rows, others, READING_KEY, how)) == expected
+
+
 def test_replaced_rows_are_kept_beside_the_table(spark, warehouse, tmp_path):
     before = {file.read_bytes() for file in data_files(warehouse)}
     warehouse.load(frame(spark, "sensor_readings", SEED[:1]))
