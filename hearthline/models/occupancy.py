@@ -49,6 +49,8 @@ _RULED_OUT = 1000
 # Training ends once a pass relabels no more than this share of the quarter hours.
 _SETTLED_SHARE = 1e-3
 _MAX_PASSES = 300
+# Decoding needs many times the memory of the days themselves, so tasks take a few at a time.
+_DAYS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,12 @@ def _rules_of_thumb(signals: np.ndarray) -> np.ndarray:
     return np.select(list(rules.values()), list(map(_HIDDEN.index, rules)), _HIDDEN.index("away"))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _DAYS_AT_ONCE):
+            yield batch.slice(start, _DAYS_AT_ONCE)
+
+
 def _label(batch: pa.RecordBatch, model: _Model | None) -> tuple[np.ndarray, np.ndarray]:
     """The signals of a batch of days, and the state of each slot; -1 where nothing is known."""
     slots = batch["slots"].flatten()
@@ -150,10 +158,12 @@ def _pass(days: DataFrame, model: _Model | None, previous: _Model | None) -> np.
     """The slots, how many of them ``previous`` labels otherwise, and the sums of these labels."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        sums = 0
+        for batch in _in_slices(batches):
             signals, states = _label(batch, model)
             relabelled = (states != _label(batch, previous)[1]).sum()
-            sums = np.r_[(states >= 0).sum(), relabelled, _sums(signals, states)]
+            sums += np.r_[(states >= 0).sum(), relabelled, _sums(signals, states)]
+        if np.ndim(sums):
             yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
 
     totals = days.mapInArrow(partial_sums, "place bigint, amount double").groupBy("place")
@@ -181,7 +191,7 @@ def occupancy_states(readings: DataFrame, learn: bool = True) -> DataFrame:
     model = _train(days) if learn else None
 
     def label_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             _, states = _label(batch, model)
             row, slot_no = np.nonzero(states >= 0)
             slot = batch["day"].to_numpy()[row] * _SLOTS_PER_DAY + slot_no

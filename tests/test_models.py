@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -346,6 +347,27 @@ def test_occupancy_learns_from_bedroom_warmth_what_its_rules_miss(spark):
     assert accuracy(learn=False) < 0.85 and accuracy(learn=True) > 0.98
 
 
+def test_occupancy_labels_many_days_in_little_memory(spark, monkeypatch):
+    label, homes = occupancy._label, 3000
+
+    def watched(batch, model):
+        tracemalloc.start()
+        labels = label(batch, model)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 30e6:
+            raise MemoryError(f"Labelling took {peak} bytes.")
+        return labels
+
+    monkeypatch.setattr(occupancy, "_label", watched)
+    levels = enumerate([600, 600, 600, 1700])
+    rows = [reading(15 * slot, default=None, air_salon=level) for slot, level in levels]
+    day = frame(spark, "sensor_readings", rows).drop("home_id")
+    segments = occupancy.occupancy_states(spark.range(homes).toDF("home_id").crossJoin(day))
+    expected = [(home, *spell) for home in range(homes) for spell in (("away", 3), ("crowded", 1))]
+    assert rows_of(segments, "home_id", "state", "slots") == expected
+
+
 def test_crowded_spells_fall_on_the_diaries_visit_days(spark, large_dir):
     segments = occupancy.query_occupancy_states(spark, large_dir).toPandas()
     crowded = segments[segments.state == "crowded"]
