@@ -123,8 +123,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def statement_of(query: Callable) -> str | None:
     """The DuckDB statement of a query, from the ``sql`` module beside it; None if it has none."""
-    module = f"{query.__module__.rpartition('.')[0]}.sql"
-    if not importlib.util.find_spec(module):
+    package = query.__module__.rpartition(".")[0]
+    module = f"{package}.sql"
+    if not package or not importlib.util.find_spec(module):
         return None
     name = query.__name__.removeprefix("query_").upper()
     return getattr(importlib.import_module(module), f"{name}_SQL", None)
